@@ -13,6 +13,9 @@ from orderloom.sources.scratch import new_folder, with_row_count
 
 log = logging.getLogger(__name__)
 
+# The folder name that Spark gives the partition of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Warehouse:
     """A namespace, created if it is missing, whose tables lie in folders of their names under ``location``.
@@ -98,6 +101,12 @@ class Warehouse:
 
         return for_each(self.spark, tables, replace_unless_stamped)
 
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch to a table as the partition ``_batch``. A replay replaces what it wrote before."""
+        rows.write.parquet(f"{self.path(name)}/_batch={batch_id}", mode="overwrite")
+        self.attach(name)
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD IF NOT EXISTS PARTITION (_batch = {batch_id})")
+
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str | None]) -> None:
         """Replace the partitions of these ``values`` with ``rows`` and leave all others alone.
 
@@ -117,10 +126,6 @@ class Warehouse:
         return f"{self.namespace}.{name}"
 
 
-# The folder name that Spark gives the partition of null values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def or_temporary(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     """The given warehouse, or a temporary one."""
     return warehouse or Warehouse.temporary(spark)

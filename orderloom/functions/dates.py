@@ -9,14 +9,19 @@ def year_month(day: str) -> Column:
     return F.substring(F.col(day).cast("date").cast("string"), 1, 7).alias("year_month")
 
 
-def month_start(day: str) -> Column:
-    """The first day of the date's month."""
-    return F.trunc(day, "month")
+def month_number(day: str) -> Column:
+    """The date's month as a number that grows by one from each month to the next."""
+    return F.year(day) * 12 + F.month(day) - 1
 
 
-def months_apart(start: str, end: str) -> Column:
-    """Calendar months from one date's month to the other's; days play no part."""
-    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+def month_label(number: Column) -> Column:
+    """A :func:`month_number` as ``yyyy-MM``."""
+    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+
+
+def day_number(day: str) -> Column:
+    """The day of a date or time, counted from 1970-01-01. ``date_from_unix_date`` turns it back."""
+    return F.unix_date(F.col(day).cast("date"))
 
 
 def seconds_between(start: str, end: str) -> Column:

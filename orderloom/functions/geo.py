@@ -1,5 +1,7 @@
 """Zip prefixes and distances on a spherical Earth."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,8 @@ def unit_vector(lat: str, lng: str) -> dict[str, Column]:
 def chord_to_km(chord: Column) -> Column:
     """The distance over the surface between two unit vectors that are ``chord`` apart in a straight line."""
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 2, 1.0).otherwise(chord / 2))
+
+
+def km_to_chord(km: float) -> float:
+    """The inverse of :func:`chord_to_km`. No two points are farther apart than half the way around."""
+    return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)

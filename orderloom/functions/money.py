@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MEANINGFUL_PLACES = 6
+_RELATIVE_NOISE = 1e-12
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -28,3 +29,8 @@ def to_cents(amount: Column) -> Column:
 def ratio_to_positive(amount: Column, base: Column) -> Column:
     """``amount / base``, or null unless the base is positive."""
     return F.when(F.round(base, _MEANINGFUL_PLACES) > 0, amount / base)
+
+
+def exceeds(amount: Column, limit: Column) -> Column:
+    """Whether the amount is greater than the limit by more than noise."""
+    return amount - limit > _RELATIVE_NOISE * F.abs(limit)

@@ -1,4 +1,4 @@
-"""Conditions on an order that several jobs share."""
+"""Conditions on orders and their reviews that several jobs share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +6,20 @@ from pyspark.sql import functions as F
 # The statuses of an order that will never be delivered.
 CALLED_OFF_STATUSES = ("canceled", "unavailable")
 
+SCORE_SCALE = (1, 5)
+HIGHEST_LOW_SCORE = 2
+
 
 def is_called_off() -> Column:
     """Whether nobody waits for the order any more; false for a missing status."""
     return F.coalesce(F.col("order_status").isin(*CALLED_OFF_STATUSES), F.lit(False))
+
+
+def is_low_score() -> Column:
+    """Whether the review is a complaint; null without a score."""
+    return F.col("review_score") <= HIGHEST_LOW_SCORE
+
+
+def has_valid_score() -> Column:
+    """Whether the review's score is on the scale."""
+    return F.col("review_score").between(*SCORE_SCALE)

@@ -16,3 +16,13 @@ def labels(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFra
     """A few constant rows, such as the lines that a report must have even when its input is empty."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to spread a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution would merge them by their present size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

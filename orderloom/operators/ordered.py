@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import shuffle_partitions
 from orderloom.operators.joins import join_null_safe
 from orderloom.sources.scratch import materialize, materialize_counted
 
@@ -93,7 +94,7 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     stored, row_count = materialize_counted(rows.withColumn(_SLICE, F.lit(0)))
     slice_rows = max(
         int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        row_count // (_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))),
+        row_count // (_SLICES_PER_PARTITION * shuffle_partitions(spark)),
     )
     if row_count <= slice_rows:
         return OrderedGroups(stored, keys, order, is_sliced=False)

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.functions.dates import day_number
 from orderloom.functions.parsing import read_columns
 from orderloom.operators.joins import lookup
 from orderloom.plans import gold, silver
@@ -97,6 +99,12 @@ class Tables:
         """Add columns of the silver customers by ``customer_id``; null for an unknown customer."""
         return lookup(rows, self["silver_customers"], "customer_id", *columns)
 
+    def calendar_ends(self) -> tuple[Column, Column]:
+        """The first and last day of the calendar as day numbers, computed by a scalar subquery."""
+        day = day_number("purchase_date")
+        ends = self.purchases().agg(F.array(F.min(day), F.max(day))).scalar()
+        return ends[0], ends[1]
+
     def _needed(self, name: str, wanted: Collection[str], *supplies: str) -> DataFrame | None:
         return self[name] if set(supplies).intersection(wanted) else None
 

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 9
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
+def for_each(spark: SparkSession, names: Iterable[Name], action: Callable[[Name], Result]) -> dict[Name, Result]:
     """Run ``action(name)`` for all names and return the results by name.
 
     A failure is raised only after the other actions have ended, so nothing is still writing when the caller

@@ -24,7 +24,7 @@ def with_definitions(query: str) -> str:
     used: dict[str, str] = {}
 
     def add_used_by(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text, re.IGNORECASE):
             if name in _files() and name not in used:
                 body = _files()[name].read_text(encoding="utf-8")
                 add_used_by(body)

@@ -5,25 +5,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fold_text(text: Column) -> Column:
-    """The text in Unicode NFC and lower case, so that equal words are equal strings. Accents stay.
+def fold_text(text: Column, keep_accents: bool = True) -> Column:
+    """The text in lower case and one Unicode form, so that equal words are equal strings.
 
     Spark has no Unicode normalization, which makes this the library's only Python UDF. It is defined in here
     so that it travels by value and executors do not need the package installed.
     """
+    form = "NFC" if keep_accents else "NFD"
 
     @F.pandas_udf("string")
     def fold(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC").str.lower()
+        return texts.str.normalize(form).str.lower()
 
-    return fold(text)
+    return fold(text) if keep_accents else F.regexp_replace(fold(text), r"\p{M}", "")
 
 
 def words(text: Column, min_letters: int = 1) -> Column:
     """The maximal runs of at least ``min_letters`` Unicode letters, in order."""
     return F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min_letters},}}+"), 0)
-
-
-def has_letter(text: Column) -> Column:
-    """Whether the text holds a Unicode letter."""
-    return text.rlike(r"\p{L}")

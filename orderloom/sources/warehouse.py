@@ -66,6 +66,11 @@ class Warehouse:
         if filesystem.matching(self.spark, self.path(name), "*=*"):
             self.spark.catalog.recoverPartitions(self._qualified(name))
 
+    def attach_stored(self) -> None:
+        """Attach every finished table that lies in the warehouse's folder."""
+        finished = filesystem.matching(self.spark, self.location, "*/{_SUCCESS,_batch=*}")
+        for_each(self.spark, {path.partition("/")[0] for path in finished}, self.attach)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Replace a table's rows and schema. Returns and logs the row count, taken during the write."""
         observed, observation = with_row_count(rows)

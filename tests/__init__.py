@@ -1,0 +1 @@
+"""Tests of the library. Those on the shared tables need their folder in ``TEST_DATA_DIR``."""

@@ -21,7 +21,7 @@ from orderloom.sources.scratch import materialize
 # A complaint word occurs in at least this share of complaints, and this many times as often as in other comments.
 MIN_SHARE = 0.01
 MIN_LIFT = 3
-# Two of them belong to one theme if they are neighbours in this share of the complaints that use either.
+# Two of them belong to one theme if they are neighbours in more than this share of the complaints that use either.
 MIN_ADJACENT_SHARE = 0.5
 
 
@@ -48,14 +48,14 @@ def themes(mentions: DataFrame) -> DataFrame:
         neighbours.where(F.col("source") != F.col("target"))
         .groupBy("source", "target", "complaints")
         .agg(F.count_distinct("comment").alias("adjacent"))
-        .where(F.col("adjacent") >= MIN_ADJACENT_SHARE * F.col("complaints"))
+        .where(F.col("adjacent") > MIN_ADJACENT_SHARE * F.col("complaints"))
     )
     # Only common words are left here, and each has few strong neighbours, so a group is about a phrase long.
     group = Window.partitionBy(F.coalesce("component", "word"))
     phrase = F.sort_array(F.collect_list(F.struct("position", "word")).over(group))
     return (
         mentions.groupBy("word")
-        .agg(F.avg("position").alias("position"))
+        .agg(F.struct(F.min("position"), F.avg("position")).alias("position"))
         .join(connected_components(links).withColumnRenamed("vertex", "word"), "word", "left")
         .select("word", F.array_join(phrase.word, " ").alias("theme"))
     )

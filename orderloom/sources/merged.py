@@ -50,24 +50,26 @@ class MergedTable:
         """All stored rows, a key possibly several times. Cheaper than :meth:`read` for asking if a key is there."""
         return self._scan(self._live_runs())
 
-    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Store the next batch. One whose id has been merged already is a replay and changes nothing."""
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> bool:
+        """Store the next batch. One whose id has been merged already is a replay: it is not read, and gives False."""
         runs = self._live_runs()
         next_id = runs[-1].last_batch + 1 if runs else 0
         batch_id = next_id if batch_id is None else batch_id
         if batch_id < next_id:
-            return
+            return False
         runs.append(self._write(self._fold(changes), runs, batch_id, batch_id))
         similar = _newest_of_similar_size(runs)
         if len(similar) >= _MIN_RUNS_TO_COMPACT:
             self._write(self._fold(self._scan(similar)), runs, similar[0].first_batch, batch_id)
+        return True
 
-    def rewrite(self, changes: DataFrame, batch_id: int) -> None:
+    def rewrite(self, changes: DataFrame, batch_id: int) -> bool:
         """:meth:`merge` for a small table: fold everything into one run, so that the fold may also drop keys."""
         runs = self._live_runs()
-        if not runs or batch_id > runs[-1].last_batch:
-            rows = changes.unionByName(self._scan(runs)) if runs else changes
-            self._write(self._fold(rows), runs, 0, batch_id)
+        if runs and batch_id <= runs[-1].last_batch:
+            return False
+        self._write(self._fold(changes.unionByName(self._scan(runs)) if runs else changes), runs, 0, batch_id)
+        return True
 
     def _live_runs(self) -> list[_Run]:
         """The runs that no other run covers, oldest first."""

@@ -84,6 +84,11 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
+def advance_state(batch: DataFrame) -> None:
+    """Compute a replayed batch without storing it. A stream's state moves on only as its batch is computed."""
+    batch.write.save(format="noop", mode="append")
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """The batch, computed once for several uses. A lost part is recomputed from the stream's files."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.changes.orders import PRECEDENCE, CurrentOrders, as_versions, logged_status, newest
 from orderloom.functions.orders import is_called_off
-from orderloom.streaming.job import StreamJob, first_deliveries
+from orderloom.streaming.job import StreamJob, advance_state, first_deliveries
 
 LATE_AFTER = "1 HOUR"
 
@@ -50,7 +50,8 @@ class HourlyStatusCounts(StreamJob):
         counted = batch.select(
             "window_start", "status", F.lit(1).alias("updates"), F.col("is_late").cast("int").alias("late_updates")
         )
-        self.merged_table(self._add_up).merge(counted, batch_id)
+        if not self.merged_table(self._add_up).merge(counted, batch_id):
+            advance_state(batch)
 
     def read(self) -> DataFrame:
         return self.merged_table(self._add_up).read()
@@ -82,7 +83,8 @@ class OverdueOrders(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         table = self.merged_table(self._still_watched, "_watchlist")
-        table.rewrite(batch, batch_id)
+        if not table.rewrite(batch, batch_id):
+            advance_state(batch)
         watchlist = table.read()
         clock = watchlist.where(F.isnull("order_id")).select("changed_at").scalar()
         alerts = watchlist.where(F.isnotnull("order_id") & (F.col("awaited_by") < clock)).select(

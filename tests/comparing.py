@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderloom.definitions import with_definitions
 from orderloom.sources.raw import COLUMNS
 
 
@@ -21,6 +22,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_of(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the library's SQL definitions."""
+    return _tuples(run_sql(data_dir, with_definitions(query)))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Same columns, types and rows, in any order."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)

@@ -129,10 +129,12 @@ def backlog(orders: DataFrame, last_day: Column) -> DataFrame:
         return F.struct(day.alias("day"), F.lit(open_by).alias("open_by"), overdue_by.alias("overdue_by"))
 
     overdue = is_awaited_on(overdue_from).cast("int")
-    changes = (change(bought, 1, F.lit(0)), change(overdue_from, 0, overdue), change(delivered, -1, F.negative(overdue)))
+    changes = F.array(
+        change(bought, 1, F.lit(0)), change(overdue_from, 0, overdue), change(delivered, -1, F.negative(overdue))
+    )
     daily = (
         orders.where(~is_called_off() & is_awaited_on(bought))
-        .select("customer_state", F.inline(F.array(*changes)))
+        .select("customer_state", F.inline(changes))
         .groupBy("customer_state", "day")
         .agg(F.sum("open_by").alias("open_by"), F.sum("overdue_by").alias("overdue_by"))
         .where(F.col("day") <= last_day)

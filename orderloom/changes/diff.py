@@ -19,6 +19,7 @@ def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
         return orders.dropna(subset="order_id").select("order_id", F.struct(*ORDER_DETAILS).alias(name))
 
     before, after = F.col("before"), F.col("after")
+    change_type = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated")
     differing = F.concat_ws(",", *(F.when(~before[name].eqNullSafe(after[name]), name) for name in ORDER_DETAILS))
     return (
         packed(old, "before")
@@ -26,8 +27,8 @@ def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(~before.eqNullSafe(after))
         .select(
             "order_id",
-            F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated").alias("change_type"),
-            F.when(before.isNotNull() & after.isNotNull(), differing).alias("changed_columns"),
+            change_type.alias("change_type"),
+            F.when(change_type == "updated", differing).alias("changed_columns"),
             before.order_status.alias("old_status"),
             after.order_status.alias("new_status"),
         )
@@ -40,5 +41,6 @@ def order_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     An order that the log never names is the same in both versions, so only the named ones are compared.
     """
     updates = read_raw(spark, data_dir, "raw_order_updates")
-    exported = open_tables(spark, data_dir)["silver_orders"].join(updates.select("order_id").distinct(), "order_id", "semi")
+    named = updates.select("order_id").distinct()
+    exported = open_tables(spark, data_dir)["silver_orders"].join(named, "order_id", "semi")
     return diff_orders(exported, winning_updates(updates).where(~F.col("is_deleted")))

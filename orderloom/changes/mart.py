@@ -33,7 +33,8 @@ def apply_order_changes(warehouse: Warehouse, versions: DataFrame) -> set[str |
     """Move the items of changed orders to the months they now belong to, and return the months rewritten.
 
     ``versions`` holds the current version of each changed order. Items of a deleted order go to the null month.
-    The mart is written before the lines, so a run that fails between the two finds the same moves again.
+    The lines are written last, so a run that fails before that finds the same moves again. Parquet cannot swap
+    several partitions at once: if the application dies during that last swap, store the mart anew.
     """
     purchased = F.when(~F.col("is_deleted"), F.col("order_purchase_timestamp"))
     changed = versions.withColumn("purchased", purchased).select("order_id", year_month("purchased").alias("new_month"))
@@ -60,7 +61,8 @@ def apply_order_changes(warehouse: Warehouse, versions: DataFrame) -> set[str |
 def category_month_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the revenue mart of the export, bring it up to date with the change log, and return it."""
     warehouse = or_temporary(spark, warehouse)
-    store_mart(warehouse, open_tables(spark, data_dir).item_fact("order_id", "purchase_date", "category_english", "price"))
+    tables = open_tables(spark, data_dir)
+    store_mart(warehouse, tables.item_fact("order_id", "purchase_date", "category_english", "price"))
     apply_order_changes(warehouse, winning_updates(read_raw(spark, data_dir, "raw_order_updates")))
     return warehouse.table(MART).select(*MART_COLUMNS)
 

@@ -5,6 +5,8 @@ wins however late it arrives, and any update beats the export. A deletion is sto
 that an older update which arrives after it cannot bring the order back.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ class CurrentOrders:
         self._table = MergedTable(warehouse.spark, warehouse.path(name), newest)
 
     def load(self, orders: DataFrame) -> None:
-        """Store the silver orders of an export, as versions that lose to every update."""
+        """Start over from the silver orders of an export, as versions that lose to every update."""
         never_updated = orders.select(
             "order_id",
             F.lit(None).cast("timestamp_ntz").alias("changed_at"),
@@ -55,7 +57,7 @@ class CurrentOrders:
             F.lit(False).alias("is_deleted"),
             *ORDER_DETAILS,
         )
-        self._table.merge(never_updated)
+        self._table.replace(never_updated)
 
     def merge(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Apply a batch of the log. The work depends on the size of the batch, not on that of the table."""
@@ -73,10 +75,10 @@ def in_arrival_order(updates: DataFrame, batch_count: int) -> list[DataFrame]:
     first, last = updates.agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
         return []
-    received = F.col("received_at")
-    cuts = [F.lit(str(first + (last - first) * step / batch_count)).cast("timestamp_ntz") for step in range(1, batch_count)]
-    from_cut = [F.lit(True), *(received >= cut for cut in cuts), F.lit(False)]
-    return [updates.where(start & ~end) for start, end in zip(from_cut, from_cut[1:])]
+    # Given as text, since Spark would take a datetime to be in the machine's zone.
+    cuts = (F.lit(str(first + (last - first) * step / batch_count)) for step in range(1, batch_count))
+    from_cut = [F.lit(True), *(F.col("received_at") >= cut.cast("timestamp_ntz") for cut in cuts), F.lit(False)]
+    return [updates.where(start & ~end) for start, end in itertools.pairwise(from_cut)]
 
 
 def silver_orders_upsert(

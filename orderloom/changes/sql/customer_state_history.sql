@@ -8,7 +8,8 @@ WITH marked AS (
     WHERE order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
       AND customer_unique_id IS NOT NULL AND customer_state IS NOT NULL
 ), numbered AS (
-    SELECT *, count_if(starts_period) OVER (PARTITION BY customer_unique_id ORDER BY purchased, order_id)::INT AS version
+    SELECT *, count_if(starts_period) OVER (PARTITION BY customer_unique_id ORDER BY purchased, order_id)::INT
+              AS version
     FROM marked
 )
 SELECT customer_unique_id, version, customer_state, min(purchased) AS valid_from,

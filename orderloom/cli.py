@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
     manifest = json.loads(options.manifest.read_text(encoding="utf-8")) if options.manifest else DEFAULT_MANIFEST
-    refresh(warehouse, options.landing_dir, manifest, options.single_line, options.load_id)
+    refresh(warehouse, options.landing_dir, manifest, options.load_id)
     return inventory(warehouse)
 
 
@@ -65,7 +65,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, kind = _warehouse(spark, options), STREAMS[options.stream]
     lookups = [open_tables(spark, options.lookups or warehouse.location)] if kind is CategoryMonthRevenue else []
     job = kind(warehouse, options.inbox, *lookups)
-    job.start(options.interval).awaitTermination()
+    job.start(options.interval, options.partitions).awaitTermination()
     return job.read()
 
 
@@ -90,7 +90,6 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", _refresh, "rebuild all 24 tables from the CSV files of a full export")
     refreshing.add_argument("landing_dir")
     refreshing.add_argument("--manifest", type=Path, help="JSON object of file names and their bronze tables")
-    refreshing.add_argument("--single-line", nargs="*", default=(), help="files without line breaks inside fields")
     refreshing.add_argument("--load-id", help="a name for this export; a rerun with it keeps the finished tables")
 
     running = command("run", _run, "run one batch job", needs_warehouse=False)
@@ -107,5 +106,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("stream", choices=STREAMS)
     streaming.add_argument("inbox", help="folder with one subfolder per raw table")
     streaming.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+    streaming.add_argument("--partitions", type=int, help="shuffle partitions of the stream, fixed at its first start")
     streaming.add_argument("--lookups", help="data folder with orders and products (default: the warehouse)")
     return parser

@@ -16,7 +16,17 @@ from orderloom.changes import diff, history, mart, orders
 from orderloom.models import delivery as delivery_models
 from orderloom.models import demand, freight, recommendations, segments, sentiment, topics
 from orderloom.plans import export, publish, reports
-from orderloom.quality import keys, landing, profile, reconciliation, timeline, unreadable
+from orderloom.quality import (
+    invariants,
+    keys,
+    landing,
+    profile,
+    reconciliation,
+    spellings,
+    timeline,
+    unreadable,
+    volume,
+)
 from orderloom.streaming.bronze import BronzeIngest
 from orderloom.streaming.orders import HourlyStatusCounts, OrderState, OverdueOrders
 from orderloom.streaming.payments import OrderPaymentMatch
@@ -57,6 +67,10 @@ BATCH_JOBS = {
         reconciliation.payment_reconciliation,
         reconciliation.untranslated_categories,
         timeline.order_timeline_check,
+        invariants.warehouse_invariants,
+        spellings.city_spelling_corrections,
+        spellings.category_translation_suggestions,
+        volume.order_volume_anomalies,
         orders.silver_orders_upsert,
         mart.category_month_incremental,
         diff.order_snapshot_diff,

@@ -7,6 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.sources.scratch import cached
+
 # A category gets its own indicator if it is among this many of the commonest. The others share the intercept.
 _MAX_INDICATORS = 64
 # The pull towards zero, worth about this many rows. It keeps rare categories and separable data finite.
@@ -45,7 +47,8 @@ def fit(training: DataFrame, features: Sequence[Column], label: Column, family:
     examples = training.where(label.isNotNull()).select(
         array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label")
     )
-    model = GeneralizedLinearRegression(family=family, regParam=_PRIOR_ROWS / labels.rows).fit(examples)
+    with cached(examples):
+        model = GeneralizedLinearRegression(family=family, regParam=_PRIOR_ROWS / labels.rows).fit(examples)
     terms = F.array(*(float(weight) * value for weight, value in zip(model.coefficients, inputs)))
     linear = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(F.negative(linear))) if family == "binomial" else linear

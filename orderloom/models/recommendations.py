@@ -54,11 +54,9 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Ten new products for each person who bought before the cutoff, learned from the purchases before it."""
     tables = open_tables(spark, data_dir)
-    earlier = tables.item_fact("order_id", "product_id", "customer_id", "purchase_date").where(
-        F.col("purchase_date") < cutoff
-    )
-    purchases = tables.with_customer(earlier, "customer_unique_id").select("customer_unique_id", "order_id", "product_id")
-    return recommend(materialize(purchases.dropna()))
+    fact = tables.item_fact("order_id", "product_id", "customer_id", "purchase_date")
+    earlier = tables.with_customer(fact.where(F.col("purchase_date") < cutoff), "customer_unique_id")
+    return recommend(materialize(earlier.select("customer_unique_id", "order_id", "product_id").dropna()))
 
 
 def _neighbours(purchases: DataFrame, products: DataFrame) -> DataFrame:

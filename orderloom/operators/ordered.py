@@ -18,7 +18,7 @@ from orderloom.sources.scratch import materialize, materialize_counted
 
 # Session setting: no group of at most this many rows is cut.
 MIN_SLICE_ROWS_SETTING = "spark.orderloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 200_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 200

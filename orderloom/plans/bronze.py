@@ -35,27 +35,17 @@ def with_lineage(rows: DataFrame, source_file: Column) -> DataFrame:
     return rows.withColumns({"_ingest_timestamp": F.current_timestamp(), "_source_file": source_file})
 
 
-def read_source(spark: SparkSession, landing_dir: str, file_name: str, multi_line: bool = True) -> DataFrame:
+def read_source(spark: SparkSession, landing_dir: str, file_name: str) -> DataFrame:
     """All rows and columns of one CSV file or folder of parts, typed and with lineage."""
-    text = read_csv_text(spark, f"{landing_dir}/{file_name}", multi_line)
+    text = read_csv_text(spark, f"{landing_dir}/{file_name}")
     return with_lineage(infer_types(text, _ONLY_TYPE), F.lit(file_name))
 
 
 def ingest(
-    warehouse: Warehouse,
-    landing_dir: str,
-    manifest: Mapping[str, str] = DEFAULT_MANIFEST,
-    single_line_files: Collection[str] = (),
-    load_id: str | None = None,
+    warehouse: Warehouse, landing_dir: str, manifest: Mapping[str, str] = DEFAULT_MANIFEST, load_id: str | None = None
 ) -> dict[str, int]:
-    """Replace the bronze table of every file in the manifest, and return the row counts.
-
-    ``single_line_files`` names files without line breaks inside fields. Spark splits those over many tasks.
-    """
-    readers = {
-        table: partial(read_source, warehouse.spark, landing_dir, file_name, file_name not in single_line_files)
-        for file_name, table in manifest.items()
-    }
+    """Replace the bronze table of every file in the manifest, and return the row counts."""
+    readers = {table: partial(read_source, warehouse.spark, landing_dir, name) for name, table in manifest.items()}
     return warehouse.replace_all(readers, load_id)
 
 

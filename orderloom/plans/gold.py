@@ -1,7 +1,7 @@
 """The gold layer: a calendar, facts at two grains, and marts.
 
 Price and freight belong to an item; payments, the review and the delivery belong to an order. Each grain has
-its own fact, so that no order-level amount is repeated per item. Nothing is filtered by status, and a reference
+its own fact, so that no order-level amount is repeated per item. Nothing is filtered by status, and an id
 that leads nowhere gives nulls instead of dropping the row.
 
 Spark runs a left join even if none of its columns is read. The facts therefore take their lookup tables as

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import stack
 from orderloom.plans import gold, silver
-from orderloom.plans.refresh import build
 from orderloom.plans.tables import open_tables
 from orderloom.sources.warehouse import Warehouse, or_temporary
 
@@ -78,7 +77,7 @@ def gold_dimensions(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """Publish the product, customer and seller dimensions, and list the members of all three."""
     warehouse = or_temporary(spark, warehouse)
     dimensions = ("product", "customer", "seller")
-    build(warehouse, open_tables(spark, data_dir), [f"gold_dim_{dimension}" for dimension in dimensions])
+    warehouse.replace_all(open_tables(spark, data_dir).recipes(f"gold_dim_{dimension}" for dimension in dimensions))
 
     def members(dimension: str) -> DataFrame:
         common_names = {f"{dimension}_id": "member_id", f"{dimension}_city": "city", f"{dimension}_state": "state"}

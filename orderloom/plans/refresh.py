@@ -1,17 +1,20 @@
 """Rebuild the whole warehouse from the CSV files of a full export."""
 
-from collections.abc import Collection, Iterable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import shuffle_partitions, stack
 from orderloom.plans import bronze
-from orderloom.plans.tables import MARTS, RECIPES, SILVER, STAR_SCHEMA, Tables
+from orderloom.plans.tables import MARTS, SILVER, STAR_SCHEMA, Tables
 from orderloom.sources.warehouse import Warehouse
 
+# The order fact joins these on their key. Bucketing spares them that shuffle, unless the files would be tiny.
+_BUCKET_BY = {"silver_orders": "order_id", "silver_payments": "order_id", "silver_reviews": "order_id"}
+MIN_ORDERS_PER_BUCKET = 20_000
+
 # The tables that carry the marketplace's revenue, and the column that holds it.
 _REVENUE_COLUMN = {
     "silver_order_items": "price",
@@ -26,7 +29,6 @@ def refresh(
     warehouse: Warehouse,
     landing_dir: str,
     manifest: Mapping[str, str] = bronze.DEFAULT_MANIFEST,
-    single_line_files: Collection[str] = (),
     load_id: str | None = None,
 ) -> dict[str, int]:
     """Replace the 9 bronze, 7 silver and 8 gold tables, and return their row counts.
@@ -35,17 +37,14 @@ def refresh(
     failed is simply started again. Give both runs the same ``load_id``, a name for this export such as its date,
     and the second one keeps the tables that the first completed.
     """
-    row_counts = bronze.ingest(warehouse, landing_dir, manifest, single_line_files, load_id)
+    row_counts = bronze.ingest(warehouse, landing_dir, manifest, load_id)
+    is_large = row_counts.get("bronze_orders", 0) >= MIN_ORDERS_PER_BUCKET * shuffle_partitions(warehouse.spark)
     for stage in (SILVER, STAR_SCHEMA, MARTS):
-        row_counts |= build(warehouse, Tables(warehouse.table, stored=row_counts), stage, load_id)
+        tables = Tables(warehouse.table, stored=row_counts)
+        row_counts |= warehouse.replace_all(tables.recipes(stage), load_id, _BUCKET_BY if is_large else None)
     return row_counts
 
 
-def build(warehouse: Warehouse, tables: Tables, names: Iterable[str], load_id: str | None = None) -> dict[str, int]:
-    """Replace the named silver or gold tables, none of which may read another, and return their row counts."""
-    return warehouse.replace_all({name: partial(RECIPES[name], tables) for name in names}, load_id)
-
-
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Every table of the namespace with its layer, its stored rows and its revenue, to compare across layers."""
 

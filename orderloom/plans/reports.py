@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import round_money
 from orderloom.plans import gold
-from orderloom.plans.refresh import build
 from orderloom.plans.tables import STAR_SCHEMA, open_tables
 from orderloom.sources.warehouse import Warehouse, or_temporary
 
 SALES_BY_QUARTER_AND_ROUTE = """
-    SELECT day.Year AS year,
-           day.Quarter AS quarter,
-           item.customer_state,
-           item.seller_state,
-           sum(item.price) AS revenue,
-           sum(product.product_weight_g) / 1000 AS weight_kg,
-           count(DISTINCT item.order_id) AS orders,
-           count(DISTINCT customer.customer_unique_id) AS buyers
-    FROM gold_fact_order_items AS item
-    JOIN gold_dim_date AS day ON day.Date = item.purchase_date
-    LEFT JOIN gold_dim_product AS product ON product.product_id = item.product_id
-    LEFT JOIN gold_dim_customer AS customer ON customer.customer_id = item.customer_id
+    WITH shipments AS (
+        SELECT order_id, customer_id, purchase_date, customer_state, seller_state,
+               sum(price) AS revenue, sum(product_weight_g) AS weight_g
+        FROM gold_fact_order_items
+        LEFT JOIN gold_dim_product USING (product_id)
+        GROUP BY ALL
+    )
+    SELECT day.Year AS year, day.Quarter AS quarter, shipments.customer_state, seller_state,
+           sum(revenue) AS revenue, sum(weight_g) / 1000 AS weight_kg,
+           count(order_id) AS orders, count(DISTINCT customer_unique_id) AS buyers
+    FROM shipments
+    JOIN gold_dim_date AS day ON day.Date = purchase_date
+    LEFT JOIN gold_dim_customer USING (customer_id)
     GROUP BY ALL
 """
 
@@ -61,5 +61,5 @@ def sql_over_gold(
     """
     warehouse = or_temporary(spark, warehouse)
     star = [name for name in STAR_SCHEMA if name != "gold_orders_enriched"]
-    build(warehouse, open_tables(spark, data_dir, ignoring=star), star)
+    warehouse.replace_all(open_tables(spark, data_dir, ignoring=star).recipes(star))
     return warehouse.sql(sql)

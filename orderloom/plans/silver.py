@@ -93,11 +93,9 @@ def clean_sellers(sellers: DataFrame) -> DataFrame:
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """Per order, the total paid and the number of payment types. Repeated rows add again and refunds subtract."""
-    return (
-        typed(payments, "payments")
-        .groupBy("order_id")
-        .agg(F.sum("payment_value").alias("payment_value"), F.count_distinct("payment_type").alias("payment_type_count"))
-    )
+    paid, types = F.sum("payment_value"), F.count_distinct("payment_type")
+    per_order = typed(payments, "payments").groupBy("order_id")
+    return per_order.agg(paid.alias("payment_value"), types.alias("payment_type_count"))
 
 
 def dated_scores(reviews: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The 24 tables of the model by name, each read where it is stored and otherwise derived from the layer before."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name) if name in self._stored else RECIPES[name](self)
 
+    def recipes(self, names: Iterable[str]) -> dict[str, Callable[[], DataFrame]]:
+        """For each named silver or gold table, a function that derives it."""
+        return {name: partial(RECIPES[name], self) for name in names}
+
     def raw(self, source: str) -> DataFrame:
         """A source as delivered: its declared columns and types, without lineage."""
         declared = COLUMNS[f"raw_{source}"]

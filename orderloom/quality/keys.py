@@ -1,4 +1,4 @@
-"""Audits of the keys and references that the sources are meant to have but do not enforce."""
+"""Audits of the keys and links that the sources are meant to have but do not enforce."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -88,13 +88,14 @@ def link_integrity(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each link between the sources: null references, dangling ones, and parents that nothing refers to."""
+    """For each link between the sources: null keys, dangling ones, and parents that nothing refers to."""
     tables = open_tables(spark, data_dir)
 
     def audit(link: Link) -> DataFrame:
-        counts = link_integrity(
-            tables.raw(link.child).select(link.column), tables.raw(link.parent).select(link.parent_column)
+        children = tables.raw(link.child).select(link.column)
+        parents = tables.raw(link.parent).select(link.parent_column)
+        return link_integrity(children, parents).select(
+            F.lit(f"raw_{link.child}").alias("child_table"), F.lit(link.column).alias("child_column"), "*"
         )
-        return counts.select(F.lit(f"raw_{link.child}").alias("child_table"), F.lit(link.column).alias("child_column"), "*")
 
     return stack(map(audit, LINKS))

@@ -29,5 +29,6 @@ SELECT file_name, source_name,
             WHEN record_count = 0 THEN 'empty'
             ELSE 'ok' END AS status,
        record_count, short_records, long_records, missing_columns,
-       nullif(first(file_name) OVER (PARTITION BY source_name, content ORDER BY landed_at, file_name), file_name) AS copy_of
+       nullif(first(file_name) OVER (PARTITION BY source_name, content ORDER BY landed_at, file_name), file_name)
+           AS copy_of
 FROM checked

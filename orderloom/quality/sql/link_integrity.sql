@@ -1,6 +1,7 @@
 WITH links(child_table, child_column, children, parents) AS (
     VALUES
-    ('raw_order_items', 'order_id', ARRAY(SELECT order_id FROM raw_order_items), ARRAY(SELECT order_id FROM raw_orders)),
+    ('raw_order_items', 'order_id',
+     ARRAY(SELECT order_id FROM raw_order_items), ARRAY(SELECT order_id FROM raw_orders)),
     ('raw_payments', 'order_id', ARRAY(SELECT order_id FROM raw_payments), ARRAY(SELECT order_id FROM raw_orders)),
     ('raw_reviews', 'order_id', ARRAY(SELECT order_id FROM raw_reviews), ARRAY(SELECT order_id FROM raw_orders)),
     ('raw_order_items', 'product_id',

@@ -13,7 +13,8 @@ WITH cells AS (
 SELECT source_table, column_name, record_id, raw_value, count(*) AS occurrences
 FROM cells JOIN spellings ON true
 WHERE trim(raw_value, ' ') != '' AND NOT CASE source_table
-    WHEN 'raw_orders' THEN regexp_full_match(raw_value, time_text) AND try_cast(trim(raw_value) AS TIMESTAMP) IS NOT NULL
+    WHEN 'raw_orders'
+        THEN regexp_full_match(raw_value, time_text) AND try_cast(trim(raw_value) AS TIMESTAMP) IS NOT NULL
     WHEN 'raw_reviews' THEN regexp_full_match(raw_value, whole_text) AND try_cast(raw_value AS INT) IS NOT NULL
     ELSE regexp_full_match(raw_value, number_text) END
 GROUP BY ALL

@@ -47,5 +47,8 @@ def unreadable_value_quarantine(spark: SparkSession, data_dir: str, warehouse: W
             F.lit(f"raw_{source}").alias("source_table"), record_id.alias("record_id"), F.inline("unreadable")
         )
 
-    values = stack(for_each(spark, PARSED_COLUMNS, unreadable_values).values())
-    return values.groupBy("source_table", "column_name", "record_id", "raw_value").agg(F.count("*").alias("occurrences"))
+    return (
+        stack(for_each(spark, PARSED_COLUMNS, unreadable_values).values())
+        .groupBy("source_table", "column_name", "record_id", "raw_value")
+        .agg(F.count("*").alias("occurrences"))
+    )

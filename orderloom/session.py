@@ -1,21 +1,40 @@
-"""The Spark session that the command line starts. Library functions work with any session."""
+"""Spark sessions and their settings. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits the hot keys of every lookup, so it is on whatever the cluster's defaults are.
 SETTINGS = {
+    # Adaptive execution splits the hot keys of every lookup, so it is on whatever the cluster's defaults are.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A refresh compiles several hundred plan fragments, and many of them recur from table to table.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` sent it."""
+    """Start or reuse a session for the command line. Without ``master`` it runs where ``spark-submit`` sent it."""
     builder = SparkSession.builder.appName("orderloom").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

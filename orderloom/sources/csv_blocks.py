@@ -1,0 +1,81 @@
+"""Read a large CSV file with many tasks although its quoted fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside
+quotes. But it is inside exactly if an odd number of quotes came before. So the file is read as blocks of lines, the
+quotes of each block are counted first, and then the lines that belong to one record are put together again.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from orderloom.functions import csv_text
+from orderloom.sources.scratch import materialize
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. If none does, Spark can split the files by itself."""
+    return not spark.read.text(path).where(_toggles_quoting(F.col("value")) == 1).isEmpty()
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ``fields`` of every record after the header; None if the files are not regular enough to be split.
+
+    They are not if a quote is stray or unclosed, since counting then says nothing, or if their headers differ.
+    """
+    lines = materialize(_placed_lines(spark, path))
+    line, starts_inside, ends_inside = F.col("line"), F.col("starts_inside"), F.col("ends_inside")
+    closed_line = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '"'))
+    is_irregular = ~csv_text.is_well_formed(closed_line) | (ends_inside & (F.col("is_first") | F.col("is_last")))
+    header = F.when(F.col("is_first"), line)
+    if lines.agg(F.bool_or(is_irregular) | (F.min(header) != F.max(header))).first()[0]:
+        return None
+
+    body = lines.where(~F.col("is_first"))
+    whole = body.where(~starts_inside & ~ends_inside & (line != "")).select(line)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
+    joined = body.where(starts_inside | ends_inside).groupBy("file", "record").agg(F.array_join(pieces.line, "\n"))
+    records = whole.union(joined.drop("file", "record"))
+    return records.select(csv_text.fields(line).alias("fields"))
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with whether it starts and ends inside quotes, and a ``record`` number shared by such pieces."""
+    text = spark.read.text(path, lineSep="\n")
+    # As in Spark's own reader, the first line decides whether CRLF is a line break or part of a value.
+    ends_with_crlf = text.first().value.endswith("\r")
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        (F.regexp_replace("value", r"\r\z", "") if ends_with_crlf else F.col("value")).alias("line"),
+        _toggles_quoting(F.col("value")).alias("toggles"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("toggles").alias("toggles"))
+        .select(
+            "file",
+            "block",
+            (F.sum("toggles").over(in_file) - F.col("toggles")).alias("toggles_before"),
+            F.lead("block").over(in_file).isNull().alias("is_last_block"),
+        )
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("position")
+    so_far = F.col("toggles_before") + F.sum("toggles").over(in_block)
+    return lines.join(blocks, ["file", "block"]).select(
+        "file",
+        "block",
+        "position",
+        "line",
+        ((so_far - F.col("toggles")) % 2 == 1).alias("starts_inside"),
+        (so_far % 2 == 1).alias("ends_inside"),
+        F.ceil(so_far / 2).alias("record"),
+        ((F.col("block") == 0) & F.lag("position").over(in_block).isNull()).alias("is_first"),
+        (F.col("is_last_block") & F.lead("position").over(in_block).isNull()).alias("is_last"),
+    )
+
+
+def _toggles_quoting(line: Column) -> Column:
+    """1 for a line with an odd number of quotes, else 0."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2

@@ -1,11 +1,19 @@
 """CSV files on disk: UTF-8 with a header, quotes doubled inside quoted fields, null as an empty field."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import narrowest_type
+from orderloom.sources import csv_blocks, filesystem
+
+log = logging.getLogger(__name__)
+
+# Session setting: a file of more bytes than this is not left to a single task.
+MAX_WHOLE_FILE_SETTING = "spark.orderloom.maxWholeFileBytes"
+DEFAULT_MAX_WHOLE_FILE_BYTES = 1024**3
 
 # Spark's defaults escape with a backslash and trim spaces on writing, and either would change the text.
 _DIALECT = {
@@ -23,13 +31,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     as_text.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a file, or a folder of parts with equal headers, with every column as text.
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file or a folder of parts with every column as text. Parts whose headers differ are refused.
 
-    Spark cannot split a file whose quoted fields may hold line breaks. Deliver a large source in parts, or
-    turn ``multi_line`` off for one that has no such fields.
+    A file of ordinary size is read by one task. Larger ones are split, whether or not their fields hold line breaks.
     """
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=not filesystem.is_folder(spark, path))
+    file_by_file = reader.csv(path, multiLine=True)
+    if not _has_large_file(spark, path):
+        return file_by_file
+    if not csv_blocks.has_quoted_line_breaks(spark, path):
+        return reader.csv(path, multiLine=False)
+    records = csv_blocks.read_records(spark, path)
+    if records is None:
+        log.warning("%s has stray quotes or differing headers, so each file is read by a single task.", path)
+        return file_by_file
+    return records.select(*(F.get("fields", index).alias(name) for index, name in enumerate(file_by_file.columns)))
 
 
 def infer_types(text: DataFrame, only: Mapping[str, str] | None = None) -> DataFrame:
@@ -51,3 +68,10 @@ def infer_types(text: DataFrame, only: Mapping[str, str] | None = None) -> DataF
 def column(name: str) -> Column:
     """A column by its exact name; headers may hold dots and backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(MAX_WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
+    if filesystem.size_in_bytes(spark, path) <= limit:
+        return False
+    return not spark.read.load(path, format="binaryFile").where(F.col("length") > limit).select("length").isEmpty()

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    file_system, target = _resolve(spark, path)
+    return file_system.isDirectory(target)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, relative to it; none if the folder is missing."""
     file_system, target = _resolve(spark, f"{folder}/{pattern}")
@@ -23,6 +29,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, target = _resolve(spark, path)

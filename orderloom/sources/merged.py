@@ -42,7 +42,7 @@ class MergedTable:
         return not self._live_runs()
 
     def read(self) -> DataFrame:
-        """One row per key."""
+        """One row per key. Use the result soon: after a compaction, later batches reuse the folders it reads."""
         runs = self._live_runs()
         return self._scan(runs) if len(runs) == 1 else self._fold(self._scan(runs))
 
@@ -50,12 +50,16 @@ class MergedTable:
         """All stored rows, a key possibly several times. Cheaper than :meth:`read` for asking if a key is there."""
         return self._scan(self._live_runs())
 
+    def replace(self, rows: DataFrame) -> None:
+        """Start over from rows that are one per key already."""
+        runs = self._live_runs()
+        self._write(rows, runs, 0, _next_batch_id(runs))
+
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> bool:
         """Store the next batch. One whose id has been merged already is a replay: it is not read, and gives False."""
         runs = self._live_runs()
-        next_id = runs[-1].last_batch + 1 if runs else 0
-        batch_id = next_id if batch_id is None else batch_id
-        if batch_id < next_id:
+        batch_id = _next_batch_id(runs) if batch_id is None else batch_id
+        if batch_id < _next_batch_id(runs):
             return False
         runs.append(self._write(self._fold(changes), runs, batch_id, batch_id))
         similar = _newest_of_similar_size(runs)
@@ -66,7 +70,7 @@ class MergedTable:
     def rewrite(self, changes: DataFrame, batch_id: int) -> bool:
         """:meth:`merge` for a small table: fold everything into one run, so that the fold may also drop keys."""
         runs = self._live_runs()
-        if runs and batch_id <= runs[-1].last_batch:
+        if batch_id < _next_batch_id(runs):
             return False
         self._write(self._fold(changes.unionByName(self._scan(runs)) if runs else changes), runs, 0, batch_id)
         return True
@@ -98,6 +102,10 @@ class MergedTable:
         return run
 
 
+def _next_batch_id(runs: list[_Run]) -> int:
+    return runs[-1].last_batch + 1 if runs else 0
+
+
 def _newest_of_similar_size(runs: list[_Run]) -> list[_Run]:
     """The newest runs, back to the first that is over twice as large as all after it."""
     start = len(runs) - 1

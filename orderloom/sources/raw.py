@@ -1,6 +1,6 @@
 """The raw tables of the marketplace: their declared columns, and readers for batches and streams.
 
-The export enforces nothing. Any column may be null, any row or key may repeat and any reference may dangle.
+The export enforces nothing. Any column may be null, any row or key may repeat and any id may lead nowhere.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,3 +53,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, also returning the number of rows without a second pass."""
     observed, observation = with_row_count(rows)
     return materialize(observed), observation.get["rows"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, kept on the executors for the length of a block. The lineage stays, so a lost part is recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

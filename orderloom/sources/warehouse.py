@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
+from orderloom.operators.frames import shuffle_partitions
 from orderloom.sources import filesystem
 from orderloom.sources.scratch import new_folder, with_row_count
 
@@ -71,10 +72,16 @@ class Warehouse:
         finished = filesystem.matching(self.spark, self.location, "*/{_SUCCESS,_batch=*}")
         for_each(self.spark, {path.partition("/")[0] for path in finished}, self.attach)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Replace a table's rows and schema. Returns and logs the row count, taken during the write."""
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, bucket_by: str | None = None) -> int:
+        """Replace a table's rows and schema. Returns and logs the row count, taken during the write.
+
+        ``bucket_by`` suits rows that were just aggregated by that column. There is a bucket per shuffle partition,
+        so they are written as they lie, and a later join on the column does not shuffle them again.
+        """
         observed, observation = with_row_count(rows)
         writer = observed.write.format("parquet").option("path", self.path(name))
+        if bucket_by:
+            writer = writer.bucketBy(shuffle_partitions(self.spark), bucket_by)
         writer.saveAsTable(self._qualified(name), mode="overwrite", partitionBy=partition_by)
         row_count = observation.get["rows"]
         log.info("%s: %d rows", self._qualified(name), row_count)
@@ -85,7 +92,12 @@ class Warehouse:
         self.replace(name, rows)
         return self.table(name)
 
-    def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]], load_id: str | None = None) -> dict[str, int]:
+    def replace_all(
+        self,
+        tables: Mapping[str, Callable[[], DataFrame]],
+        load_id: str | None = None,
+        bucket_by: Mapping[str, str] | None = None,
+    ) -> dict[str, int]:
         """Build and replace independent tables side by side, and return their row counts.
 
         With a ``load_id`` each table gets a stamp once it is complete, and one that has the stamp already is
@@ -93,15 +105,14 @@ class Warehouse:
         """
 
         def replace_unless_stamped(name: str) -> int:
-            if load_id is None:
-                return self.replace(name, tables[name]())
-            stamp = f"{self.path(name)}/_load_{quote(load_id, safe='')}"
-            if filesystem.exists(self.spark, stamp):
+            stamp = load_id and f"{self.path(name)}/_load_{quote(load_id, safe='')}"
+            if stamp and filesystem.exists(self.spark, stamp):
                 log.info("%s: kept from load %s", self._qualified(name), load_id)
                 self.attach(name)
                 return self.table(name).count()
-            row_count = self.replace(name, tables[name]())
-            filesystem.touch(self.spark, stamp)
+            row_count = self.replace(name, tables[name](), bucket_by=(bucket_by or {}).get(name))
+            if stamp:
+                filesystem.touch(self.spark, stamp)
             return row_count
 
         return for_each(self.spark, tables, replace_unless_stamped)

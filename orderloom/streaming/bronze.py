@@ -9,7 +9,8 @@ from orderloom.plans.bronze import with_lineage
 from orderloom.sources import filesystem
 from orderloom.sources.landed import split_records, with_text
 from orderloom.sources.raw import SOURCE_COLUMNS
-from orderloom.streaming.job import StreamJob, cached
+from orderloom.sources.scratch import cached
+from orderloom.streaming.job import StreamJob
 
 TABLE_PREFIX = "bronze_landed_"
 BROKEN_FILES = "quarantine_broken_files"
@@ -44,7 +45,10 @@ class BronzeIngest(StreamJob):
                 self.warehouse.append_batch(table, rows, batch_id)
 
             targets = {row.target for row in files.select("target").distinct().collect()}
-            for_each(self.warehouse.spark, targets if batch_id else {*targets, TABLE_PREFIX + _OTHER}, append)
+            if batch_id == 0:
+                # So that there is a table to read even if no file has been fit to load yet.
+                targets.add(TABLE_PREFIX + _OTHER)
+            for_each(self.warehouse.spark, targets, append)
 
     def read(self) -> DataFrame:
         """Per loaded file, the records and the distinct orders that the stored tables hold of it."""
@@ -67,10 +71,10 @@ def _bronze_rows(files: DataFrame, columns: list[str]) -> DataFrame:
     records = split_records(files).where(F.col("record_number") > 0)
     # Positions count from 1 and are 0 for a name that the header lacks. Of two equal names the first is taken.
     positions = [F.array_position("header", name).cast("int") for name in columns]
-    named = F.transform("fields", lambda value, index: F.struct(F.get("header", index).alias("name"), value.alias("value")))
+    named = F.transform("fields", lambda value, at: F.struct(F.get("header", at).alias("name"), value.alias("value")))
     rows = records.select(
         *(F.get("fields", position - 1).alias(name) for name, position in zip(columns, positions)),
-        F.filter(named, lambda _, index: ~(index + 1).isin(*positions)).alias("_other_fields"),
+        F.filter(named, lambda _, at: ~(at + 1).isin(*positions)).alias("_other_fields"),
         F.col("source_name").alias("_source_name"),
         "file_name",
     )

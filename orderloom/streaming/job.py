@@ -1,19 +1,19 @@
 """What all streaming jobs share: where they read, where they keep their progress, and how they are run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.session import changed_settings
 from orderloom.sources.merged import MergedTable
 from orderloom.sources.raw import MAX_BYTES_PER_BATCH, stream_raw
 from orderloom.sources.warehouse import Warehouse
 
 # Without a watermark state never expires, so it belongs on disk and not on the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -47,8 +47,16 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for new files at every ``interval``, such as ``1 minute``; without one, stop when none is left."""
+    def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Look for new files at every ``interval``, such as ``1 minute``; without one, stop when none is left.
+
+        ``partitions`` overrides the session's shuffle partitions, which are usually sized for whole tables and not
+        for batches. A stream keeps the number that it first started with.
+        """
+        spark = self.warehouse.spark
+        settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
             self.changes()
             .writeStream.queryName(f"{self.warehouse.namespace}.{self.name}")
@@ -57,12 +65,13 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self.store)
         )
-        with _defaults(self.warehouse.spark, _STATE_SETTINGS):
+        # A stream copies the session's settings as it starts.
+        with changed_settings(spark, settings):
             return writer.start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process the files that have arrived, and stop."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
 
     def arriving(self, table: str) -> DataFrame:
         """The stream of one raw table."""
@@ -87,26 +96,3 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 def advance_state(batch: DataFrame) -> None:
     """Compute a replayed batch without storing it. A stream's state moves on only as its batch is computed."""
     batch.write.save(format="noop", mode="append")
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """The batch, computed once for several uses. A lost part is recomputed from the stream's files."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks. A stream copies them as it starts."""
-    lacking = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lacking:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lacking:
-            spark.conf.unset(key)

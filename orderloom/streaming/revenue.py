@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import join_null_safe, lookup
 from orderloom.plans.silver import clean_items
 from orderloom.plans.tables import Tables
 from orderloom.sources.raw import MAX_BYTES_PER_BATCH
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import cached, materialize
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.job import StreamJob, cached
+from orderloom.streaming.job import StreamJob
 
-_LINE_KEY = ["order_id", "category_english"]
+_LINE_KEY = ("order_id", "year_month", "category_english")
 
 
 class CategoryMonthRevenue(StreamJob):
     """Revenue, exact distinct orders and items by month and category.
 
-    Revenue and items add up across batches. An order adds to a category only if a second table, of the pairs
+    Revenue and items add up across batches. An order adds to a cell only if a second table, of the order lines
     counted so far, does not have it yet. Lookups happen inside the batch, where hot keys can be split.
     """
 
@@ -30,16 +30,19 @@ class CategoryMonthRevenue(StreamJob):
         self._months = materialize(tables.purchases().select("order_id", year_month("purchase_date")))
         self._categories = materialize(tables["silver_products"].select("product_id", "category_english"))
         self._mart = self.merged_table(self._add_up)
-        self._counted = self.merged_table(lambda pairs: pairs, "_counted")
+        self._counted = self.merged_table(lambda lines: lines, "_counted")
 
     def changes(self) -> DataFrame:
         return clean_items(self.arriving("raw_order_items")).select("order_id", "product_id", "price")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        categorized = lookup(batch, self._categories, "product_id", "category_english")
-        per_line = categorized.groupBy(*_LINE_KEY).agg(F.sum("price").alias("revenue"), F.count("*").alias("items"))
+        per_line = (
+            lookup(batch, self._categories, "product_id", "category_english")
+            .groupBy("order_id", "category_english")
+            .agg(F.sum("price").alias("revenue"), F.count("*").alias("items"))
+        )
         with cached(per_line) as lines, cached(self._with_history(lines)) as placed:
-            # The mart goes first. If the batch is repeated after that, it finds the same new pairs again.
+            # The mart goes first. If the batch is repeated after that, it finds the same new lines again.
             self._mart.rewrite(placed.drop("order_id"), batch_id)
             self._counted.merge(placed.where(F.col("orders") == 1).select(*_LINE_KEY), batch_id)
 
@@ -55,11 +58,10 @@ class CategoryMonthRevenue(StreamJob):
         placed = lines.join(self._months.join(of_batch, "order_id", "semi"), "order_id", "left")
         is_new = F.isnotnull("order_id")
         if not self._counted.is_empty():
-            counted = self._counted.read_unfolded().join(of_batch, "order_id", "semi").toDF("old_order", "old_category")
-            same_line = (F.col("order_id") == F.col("old_order")) & F.equal_null("category_english", "old_category")
-            placed = placed.join(counted, same_line, "left")
-            is_new &= F.isnull("old_order")
-        return placed.select("year_month", *_LINE_KEY, "revenue", is_new.cast("bigint").alias("orders"), "items")
+            counted = self._counted.read_unfolded().join(of_batch, "order_id", "semi")
+            placed = join_null_safe(placed, counted.withColumn("is_counted", F.lit(True)), _LINE_KEY, "left")
+            is_new &= F.isnull("is_counted")
+        return placed.select(*_LINE_KEY, "revenue", is_new.cast("bigint").alias("orders"), "items")
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
-"""Compare a job's result with SQL that DuckDB runs over the same raw tables."""
+"""Compare results with each other, or with SQL that DuckDB runs over the same raw tables."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -44,6 +46,13 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; the final one if the result has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from orderloom.session import start_session
+from orderloom.session import changed_settings, start_session
 from orderloom.sources.warehouse import Warehouse
 from tests.made_up import awkward_tables, write_tables
 
@@ -27,18 +27,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def with_settings(settings):
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key in settings:
-                spark.conf.unset(key)
-
-    return with_settings
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture

@@ -21,7 +21,7 @@ _ARROW_TYPES = {
 BAD_TIMES = ["", "  ", "05/03/2024", "2024-02-30", "2024-1-5", "2024-03-05 24:00:00", "2024-03-05 10:00", "2024", "now"]
 BAD_NUMBERS = ["", " ", "12,90", "$ 12.90", "500 g", "n/d", "NaN", "Infinity", "12d", "0x1A", "1_000", "\t5", "-", "."]
 ODD_NUMBERS = ["0", "-0.0", "-3", "+7", " 12.90 ", "1.5e2", "5.", ".5", "1.005", "0.125", "2490.00"]
-ODD_TEXT = [" padded ", "comma, here", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rreturn", "#hash", "🙂"]
+ODD_TEXT = [" padded ", "a, comma", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", "🙂"]
 
 _STATES = ["XA", "XA", "XA", "VB", "xa", "XA ", "É", "\U0001f600", "\uffee"]
 _ZIPS = ["01597", "1597", "41020", "50923", "00001", "99999", "123456", " 777", "88888"]
@@ -45,7 +45,7 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Tables with few distinct values, so that keys repeat, ties abound and references dangle."""
+    """Tables with few distinct values, so that keys repeat, ties abound and ids lead nowhere."""
     dice = _Dice(seed)
     tables = {
         "raw_orders": [dice.order() for _ in range(110)],
@@ -59,7 +59,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     tables = {name: dice.with_nulls_and_repeats(rows) for name, rows in tables.items()}
     names = [("livros", "books"), ("livros", "books"), ("velas", "candles"), ("velas", "bougies"), ("mapas", "maps")]
-    names += [("tintas", "paints"), ("cerâmica", "pottery"), ("vasos", None), (None, "sundries"), ("misterio", "unknown")]
+    names += [("tintas", "paints"), ("cerâmica", "pottery"), ("vasos", None), (None, "sundries")]
+    names += [("misterio", "unknown")]
     tables["raw_category_translation"] = [dict(zip(COLUMNS["raw_category_translation"], pair)) for pair in names]
     updates = [dice.update(number) for number in range(150)]
     tables["raw_order_updates"] = dice.sample(updates + updates[:20], 170)
@@ -87,7 +88,8 @@ class _Dice(random.Random):
 
     def order(self) -> dict:
         bought = self.time()
-        approved, shipped, delivered, promised = (bought + timedelta(days=self.randint(-1, 3) + step) for step in range(4))
+        steps = (bought + timedelta(days=self.randint(-1, 3) + step) for step in range(4))
+        approved, shipped, delivered, promised = steps
         return {
             "order_id": f"o{self.randrange(80)}",
             "customer_id": self.id("c", 45),

@@ -59,10 +59,11 @@ def test_orders_do_not_depend_on_the_order_of_batches_or_on_replays(spark, wareh
     batches = in_arrival_order(updates, 5)
     assert sum(batch.count() for batch in batches) == updates.count()
     orders = CurrentOrders(warehouse)
-    for batch in reversed(batches):
+    exported = open_tables(spark, awkward_dir)["silver_orders"]
+    orders.load(exported.withColumn("order_id", F.concat(F.lit("of an older export "), "order_id")))
+    orders.load(exported)
+    for batch in [*reversed(batches), batches[2]]:
         orders.merge(batch)
-    orders.load(open_tables(spark, awkward_dir)["silver_orders"])
-    orders.merge(batches[0])
     assert_matches_sql(orders.read().drop("changed_at"), awkward_dir, definition("current_orders"))
 
 
@@ -77,8 +78,8 @@ def test_only_months_that_gain_or_lose_items_are_rewritten(spark, warehouse, tmp
             "raw_orders": [{"order_id": name, "order_purchase_timestamp": day} for name, day in bought.items()],
             "raw_order_items": [{"order_id": name, "price": "10"} for name in [*bought, "inserted", "moved"]],
             "raw_order_updates": [
-                {"update_id": 1, "changed_at": now, "received_at": now, "is_deleted": is_deleted}
-                | {"order_id": name, "order_purchase_timestamp": day, "update_id": number}
+                {"update_id": number, "changed_at": now, "received_at": now, "is_deleted": is_deleted}
+                | {"order_id": name, "order_purchase_timestamp": day}
                 for number, (name, day, is_deleted) in enumerate(changes)
             ],
         },

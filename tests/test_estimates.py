@@ -75,9 +75,8 @@ def test_heavy_sellers_and_products(spark, data_dir):
 
 def test_heavy_hitters_that_come_first_survive_more_ids_than_there_are_counters(spark):
     number = F.col("id")
-    early = F.when(number < 30_000, F.floor(F.sqrt(number * 8)))
-    rows = spark.range(300_000, numPartitions=3).select(F.coalesce(F.when(number < 1300, number % 2 - 2), early, number))
-    rows = rows.toDF("key").withColumn("key", F.col("key").cast("string"))
+    key = F.when(number < 1300, number % 2 - 2).when(number < 30_000, F.floor(F.sqrt(number * 8))).otherwise(number)
+    rows = spark.range(300_000, numPartitions=3).select(key.cast("string").alias("key"))
     found = sketches.heavy_hitters(rows, "key").collect()
     assert {row.id for row in found} == {"-1", "-2"}
     assert_heavy_hitters(found, [row.key for row in rows.collect()])
@@ -91,8 +90,8 @@ def test_sample_takes_a_tenth_of_each_state_with_all_rows_of_its_orders(spark, w
         "LEFT JOIN silver_customers USING (customer_id) WHERE order_id IS NOT NULL",
     )
     assert {row[:3] for row in drawn} <= set(population)
-    sizes = Counter(state for _, state, _ in population)
-    assert Counter(row.customer_state for row in drawn) == {state: math.ceil(size / 10) for state, size in sizes.items()}
+    tenths = {state: math.ceil(size / 10) for state, size in Counter(row[1] for row in population).items()}
+    assert Counter(row.customer_state for row in drawn) == tenths
     months, drawn_months = (Counter(str(row[2])[:7] for row in rows) for rows in (population, drawn))
     assert all(0.05 <= drawn_months[month] / size <= 0.15 for month, size in months.items() if size >= 1000)
 
@@ -104,7 +103,7 @@ def test_sample_takes_a_tenth_of_each_state_with_all_rows_of_its_orders(spark, w
 
 
 def test_sample_depends_on_the_seed_and_on_nothing_else(spark, configured):
-    orders = spark.range(500).select(F.col("id").cast("string").alias("order_id"), (F.col("id") % 3 == 0).alias("state"))
+    orders = spark.range(500).selectExpr("string(id) AS order_id", "id % 3 = 0 AS state")
     first = set(draw_orders(orders, "state", 10, seed=1).collect())
     with configured({MIN_SLICE_ROWS_SETTING: "1"}):
         assert set(draw_orders(orders.repartition(7), "state", 10, seed=1).collect()) == first

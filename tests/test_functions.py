@@ -82,8 +82,8 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark):
             for _ in range(dice.randrange(5))
         ]
         buffer = io.StringIO()
-        dialect = {"quoting": dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), "lineterminator": dice.choice(["\n", "\r\n"])}
-        csv.writer(buffer, **dialect).writerows(rows)
+        quoting, line_end = dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), dice.choice(["\n", "\r\n"])
+        csv.writer(buffer, quoting=quoting, lineterminator=line_end).writerows(rows)
         files.append(buffer.getvalue())
         expected.append([[field or None for field in row] for row in rows])
     assert evaluate(spark, parsed, files) == expected

@@ -156,7 +156,7 @@ def test_forecast_ignores_a_sale_week_and_the_future(spark):
 
 
 def test_people_who_are_alike_share_a_segment(spark):
-    people = spark.createDataFrame([(0, 1, -5.0), (0, 1, 0.0), (0, 1, 80.0)], "recency_days int, orders long, revenue double")
+    people = spark.createDataFrame([(0, 1, -5.0), (0, 1, 0.0), (0, 1, 80.0)], HABITS)
     assert [row.segment for row in with_segments(people).collect()] == [0, 0, 1]
 
 
@@ -169,7 +169,8 @@ def test_a_linear_fit_fills_gaps_and_does_not_extrapolate(spark):
 
 def test_a_tariff_is_recovered_unless_distance_and_weight_move_together(spark):
     points = [(float(km), float(km * 7 % 5)) for km in range(30)]
-    rows = [("exact", 5 + 0.5 * km + 2 * kg, km, kg) for km, kg in points] + [("few", 1.0, *point) for point in points[1:]]
+    rows = [("exact", 5 + 0.5 * km + 2 * kg, km, kg) for km, kg in points]
+    rows += [("few", 1.0, km, kg) for km, kg in points[1:]]
     rows += [("tied", kg, km, 2 * km) for km, kg in points] + [("flat", kg, km, 0.1) for km, kg in points]
     found = tariffs(spark.createDataFrame(rows, "seller_state string, freight_value double, km double, kg double"))
     unsolved = [(state, 30, None, None, None, None) for state in ("tied", "flat")]

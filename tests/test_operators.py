@@ -19,7 +19,7 @@ from orderloom.operators.pairs import repeated_pairs
 from orderloom.operators.periods import periods
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.series import fill_gaps
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 SLICED = {MIN_SLICE_ROWS_SETTING: "1"}
 
@@ -48,7 +48,7 @@ def test_one_whole_row_is_kept_and_nulls_lose_both_ways(spark):
 
 def test_lookup_splits_a_hot_key_even_between_two_aggregations_by_it(spark, configured):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    rows = spark.range(90_000, numPartitions=6).select(key.alias("key"), F.sha1(F.col("id").cast("string")).alias("text"))
+    rows = spark.range(90_000, numPartitions=6).select(key.alias("key"), F.expr("sha1(string(id)) AS text"))
     table = spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).agg(F.count("*").alias("copies"))
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,7 +59,7 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregations_by_it(spark, conf
     with configured(small_scale):
         totals = lookup(rows, table, "key", "copies").groupBy("key").agg(F.sum("copies"), F.max("text"))
         assert sum(row[1] for row in totals.collect()) == 180_000
-        assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan_of(totals)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -149,7 +149,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 def test_page_rank_equals_matrix_powers(spark):
     dice = random.Random(1)
-    links = [(a, b, dice.randint(2, 9)) for a, b in itertools.combinations(range(12), 2) if a == 0 or dice.random() < 0.2]
+    pairs = itertools.combinations(range(12), 2)
+    links = [(a, b, dice.randint(2, 9)) for a, b in pairs if a == 0 or dice.random() < 0.2]
     weights = np.zeros((12, 12))
     for a, b, weight in links:
         weights[a, b] = weights[b, a] = weight
@@ -175,12 +176,12 @@ def test_sites_around_equals_brute_force_in_a_city_at_a_pole_and_across_the_date
 
     sites = [(*point, dice.randint(1, 5)) for point in [*scattered(400), (0.0, 0.0), (0.0, 0.0)]]
     places = [*scattered(150), sites[0][:2], (-90.0, 0.0), (90.0, 45.0), (0.0, 0.0), (0.0, -180.0)]
-    expected = [
-        (number, sum(site[2] for site in sites if km(place, site[:2]) <= 50), min(km(place, site[:2]) for site in sites))
-        for number, place in enumerate(places)
-    ]
+    expected = []
+    for number, place in enumerate(places):
+        around = [(km(place, site[:2]), site[2]) for site in sites]
+        expected.append((number, sum(weight for distance, weight in around if distance <= 50), min(around)[0]))
     found = sites_around(
-        spark.createDataFrame([(number, *place) for number, place in enumerate(places)], "place int, lat double, lng double"),
+        spark.createDataFrame([(number, *place) for number, place in enumerate(places)], ["place", "lat", "lng"]),
         spark.createDataFrame(sites, "lat double, lng double, weight long"),
         radius_km=50,
     )

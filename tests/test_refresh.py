@@ -4,19 +4,19 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom import cli
 from orderloom.analytics.sales import monthly_sales_kpis, revenue_cube
 from orderloom.definitions import definition
 from orderloom.plans import bronze, publish, reports
 from orderloom.plans.refresh import inventory, monthly_coverage, refresh
-from orderloom.plans.tables import BRONZE, RECIPES
+from orderloom.plans.tables import BRONZE, RECIPES, SILVER, Tables
+from orderloom.quality.invariants import warehouse_invariants
 from orderloom.quality.keys import duplicate_key_audit
-from orderloom.sources.csv_files import read_csv_text, write_csv
+from orderloom.sources.csv_files import write_csv
 from orderloom.sources.raw import EXPORT_SOURCES, read_raw
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 # A made-up export. o1 is repeated and is delivered two minutes later, across midnight. o2 arrives on the promised
 # day but after the promised instant. o3 is under way. o4 is canceled and has no promise and no known customer.
@@ -74,7 +74,11 @@ c2,u1,curitiba,PR
 """,
     "products": "product_id,product_category_name,product_weight_g\np1,livros,500\np1,livros,500\np2,outra,200\np3,,\n",
     "sellers": "seller_id,seller_city,seller_state\ns1,campinas,SP\ns1,campinas,SP\ns2,niterói,RJ\n",
-    "geolocation": "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng\n01310,-23.56,-46.65\n01310,-23.56,-46\n",
+    "geolocation": """\
+geolocation_zip_code_prefix,geolocation_lat,geolocation_lng
+01310,-23.56,-46.65
+01310,-23.56,-46
+""",
     "category_translation": "product_category_name,product_category_name_english\nlivros,books\nbrinquedos,toys\n",
 }
 
@@ -211,6 +215,8 @@ def test_a_failed_refresh_resumes_in_a_new_catalog_and_leaves_nothing_stale(spar
     with pytest.raises(Exception, match="seller_city"):
         refresh(first, land(landing, sellers="seller_id\ns1\n"), load_id="tuesday/1")
     finished = file_times(stored / "silver_orders")
+    broken = warehouse_invariants(spark, str(stored)).where("NOT holds")
+    assert {row.figure for row in broken.collect()} >= {"gold_dim_date.rows", "gold_orders_enriched.rows"}
     (stored / "bronze_sellers" / "_load_tuesday%2F1").unlink()
 
     second = Warehouse(spark, "after_failure", str(stored))
@@ -219,12 +225,13 @@ def test_a_failed_refresh_resumes_in_a_new_catalog_and_leaves_nothing_stale(spar
     for name in ROW_COUNTS:
         assert_same_rows(without_lineage(second.table(name)), without_lineage(refreshed.table(name)))
     assert_same_rows(monthly_coverage(second), monthly_coverage(refreshed))
+    assert all(row.holds for row in warehouse_invariants(spark, str(stored)).collect())
 
 
 def test_awkward_rows_survive_the_way_through_csv(spark, warehouse, awkward_dir, tmp_path):
     for source in EXPORT_SOURCES:
         write_csv(read_raw(spark, awkward_dir, f"raw_{source}").repartition(3), f"{tmp_path}/{source}.csv")
-    refresh(warehouse, str(tmp_path), single_line_files=["orders.csv", "order_items.csv"])
+    refresh(warehouse, str(tmp_path))
     dimensions = {f"gold_dim_{kind}": f"silver_{kind}s" for kind in ("product", "customer", "seller")}
     for name in RECIPES:
         assert_matches_sql(without_lineage(warehouse.table(name)), awkward_dir, definition(dimensions.get(name, name)))
@@ -233,12 +240,13 @@ def test_awkward_rows_survive_the_way_through_csv(spark, warehouse, awkward_dir,
     assert duplicate_key_audit(spark, warehouse.location).count() == duplicate_key_audit(spark, awkward_dir).count()
 
 
-def test_csv_keeps_text_exactly_and_replaces_an_earlier_export(spark, awkward_dir, tmp_path):
-    texts = read_raw(spark, awkward_dir, "raw_reviews").select("review_comment_title", "review_comment_message")
-    write_csv(spark.range(5), f"{tmp_path}/texts")
-    write_csv(texts.repartition(2), f"{tmp_path}/texts")
-    empty_as_null = texts.select(*(F.nullif(name, F.lit("")) for name in texts.columns))
-    assert_same_rows(read_csv_text(spark, f"{tmp_path}/texts"), empty_as_null)
+def test_large_order_tables_join_without_a_shuffle(refreshed, warehouse, configured, monkeypatch, tmp_path):
+    monkeypatch.setattr("orderloom.plans.refresh.MIN_ORDERS_PER_BUCKET", 1)
+    refresh(warehouse, land(tmp_path))
+    assert_same_rows(warehouse.table("gold_orders_enriched"), refreshed.table("gold_orders_enriched"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = Tables(warehouse.table, stored=SILVER).order_fact("payment_value", "review_score")
+        assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
 
 
 def test_command_line_refreshes_from_a_manifest_and_answers_sql(spark, tmp_path, capsys):

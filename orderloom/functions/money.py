@@ -22,8 +22,8 @@ def round_money(amount: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """The amount in whole cents, halves away from zero."""
-    return F.round(F.round(amount * 100, _MEANINGFUL_PLACES - 2)).cast("bigint")
+    """The amount in whole cents, halves away from zero; null if it is too large for that."""
+    return F.round(F.round(amount * 100, _MEANINGFUL_PLACES - 2)).try_cast("bigint")
 
 
 def ratio_to_positive(amount: Column, base: Column) -> Column:

@@ -48,15 +48,16 @@ def is_unreadable(text: Column, data_type: str) -> Column:
 def narrowest_type(text: Column) -> Column:
     """Aggregate: the first of int, bigint, double, timestamp_ntz and string that fits every non-null value."""
     whole_kind = (
-        F.when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), _INT)
+        F.when(text.try_cast("int").isNotNull(), _INT)
         .when(text.try_cast("bigint").isNotNull(), _BIGINT)
         .otherwise(_DOUBLE)
     )
+    # Matching is most of the cost, so a cheap look at the value spares each kind the patterns of the others.
     kinds = F.bit_or(
         F.when(text.isNull(), None)
-        .when(text.rlike(_WHOLE), whole_kind)
+        .when((F.instr(text, "-") > 1) & read_as(text, TIME).isNotNull(), _TIMESTAMP)
+        .when(~text.contains(".") & text.rlike(_WHOLE), whole_kind)
         .when(text.rlike(_NUMBER), _DOUBLE)
-        .when(read_as(text, TIME).isNotNull(), _TIMESTAMP)
         .otherwise(_TEXT)
     )
     return (

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.definitions import definition, with_definitions
+from orderloom.definitions import definition
 from orderloom.plans.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.bronze import BROKEN_FILES, BronzeIngest
@@ -55,34 +55,21 @@ def feed(spark, tmp_path):
     return lambda kind, *arguments: Feed(spark, tmp_path, kind, *arguments)
 
 
-def test_order_state(feed, awkward_dir):
-    expected = """
-        SELECT order_id, update_id AS last_update_id, changed_at, customer_id, order_status, purchase_date,
-               delivery_days, on_time_flag
-        FROM winning_updates WHERE NOT is_deleted
-    """
-    assert_matches_sql(feed(OrderState).run_all("raw_order_updates").read(), awkward_dir, with_definitions(expected))
+@pytest.mark.parametrize(
+    "kind, tables",
+    [
+        (OrderState, ["raw_order_updates"]),
+        (HourlyStatusCounts, ["raw_order_updates"]),
+        (OverdueOrders, ["raw_order_updates"]),
+        (LatestReview, ["raw_reviews"]),
+        (OrderPaymentMatch, ["raw_orders", "raw_payments"]),
+    ],
+)
+def test_stream_ends_at_its_definition(feed, awkward_dir, kind, tables):
+    assert_matches_sql(feed(kind).run_all(*tables).read(), awkward_dir, definition(kind.name))
 
 
-def test_hourly_status_counts(feed, awkward_dir):
-    expected = """
-        SELECT date_trunc('hour', changed_at) AS window_start, if(is_deleted, 'deleted', order_status) AS status,
-               count(*) AS updates, count(*) FILTER (received_at - changed_at > INTERVAL 1 HOUR) AS late_updates
-        FROM (SELECT DISTINCT * FROM raw_order_updates) GROUP BY ALL
-    """
-    assert_matches_sql(feed(HourlyStatusCounts).run_all("raw_order_updates").read(), awkward_dir, expected)
-
-
-def test_latest_review(feed, awkward_dir):
-    expected = """
-        SELECT silver_reviews.*, max(review_creation_date) AS review_creation_date, count(*) AS review_rows
-        FROM silver_reviews JOIN raw_reviews ON raw_reviews.order_id IS NOT DISTINCT FROM silver_reviews.order_id
-        GROUP BY ALL
-    """
-    assert_matches_sql(feed(LatestReview).run_all("raw_reviews").read(), awkward_dir, with_definitions(expected))
-
-
-def test_category_month_revenue(spark, feed, awkward_dir):
+def test_streamed_mart_equals_the_batch_mart(spark, feed, awkward_dir):
     job = feed(CategoryMonthRevenue, open_tables(spark, awkward_dir)).run_all("raw_order_items")
     assert_matches_sql(job.read(), awkward_dir, definition("gold_revenue_by_category_month"))
 
@@ -121,31 +108,11 @@ def test_alerts_rise_with_the_clock_and_a_late_update_cannot_undo_a_delivery(fee
     assert after(3, "b") == {"b": 4}
 
 
-def test_overdue_orders(feed, awkward_dir):
-    expected = """
-        SELECT order_id, order_status, order_estimated_delivery_date,
-               date_diff('day', order_estimated_delivery_date, clock)::INT AS overdue_days
-        FROM winning_updates, (SELECT max(changed_at) AS clock FROM raw_order_updates)
-        WHERE NOT is_deleted AND order_delivered_customer_date IS NULL AND order_estimated_delivery_date < clock
-          AND (order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable'))
-    """
-    assert_matches_sql(feed(OverdueOrders).run_all("raw_order_updates").read(), awkward_dir, with_definitions(expected))
-
-
 def test_each_file_is_loaded_once_and_no_field_is_lost(feed, awkward_dir):
     loading = feed(BronzeIngest)
     loading.run_all("landing_files")
     job = loading.run(landing_files=TABLES["landing_files"])
-    expected = """
-        SELECT source_name, file_name AS source_file, count(*) AS row_count, count(DISTINCT order_id) AS order_count
-        FROM (
-            SELECT *, fields[list_position(first(fields) OVER (PARTITION BY file_name ORDER BY record), 'order_id')]
-                      AS order_id
-            FROM landed_records
-        )
-        WHERE record > 1 GROUP BY ALL
-    """
-    assert_matches_sql(job.read(), awkward_dir, with_definitions(expected))
+    assert_matches_sql(job.read(), awkward_dir, definition("loaded_files"))
 
     renamed = job.tables()["bronze_landed_reviews"].where(F.col("review_id") == "r8").first()
     assert (renamed.order_id, renamed["_other_fields"]) == (None, [("Order ID", "o5"), ("channel", "app")])

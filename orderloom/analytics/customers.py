@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_number, month_label, month_number
-from orderloom.functions.money import or_zero, round_money
+from orderloom.functions.money import or_zero, round_money, total
 from orderloom.operators.ordered import ordered_groups
 from orderloom.plans.tables import Tables, open_tables
 from orderloom.sources.scratch import materialize
@@ -24,7 +24,7 @@ def buying_habits(orders: DataFrame) -> DataFrame:
         orders.groupBy("customer_unique_id").agg(
             F.max(day_number("purchase_date")).alias("last_day"),
             F.count("*").alias("orders"),
-            round_money(or_zero(F.sum("order_revenue"))).alias("revenue"),
+            round_money(or_zero(total("order_revenue"))).alias("revenue"),
         )
     )
     newest_day = people.agg(F.max("last_day")).first()[0] or 0
@@ -77,11 +77,11 @@ def retention_by_cohort(orders: DataFrame) -> DataFrame:
     # One row per person and month, so neither window sees more rows than the calendar has months.
     activity = (
         orders.groupBy("customer_unique_id", month_number("purchase_date").alias("month"))
-        .agg(F.sum("order_revenue").alias("revenue"))
+        .agg(total("order_revenue").alias("revenue"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_unique_id")))
     )
     cells = activity.groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
-        F.count("*").alias("active_buyers"), or_zero(F.sum("revenue")).alias("revenue")
+        F.count("*").alias("active_buyers"), or_zero(total("revenue")).alias("revenue")
     )
     size = F.first("active_buyers").over(Window.partitionBy("cohort").orderBy("months_since"))
     return cells.select(

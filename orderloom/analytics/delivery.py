@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_number, seconds_between, year_month
+from orderloom.functions.money import total
 from orderloom.functions.orders import is_called_off, is_low_score
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.series import fill_gaps
@@ -48,7 +49,7 @@ def delivery_by_month_state(spark: SparkSession, data_dir: str, warehouse: Wareh
 def routes(item_fact: DataFrame, order_fact: DataFrame) -> DataFrame:
     """Per seller state and customer state: items and freight, and delivery figures that count each order once."""
     shipments = item_fact.groupBy("order_id", "seller_state").agg(
-        F.count("*").alias("items"), F.sum("freight_value").alias("freight")
+        F.count("*").alias("items"), total("freight_value").alias("freight")
     )
     # An order has at most one row per state here, so this join cannot skew.
     return (
@@ -56,7 +57,7 @@ def routes(item_fact: DataFrame, order_fact: DataFrame) -> DataFrame:
         .groupBy("seller_state", "customer_state")
         .agg(
             F.sum("items").alias("items"),
-            F.sum("freight").alias("freight"),
+            total("freight").alias("freight"),
             F.count("*").alias("orders"),
             F.avg("delivery_days").alias("avg_delivery_days"),
             (100 * F.avg("on_time_flag")).alias("on_time_pct"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
-from orderloom.functions.money import or_zero, ratio_to_positive, to_cents
+from orderloom.functions.money import or_zero, ratio_to_positive, to_cents, total
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import ordered_groups
 from orderloom.plans.silver import typed
@@ -20,11 +20,11 @@ def payments_by_month_and_type(payments: DataFrame, orders: DataFrame) -> DataFr
         .agg(
             F.count("*").alias("payments"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum("payment_value").alias("paid"),
+            total("payment_value").alias("paid"),
             F.avg("payment_installments").alias("avg_installments"),
         )
     )
-    share = ratio_to_positive(paid, F.sum(paid).over(Window.partitionBy("year_month")))
+    share = ratio_to_positive(paid, total(paid, over=Window.partitionBy("year_month")))
     return mix.select(*mix.drop("avg_installments").columns, share.alias("paid_share"), "avg_installments")
 
 
@@ -40,7 +40,7 @@ def split_payments(items: DataFrame, paid_per_order: DataFrame) -> DataFrame:
     Every share is rounded down, and the cents left over go to the largest remainders. All of it is integer
     arithmetic. An order whose sellers all weigh nothing is divided equally.
     """
-    weight = F.greatest(to_cents(F.sum(or_zero("price") + or_zero("freight_value"))), F.lit(0))
+    weight = F.greatest(to_cents(or_zero(total("price")) + or_zero(total("freight_value"))), F.lit(0))
     stakes = items.dropna(subset="order_id").groupBy("order_id", "seller_id").agg(weight.alias("weight_cents"))
     orders = (
         stakes.groupBy("order_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_number, month_label, month_number
-from orderloom.functions.money import exceeds, or_zero, ratio_to_positive, round_money
+from orderloom.functions.money import exceeds, or_zero, ratio_to_positive, round_money, total
 from orderloom.operators.joins import lookup
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.series import fill_gaps
@@ -25,15 +25,15 @@ def monthly_kpis(orders: DataFrame) -> DataFrame:
         .groupBy(person, month_number("purchase_date").alias("month"))
         .agg(
             F.count("*").alias("orders"),
-            F.sum("order_revenue").alias("revenue"),
+            total("order_revenue").alias("revenue"),
             F.count("order_revenue").alias("priced_orders"),
         )
         .withColumn("is_first", month == F.min(month).over(Window.partitionBy(person)))
     )
     months = activity.groupBy(month).agg(
         F.sum("orders").alias("orders"),
-        F.sum(revenue).alias("revenue"),
-        F.try_divide(F.sum(revenue), F.sum("priced_orders")).alias("avg_order_value"),
+        total(revenue).alias("revenue"),
+        F.try_divide(total(revenue), F.sum("priced_orders")).alias("avg_order_value"),
         F.count(person).alias("buyers"),
         F.count_if(person.isNotNull() & F.col("is_first")).alias("new_buyers"),
     )
@@ -47,7 +47,7 @@ def monthly_kpis(orders: DataFrame) -> DataFrame:
             *months.drop("month").columns,
             ratio_to_positive(revenue, F.lag(revenue, 1).over(timeline)).alias("month_ratio"),
             ratio_to_positive(revenue, F.lag(revenue, 12).over(timeline)).alias("year_ratio"),
-            F.sum(revenue).over(timeline.partitionBy(F.floor(month / 12))).alias("revenue_ytd"),
+            total(revenue, over=timeline.partitionBy(F.floor(month / 12))).alias("revenue_ytd"),
         )
     )
 
@@ -64,7 +64,7 @@ def revenue_series(fact: DataFrame, first_day: Column, last_day: Column) -> Data
     daily = (
         fact.dropna(subset=["purchase_date", "category_english"])
         .groupBy("category_english", day_number("purchase_date").alias("day"))
-        .agg(F.sum("price").alias("revenue"))
+        .agg(total("price").alias("revenue"))
     )
     series = Window.partitionBy("category_english").orderBy("day")
     first_rows = {"revenue": 0, "revenue_7d": -6, "revenue_28d": -27, "revenue_to_date": Window.unboundedPreceding}
@@ -72,7 +72,7 @@ def revenue_series(fact: DataFrame, first_day: Column, last_day: Column) -> Data
         "category_english",
         F.date_from_unix_date("day").alias("day"),
         *(
-            round_money(or_zero(F.sum("revenue").over(series.rowsBetween(first_row, 0)))).alias(name)
+            round_money(or_zero(total("revenue", over=series.rowsBetween(first_row, 0)))).alias(name)
             for name, first_row in first_rows.items()
         ),
     )
@@ -91,16 +91,16 @@ def sales_cube(fact: DataFrame) -> DataFrame:
     distinct counts additive, so the cube is built from a few cells instead of eight copies of the fact.
     """
     dimensions = ("year", "category_english", "customer_state")
-    amounts = ("revenue", "freight", "items")
+    sums = (total("revenue").alias("revenue"), total("freight").alias("freight"), F.sum("items").alias("items"))
     lines = fact.groupBy("order_id", F.year("purchase_date").alias("year"), *dimensions[1:]).agg(
-        F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"), F.count("*").alias("items")
+        total("price").alias("revenue"), total("freight_value").alias("freight"), F.count("*").alias("items")
     )
     is_marked = F.row_number().over(Window.partitionBy("order_id").orderBy("category_english")) == 1
     cells = (
         lines.withColumn("marked_order", F.when(is_marked, F.col("order_id")))
         .groupBy(*dimensions)
         .agg(
-            *(F.sum(name).alias(name) for name in amounts),
+            *sums,
             F.count("order_id").alias("orders_in_category"),
             F.count("marked_order").alias("orders_once"),
         )
@@ -108,12 +108,8 @@ def sales_cube(fact: DataFrame) -> DataFrame:
     orders = F.when(F.grouping("category_english") == 1, F.sum("orders_once")).otherwise(F.sum("orders_in_category"))
     return (
         cells.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(F.sum(name).alias(name) for name in amounts),
-            orders.alias("orders"),
-        )
-        .select("rolled_up", *dimensions, *amounts, "orders")
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums, orders.alias("orders"))
+        .select("rolled_up", *dimensions, "revenue", "freight", "items", "orders")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import to_cents
+from orderloom.functions.money import to_cents, total
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import ordered_groups
 from orderloom.plans.tables import open_tables
@@ -15,23 +15,23 @@ LAST_CLASS = "C"
 
 def revenue_ranking(items: DataFrame) -> DataFrame:
     """Sellers with a positive revenue by rank, with their own and their cumulative share and their ABC class."""
-    cents, through, total = F.col("cents"), F.col("through"), F.col("total")
-    revenues = items.dropna(subset="seller_id").groupBy("seller_id").agg(to_cents(F.sum("price")).alias("cents"))
+    cents, through, all_cents = F.col("cents"), F.col("through"), F.col("all_cents")
+    revenues = items.dropna(subset="seller_id").groupBy("seller_id").agg(to_cents(total("price")).alias("cents"))
     ranked = (
         ordered_groups(revenues.where(cents > 0), [], [F.negative(cents), "seller_id"])
         .with_running_sum("rank", F.lit(1))
         .with_running_sum("through", cents)
-        .with_total("total", cents)
+        .with_total("all_cents", cents)
         .to_frame()
     )
-    before, whole = (through - cents).cast("decimal(19, 0)"), total.cast("decimal(19, 0)")
+    before, whole = (through - cents).cast("decimal(19, 0)"), all_cents.cast("decimal(19, 0)")
     classes = (F.when(before * 100 < whole * limit, name) for name, limit in CLASS_LIMITS.items())
     return ranked.select(
         "seller_id",
         "rank",
         (cents / 100).alias("revenue"),
-        (cents / total).alias("revenue_share"),
-        (through / total).alias("cumulative_share"),
+        (cents / all_cents).alias("revenue_share"),
+        (through / all_cents).alias("cumulative_share"),
         F.coalesce(*classes, F.lit(LAST_CLASS)).alias("abc_class"),
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.changes.orders import winning_updates
 from orderloom.functions.dates import year_month
+from orderloom.functions.money import total
 from orderloom.operators.joins import lookup
 from orderloom.plans.tables import open_tables
 from orderloom.sources.raw import read_raw
@@ -23,7 +24,7 @@ MART_COLUMNS = ("year_month", "category_english", "revenue", "orders", "items")
 def store_mart(warehouse: Warehouse, item_fact: DataFrame) -> None:
     """Replace the mart and the lines behind it."""
     lines = item_fact.groupBy("order_id", "category_english", year_month("purchase_date")).agg(
-        F.sum("price").alias("revenue"), F.count("*").alias("items")
+        total("price").alias("revenue"), F.count("*").alias("items")
     )
     warehouse.replace(LINES, _by_month(lines), partition_by="year_month")
     warehouse.replace(MART, _by_month(_totals(warehouse.table(LINES))), partition_by="year_month")
@@ -69,7 +70,7 @@ def category_month_incremental(spark: SparkSession, data_dir: str, warehouse: Wa
 
 def _totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("year_month", "category_english").agg(
-        F.sum("revenue").alias("revenue"), F.count("order_id").alias("orders"), F.sum("items").alias("items")
+        total("revenue").alias("revenue"), F.count("order_id").alias("orders"), F.sum("items").alias("items")
     )
 
 

@@ -1,16 +1,28 @@
-"""Rounding and comparing sums of money.
+"""Adding, rounding and comparing amounts of money.
 
-Amounts are doubles, so a sum carries binary noise that depends on the order of its rows. Wherever a result
-hinges on a threshold, the noise is removed first: 1.005 must round up however it was added together.
+Amounts are doubles. A plain sum of them drifts with the order of the rows, by whole cents on large tables, and
+decimals are slow. So sums are taken in cents, which a double holds exactly. What noise is left comes from
+fractions of a cent, and is removed wherever a result hinges on a threshold: 1.005 must always round up.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _MEANINGFUL_PLACES = 6
 _RELATIVE_NOISE = 1e-12
 
 
+def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of the non-null amounts of a group or window; null if there are none.
+
+    Whole cents add up exactly, in any order, to some 90 trillion. Fractions of a cent are added apart, not lost.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    cents = F.rint(amount * 100)
+    whole, fractions = F.sum(cents), F.sum(F.nanvl(amount - cents / 100, F.lit(0.0)))
+    return whole / 100 + fractions if over is None else whole.over(over) / 100 + fractions.over(over)
+
+
 def or_zero(amount: Column | str) -> Column:
     """The amount or count, with null as 0."""
     return F.coalesce(amount, F.lit(0))

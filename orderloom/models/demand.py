@@ -7,7 +7,7 @@ recent weeks, which a sale week does not move. Each category gets the share of i
 import statistics
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans.tables import open_tables
@@ -28,7 +28,7 @@ def forecast(fact: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
         .agg(F.count("*").alias("units"))
     )
 
-    def units_in(number: int):
+    def units_in(number: int) -> Column:
         return F.coalesce(F.sum(F.when(week == number, units)), F.lit(0))
 
     fading_units = F.sum(F.when(week < 0, units * F.pow(2, week / _SHARE_HALF_LIFE_WEEKS)))

@@ -1,6 +1,6 @@
 """The gold tables as CSV, for dashboard tools that cannot reach the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
@@ -32,7 +32,7 @@ def gold_csv_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def _describe(export_name: str, text: DataFrame, table_types: dict[str, str]) -> DataFrame:
-    def figures(position: int, name: str):
+    def figures(position: int, name: str) -> Column:
         characters = F.coalesce(F.sum(F.length(column(name))), F.lit(0))
         return F.struct(
             F.lit(export_name).alias("export_name"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
+from orderloom.functions.money import total
 from orderloom.operators.joins import lookup
 
 ITEM_FACT_COLUMNS = (
@@ -83,8 +84,8 @@ def item_fact(
 def item_totals(items: DataFrame) -> DataFrame:
     """Per order id among the items: revenue without freight, freight, and the number of rows."""
     return items.groupBy("order_id").agg(
-        F.sum("price").alias("order_revenue"),
-        F.sum("freight_value").alias("order_freight"),
+        total("price").alias("order_revenue"),
+        total("freight_value").alias("order_freight"),
         F.count("*").alias("item_count"),
     )
 
@@ -112,7 +113,8 @@ def revenue_by_category_month(fact: DataFrame) -> DataFrame:
 
 def seller_performance(items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Revenue, distinct orders and mean item price per seller that has items."""
-    totals = items.groupBy("seller_id").agg(*sales(), F.avg("price").alias("avg_item_price"))
+    mean_price = F.try_divide(total("price"), F.count("price"))
+    totals = items.groupBy("seller_id").agg(*sales(), mean_price.alias("avg_item_price"))
     return totals.join(sellers, "seller_id", "left").select(
         "seller_id", "seller_state", "revenue", "orders", "avg_item_price"
     )
@@ -120,7 +122,7 @@ def seller_performance(items: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def sales() -> tuple[Column, Column]:
     """Aggregates of item rows: ``revenue``, which is price without freight, and distinct ``orders``."""
-    return F.sum("price").alias("revenue"), F.count_distinct("order_id").alias("orders")
+    return total("price").alias("revenue"), F.count_distinct("order_id").alias("orders")
 
 
 def _with_state(orders: DataFrame, customers: DataFrame | None) -> DataFrame:

@@ -7,6 +7,7 @@ number of rows written.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import total
 from orderloom.operators.frames import stack
 from orderloom.plans import gold, silver
 from orderloom.plans.tables import open_tables
@@ -103,7 +104,7 @@ def table_overwrite(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     by_type = (
         silver.typed(payments, "payments")
         .groupBy("payment_type")
-        .agg(F.count("*").alias("payment_count"), F.sum("payment_value").alias("payment_value"))
+        .agg(F.count("*").alias("payment_count"), total("payment_value").alias("payment_value"))
     )
     return warehouse.publish("payments", by_type)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
+from orderloom.functions.money import total
 from orderloom.operators.frames import shuffle_partitions, stack
 from orderloom.plans import bronze
 from orderloom.plans.tables import MARTS, SILVER, STAR_SCHEMA, Tables
@@ -49,7 +50,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     """Every table of the namespace with its layer, its stored rows and its revenue, to compare across layers."""
 
     def describe(name: str) -> DataFrame:
-        revenue = F.sum(_REVENUE_COLUMN[name]) if name in _REVENUE_COLUMN else F.lit(None).cast("double")
+        revenue = total(_REVENUE_COLUMN[name]) if name in _REVENUE_COLUMN else F.lit(None).cast("double")
         return warehouse.table(name).agg(
             F.lit(name).alias("table_name"),
             F.lit(name.partition("_")[0]).alias("layer"),
@@ -75,5 +76,5 @@ def monthly_coverage(warehouse: Warehouse) -> DataFrame:
     return (
         stack([*marked, mart])
         .groupBy("year_month")
-        .agg(*(F.count(count).alias(count) for count in dated), F.sum("revenue").alias("mart_revenue"))
+        .agg(*(F.count(count).alias(count) for count in dated), total("revenue").alias("mart_revenue"))
     )

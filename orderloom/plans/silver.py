@@ -7,6 +7,7 @@ Where rows share a key, their values decide which one is kept, so a rerun always
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import total
 from orderloom.functions.parsing import read_columns
 from orderloom.operators.dedupe import keep_greatest, keep_least
 from orderloom.operators.joins import lookup
@@ -93,7 +94,7 @@ def clean_sellers(sellers: DataFrame) -> DataFrame:
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """Per order, the total paid and the number of payment types. Repeated rows add again and refunds subtract."""
-    paid, types = F.sum("payment_value"), F.count_distinct("payment_type")
+    paid, types = total("payment_value"), F.count_distinct("payment_type")
     per_order = typed(payments, "payments").groupBy("order_id")
     return per_order.agg(paid.alias("payment_value"), types.alias("payment_type_count"))
 

@@ -1,3 +1,4 @@
+-- The columns are taken from the rows, so unlike the job this says nothing about an empty table.
 WITH cells AS (
     SELECT 'export_gold_fact_order_items' AS export_name, to_json(row) AS row FROM gold_fact_order_items AS row
     UNION ALL SELECT 'export_gold_orders_enriched', to_json(row) FROM gold_orders_enriched AS row

@@ -6,13 +6,12 @@ A failed check means that a table is stale or damaged, as after a refresh that s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import or_zero
+from orderloom.functions.money import or_zero, total
 from orderloom.operators.frames import stack
 from orderloom.plans.tables import Tables, open_tables
 
-# Sums of the same amounts in another order differ by less than this part of their size, plus half a cent.
-_RELATIVE_TOLERANCE = 1e-12
-_HALF_A_CENT = 0.005
+# Only fractions of a cent depend on the order in which amounts are added.
+_TOLERANCE = 0.005
 
 
 def _figures() -> dict[str, dict[str, Column]]:
@@ -30,15 +29,15 @@ def _figures() -> dict[str, dict[str, Column]]:
         "bronze_customers": {"keys": keys("customer_id")},
         "bronze_sellers": {"keys": keys("seller_id")},
         "silver_orders": {"rows": rows, "days": day_span},
-        "silver_order_items": {"rows": rows, "revenue": F.sum("price")},
+        "silver_order_items": {"rows": rows, "revenue": total("price")},
         "gold_dim_date": {"rows": rows},
         "gold_dim_product": {"rows": rows},
         "gold_dim_customer": {"rows": rows},
         "gold_dim_seller": {"rows": rows},
-        "gold_fact_order_items": {"rows": rows, "revenue": F.sum("price")},
+        "gold_fact_order_items": {"rows": rows, "revenue": total("price")},
         "gold_orders_enriched": {"rows": rows},
-        "gold_revenue_by_category_month": {"items": F.sum("items"), "revenue": F.sum("revenue")},
-        "gold_seller_performance": {"revenue": F.sum("revenue")},
+        "gold_revenue_by_category_month": {"items": F.sum("items"), "revenue": total("revenue")},
+        "gold_seller_performance": {"revenue": total("revenue")},
     }
 
 
@@ -76,7 +75,7 @@ def check_invariants(tables: Tables) -> DataFrame:
         "must_equal",
         actual.alias("actual"),
         expected.alias("expected"),
-        (F.abs(actual - expected) < _HALF_A_CENT + _RELATIVE_TOLERANCE * F.abs(expected)).alias("holds"),
+        (F.abs(actual - expected) < _TOLERANCE).alias("holds"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
-from orderloom.functions.money import or_zero, round_money, to_cents
+from orderloom.functions.money import or_zero, round_money, to_cents, total
 from orderloom.operators.frames import stack
 from orderloom.plans import silver
 from orderloom.plans.tables import open_tables
@@ -17,7 +17,7 @@ def reconcile_facts(item_fact: DataFrame, order_fact: DataFrame) -> DataFrame:
     """Items and revenue by month according to each fact, with the items and orders that only one of them has."""
     item_side = (
         item_fact.groupBy("order_id", year_month("purchase_date"))
-        .agg(F.count("*").alias("rows"), F.sum("price").alias("price"))
+        .agg(F.count("*").alias("rows"), total("price").alias("price"))
         .join(order_fact.select("order_id", F.lit(True).alias("is_known")), "order_id", "left")
     )
     order_side = order_fact.select(
@@ -28,9 +28,9 @@ def reconcile_facts(item_fact: DataFrame, order_fact: DataFrame) -> DataFrame:
         .groupBy("year_month")
         .agg(
             or_zero(F.sum("rows")).alias("item_fact_items"),
-            round_money(or_zero(F.sum("price"))).alias("item_fact_revenue"),
+            round_money(or_zero(total("price"))).alias("item_fact_revenue"),
             or_zero(F.sum("item_count")).alias("order_fact_items"),
-            round_money(or_zero(F.sum("order_revenue"))).alias("order_fact_revenue"),
+            round_money(or_zero(total("order_revenue"))).alias("order_fact_revenue"),
             or_zero(F.sum(F.when(F.isnull("is_known"), F.col("rows")))).alias("orphan_items"),
             F.count_if("is_empty").alias("orders_without_items"),
         )
@@ -79,7 +79,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_translations(products: DataFrame, translation: DataFrame, items: DataFrame) -> DataFrame:
     """Per category name without a translation: its products, and the items and revenue that they account for."""
-    sold = items.groupBy("product_id").agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
+    sold = items.groupBy("product_id").agg(F.count("*").alias("items"), total("price").alias("revenue"))
     # A name that really translates to "unknown" is not missing, so the label alone cannot tell.
     untranslated = products.where(F.col("category_english") == silver.UNKNOWN_CATEGORY).join(
         silver.translations(translation), "product_category_name", "left_anti"
@@ -87,7 +87,7 @@ def missing_translations(products: DataFrame, translation: DataFrame, items: Dat
     return (
         untranslated.join(sold, "product_id", "left")
         .groupBy("product_category_name")
-        .agg(F.count("*").alias("products"), or_zero(F.sum("items")).alias("items"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("products"), or_zero(F.sum("items")).alias("items"), total("revenue").alias("revenue"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import total
 from orderloom.operators.dedupe import least_row
 from orderloom.operators.frames import stack
 from orderloom.plans.silver import typed
@@ -52,5 +53,5 @@ class OrderPaymentMatch(StreamJob):
         return rows.groupBy("order_id").agg(
             F.min("order").alias("order"),
             F.sum("payment_rows").alias("payment_rows"),
-            F.sum("payment_value").alias("payment_value"),
+            total("payment_value").alias("payment_value"),
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
+from orderloom.functions.money import total
 from orderloom.operators.joins import join_null_safe, lookup
 from orderloom.plans.silver import clean_items
 from orderloom.plans.tables import Tables
@@ -39,7 +40,7 @@ class CategoryMonthRevenue(StreamJob):
         per_line = (
             lookup(batch, self._categories, "product_id", "category_english")
             .groupBy("order_id", "category_english")
-            .agg(F.sum("price").alias("revenue"), F.count("*").alias("items"))
+            .agg(total("price").alias("revenue"), F.count("*").alias("items"))
         )
         with cached(per_line) as lines, cached(self._with_history(lines)) as placed:
             # The mart goes first. If the batch is repeated after that, it finds the same new lines again.
@@ -65,5 +66,6 @@ class CategoryMonthRevenue(StreamJob):
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("revenue", "orders", "items"))
-        return rows.groupBy("year_month", "category_english").agg(*sums)
+        return rows.groupBy("year_month", "category_english").agg(
+            total("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("items").alias("items")
+        )

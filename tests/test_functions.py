@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 import random
 from datetime import datetime
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
-from orderloom.functions.money import round_money, to_cents
+from orderloom.functions.money import round_money, to_cents, total
 from orderloom.functions.parsing import TIME, narrowest_type, read_as
 from orderloom.functions.text import fold_text, words
 from tests.made_up import BAD_NUMBERS, BAD_TIMES
@@ -62,6 +63,16 @@ def test_halves_round_away_from_zero_however_they_were_summed(spark):
     assert evaluate(spark, to_cents, amounts, "double") == [101, 101, 101, -101, 100]
 
 
+def test_money_adds_up_exactly_in_any_order_and_keeps_fractions_of_a_cent(spark):
+    amounts = spark.range(300_000).select((F.col("id") % 3 * 100 + 0.1).alias("amount"))
+    assert amounts.agg(F.sum("amount")).first()[0] != 30_030_000
+    for partitions in (1, 7):
+        assert amounts.repartition(partitions).agg(total("amount")).first()[0] == 30_030_000
+    assert evaluate(spark, total, [0.125, 0.0001, None], "double") == pytest.approx([0.1251], rel=1e-12)
+    assert evaluate(spark, total, [1.0, math.inf], "double") == [math.inf]
+    assert evaluate(spark, total, [None], "double") == [None]
+
+
 def test_words_ignore_case_and_unicode_form(spark):
     texts = ["NÃO veio, na\u0303o_é 3x🙁boa", None]
     assert evaluate(spark, lambda text: words(fold_text(text), 3), texts) == [["não", "veio", "não", "boa"], None]

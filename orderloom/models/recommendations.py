@@ -1,8 +1,13 @@
-"""Recommend products to past buyers: what others bought along with theirs, then what most people bought."""
+"""Recommend products to past buyers.
+
+Three kinds of votes are added up. Each product that a person owns votes for those that were bought along with it,
+and for the best sellers of its category. And every product gets a vote for its share of all purchases, which
+decides for people with little history. Votes are whole millionths, so row order cannot change a ranking.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import product_links
@@ -14,73 +19,99 @@ from orderloom.operators.ordered import ordered_groups
 from orderloom.plans.tables import open_tables
 from orderloom.sources.scratch import materialize, materialize_counted
 
-# The model is item-based nearest neighbours: each product bought votes for this many of its closest companions.
+# The model is item-based nearest neighbours: a product votes for this many companions, and as many best sellers.
 NEIGHBOURS = 20
 # Added to a product's buyers, so that two chance meetings of a rare product do not look like a rule.
 _PRIOR_BUYERS = 10
+# What everybody buys weighs as much as this many of a person's own purchases.
+_PRIOR_PURCHASES = 12
+
+_PERSON = "customer_unique_id"
+_CATEGORY = "category_english"
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
-    """``count`` products that each person has not bought, from stored rows of person, order and product.
+    """``count`` products that each person has not bought, from stored rows of person, order, product and category.
 
     Inside, a product goes by its ``place`` in the ranking by buyers, which is narrow and also breaks ties.
     """
-    person = "customer_unique_id"
-    owned = materialize(purchases.select(person, "product_id").distinct())
-    by_buyers = ordered_groups(owned.groupBy("product_id").count(), [], [F.negative("count"), "product_id"])
-    products, product_count = materialize_counted(by_buyers.with_running_sum("place", F.lit(1)).to_frame())
+    owned, purchase_count = materialize_counted(purchases.select(_PERSON, "product_id", _CATEGORY).distinct())
+    buyers = owned.groupBy("product_id", _CATEGORY).agg(F.count("*").alias("buyers"))
+    by_buyers = ordered_groups(buyers, [], [F.negative("buyers"), "product_id"])
+    products = materialize(by_buyers.with_running_sum("place", F.lit(1)).to_frame())
     owned = materialize(lookup(owned, products, "product_id", "place", how="inner").drop("product_id"))
 
-    votes = lookup(owned, _neighbours(purchases, products), "place", "neighbour", "vote", how="inner")
     candidates = stack(
         [
-            votes.select(person, F.col("neighbour").alias("place"), "vote"),
-            _most_bought(owned, person, count).where(F.col("place") <= product_count),
-            owned.withColumn("is_owned", F.lit(True)),
+            _companion_votes(owned, purchases, products),
+            _category_votes(owned, products),
+            _most_bought(owned, count),
+            owned.select(_PERSON, "place", F.lit(True).alias("is_owned")),
         ]
     )
-    # Votes are whole numbers, so their sum and the ranking do not depend on the order of the rows.
-    rank = F.row_number().over(Window.partitionBy(person).orderBy(F.desc_nulls_last("votes"), "place"))
-    chosen = (
-        candidates.groupBy(person, "place")
-        .agg(F.sum("vote").alias("votes"), F.max("is_owned").alias("is_owned"))
+    eligible = (
+        candidates.groupBy(_PERSON, "place")
+        .agg(F.coalesce(F.sum("vote"), F.lit(0)).alias("votes"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
-        .withColumn("rank", rank)
+    )
+    score = F.col("votes") + _vote(_PRIOR_PURCHASES * F.col("buyers") / purchase_count)
+    rank = F.row_number().over(Window.partitionBy(_PERSON).orderBy(score.desc(), "place"))
+    return (
+        lookup(eligible, products, "place", "product_id", "buyers", how="inner")
+        .select(_PERSON, rank.alias("rank"), "product_id")
         .where(F.col("rank") <= count)
     )
-    return lookup(chosen, products, "place", "product_id", how="inner").select(person, "rank", "product_id")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Ten new products for each person who bought before the cutoff, learned from the purchases before it."""
     tables = open_tables(spark, data_dir)
-    fact = tables.item_fact("order_id", "product_id", "customer_id", "purchase_date")
-    earlier = tables.with_customer(fact.where(F.col("purchase_date") < cutoff), "customer_unique_id")
-    return recommend(materialize(earlier.select("customer_unique_id", "order_id", "product_id").dropna()))
-
-
-def _neighbours(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Each ``place`` with its closest companions, and in millionths the share of its buyers who took both."""
-    links = both_ways(product_links(purchases))
-    links = lookup(links, products.withColumnRenamed("product_id", "source"), "source", "count", "place", how="inner")
-    targets = products.select(F.col("product_id").alias("target"), F.col("place").alias("neighbour"))
-    closeness = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("weight"), "neighbour"))
-    vote = F.ceil(1e6 * F.col("weight") / (F.col("count") + _PRIOR_BUYERS))
-    return (
-        lookup(links, targets, "target", "neighbour", how="inner")
+    fact = tables.item_fact("order_id", "product_id", _CATEGORY, "customer_id", "purchase_date")
+    earlier = tables.with_customer(fact.where(F.col("purchase_date") < cutoff), _PERSON)
+    purchases = earlier.dropna(subset=[_PERSON, "product_id"]).select(_PERSON, "order_id", "product_id", _CATEGORY)
+    return recommend(materialize(purchases))
+
+
+def _companion_votes(owned: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """From each product owned to its closest companions, by the share of its buyers who took both."""
+    sources = products.withColumnRenamed("product_id", "source")
+    targets = products.select(F.col("product_id").alias("target"), F.col("place").alias("companion"))
+    links = lookup(both_ways(product_links(purchases)), sources, "source", "buyers", "place", how="inner")
+    closeness = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("weight"), "companion"))
+    companions = (
+        lookup(links, targets, "target", "companion", how="inner")
         .withColumn("closeness", closeness)
         .where(F.col("closeness") <= NEIGHBOURS)
-        .select("place", "neighbour", vote.alias("vote"))
+        .withColumn("vote", _vote(F.col("weight") / (F.col("buyers") + _PRIOR_BUYERS)))
+    )
+    votes = lookup(owned, companions, "place", "companion", "vote", how="inner")
+    return votes.select(_PERSON, F.col("companion").alias("place"), "vote")
+
+
+def _category_votes(owned: DataFrame, products: DataFrame) -> DataFrame:
+    """From each product owned to the best sellers of its category, by their share of that category."""
+    best_sellers = (
+        products.withColumn("in_category", F.row_number().over(Window.partitionBy(_CATEGORY).orderBy("place")))
+        .where(F.col("in_category") <= NEIGHBOURS)
+        .join(products.groupBy(_CATEGORY).agg(F.sum("buyers").alias("category_buyers")), _CATEGORY)
+        .withColumn("share", F.col("buyers") / F.col("category_buyers"))
     )
+    interests = owned.groupBy(_PERSON, _CATEGORY).agg(F.count("*").alias("owns"))
+    votes = lookup(interests, best_sellers, _CATEGORY, "place", "share", how="inner")
+    return votes.select(_PERSON, "place", _vote(F.col("owns") * F.col("share")).alias("vote"))
 
 
-def _most_bought(owned: DataFrame, person: str, count: int) -> DataFrame:
-    """Places that include each person's first ``count`` unowned ones, however much they own.
+def _most_bought(owned: DataFrame, count: int) -> DataFrame:
+    """Places that include each person's first ``count`` unowned ones, so that every list can be filled.
 
     Such a place is among the first ``count`` of all, or at most ``count`` after one that the person owns. It is
     also no later than ``count`` plus the number of products owned.
     """
-    people = owned.groupBy(person).agg(F.count("*").alias("owns"))
-    in_the_way = lookup(owned, people, person, "owns", how="inner").where(F.col("place") < F.col("owns") + count)
-    starts = in_the_way.select(person, "place").unionByName(people.select(person, F.lit(0).alias("place")))
-    return starts.select(person, F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place"))
+    people = owned.groupBy(_PERSON).agg(F.count("*").alias("owns"))
+    in_the_way = lookup(owned, people, _PERSON, "owns", how="inner").where(F.col("place") < F.col("owns") + count)
+    starts = in_the_way.select(_PERSON, "place").unionByName(people.select(_PERSON, F.lit(0).alias("place")))
+    return starts.select(_PERSON, F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place"))
+
+
+def _vote(share: Column) -> Column:
+    return F.ceil(1e6 * share)

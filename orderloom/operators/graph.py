@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, edge_count = materialize_counted(both_ways(links.select("source", "target")))
     merges: list[DataFrame] = []
     while edge_count or not merges:
-        seed = len(merges)
+        # Each draw is used twice. A hub first takes on its lowest neighbour, and then attracts all the others.
+        seed = len(merges) // 2
         lowest = F.least(_drawn("source", seed), F.min(_drawn("target", seed)))
         leaders = materialize(edges.groupBy("source").agg(lowest.vertex.alias("leader")))
         merges.append(leaders)

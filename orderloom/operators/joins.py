@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, *columns: str, how: str = "left") -> DataFrame:
-    """Add ``columns`` from ``table``, which has one row per ``key``. A null key matches nothing.
+    """Add ``columns`` from ``table``, which has one row per ``key`` or at most a few. A null key matches nothing.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts a table that is below its
     size threshold. A larger one is shuffled, and adaptive execution splits the hot keys of ``rows`` over many
@@ -17,6 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, *columns: str, how: str
     splittable wherever it stands in a plan.
     """
     found = table.select(F.col(key).alias("_found_key"), *columns)
+    # Hashed along with the key, so that two lookups by one key do not share their partitioning either.
     purpose = F.lit(",".join((how, *columns)))
     same_hash = F.xxhash64(key, purpose) == F.xxhash64("_found_key", purpose)
     return rows.join(found, same_hash & (F.col(key) == F.col("_found_key")), how).drop("_found_key")

@@ -37,7 +37,11 @@ class OrderedGroups:
     def with_running_sum(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of a non-null ``value`` from the group's first row through this one."""
         local = F.sum(value).over(self._window().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0))
-        return self._add_sum(name, local, value, lambda slices: slices.rowsBetween(Window.unboundedPreceding, -1))
+        if not self.is_sliced:
+            return self._with(self.rows, name, local)
+        earlier_slices = (Window.unboundedPreceding, -1)
+        rows = self._carry(F.sum(value), lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*earlier_slices)))
+        return self._with(rows, name, local + F.coalesce("_carried", F.lit(0)))
 
     def with_total(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of a non-null ``value`` over the whole group."""
@@ -59,14 +63,6 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self.rows.drop(_SLICE)
 
-    def _add_sum(
-        self, name: str, local: Column, value: Column, frame: Callable[[WindowSpec], WindowSpec]
-    ) -> "OrderedGroups":
-        if not self.is_sliced:
-            return self._with(self.rows, name, local)
-        rows = self._carry(F.sum(value), lambda sums, slices: F.sum(sums).over(frame(slices)))
-        return self._with(rows, name, local + F.coalesce("_carried", F.lit(0)))
-
     def _window(self) -> WindowSpec:
         whole_groups = self.keys and not self.is_sliced
         return Window.partitionBy(*self.keys) if whole_groups else Window.partitionBy(*self.keys, _SLICE)

@@ -49,6 +49,12 @@ def ingest(
     return warehouse.replace_all(readers, load_id)
 
 
+def fingerprint(spark: SparkSession, landing_dir: str, manifest: Mapping[str, str]) -> str:
+    """A short text that changes when any of the manifest's files does. It is taken from their listing alone."""
+    files = spark.read.load([f"{landing_dir}/{name}" for name in manifest], format="binaryFile")
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def describe(warehouse: Warehouse, tables: Collection[str] = DEFAULT_MANIFEST.values()) -> DataFrame:
     """Per stored bronze table and column: position, source file, number of rows and number of non-null values."""
     return stack(_describe_table(name, warehouse.table(name)) for name in tables)

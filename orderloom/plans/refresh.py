@@ -36,8 +36,9 @@ def refresh(
 
     Each stage reads what the stages before it stored, and its tables are written side by side. A refresh that
     failed is simply started again. Give both runs the same ``load_id``, a name for this export such as its date,
-    and the second one keeps the tables that the first completed.
+    and the second one keeps the tables that the first completed, unless a file has been corrected in between.
     """
+    load_id = load_id and f"{load_id}_{bronze.fingerprint(warehouse.spark, landing_dir, manifest)}"
     row_counts = bronze.ingest(warehouse, landing_dir, manifest, load_id)
     is_large = row_counts.get("bronze_orders", 0) >= MIN_ORDERS_PER_BUCKET * shuffle_partitions(warehouse.spark)
     for stage in (SILVER, STAR_SCHEMA, MARTS):

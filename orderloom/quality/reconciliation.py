@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import year_month
 from orderloom.functions.money import or_zero, round_money, to_cents, total
 from orderloom.operators.frames import stack
+from orderloom.operators.joins import lookup
 from orderloom.plans import silver
 from orderloom.plans.tables import open_tables
 
-# Payments are rounded per instalment and voucher, so one cent of difference is no finding.
+# A difference this small is rounding, and no finding.
 TOLERATED_CENTS = 1
 
 
@@ -81,9 +82,8 @@ def missing_translations(products: DataFrame, translation: DataFrame, items: Dat
     """Per category name without a translation: its products, and the items and revenue that they account for."""
     sold = items.groupBy("product_id").agg(F.count("*").alias("items"), total("price").alias("revenue"))
     # A name that really translates to "unknown" is not missing, so the label alone cannot tell.
-    untranslated = products.where(F.col("category_english") == silver.UNKNOWN_CATEGORY).join(
-        silver.translations(translation), "product_category_name", "left_anti"
-    )
+    unknown = products.where(F.col("category_english") == silver.UNKNOWN_CATEGORY)
+    untranslated = lookup(unknown, silver.translations(translation), "product_category_name", how="left_anti")
     return (
         untranslated.join(sold, "product_id", "left")
         .groupBy("product_category_name")

@@ -79,7 +79,7 @@ class Warehouse:
         so they are written as they lie, and a later join on the column does not shuffle them again.
         """
         observed, observation = with_row_count(rows)
-        writer = observed.write.format("parquet").option("path", self.path(name))
+        writer = observed.write.format("parquet").options(path=self.path(name), partitionOverwriteMode="static")
         if bucket_by:
             writer = writer.bucketBy(shuffle_partitions(self.spark), bucket_by)
         writer.saveAsTable(self._qualified(name), mode="overwrite", partitionBy=partition_by)

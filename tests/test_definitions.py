@@ -1,5 +1,7 @@
 """Every exact job returns what its SQL definition says: on sample data, on awkward rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.definitions import definition
@@ -59,15 +61,19 @@ def assert_as_defined(spark, name, data_dir):
     assert_matches_sql(BATCH_JOBS[name](spark, data_dir), data_dir, definition(DEFINITION_NAMES.get(name, name)))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", EXACT)
-def test_job_returns_its_definition(spark, request, name, tables):
-    assert_as_defined(spark, name, request.getfixturevalue(tables))
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The comparisons of all selected jobs, started side by side because a small job mostly waits."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(assert_as_defined, spark, name, data_dir) for name in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in EXACT if name != "gold_csv_export"])
-def test_job_returns_its_definition_without_any_rows(spark, empty_dir, name):
-    assert_as_defined(spark, name, empty_dir)
+@pytest.mark.parametrize("name", EXACT)
+def test_job_returns_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_ORDERED_GROUPS)

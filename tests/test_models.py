@@ -95,13 +95,14 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, large_sample_d
         usual = [product for product in best_sellers[: len(earlier[person]) + 10] if product not in earlier[person]]
         hits += bool(offers[person] & later[person])
         baseline_hits += bool(later[person].intersection(usual[:10]))
-    assert hits > 1.3 * baseline_hits
+    assert hits > 1.5 * baseline_hits
 
 
 def test_someone_who_owns_nearly_everything_gets_the_rest(spark):
     rows = [("collector", f"o{n}", f"p{n:02}") for n in range(30)] + [("fan", f"f{n}", f"p{n:02}") for n in range(25)]
     rows += [("other", "x", "p30"), ("other", "y", "p31")]
-    found = recommend(spark.createDataFrame(rows, "customer_unique_id string, order_id string, product_id string"))
+    purchases = spark.createDataFrame(rows, "customer_unique_id string, order_id string, product_id string")
+    found = recommend(purchases.withColumn("category_english", F.when(F.col("product_id") < "p05", "books")))
     offers = defaultdict(list)
     for person, _, product in sorted(found.collect()):
         offers[person].append(int(product[1:]))

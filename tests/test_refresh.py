@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom import cli
 from orderloom.analytics.sales import monthly_sales_kpis, revenue_cube
@@ -205,29 +206,44 @@ def test_seller_mart_comes_by_revenue_with_nulls_last(spark, awkward_dir):
     assert revenues[: len(known)] == sorted(known, reverse=True)
 
 
-def test_a_failed_refresh_resumes_in_a_new_catalog_and_leaves_nothing_stale(spark, refreshed, tmp_path):
+def assert_same_tables(warehouse, expected):
+    for name in ROW_COUNTS:
+        assert_same_rows(without_lineage(warehouse.table(name)), without_lineage(expected.table(name)))
+
+
+def test_a_stopped_refresh_resumes_in_a_new_catalog_and_leaves_nothing_stale(spark, refreshed, tmp_path, monkeypatch):
     landing, stored = tmp_path / "landing", tmp_path / "warehouse"
     landing.mkdir()
     older = EXPORT["orders"].splitlines()[0] + ",retired\no7,c1,delivered,2015-05-05,,,yes\n"
     first = Warehouse(spark, "before_failure", str(stored))
     refresh(first, land(landing, orders=older), load_id="monday")
 
-    with pytest.raises(Exception, match="seller_city"):
-        refresh(first, land(landing, sellers="seller_id\ns1\n"), load_id="tuesday/1")
+    def failing(tables):
+        return spark.range(1).select(F.raise_error("made-up failure").cast("int").alias("never"))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setitem(RECIPES, "silver_reviews", failing)
+        refresh(first, land(landing), load_id="tuesday/1")
     finished = file_times(stored / "silver_orders")
     broken = warehouse_invariants(spark, str(stored)).where("NOT holds")
-    assert {row.figure for row in broken.collect()} >= {"gold_dim_date.rows", "gold_orders_enriched.rows"}
-    (stored / "bronze_sellers" / "_load_tuesday%2F1").unlink()
+    assert {row.figure for row in broken.collect()} == {"gold_dim_date.rows", "gold_orders_enriched.rows"}
 
     second = Warehouse(spark, "after_failure", str(stored))
-    assert refresh(second, land(landing), load_id="tuesday/1") == ROW_COUNTS
+    assert refresh(second, str(landing), load_id="tuesday/1") == ROW_COUNTS
     assert file_times(stored / "silver_orders") == finished
-    for name in ROW_COUNTS:
-        assert_same_rows(without_lineage(second.table(name)), without_lineage(refreshed.table(name)))
+    assert_same_tables(second, refreshed)
     assert_same_rows(monthly_coverage(second), monthly_coverage(refreshed))
     assert all(row.holds for row in warehouse_invariants(spark, str(stored)).collect())
 
 
+def test_a_corrected_file_is_loaded_again_under_the_same_load_id(warehouse, refreshed, tmp_path):
+    with pytest.raises(Exception, match="seller_city"):
+        refresh(warehouse, land(tmp_path, sellers="seller_id\ns1\n"), load_id="monday")
+    (tmp_path / "sellers.csv").write_text(EXPORT["sellers"], encoding="utf-8")
+    refresh(warehouse, str(tmp_path), load_id="monday")
+    assert_same_tables(warehouse, refreshed)
+
+
 def test_awkward_rows_survive_the_way_through_csv(spark, warehouse, awkward_dir, tmp_path):
     for source in EXPORT_SOURCES:
         write_csv(read_raw(spark, awkward_dir, f"raw_{source}").repartition(3), f"{tmp_path}/{source}.csv")

@@ -84,20 +84,17 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_series(tables.item_fact("purchase_date", "category_english", "price"), *tables.calendar_ends())
 
 
-def sales_cube(fact: DataFrame) -> DataFrame:
+def sales_cube(lines: DataFrame) -> DataFrame:
     """Sales for every subset of year, category and customer state; ``rolled_up`` has a bit for each one left out.
 
-    An order has one year and one state but may span categories. Marking one category of each order makes the
+    An order has one year and one state but may span categories. Marking one line of each order makes the
     distinct counts additive, so the cube is built from a few cells instead of eight copies of the fact.
     """
     dimensions = ("year", "category_english", "customer_state")
     sums = (total("revenue").alias("revenue"), total("freight").alias("freight"), F.sum("items").alias("items"))
-    lines = fact.groupBy("order_id", F.year("purchase_date").alias("year"), *dimensions[1:]).agg(
-        total("price").alias("revenue"), total("freight_value").alias("freight"), F.count("*").alias("items")
-    )
     is_marked = F.row_number().over(Window.partitionBy("order_id").orderBy("category_english")) == 1
     cells = (
-        lines.withColumn("marked_order", F.when(is_marked, F.col("order_id")))
+        lines.withColumns({"year": F.year("purchase_date"), "marked_order": F.when(is_marked, F.col("order_id"))})
         .groupBy(*dimensions)
         .agg(
             *sums,
@@ -115,8 +112,7 @@ def sales_cube(fact: DataFrame) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precomputed sales by year, category and customer state, with exact order counts in every subtotal."""
-    columns = ("order_id", "purchase_date", "category_english", "customer_state", "price", "freight_value")
-    return sales_cube(open_tables(spark, data_dir).item_fact(*columns))
+    return sales_cube(open_tables(spark, data_dir).order_lines("customer_state"))
 
 
 def best_products(items: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:

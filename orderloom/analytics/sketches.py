@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import seconds_between, year_month
+from orderloom.functions.dates import seconds_between
 from orderloom.operators.frames import labels, stack
 from orderloom.plans.tables import open_tables
 from orderloom.sources.warehouse import Warehouse, or_temporary
@@ -27,15 +27,17 @@ _REPORTED_SHARE = 0.0015
 _MERGE_GROUPS = 256
 
 
-def summarize(fact: DataFrame) -> DataFrame:
+def summarize(lines: DataFrame) -> DataFrame:
     """Per month and category: the items, and HyperLogLog summaries of the orders and of the buyers."""
 
     def summary(name: str) -> Column:
         # Hashed first, because the summary would skip an empty string.
         return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _HLL_PRECISION)
 
-    return fact.groupBy(year_month("purchase_date"), "category_english").agg(
-        F.count("*").alias("items"), summary("order_id").alias("orders"), summary("customer_unique_id").alias("buyers")
+    return lines.groupBy("year_month", "category_english").agg(
+        F.sum("items").alias("items"),
+        summary("order_id").alias("orders"),
+        summary("customer_unique_id").alias("buyers"),
     )
 
 
@@ -53,8 +55,7 @@ def roll_up(summaries: DataFrame) -> DataFrame:
 def approx_distinct_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store mergeable summaries per month and category, and roll up distinct orders and buyers from them."""
     tables = open_tables(spark, data_dir)
-    fact = tables.item_fact("order_id", "customer_id", "purchase_date", "category_english")
-    summaries = summarize(tables.with_customer(fact, "customer_unique_id"))
+    summaries = summarize(tables.with_customer(tables.order_lines("customer_id"), "customer_unique_id"))
     return roll_up(or_temporary(spark, warehouse).publish(SUMMARY_TABLE, summaries))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from orderloom.changes.orders import winning_updates
 from orderloom.functions.dates import year_month
-from orderloom.functions.money import total
 from orderloom.operators.joins import lookup
+from orderloom.plans.gold import revenue_by_category_month
 from orderloom.plans.tables import open_tables
 from orderloom.sources.raw import read_raw
 from orderloom.sources.scratch import materialize
@@ -21,13 +21,11 @@ LINES = "gold_order_category_lines"
 MART_COLUMNS = ("year_month", "category_english", "revenue", "orders", "items")
 
 
-def store_mart(warehouse: Warehouse, item_fact: DataFrame) -> None:
+def store_mart(warehouse: Warehouse, order_lines: DataFrame) -> None:
     """Replace the mart and the lines behind it."""
-    lines = item_fact.groupBy("order_id", "category_english", year_month("purchase_date")).agg(
-        total("price").alias("revenue"), F.count("*").alias("items")
-    )
+    lines = order_lines.select("order_id", "category_english", "revenue", "items", "year_month")
     warehouse.replace(LINES, _by_month(lines), partition_by="year_month")
-    warehouse.replace(MART, _by_month(_totals(warehouse.table(LINES))), partition_by="year_month")
+    warehouse.replace(MART, _by_month(revenue_by_category_month(warehouse.table(LINES))), partition_by="year_month")
 
 
 def apply_order_changes(warehouse: Warehouse, versions: DataFrame) -> set[str | None]:
@@ -54,7 +52,7 @@ def apply_order_changes(warehouse: Warehouse, versions: DataFrame) -> set[str |
     moved = lookup(affected, moves.withColumn("has_moved", F.lit(True)), "order_id", "new_month", "has_moved")
     month_now = F.when(F.col("has_moved"), F.col("new_month")).otherwise(F.col("year_month"))
     new_lines = materialize(_by_month(moved.withColumn("year_month", month_now).select(*lines.columns)))
-    warehouse.replace_partitions(MART, _by_month(_totals(new_lines)), "year_month", months)
+    warehouse.replace_partitions(MART, _by_month(revenue_by_category_month(new_lines)), "year_month", months)
     warehouse.replace_partitions(LINES, new_lines, "year_month", months)
     return months
 
@@ -62,18 +60,11 @@ def apply_order_changes(warehouse: Warehouse, versions: DataFrame) -> set[str |
 def category_month_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the revenue mart of the export, bring it up to date with the change log, and return it."""
     warehouse = or_temporary(spark, warehouse)
-    tables = open_tables(spark, data_dir)
-    store_mart(warehouse, tables.item_fact("order_id", "purchase_date", "category_english", "price"))
+    store_mart(warehouse, open_tables(spark, data_dir).order_lines())
     apply_order_changes(warehouse, winning_updates(read_raw(spark, data_dir, "raw_order_updates")))
     return warehouse.table(MART).select(*MART_COLUMNS)
 
 
-def _totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("year_month", "category_english").agg(
-        total("revenue").alias("revenue"), F.count("order_id").alias("orders"), F.sum("items").alias("items")
-    )
-
-
 def _by_month(rows: DataFrame) -> DataFrame:
     """Gather each month for writing. Unlike a repartition this splits a large month over many tasks."""
     return rows.hint("rebalance", "year_month")

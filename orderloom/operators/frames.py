@@ -1,12 +1,17 @@
-"""Small helpers for assembling reports."""
+"""Small helpers on DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """A column by its exact name. One that comes from a CSV header may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

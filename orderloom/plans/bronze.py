@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import stack
-from orderloom.sources.csv_files import column, infer_types, read_csv_text
+from orderloom.operators.frames import column, stack
+from orderloom.sources.csv_files import infer_types, read_csv_text
 from orderloom.sources.raw import EXPORT_SOURCES
 from orderloom.sources.warehouse import Warehouse
 

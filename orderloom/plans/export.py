@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import column, stack
 from orderloom.plans.tables import GOLD, Tables, open_tables
-from orderloom.sources.csv_files import column, read_csv_text, write_csv
+from orderloom.sources.csv_files import read_csv_text, write_csv
 from orderloom.sources.warehouse import Warehouse, or_temporary
 
 

@@ -106,9 +106,21 @@ def order_fact(
     return _in_order(_with_state(fact, customers), ORDER_FACT_COLUMNS)
 
 
-def revenue_by_category_month(fact: DataFrame) -> DataFrame:
-    """Revenue, distinct orders and items by purchase month and category. Nulls are groups of their own."""
-    return fact.groupBy(year_month("purchase_date"), "category_english").agg(*sales(), F.count("*").alias("items"))
+def order_lines(items: DataFrame, *order_columns: str) -> DataFrame:
+    """Item rows summed up per order and category, with any columns that depend on the order alone.
+
+    An order has few lines however many items it has, and counting a category's lines counts its distinct orders.
+    """
+    return items.groupBy("order_id", "category_english", *order_columns).agg(
+        total("price").alias("revenue"), total("freight_value").alias("freight"), F.count("*").alias("items")
+    )
+
+
+def revenue_by_category_month(lines: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and items of order lines by ``year_month`` and category. Nulls are groups too."""
+    return lines.groupBy("year_month", "category_english").agg(
+        total("revenue").alias("revenue"), F.count("order_id").alias("orders"), F.sum("items").alias("items")
+    )
 
 
 def seller_performance(items: DataFrame, sellers: DataFrame) -> DataFrame:

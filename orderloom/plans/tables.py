@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import day_number
+from orderloom.functions.dates import day_number, year_month
 from orderloom.functions.parsing import read_columns
 from orderloom.operators.joins import lookup
 from orderloom.plans import gold, silver
@@ -37,9 +37,7 @@ STAR_SCHEMA = {
 }
 
 MARTS = {
-    "gold_revenue_by_category_month": lambda tables: gold.revenue_by_category_month(
-        tables.item_fact("order_id", "purchase_date", "category_english", "price")
-    ),
+    "gold_revenue_by_category_month": lambda tables: gold.revenue_by_category_month(tables.order_lines()),
     "gold_seller_performance": lambda tables: gold.seller_performance(
         tables["silver_order_items"], tables["silver_sellers"]
     ),
@@ -100,6 +98,17 @@ class Tables:
             customers=self._needed("silver_customers", columns, "customer_state"),
         ).select(*columns)
 
+    def order_lines(self, *order_columns: str) -> DataFrame:
+        """The item fact per order and category, with ``purchase_date``, ``year_month`` and these order columns."""
+        columns = ("purchase_date", *order_columns)
+        if "gold_fact_order_items" in self._stored:
+            lines = gold.order_lines(self["gold_fact_order_items"], *columns)
+        else:
+            # Summed up before they meet the orders, so that no order is hot in this join.
+            undated = gold.order_lines(self.item_fact("order_id", "category_english", "price", "freight_value"))
+            lines = undated.join(self.order_fact("order_id", *columns), "order_id", "left")
+        return lines.withColumn("year_month", year_month("purchase_date"))
+
     def with_customer(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of the silver customers by ``customer_id``; null for an unknown customer."""
         return lookup(rows, self["silver_customers"], "customer_id", *columns)

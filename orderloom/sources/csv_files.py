@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import narrowest_type
+from orderloom.operators.frames import column
 from orderloom.sources import csv_blocks, filesystem
 
 log = logging.getLogger(__name__)
@@ -65,11 +66,6 @@ def infer_types(text: DataFrame, only: Mapping[str, str] | None = None) -> DataF
     return text.select(*(column(name).cast(types.get(name, "string")).alias(name) for name in text.columns))
 
 
-def column(name: str) -> Column:
-    """A column by its exact name; headers may hold dots and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _has_large_file(spark: SparkSession, path: str) -> bool:
     limit = int(spark.conf.get(MAX_WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
     if filesystem.size_in_bytes(spark, path) <= limit:

@@ -84,7 +84,7 @@ def test_only_months_that_gain_or_lose_items_are_rewritten(spark, warehouse, tmp
             ],
         },
     )
-    mart.store_mart(warehouse, open_tables(spark, data_dir)["gold_fact_order_items"])
+    mart.store_mart(warehouse, open_tables(spark, data_dir).order_lines())
     february = data_files(f"{warehouse.path(mart.MART)}/year_month=2024-02")
     versions = winning_updates(read_raw(spark, data_dir, "raw_order_updates"))
 

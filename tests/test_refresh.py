@@ -214,7 +214,7 @@ def assert_same_tables(warehouse, expected):
 def test_a_stopped_refresh_resumes_in_a_new_catalog_and_leaves_nothing_stale(spark, refreshed, tmp_path, monkeypatch):
     landing, stored = tmp_path / "landing", tmp_path / "warehouse"
     landing.mkdir()
-    older = EXPORT["orders"].splitlines()[0] + ",retired\no7,c1,delivered,2015-05-05,,,yes\n"
+    older = EXPORT["orders"].splitlines()[0] + ",retired.column\no7,c1,delivered,2015-05-05,,,yes\n"
     first = Warehouse(spark, "before_failure", str(stored))
     refresh(first, land(landing, orders=older), load_id="monday")
 

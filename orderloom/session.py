@@ -15,13 +15,23 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Skew is detected by shuffled bytes, and the rows of a hot key compress so well that Spark's defaults notice it
+# late. These apply unless the cluster has its own.
+SKEW_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session for the command line. Without ``master`` it runs where ``spark-submit`` sent it."""
     builder = SparkSession.builder.appName("orderloom").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for key, value in SKEW_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

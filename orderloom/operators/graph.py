@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize, materialize_counted
+from orderloom.sources.scratch import materialize, materialize_counted, working_space
 
 _ITERATIONS_BETWEEN_SAVES = 5
 
@@ -23,22 +23,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrinks any graph by a constant factor on average, so even a long chain takes a logarithmic number of steps
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, edge_count = materialize_counted(both_ways(links.select("source", "target")))
-    merges: list[DataFrame] = []
-    while edge_count or not merges:
-        # Each draw is used twice. A hub first takes on its lowest neighbour, and then attracts all the others.
-        seed = len(merges) // 2
-        lowest = F.least(_drawn("source", seed), F.min(_drawn("target", seed)))
-        leaders = materialize(edges.groupBy("source").agg(lowest.vertex.alias("leader")))
-        merges.append(leaders)
-        for end in ("source", "target"):
-            edges = _relabel(edges, end, leaders)
-        edges, edge_count = materialize_counted(edges.where(F.col("source") != F.col("target")).distinct())
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = _relabel(earlier, "leader", labels)
-    return labels.toDF("vertex", "component")
+    with working_space(links.sparkSession) as store:
+        edges, edge_count = materialize_counted(both_ways(links.select("source", "target")), store)
+        merges: list[DataFrame] = []
+        while edge_count or not merges:
+            # Each draw is used twice. A hub first takes on its lowest neighbour, and then attracts all the others.
+            seed = len(merges) // 2
+            lowest = F.least(_drawn("source", seed), F.min(_drawn("target", seed)))
+            leaders = store(edges.groupBy("source").agg(lowest.vertex.alias("leader")))
+            merges.append(leaders)
+            for end in ("source", "target"):
+                edges = _relabel(edges, end, leaders)
+            edges, edge_count = materialize_counted(edges.where(F.col("source") != F.col("target")).distinct(), store)
+
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            labels = _relabel(earlier, "leader", labels)
+        return materialize(labels.toDF("vertex", "component"))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:

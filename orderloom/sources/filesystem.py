@@ -1,5 +1,8 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -50,6 +53,17 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(target)
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder that goes away when the block ends. An existing path is refused."""
+    make_temporary_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, target = _resolve(spark, path)
+        file_system.delete(target, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target

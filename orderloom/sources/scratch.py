@@ -3,14 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.session import changed_settings
 from orderloom.sources import filesystem
 
+# Once a result is stored, the shuffles that led to it are never read again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without that setting."""
@@ -43,16 +49,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does. Parquet also lets later steps prune columns, and it gives
     the planner the true size when it decides what to broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'intermediate')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{new_folder(rows.sparkSession, 'intermediate')}/rows")
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, store: Store = materialize) -> tuple[DataFrame, int]:
     """:func:`materialize`, also returning the number of rows without a second pass."""
     observed, observation = with_row_count(rows)
-    return materialize(observed), observation.get["rows"]
+    return store(observed), observation.get["rows"]
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` for the steps of one job: what it stores is removed when the block ends.
+
+    Whatever is to outlast the block must be stored with :func:`materialize` inside it.
+    """
+    with (
+        filesystem.folder_for_block(spark, f"{shared_folder(spark)}/steps_{uuid.uuid4().hex}") as folder,
+        changed_settings(spark, _FREE_SHUFFLE_FILES),
+    ):
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -63,3 +79,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

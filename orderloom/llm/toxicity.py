@@ -38,6 +38,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LENGTH, _INTERCEPT = "<length>", "<intercept>"
 _TYPICAL_WORDS = 100
+_MIN_RATIO = 1.5
 _MAX_SWEEPS = 200
 _TOLERANCE = 1e-2
 _RIDGE = 0.02
@@ -129,13 +130,18 @@ def _feature_values(words: Counter[str], beginnings: set[str]) -> dict[str, floa
 
 
 def _telling_features(examples: DataFrame, example_count: int, max_features: int) -> list[str]:
-    """The features whose log odds ratio for toxicity, weighted by the toxic texts that hold them, is highest."""
+    """The features that toxic texts hold most clearly more often than others do.
+
+    The ratio is taken at its lower confidence bound. Chance features would each add little, but a very long text
+    holds them all.
+    """
     toxic_count = examples.agg(F.sum("toxic")).first()[0]
     counted = examples.select("toxic", "text").mapInArrow(_count_features, "feature string, label int, texts long")
     toxic, clean = (F.sum(F.when(F.col("label") == label, F.col("texts")).otherwise(0)) for label in (1, 0))
     share_of_toxic = (toxic + 0.5) / (toxic_count + 1)
     share_of_clean = (clean + 0.5) / (example_count - toxic_count + 1)
-    evidence = (F.log(share_of_toxic / share_of_clean) - 1) * F.sqrt(toxic)
+    lower_bound = F.log(share_of_toxic / share_of_clean) - 2 * F.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
+    evidence = (lower_bound - math.log(_MIN_RATIO)) * F.sqrt(toxic)
     scored = counted.groupBy("feature").agg(toxic.alias("toxic"), evidence.alias("evidence"))
     best = scored.where((F.col("toxic") > 1) & (F.col("evidence") > 0)).orderBy(F.desc("evidence"), "feature")
     return [row.feature for row in best.limit(max_features).collect()]

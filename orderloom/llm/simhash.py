@@ -3,7 +3,7 @@
 Distinct fingerprints are ordered by their population count and cut into tiles. Two tiles are compared with
 exclusive-or and bit counts, unless their population counts already differ by more than the radius.
 
-That alone saves a constant share of a quadratic job. So a large corpus is first dealt into lanes of a few tiles
+That alone saves a constant share of a quadratic job. So fingerprints are first dealt into lanes of a few tiles
 each, by bits on which two close fingerprints must agree in at least one of several deals. Lanes only divide the
 work: the links are the same with or without them.
 """
@@ -80,9 +80,9 @@ def lane_masks(fingerprints: int, radius: int, lane_size: int) -> list[int]:
     """Bit masks, on one of which any two fingerprints within the radius agree, for lanes of about ``lane_size``.
 
     Of any number of bands, differences touch at most ``radius``; there is a mask for each choice of the others.
-    The single empty mask, which is one lane for all, is used as long as that is less work.
+    A radius that is too wide for lanes to save any work gets the single empty mask, which is one lane for all.
     """
-    bits = math.ceil(math.log2(max(fingerprints / lane_size, 1)))
+    bits = math.ceil(math.log2(max(fingerprints / lane_size, radius + 2)))
     for bands in range(radius + 1, _BITS + 1):
         width, agreeing = _BITS // bands, bands - radius
         if math.comb(bands, agreeing) >= 2**bits:

@@ -1,17 +1,35 @@
 """The bronze layer: every CSV source as delivered, with inferred types and two lineage columns."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.parsing import read_as
 from orderloom.operators.frames import column, stack
 from orderloom.sources.csv_files import infer_types, read_csv_text
 from orderloom.sources.raw import EXPORT_SOURCES
 from orderloom.sources.warehouse import Warehouse
 
-# File name in the landing folder, and the table that it is loaded into.
+
+@dataclass(frozen=True)
+class Source:
+    """The table that a CSV file or folder is loaded into, and what is known about it beforehand.
+
+    With ``types`` nothing is inferred, which saves a pass: the columns named there are read as ``int``, ``bigint``,
+    ``double`` or ``timestamp_ntz``, null where they cannot be, and all others stay text.
+    """
+
+    table: str
+    types: Mapping[str, str] | None = None
+    one_record_per_line: bool = False
+
+
+# File names in the landing folder, each with its source or just the name of its table.
+Manifest = Mapping[str, Source | str]
+
 DEFAULT_MANIFEST = {f"{source}.csv": f"bronze_{source}" for source in EXPORT_SOURCES}
 
 # Columns that inference must not turn into just any number: an id or a zip prefix would lose its leading
@@ -35,21 +53,28 @@ def with_lineage(rows: DataFrame, source_file: Column) -> DataFrame:
     return rows.withColumns({"_ingest_timestamp": F.current_timestamp(), "_source_file": source_file})
 
 
-def read_source(spark: SparkSession, landing_dir: str, file_name: str) -> DataFrame:
+def read_source(spark: SparkSession, landing_dir: str, file_name: str, source: Source) -> DataFrame:
     """All rows and columns of one CSV file or folder of parts, typed and with lineage."""
-    text = read_csv_text(spark, f"{landing_dir}/{file_name}")
-    return with_lineage(infer_types(text, _ONLY_TYPE), F.lit(file_name))
+    text = read_csv_text(spark, f"{landing_dir}/{file_name}", source.one_record_per_line)
+    if source.types is None:
+        rows = infer_types(text, _ONLY_TYPE)
+    else:
+        typed = (read_as(column(name), source.types.get(name, "string")).alias(name) for name in text.columns)
+        rows = text.select(*typed)
+    return with_lineage(rows, F.lit(file_name))
 
 
 def ingest(
-    warehouse: Warehouse, landing_dir: str, manifest: Mapping[str, str] = DEFAULT_MANIFEST, load_id: str | None = None
+    warehouse: Warehouse, landing_dir: str, manifest: Manifest = DEFAULT_MANIFEST, load_id: str | None = None
 ) -> dict[str, int]:
     """Replace the bronze table of every file in the manifest, and return the row counts."""
-    readers = {table: partial(read_source, warehouse.spark, landing_dir, name) for name, table in manifest.items()}
+    sources = {name: Source(source) if isinstance(source, str) else source for name, source in manifest.items()}
+    read = partial(read_source, warehouse.spark, landing_dir)
+    readers = {source.table: partial(read, name, source) for name, source in sources.items()}
     return warehouse.replace_all(readers, load_id)
 
 
-def fingerprint(spark: SparkSession, landing_dir: str, manifest: Mapping[str, str]) -> str:
+def fingerprint(spark: SparkSession, landing_dir: str, manifest: Manifest) -> str:
     """A short text that changes when any of the manifest's files does. It is taken from their listing alone."""
     files = spark.read.load([f"{landing_dir}/{name}" for name in manifest], format="binaryFile")
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

@@ -1,7 +1,5 @@
 """Rebuild the whole warehouse from the CSV files of a full export."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ _REVENUE_COLUMN = {
 def refresh(
     warehouse: Warehouse,
     landing_dir: str,
-    manifest: Mapping[str, str] = bronze.DEFAULT_MANIFEST,
+    manifest: bronze.Manifest = bronze.DEFAULT_MANIFEST,
     load_id: str | None = None,
 ) -> dict[str, int]:
     """Replace the 9 bronze, 7 silver and 8 gold tables, and return their row counts.

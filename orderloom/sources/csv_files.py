@@ -1,6 +1,5 @@
 """CSV files on disk: UTF-8 with a header, quotes doubled inside quoted fields, null as an empty field."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import narrowest_type
 from orderloom.operators.frames import column
-from orderloom.sources import csv_blocks, filesystem
-
-log = logging.getLogger(__name__)
-
-# Session setting: a file of more bytes than this is not left to a single task.
-MAX_WHOLE_FILE_SETTING = "spark.orderloom.maxWholeFileBytes"
-DEFAULT_MAX_WHOLE_FILE_BYTES = 1024**3
+from orderloom.sources import filesystem
 
 # Spark's defaults escape with a backslash and trim spaces on writing, and either would change the text.
 _DIALECT = {
@@ -32,22 +25,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     as_text.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, one_record_per_line: bool = False) -> DataFrame:
     """Read a file or a folder of parts with every column as text. Parts whose headers differ are refused.
 
-    A file of ordinary size is read by one task. Larger ones are split, whether or not their fields hold line breaks.
+    Fields may hold line breaks, so each file is read by one task, whatever its size. A caller who knows that there
+    is ``one_record_per_line`` gets files of any size split over all tasks.
     """
     reader = spark.read.options(**_DIALECT, enforceSchema=not filesystem.is_folder(spark, path))
-    file_by_file = reader.csv(path, multiLine=True)
-    if not _has_large_file(spark, path):
-        return file_by_file
-    if not csv_blocks.has_quoted_line_breaks(spark, path):
-        return reader.csv(path, multiLine=False)
-    records = csv_blocks.read_records(spark, path)
-    if records is None:
-        log.warning("%s has stray quotes or differing headers, so each file is read by a single task.", path)
-        return file_by_file
-    return records.select(*(F.get("fields", index).alias(name) for index, name in enumerate(file_by_file.columns)))
+    return reader.csv(path, multiLine=not one_record_per_line)
 
 
 def infer_types(text: DataFrame, only: Mapping[str, str] | None = None) -> DataFrame:
@@ -64,10 +49,3 @@ def infer_types(text: DataFrame, only: Mapping[str, str] | None = None) -> DataF
     found = zip(names, text.agg(*(narrowest_type(column(name)) for name in names)).first())
     types = {name: data_type for name, data_type in found if only.get(name, data_type) == data_type}
     return text.select(*(column(name).cast(types.get(name, "string")).alias(name) for name in text.columns))
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    limit = int(spark.conf.get(MAX_WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
-    if filesystem.size_in_bytes(spark, path) <= limit:
-        return False
-    return not spark.read.load(path, format="binaryFile").where(F.col("length") > limit).select("length").isEmpty()

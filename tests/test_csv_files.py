@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.sources.csv_files import MAX_WHOLE_FILE_SETTING, read_csv_text, write_csv
+from orderloom.plans.bronze import Source, read_source
+from orderloom.sources.csv_files import read_csv_text, write_csv
 from orderloom.sources.raw import read_raw
 from tests.comparing import assert_same_rows
 
-IN_BLOCKS = {MAX_WHOLE_FILE_SETTING: "1", "spark.sql.files.maxPartitionBytes": "1500"}
+IN_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500"}
 
 
 def write_random_file(path, alphabet, line_end):
@@ -35,7 +36,7 @@ def test_text_survives_exactly_and_replaces_an_earlier_export(spark, configured,
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("alphabet", ['ab,"é\\\n\n', 'ab,"é\\'])
-def test_a_large_file_is_split_and_reads_like_a_small_one(spark, configured, tmp_path, caplog, alphabet, line_end):
+def test_a_file_of_many_blocks_reads_like_a_small_one(spark, configured, tmp_path, alphabet, line_end):
     path = tmp_path / "large.csv"
     expected = write_random_file(path, alphabet, line_end)
     assert_same_rows(read_csv_text(spark, str(path)), expected)
@@ -43,17 +44,46 @@ def test_a_large_file_is_split_and_reads_like_a_small_one(spark, configured, tmp
         rows = read_csv_text(spark, str(path))
         assert rows.columns == ["a", "b.c", "d"]
         assert_same_rows(rows, expected)
-        assert rows.rdd.getNumPartitions() > 1 and "single task" not in caplog.text
 
 
-@pytest.mark.parametrize("fault", ['1,12" wide\n2,13" wide\n', '1,"cut off\n'])
-def test_a_large_file_with_stray_quotes_is_left_to_one_task(spark, configured, tmp_path, caplog, fault):
-    path = tmp_path / "faulty.csv"
-    path.write_text('a,b\n0,"two\nlines"\n' + fault)
-    expected = read_csv_text(spark, str(path)).collect()
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_with_one_record_per_line_is_split(spark, configured, tmp_path, line_end):
+    path = tmp_path / "large.csv"
+    expected = write_random_file(path, 'ab,"é\\', line_end)
+    with configured(IN_BLOCKS):
+        rows = read_csv_text(spark, str(path), one_record_per_line=True)
+        assert_same_rows(rows, expected)
+        assert rows.rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize(
+    "parts, expected",
+    [
+        (['\na,b\n1,"x\ny"\n2,z\n'], [("1", "x\ny"), ("2", "z")]),
+        (["a,b\r\n1,x\r\n", 'a,b\n2,"r\r\ns"\n'], [("1", "x"), ("2", "r\r\ns")]),
+        (["a,b\n1,x\n   \n2,y\n"], [("1", "x"), ("   ", None), ("2", "y")]),
+        (["a,b\n1,x\ry\n2,z\n"], [("1", "x\ry"), ("2", "z")]),
+        (["a,b\n1,x\r\n2,z\r\n"], [("1", "x\r"), ("2", "z\r")]),
+        (['a,b\n0,"two\nlines"\n1,12" wide\n'], [("0", "two\nlines"), ("1", '12" wide')]),
+    ],
+)
+@pytest.mark.parametrize("block_bytes", ["4", "128m"])
+def test_irregular_files_give_the_same_rows_at_any_size(spark, configured, tmp_path, parts, expected, block_bytes):
+    for number, text in enumerate(parts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    with configured({"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert_same_rows(read_csv_text(spark, str(tmp_path)), expected)
+
+
+def test_a_source_with_declared_types_is_not_read_before_it_is_loaded(spark, configured, tmp_path):
+    (tmp_path / "prices.csv").write_text("zip,price\n" + "01310,2.5\n01310,n/d\n" * 500)
+    spark.sparkContext.setJobGroup("declared", "")
     with configured(IN_BLOCKS):
-        assert_same_rows(read_csv_text(spark, str(path)), expected)
-    assert "single task" in caplog.text
+        rows = read_source(spark, str(tmp_path), "prices.csv", Source("prices", {"price": "double"}, True))
+        # Only the header has been looked at.
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("declared")) == 1
+        assert rows.rdd.getNumPartitions() > 1
+        assert_same_rows(rows.groupBy("zip", "price").count(), [("01310", 2.5, 500), ("01310", None, 500)])
 
 
 def test_an_unnamed_column_is_loaded(spark, tmp_path):

@@ -54,15 +54,18 @@ class Locations:
         return members.join(self._centroids, "zip_prefix")
 
     def with_place(self, rows: DataFrame, party: str) -> DataFrame:
-        """Add ``<party>_lat`` and ``<party>_lng`` by ``<party>_id``; null where the place is unknown."""
+        """Add ``<party>_lat`` and ``<party>_lng`` to rows of orders by ``<party>_id``; null for an unknown place."""
         names = {"lat": f"{party}_lat", "lng": f"{party}_lng"}
-        located = lookup(self._prefixes(party), self._centroids, "zip_prefix", *names, how="inner")
-        return lookup(rows, located.withColumnsRenamed(names), f"{party}_id", *names.values())
+        key = f"{party}_id"
+        located = lookup(self._prefixes(party), self._centroids, "zip_prefix", *names, how="inner", spread_by=key)
+        return lookup(rows, located.withColumnsRenamed(names), key, *names.values(), spread_by="order_id")
 
     def with_distance(self, items: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
         """Add the order's named columns to each item, and ``km`` from its seller to its customer."""
         origins, destinations = self.with_place(items, "seller"), self.with_place(orders, "customer")
-        shipped = lookup(origins, destinations, "order_id", "customer_lat", "customer_lng", *order_columns)
+        columns = ("customer_lat", "customer_lng", *order_columns)
+        item = F.struct(*(name for name in ("seller_id", "order_item_id") if name in items.columns))
+        shipped = lookup(origins, destinations, "order_id", *columns, spread_by=item, keys_from=items)
         return shipped.withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
 
     def _prefixes(self, party: str) -> DataFrame:

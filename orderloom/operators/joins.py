@@ -1,12 +1,26 @@
 """Joins from many rows to one."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import shuffle_partitions
+from orderloom.sources import filesystem
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, *columns: str, how: str = "left") -> DataFrame:
+_MAX_HOT_KEYS = 1000
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *columns: str,
+    how: str = "left",
+    spread_by: Column | str | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Add ``columns`` from ``table``, which has one row per ``key`` or at most a few. A null key matches nothing.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts a table that is below its
@@ -15,8 +29,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, *columns: str, how: str
     join's partitioning, which fails whenever the table was just deduplicated by the same key or the result is
     grouped by it. Also joining on a hash of the key gives the join a partitioning of its own, and so keeps it
     splittable wherever it stands in a plan.
+
+    Adaptive execution goes by bytes and by the session's thresholds. Where keys are known to be hot, name a value
+    that varies among a key's rows as ``spread_by``. Unless the table is small enough to broadcast, one pass then
+    finds the frequent keys, and their rows are dealt over all partitions whatever the settings are. That pass reads
+    ``keys_from``, if the same keys can be had there more cheaply.
     """
     found = table.select(F.col(key).alias("_found_key"), *columns)
+    if spread_by is not None and not _is_small(table):
+        return _salted_join(rows, found, key, how, spread_by, rows if keys_from is None else keys_from)
     # Hashed along with the key, so that two lookups by one key do not share their partitioning either.
     purpose = F.lit(",".join((how, *columns)))
     same_hash = F.xxhash64(key, purpose) == F.xxhash64("_found_key", purpose)
@@ -28,3 +49,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     conditions: list[Column] = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def _salted_join(
+    rows: DataFrame, found: DataFrame, key: str, how: str, spread_by: Column | str, keys_from: DataFrame
+) -> DataFrame:
+    """Give the rows of frequent keys one of many salts, and the table's few rows for those keys every salt."""
+    salts = shuffle_partitions(rows.sparkSession)
+    support = 1 / min(2 * salts, _MAX_HOT_KEYS)
+    hot = keys_from.select(F.xxhash64(key).alias("digest")).freqItems(["digest"], support).first()[0]
+    salt = F.when(F.xxhash64(key).isin(hot), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
+    last_salt = F.when(F.xxhash64("_found_key").isin(hot), salts - 1).otherwise(0)
+    copies = found.withColumn("_found_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    is_match = (F.col(key) == F.col("_found_key")) & (salt.cast("int") == F.col("_found_salt"))
+    return rows.join(copies, is_match, how).drop("_found_key", "_found_salt")
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether all the files behind a table are together within the session's limit for broadcasts."""
+    spark = table.sparkSession
+    room = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    for path in table.inputFiles():
+        if room < 0:
+            break
+        room -= filesystem.size_in_bytes(spark, unquote(path))
+    return room >= 0

@@ -69,15 +69,15 @@ def item_fact(
     sellers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per item row. The category is null for a missing product and ``unknown`` for an untranslated one."""
-    fact = items
+    fact, of_items = items, {"spread_by": F.struct("order_id", "order_item_id"), "keys_from": items}
     if products is not None:
-        fact = lookup(fact, products, "product_id", "category_english")
+        fact = lookup(fact, products, "product_id", "category_english", **of_items)
     if sellers is not None:
-        fact = lookup(fact, sellers, "seller_id", "seller_state")
+        fact = lookup(fact, sellers, "seller_id", "seller_state", **of_items)
     if orders is not None:
         # The state joins the orders first, which spares the much larger items a shuffle by customer.
-        placed = _with_state(orders.select("order_id", "purchase_date", "customer_id"), customers)
-        fact = lookup(fact, placed, "order_id", *placed.drop("order_id").columns)
+        placed = _with_state(orders.select("order_id", "purchase_date", "customer_id"), customers, orders)
+        fact = lookup(fact, placed, "order_id", *placed.drop("order_id").columns, **of_items)
     return _in_order(fact, ITEM_FACT_COLUMNS)
 
 
@@ -103,7 +103,7 @@ def order_fact(
     for per_order in (None if items is None else item_totals(items), payments, reviews):
         if per_order is not None:
             fact = fact.join(per_order, "order_id", "left")
-    return _in_order(_with_state(fact, customers), ORDER_FACT_COLUMNS)
+    return _in_order(_with_state(fact, customers, orders), ORDER_FACT_COLUMNS)
 
 
 def order_lines(items: DataFrame, *order_columns: str) -> DataFrame:
@@ -137,8 +137,10 @@ def sales() -> tuple[Column, Column]:
     return total("price").alias("revenue"), F.count_distinct("order_id").alias("orders")
 
 
-def _with_state(orders: DataFrame, customers: DataFrame | None) -> DataFrame:
-    return orders if customers is None else lookup(orders, customers, "customer_id", "customer_state")
+def _with_state(orders: DataFrame, customers: DataFrame | None, keys_from: DataFrame) -> DataFrame:
+    if customers is None:
+        return orders
+    return lookup(orders, customers, "customer_id", "customer_state", spread_by="order_id", keys_from=keys_from)
 
 
 def _in_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -62,6 +62,17 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregations_by_it(spark, conf
         assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("hot", [0, None])
+def test_lookup_spreads_a_hot_key_whatever_the_skew_settings(spark, configured, hot):
+    rows = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id")).alias("key"), "id")
+    table = spark.range(20_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = lookup(rows, table, "key", "double", spread_by="id")
+        assert_same_rows(found, rows.join(table, "key", "left"))
+        tasks = found.where(F.col("key").eqNullSafe(hot) | (F.rand() < 0)).groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.max("count")).first()[0] < 0.8 * 10_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("settings", [{}, SLICED])
 def test_running_sums_totals_and_previous_values(spark, configured, keys, settings):

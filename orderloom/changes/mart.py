@@ -1,9 +1,12 @@
 """The revenue mart, kept current by rewriting only the months that order changes affect.
 
 Distinct orders cannot be subtracted from a total, so a month is recounted instead. It is recounted from a stored
-table with one line per order and category, which like the mart is partitioned by month.
+table with one line per order and category, which like the mart is partitioned by month. A partition column comes
+last in a table, so the mart's name stands for a view that has the columns in their published order.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,29 +15,36 @@ from orderloom.functions.dates import year_month
 from orderloom.operators.joins import lookup
 from orderloom.plans.gold import revenue_by_category_month
 from orderloom.plans.tables import open_tables
+from orderloom.sources import filesystem
 from orderloom.sources.raw import read_raw
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, or_temporary
 
 MART = "gold_revenue_by_category_month"
+MONTHS = "gold_revenue_months"
 LINES = "gold_order_category_lines"
 MART_COLUMNS = ("year_month", "category_english", "revenue", "orders", "items")
 
+_SWAP = "pending_months"
+
 
 def store_mart(warehouse: Warehouse, order_lines: DataFrame) -> None:
     """Replace the mart and the lines behind it."""
     lines = order_lines.select("order_id", "category_english", "revenue", "items", "year_month")
+    _record_swap(warehouse, set())
     warehouse.replace(LINES, _by_month(lines), partition_by="year_month")
-    warehouse.replace(MART, _by_month(revenue_by_category_month(warehouse.table(LINES))), partition_by="year_month")
+    warehouse.replace(MONTHS, _by_month(revenue_by_category_month(warehouse.table(LINES))), partition_by="year_month")
+    warehouse.publish_view(MART, f"SELECT {', '.join(MART_COLUMNS)} FROM {{namespace}}.{MONTHS}", reads=[MONTHS])
 
 
 def apply_order_changes(warehouse: Warehouse, versions: DataFrame) -> set[str | None]:
     """Move the items of changed orders to the months they now belong to, and return the months rewritten.
 
     ``versions`` holds the current version of each changed order. Items of a deleted order go to the null month.
-    The lines are written last, so a run that fails before that finds the same moves again. Parquet cannot swap
-    several partitions at once: if the application dies during that last swap, store the mart anew.
+    Partitions cannot be swapped all at once, so the new lines and their months are first stored beside the tables.
+    The next call finishes a swap that a failure interrupted.
     """
+    _finish_swap(warehouse)
     purchased = F.when(~F.col("is_deleted"), F.col("order_purchase_timestamp"))
     changed = versions.withColumn("purchased", purchased).select("order_id", year_month("purchased").alias("new_month"))
     lines = warehouse.table(LINES)
@@ -51,9 +61,10 @@ def apply_order_changes(warehouse: Warehouse, versions: DataFrame) -> set[str |
     affected = lines.where(in_months | F.isnull("year_month") if None in months else in_months)
     moved = lookup(affected, moves.withColumn("has_moved", F.lit(True)), "order_id", "new_month", "has_moved")
     month_now = F.when(F.col("has_moved"), F.col("new_month")).otherwise(F.col("year_month"))
-    new_lines = materialize(_by_month(moved.withColumn("year_month", month_now).select(*lines.columns)))
-    warehouse.replace_partitions(MART, _by_month(revenue_by_category_month(new_lines)), "year_month", months)
-    warehouse.replace_partitions(LINES, new_lines, "year_month", months)
+    new_lines = moved.withColumn("year_month", month_now).select(*lines.columns)
+    _by_month(new_lines).write.parquet(warehouse.path(f"{_SWAP}/lines"), "overwrite")
+    _record_swap(warehouse, months)
+    _finish_swap(warehouse)
     return months
 
 
@@ -62,7 +73,21 @@ def category_month_incremental(spark: SparkSession, data_dir: str, warehouse: Wa
     warehouse = or_temporary(spark, warehouse)
     store_mart(warehouse, open_tables(spark, data_dir).order_lines())
     apply_order_changes(warehouse, winning_updates(read_raw(spark, data_dir, "raw_order_updates")))
-    return warehouse.table(MART).select(*MART_COLUMNS)
+    return warehouse.table(MART)
+
+
+def _record_swap(warehouse: Warehouse, months: set[str | None]) -> None:
+    filesystem.write_text(warehouse.spark, warehouse.path(f"{_SWAP}/months.json"), json.dumps(list(months)))
+
+
+def _finish_swap(warehouse: Warehouse) -> None:
+    for name in (LINES, MART):
+        warehouse.attach(name)
+    if months := json.loads(filesystem.read_text(warehouse.spark, warehouse.path(f"{_SWAP}/months.json")) or "[]"):
+        lines = warehouse.spark.read.parquet(warehouse.path(f"{_SWAP}/lines"))
+        warehouse.replace_partitions(MONTHS, _by_month(revenue_by_category_month(lines)), "year_month", months)
+        warehouse.replace_partitions(LINES, lines, "year_month", months)
+        _record_swap(warehouse, set())
 
 
 def _by_month(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ that an older update which arrives after it cannot bring the order back.
 """
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,19 @@ from pyspark.sql import functions as F
 from orderloom.operators.dedupe import keep_greatest
 from orderloom.plans.silver import ORDER_DETAILS, typed, with_delivery_metrics
 from orderloom.plans.tables import open_tables
-from orderloom.sources.merged import MergedTable
+from orderloom.sources.merged import MergedTable, sql_fold
 from orderloom.sources.raw import read_raw
 from orderloom.sources.warehouse import Warehouse, or_temporary
 
 PRECEDENCE = ("changed_at", "last_update_id")
 DELETED_STATUS = "deleted"
+SILVER_COLUMNS = ("order_id", *ORDER_DETAILS, "purchase_date", "delivery_days", "on_time_flag")
+
+# Stored versions have the columns of PRECEDENCE right after the id.
+_NEWEST = """
+    SELECT order_id, kept.*
+    FROM (SELECT order_id, max(struct(* EXCEPT (order_id))) AS kept FROM {rows} GROUP BY order_id)
+"""
 
 
 def logged_status() -> Column:
@@ -43,10 +51,19 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 class CurrentOrders:
-    """A stored table of orders that takes batches of the change log in any order, and any number of times."""
+    """A stored table of orders that takes batches of the change log in any order, and any number of times.
 
-    def __init__(self, warehouse: Warehouse, name: str = "current_orders"):
-        self._table = MergedTable(warehouse.spark, warehouse.path(name), newest)
+    After every step, ``name`` stands in the warehouse for these ``columns`` of the orders that exist then.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str = "silver_orders",
+        columns: Sequence[str] = (*SILVER_COLUMNS, "last_update_id"),
+    ):
+        self._warehouse, self._name, self._columns = warehouse, name, columns
+        self._table = MergedTable(warehouse.spark, warehouse.path(f"runs/{name}"), sql_fold(_NEWEST))
 
     def load(self, orders: DataFrame) -> None:
         """Start over from the silver orders of an export, as versions that lose to every update."""
@@ -57,17 +74,21 @@ class CurrentOrders:
             F.lit(False).alias("is_deleted"),
             *ORDER_DETAILS,
         )
-        self._table.replace(never_updated)
+        self._table.replace(with_delivery_metrics(never_updated))
+        self._publish()
 
     def merge(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Apply a batch of the log. The work depends on the size of the batch, not on that of the table."""
-        self._table.merge(as_versions(updates.dropna(subset="order_id")), batch_id)
+        self._table.merge(with_delivery_metrics(as_versions(updates.dropna(subset="order_id"))), batch_id)
+        self._publish()
 
     def read(self) -> DataFrame:
-        """The orders that exist now: the silver columns, ``changed_at`` and ``last_update_id``."""
-        existing = self._table.read().where(~F.col("is_deleted"))
-        orders = with_delivery_metrics(existing.drop("is_deleted"))
-        return orders.select(*orders.drop(*PRECEDENCE).columns, *PRECEDENCE)
+        """The orders that exist now."""
+        return self._warehouse.attach(self._name)
+
+    def _publish(self) -> None:
+        versions, columns = _NEWEST.format(rows=self._table.unfolded_sql()), ", ".join(self._columns)
+        self._warehouse.publish_view(self._name, f"SELECT {columns} FROM ({versions}) WHERE NOT is_deleted")
 
 
 def in_arrival_order(updates: DataFrame, batch_count: int) -> list[DataFrame]:
@@ -84,9 +105,9 @@ def in_arrival_order(updates: DataFrame, batch_count: int) -> list[DataFrame]:
 def silver_orders_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_count: int = 2
 ) -> DataFrame:
-    """Store the exported orders, merge the change log into them batch by batch, and return the result."""
+    """Store the exported orders as ``silver_orders``, merge the change log into it batch by batch, and return it."""
     orders = CurrentOrders(or_temporary(spark, warehouse))
-    orders.load(open_tables(spark, data_dir)["silver_orders"])
+    orders.load(open_tables(spark, data_dir, ignoring=["silver_orders"])["silver_orders"])
     for batch in in_arrival_order(read_raw(spark, data_dir, "raw_order_updates"), batch_count):
         orders.merge(batch)
-    return orders.read().drop("changed_at")
+    return orders.read()

@@ -23,6 +23,11 @@ def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     return whole / 100 + fractions if over is None else whole.over(over) / 100 + fractions.over(over)
 
 
+def total_sql(amount: str) -> str:
+    """:func:`total` as SQL text, for views."""
+    return f"sum(rint({amount} * 100)) / 100 + sum(nanvl({amount} - rint({amount} * 100) / 100, 0))"
+
+
 def or_zero(amount: Column | str) -> Column:
     """The amount or count, with null as 0."""
     return F.coalesce(amount, F.lit(0))

@@ -10,8 +10,8 @@ from orderloom.functions.dates import day_number, year_month
 from orderloom.functions.parsing import read_columns
 from orderloom.operators.joins import lookup
 from orderloom.plans import gold, silver
-from orderloom.sources import filesystem
 from orderloom.sources.raw import COLUMNS, EXPORT_SOURCES, read_raw
+from orderloom.sources.warehouse import Warehouse, stored_tables
 
 BRONZE = tuple(f"bronze_{source}" for source in EXPORT_SOURCES)
 
@@ -126,15 +126,14 @@ class Tables:
 def open_tables(spark: SparkSession, data_dir: str, ignoring: Collection[str] = ()) -> Tables:
     """The tables of a folder: raw Parquet tables named ``raw_<source>.parquet``, or the location of a warehouse.
 
-    Every job takes such a folder. Pointed at a refreshed warehouse it reads the stored facts and repeats none of
-    the cleaning. A job that rebuilds tables names them in ``ignoring``, so that they are derived afresh.
+    Every job takes such a folder. Pointed at a refreshed warehouse it reads the stored facts through the
+    catalog and repeats none of the cleaning. A job that rebuilds tables names them in ``ignoring``.
     """
-    finished = filesystem.matching(spark, data_dir, "{bronze,silver,gold}_*/_SUCCESS")
-    stored = {path.partition("/")[0] for path in finished}.difference(ignoring)
+    stored = set(stored_tables(spark, data_dir)).difference(ignoring)
 
     def read(name: str) -> DataFrame:
         if name in stored:
-            return spark.read.parquet(f"{data_dir}/{name}")
+            return Warehouse.at(spark, data_dir).attach(name)
         return read_raw(spark, data_dir, name.replace("bronze_", "raw_"))
 
     return Tables(read, stored)

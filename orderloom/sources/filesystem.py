@@ -38,10 +38,26 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small file."""
     file_system, target = _resolve(spark, path)
-    file_system.create(target).close()
+    stream = file_system.create(target)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if it is missing."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        return ""
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -5,13 +5,12 @@ row per key. Runs of similar size are folded into one as they pile up, which kee
 large initial load is rewritten only once the changes have grown to half its size.
 """
 
-import itertools
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.frames import stack
 from orderloom.sources import filesystem
 from orderloom.sources.scratch import with_row_count
 
@@ -28,8 +27,8 @@ class _Run(NamedTuple):
 class MergedTable:
     """``fold`` reduces rows to one per key, keeps their columns, and may be applied to its own results.
 
-    A run is written to a folder that no live run uses, and counts only once a marker names its batches. A writer
-    that fails at any point therefore leaves the table as it was. There must be one writer at a time.
+    A run is written to a new folder, and counts only once a marker names its batches. So a writer that fails leaves
+    the table as it was, and never disturbs a reader. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
@@ -42,7 +41,7 @@ class MergedTable:
         return not self._live_runs()
 
     def read(self) -> DataFrame:
-        """One row per key. Use the result soon: after a compaction, later batches reuse the folders it reads."""
+        """One row per key."""
         runs = self._live_runs()
         return self._scan(runs) if len(runs) == 1 else self._fold(self._scan(runs))
 
@@ -50,10 +49,13 @@ class MergedTable:
         """All stored rows, a key possibly several times. Cheaper than :meth:`read` for asking if a key is there."""
         return self._scan(self._live_runs())
 
+    def unfolded_sql(self) -> str:
+        """:meth:`read_unfolded` as a subquery, for a view. It names the present runs, so it is a snapshot."""
+        return self._sql(self._live_runs())
+
     def replace(self, rows: DataFrame) -> None:
         """Start over from rows that are one per key already."""
-        runs = self._live_runs()
-        self._write(rows, runs, 0, _next_batch_id(runs))
+        self._write(rows, 0, _next_batch_id(self._live_runs()))
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> bool:
         """Store the next batch. One whose id has been merged already is a replay: it is not read, and gives False."""
@@ -61,10 +63,10 @@ class MergedTable:
         batch_id = _next_batch_id(runs) if batch_id is None else batch_id
         if batch_id < _next_batch_id(runs):
             return False
-        runs.append(self._write(self._fold(changes), runs, batch_id, batch_id))
+        runs.append(self._write(self._fold(changes), batch_id, batch_id))
         similar = _newest_of_similar_size(runs)
         if len(similar) >= _MIN_RUNS_TO_COMPACT:
-            self._write(self._fold(self._scan(similar)), runs, similar[0].first_batch, batch_id)
+            self._write(self._fold(self._scan(similar)), similar[0].first_batch, batch_id)
         return True
 
     def rewrite(self, changes: DataFrame, batch_id: int) -> bool:
@@ -72,7 +74,7 @@ class MergedTable:
         runs = self._live_runs()
         if batch_id < _next_batch_id(runs):
             return False
-        self._write(self._fold(changes.unionByName(self._scan(runs)) if runs else changes), runs, 0, batch_id)
+        self._write(self._fold(changes.unionByName(self._scan(runs)) if runs else changes), 0, batch_id)
         return True
 
     def _live_runs(self) -> list[_Run]:
@@ -88,20 +90,28 @@ class MergedTable:
         return live
 
     def _scan(self, runs: list[_Run]) -> DataFrame:
+        return self._spark.sql(self._sql(runs))
+
+    def _sql(self, runs: list[_Run]) -> str:
         if not runs:
             raise FileNotFoundError(f"No batch has been stored in {self._path} yet.")
-        return stack(self._spark.read.parquet(f"{self._path}/{run.folder}") for run in runs)
+        path = self._path.replace("`", "``")
+        return "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{path}/{run.folder}`" for run in runs) + ")"
 
-    def _write(self, rows: DataFrame, live: list[_Run], first_batch: int, last_batch: int) -> _Run:
-        in_use = {run.folder for run in live}
-        folder = next(name for number in itertools.count() if (name := f"run_{number}") not in in_use)
+    def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> _Run:
+        folder = f"run_{uuid.uuid4().hex}"
         observed, observation = with_row_count(rows)
-        observed.write.parquet(f"{self._path}/{folder}", mode="overwrite")
+        observed.write.parquet(f"{self._path}/{folder}")
         run = _Run(folder, first_batch, last_batch, observation.get["rows"])
-        filesystem.touch(self._spark, f"{self._path}/{folder}/_batches_{first_batch}_{last_batch}_{run.row_count}")
+        filesystem.write_text(self._spark, f"{self._path}/{folder}/_batches_{first_batch}_{last_batch}_{run.row_count}")
         return run
 
 
+def sql_fold(query: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold that is given as SQL over ``{rows}``, so that a view can use the same text."""
+    return lambda rows: rows.sparkSession.sql(query, rows=rows)
+
+
 def _next_batch_id(runs: list[_Run]) -> int:
     return runs[-1].last_batch + 1 if runs else 0
 

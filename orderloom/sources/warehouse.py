@@ -1,7 +1,11 @@
 """Named tables in one catalog namespace."""
 
+import hashlib
+import json
 import logging
-from collections.abc import Callable, Collection, Mapping
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +20,48 @@ log = logging.getLogger(__name__)
 
 # The folder name that Spark gives the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ENTRY_FILE = "_catalog_entry.json"
+_PENDING = "pending_rewrites"
+
+
+@dataclass(frozen=True)
+class Entry:
+    """What a catalog has to know about a table, or about a ``view`` and the tables that it ``reads``.
+
+    It is written into the table's folder last, so a table that has one is complete.
+    """
+
+    table_format: str | None = None
+    columns: str | None = None
+    partition_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int | None = None
+    view: str | None = None
+    reads: Sequence[str] = ()
+    version: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 class Warehouse:
     """A namespace, created if it is missing, whose tables lie in folders of their names under ``location``.
 
     Tables are written with an explicit path. A session with an empty catalog can therefore replace what an
-    earlier one left there, where a managed table would refuse the existing folder.
+    earlier one left there, where a managed table would refuse the existing folder. They are written in
+    ``table_format``, or else in the session's default format.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str):
+    def __init__(self, spark: SparkSession, namespace: str, location: str, table_format: str | None = None):
         self.spark = spark
         self.namespace = namespace
         self.location = filesystem.absolute(spark, location)
+        self._table_format = table_format
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(self.location)}")
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """The warehouse in a folder, under a namespace that is named after that folder."""
+        digest = hashlib.sha256(filesystem.absolute(spark, location).encode()).hexdigest()
+        return cls(spark, f"orderloom_{digest[:16]}", location)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts until the application ends, for a job that was not told where to write."""
@@ -59,18 +90,30 @@ class Warehouse:
         finally:
             self.spark.sql(f"USE `{before.catalog}`.{before.namespace}")
 
-    def attach(self, name: str) -> None:
-        """Enter a table that an earlier session wrote into this session's catalog, unless it is there already."""
-        if self.spark.catalog.tableExists(self._qualified(name)):
-            return
-        self.spark.catalog.createTable(self._qualified(name), self.path(name), "parquet")
-        if filesystem.matching(self.spark, self.path(name), "*=*"):
-            self.spark.catalog.recoverPartitions(self._qualified(name))
+    def entry(self, name: str) -> Entry | None:
+        """How a table is stored; None if it is missing or was left unfinished."""
+        text = filesystem.read_text(self.spark, f"{self.path(name)}/{_ENTRY_FILE}")
+        return Entry(**json.loads(text)) if text else None
 
-    def attach_stored(self) -> None:
-        """Attach every finished table that lies in the warehouse's folder."""
-        finished = filesystem.matching(self.spark, self.location, "*/{_SUCCESS,_batch=*}")
-        for_each(self.spark, {path.partition("/")[0] for path in finished}, self.attach)
+    def attach(self, name: str) -> DataFrame:
+        """Enter a table into this session's catalog as it is stored now, whoever wrote it, and read it."""
+        entry, qualified = self.entry(name), self._qualified(name)
+        if entry is None:
+            raise FileNotFoundError(f"{self.path(name)} holds no finished table.")
+        for table in entry.reads:
+            self.attach(table)
+        if not self.spark.catalog.tableExists(qualified) or self._described(name).description != entry.version:
+            self._enter(name, entry)
+        if entry.partition_by:
+            self.spark.catalog.recoverPartitions(qualified)
+        return self.table(name)
+
+    def attach_stored(self) -> list[str]:
+        """Attach every finished table that lies in the warehouse's folder, and return their names."""
+        names = stored_tables(self.spark, self.location)
+        for name in names:
+            self.attach(name)
+        return names
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, bucket_by: str | None = None) -> int:
         """Replace a table's rows and schema. Returns and logs the row count, taken during the write.
@@ -78,14 +121,38 @@ class Warehouse:
         ``bucket_by`` suits rows that were just aggregated by that column. There is a bucket per shuffle partition,
         so they are written as they lie, and a later join on the column does not shuffle them again.
         """
-        observed, observation = with_row_count(rows)
-        writer = observed.write.format("parquet").options(path=self.path(name), partitionOverwriteMode="static")
-        if bucket_by:
-            writer = writer.bucketBy(shuffle_partitions(self.spark), bucket_by)
-        writer.saveAsTable(self._qualified(name), mode="overwrite", partitionBy=partition_by)
-        row_count = observation.get["rows"]
-        log.info("%s: %d rows", self._qualified(name), row_count)
-        return row_count
+        buckets = shuffle_partitions(self.spark) if bucket_by else None
+        return self._write(name, rows, Entry(self._format(), rows.schema.toDDL(), partition_by, bucket_by, buckets))
+
+    def rewrite(
+        self,
+        name: str,
+        rows: DataFrame,
+        table_format: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace a table by rows that are read from it, keeping its partitions, buckets and by default its format.
+
+        The rows are first stored beside it, where ``check`` may refuse them by raising. From then on the table can
+        no longer be lost: :meth:`finish_rewrites` completes the work after a failure.
+        """
+        current, pending = self.entry(name), f"{_PENDING}/{name}"
+        entry = replace(current, table_format=table_format or current.table_format, columns=rows.schema.toDDL())
+        rows.write.save(self.path(pending), entry.table_format, "overwrite")
+        if check:
+            check(self.spark.read.load(self.path(pending), entry.table_format))
+        self._record(pending, replace(entry, version=uuid.uuid4().hex))
+        self._finish_rewrite(name)
+
+    def finish_rewrites(self) -> None:
+        """Complete the rewrites that a failure interrupted. Copies of rows that they leave behind are cleared."""
+        for name in filesystem.matching(self.spark, self.path(_PENDING), "*"):
+            self._finish_rewrite(name)
+
+    def publish_view(self, name: str, query: str, reads: Sequence[str] = ()) -> None:
+        """Let the name stand for a query, in this and in later sessions. It names tables as ``{namespace}.table``."""
+        self._record(name, Entry(view=query, reads=reads))
+        self.attach(name)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
@@ -108,19 +175,22 @@ class Warehouse:
             stamp = load_id and f"{self.path(name)}/_load_{quote(load_id, safe='')}"
             if stamp and filesystem.exists(self.spark, stamp):
                 log.info("%s: kept from load %s", self._qualified(name), load_id)
-                self.attach(name)
-                return self.table(name).count()
+                return self.attach(name).count()
             row_count = self.replace(name, tables[name](), bucket_by=(bucket_by or {}).get(name))
             if stamp:
-                filesystem.touch(self.spark, stamp)
+                filesystem.write_text(self.spark, stamp)
             return row_count
 
         return for_each(self.spark, tables, replace_unless_stamped)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to a table as the partition ``_batch``. A replay replaces what it wrote before."""
-        rows.write.parquet(f"{self.path(name)}/_batch={batch_id}", mode="overwrite")
-        self.attach(name)
+        entry = self.entry(name) or Entry(self._format(), f"{rows.schema.toDDL()}, _batch INT", "_batch")
+        rows.write.save(f"{self.path(name)}/_batch={batch_id}", entry.table_format, "overwrite")
+        if not self.entry(name):
+            self._record(name, entry)
+        if not self.spark.catalog.tableExists(self._qualified(name)):
+            self.attach(name)
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD IF NOT EXISTS PARTITION (_batch = {batch_id})")
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str | None]) -> None:
@@ -128,20 +198,74 @@ class Warehouse:
 
         ``rows`` must be cheap to read twice and must not read the table. A partition without rows is emptied.
         """
-        table = self.table(name)
+        table, table_format = self.table(name), self.entry(name).table_format
         dynamic = rows.select(*table.columns).write.option("partitionOverwriteMode", "dynamic")
-        dynamic.partitionBy(column).parquet(self.path(name), mode="overwrite")
+        dynamic.partitionBy(column).save(self.path(name), table_format, "overwrite")
         filled = {row[0] for row in rows.select(column).distinct().collect()}
         for value in set(values) - filled:
             nothing = table.drop(column).where(F.lit(False))
-            nothing.write.parquet(f"{self.path(name)}/{column}={value or _NULL_PARTITION}", mode="overwrite")
+            nothing.write.save(f"{self.path(name)}/{column}={value or _NULL_PARTITION}", table_format, "overwrite")
         self.spark.catalog.recoverPartitions(self._qualified(name))
         log.info("%s: replaced %d partitions", self._qualified(name), len(values))
 
+    def _write(self, name: str, rows: DataFrame, entry: Entry) -> int:
+        self._forget(name)
+        observed, observation = with_row_count(rows)
+        writer = observed.write.options(path=self.path(name), partitionOverwriteMode="static")
+        if entry.bucket_by:
+            writer = writer.bucketBy(entry.buckets, entry.bucket_by)
+        writer.saveAsTable(self._qualified(name), entry.table_format, mode="overwrite", partitionBy=entry.partition_by)
+        self._record(name, entry)
+        row_count = observation.get["rows"]
+        log.info("%s: %d rows", self._qualified(name), row_count)
+        return row_count
+
+    def _finish_rewrite(self, name: str) -> None:
+        pending = f"{_PENDING}/{name}"
+        if entry := self.entry(pending):
+            rows = self.spark.read.load(self.path(pending), entry.table_format, entry.columns)
+            self._write(name, rows.repartition(entry.buckets, entry.bucket_by) if entry.bucket_by else rows, entry)
+            self._record(pending, None)
+        self.spark.range(0).write.parquet(self.path(pending), "overwrite")
+
+    def _enter(self, name: str, entry: Entry) -> None:
+        self._forget(name)
+        qualified, comment = self._qualified(name), f"COMMENT '{entry.version}'"
+        if entry.view:
+            self.spark.sql(f"CREATE VIEW {qualified} {comment} AS {entry.view.replace('{namespace}', self.namespace)}")
+            return
+        partitions = f"PARTITIONED BY ({entry.partition_by})" if entry.partition_by else ""
+        buckets = f"CLUSTERED BY ({entry.bucket_by}) INTO {entry.buckets} BUCKETS" if entry.bucket_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {qualified} ({entry.columns}) USING {entry.table_format} {partitions} {buckets} "
+            f"LOCATION {_literal(self.path(name))} {comment}"
+        )
+
+    def _forget(self, name: str) -> None:
+        """Take a name out of the catalog. Tables are external, so their files stay."""
+        if self.spark.catalog.tableExists(self._qualified(name)):
+            kind = "VIEW" if self._described(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} IF EXISTS {self._qualified(name)}")
+
+    def _record(self, name: str, entry: Entry | None) -> None:
+        text = json.dumps(asdict(entry)) if entry else ""
+        filesystem.write_text(self.spark, f"{self.path(name)}/{_ENTRY_FILE}", text)
+
+    def _described(self, name: str):
+        return self.spark.catalog.getTable(self._qualified(name))
+
+    def _format(self) -> str:
+        return self._table_format or self.spark.conf.get("spark.sql.sources.default")
+
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
 
+def stored_tables(spark: SparkSession, location: str) -> list[str]:
+    """The names of the finished tables and views in a folder."""
+    return [path.partition("/")[0] for path in filesystem.matching(spark, location, f"*/{_ENTRY_FILE}")]
+
+
 def or_temporary(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     """The given warehouse, or a temporary one."""
     return warehouse or Warehouse.temporary(spark)

@@ -6,24 +6,25 @@ from pyspark.sql import functions as F
 from orderloom.concurrency import for_each
 from orderloom.operators.frames import stack
 from orderloom.plans.bronze import with_lineage
-from orderloom.sources import filesystem
 from orderloom.sources.landed import split_records, with_text
 from orderloom.sources.raw import SOURCE_COLUMNS
 from orderloom.sources.scratch import cached
+from orderloom.sources.warehouse import stored_tables
 from orderloom.streaming.job import StreamJob
 
 TABLE_PREFIX = "bronze_landed_"
 BROKEN_FILES = "quarantine_broken_files"
 
-# Files of a source without a declared table share this one, with all their fields under ``_other_fields``.
-_OTHER = "other"
+# Exists from the first batch on, so that there is a table to read even if no file has been fit to load yet.
+_FIRST_TABLE = TABLE_PREFIX + "orders"
 
 
 class BronzeIngest(StreamJob):
     """Appends each file's records as text to ``bronze_landed_<source>``, and broken files to a quarantine.
 
     Fields are matched to the source's columns by their header. Those that match none, because a column was added
-    or renamed or a record is too long, are kept in ``_other_fields``. A file name never loads twice.
+    or renamed or a record is too long, are kept in ``_other_fields``, as are all fields of an undeclared source.
+    A file name never loads twice.
     """
 
     name = "bronze_ingest"
@@ -32,8 +33,7 @@ class BronzeIngest(StreamJob):
         return self.arriving("landing_files").dropDuplicates(["file_name"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        source = F.when(F.col("source_name").isin(*SOURCE_COLUMNS), F.col("source_name")).otherwise(_OTHER)
-        target = F.when(F.col("is_broken"), BROKEN_FILES).otherwise(F.concat(F.lit(TABLE_PREFIX), source))
+        target = F.when(F.col("is_broken"), BROKEN_FILES).otherwise(_table_of(F.col("source_name")))
         with cached(with_text(batch).withColumn("target", target)) as files:
 
             def append(table: str) -> None:
@@ -46,8 +46,7 @@ class BronzeIngest(StreamJob):
 
             targets = {row.target for row in files.select("target").distinct().collect()}
             if batch_id == 0:
-                # So that there is a table to read even if no file has been fit to load yet.
-                targets.add(TABLE_PREFIX + _OTHER)
+                targets.add(_FIRST_TABLE)
             for_each(self.warehouse.spark, targets, append)
 
     def read(self) -> DataFrame:
@@ -61,10 +60,15 @@ class BronzeIngest(StreamJob):
 
     def tables(self) -> dict[str, DataFrame]:
         """The bronze tables written so far, by name."""
-        names = filesystem.matching(self.warehouse.spark, self.warehouse.location, f"{TABLE_PREFIX}*")
-        for name in names:
-            self.warehouse.attach(name)
-        return {name: self.warehouse.table(name) for name in names}
+        names = stored_tables(self.warehouse.spark, self.warehouse.location)
+        return {name: self.warehouse.attach(name) for name in names if name.startswith(TABLE_PREFIX)}
+
+
+def _table_of(source: Column) -> Column:
+    """The source's table. A name that is no plain identifier is cleaned, and a checksum keeps it apart from others."""
+    cleaned = F.left(F.regexp_replace(F.lower(source), "[^a-z0-9]+", "_"), F.lit(64))
+    distinct = F.concat(cleaned, F.lit("_"), F.left(F.sha2(source, 256), F.lit(8)))
+    return F.concat(F.lit(TABLE_PREFIX), F.when(source == cleaned, source).otherwise(distinct))
 
 
 def _bronze_rows(files: DataFrame, columns: list[str]) -> DataFrame:

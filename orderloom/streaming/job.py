@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.session import changed_settings
-from orderloom.sources.merged import MergedTable
+from orderloom.sources.merged import MergedTable, sql_fold
 from orderloom.sources.raw import MAX_BYTES_PER_BATCH, stream_raw
 from orderloom.sources.warehouse import Warehouse
 
@@ -43,9 +43,9 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored table up to date with one batch."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
-        """The result as of the last stored batch."""
+        """The result as of the last stored batch. SQL finds it in the warehouse under the job's name."""
+        return self.warehouse.attach(self.name)
 
     def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``, such as ``1 minute``; without one, stop when none is left.
@@ -79,7 +79,14 @@ class StreamJob(ABC):
 
     def merged_table(self, fold: Callable[[DataFrame], DataFrame], suffix: str = "") -> MergedTable:
         """The job's keyed table, or with a ``suffix`` a further one."""
-        return MergedTable(self.warehouse.spark, self.warehouse.path(self.name + suffix), fold)
+        return MergedTable(self.warehouse.spark, self.warehouse.path(f"runs/{self.name}{suffix}"), fold)
+
+    def merge_and_publish(self, batch: DataFrame, batch_id: int, fold: str, shown: str = "*") -> bool:
+        """Merge a batch by a ``fold`` in SQL, and publish the ``shown`` expressions. False for a replayed batch."""
+        table = self.merged_table(sql_fold(fold))
+        is_new = table.merge(batch, batch_id)
+        self.warehouse.publish_view(self.name, f"SELECT {shown} FROM ({fold.format(rows=table.unfolded_sql())})")
+        return is_new
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

@@ -9,6 +9,20 @@ from orderloom.streaming.job import StreamJob, advance_state, first_deliveries
 
 LATE_AFTER = "1 HOUR"
 
+_STATE_COLUMNS = (
+    "order_id",
+    "last_update_id",
+    "changed_at",
+    "customer_id",
+    "order_status",
+    "purchase_date",
+    "delivery_days",
+    "on_time_flag",
+)
+_ADD_UP_COUNTS = (
+    "SELECT window_start, status, sum(updates) AS updates, sum(late_updates) AS late_updates FROM {rows} GROUP BY ALL"
+)
+
 
 class OrderState(StreamJob):
     """Each order's current status and delivery metrics, from the change log alone."""
@@ -19,19 +33,7 @@ class OrderState(StreamJob):
         return self.arriving("raw_order_updates")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        CurrentOrders(self.warehouse, self.name).merge(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return CurrentOrders(self.warehouse, self.name).read().select(
-            "order_id",
-            "last_update_id",
-            "changed_at",
-            "customer_id",
-            "order_status",
-            "purchase_date",
-            "delivery_days",
-            "on_time_flag",
-        )
+        CurrentOrders(self.warehouse, self.name, _STATE_COLUMNS).merge(batch, batch_id)
 
 
 class HourlyStatusCounts(StreamJob):
@@ -50,18 +52,9 @@ class HourlyStatusCounts(StreamJob):
         counted = batch.select(
             "window_start", "status", F.lit(1).alias("updates"), F.col("is_late").cast("int").alias("late_updates")
         )
-        if not self.merged_table(self._add_up).merge(counted, batch_id):
+        if not self.merge_and_publish(counted, batch_id, _ADD_UP_COUNTS):
             advance_state(batch)
 
-    def read(self) -> DataFrame:
-        return self.merged_table(self._add_up).read()
-
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("window_start", "status").agg(
-            F.sum("updates").alias("updates"), F.sum("late_updates").alias("late_updates")
-        )
-
 
 class OverdueOrders(StreamJob):
     """Open alerts for orders that passed their promised date undelivered, in the table ``overdue_orders``.
@@ -95,10 +88,6 @@ class OverdueOrders(StreamJob):
         )
         self.warehouse.replace(self.name, alerts)
 
-    def read(self) -> DataFrame:
-        self.warehouse.attach(self.name)
-        return self.warehouse.table(self.name)
-
     @staticmethod
     def _still_watched(versions: DataFrame) -> DataFrame:
         return newest(versions).where(F.isnotnull("awaited_by") | F.isnull("order_id"))

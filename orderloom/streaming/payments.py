@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import total
+from orderloom.functions.money import total_sql
 from orderloom.operators.dedupe import least_row
 from orderloom.operators.frames import stack
 from orderloom.plans.silver import typed
 from orderloom.streaming.job import StreamJob
 
+_PER_ORDER = f"""
+    SELECT order_id, min(`order`) AS `order`, sum(payment_rows) AS payment_rows,
+           {total_sql("payment_value")} AS payment_value
+    FROM {{rows}} GROUP BY order_id
+"""
+_SHOWN = """
+    order_id,
+    CASE WHEN `order` IS NULL THEN 'awaiting_order' WHEN payment_rows = 0 THEN 'awaiting_payment' ELSE 'matched' END
+        AS match_state,
+    `order`.order_status, date(`order`.order_purchase_timestamp) AS purchase_date, payment_rows, payment_value
+"""
+
 
 class OrderPaymentMatch(StreamJob):
     """Per order id in either stream: whether both sides are there, the order's status and date, and the total paid.
@@ -31,27 +43,4 @@ class OrderPaymentMatch(StreamJob):
         return stack([orders, payments]).dropna(subset="order_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.merged_table(self._per_order).merge(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        match_state = (
-            F.when(F.isnull("order"), "awaiting_order")
-            .when(F.col("payment_rows") == 0, "awaiting_payment")
-            .otherwise("matched")
-        )
-        return self.merged_table(self._per_order).read().select(
-            "order_id",
-            match_state.alias("match_state"),
-            "order.order_status",
-            F.col("order.order_purchase_timestamp").cast("date").alias("purchase_date"),
-            "payment_rows",
-            "payment_value",
-        )
-
-    @staticmethod
-    def _per_order(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(
-            F.min("order").alias("order"),
-            F.sum("payment_rows").alias("payment_rows"),
-            total("payment_value").alias("payment_value"),
-        )
+        self.merge_and_publish(batch, batch_id, _PER_ORDER, _SHOWN)

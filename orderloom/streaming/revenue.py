@@ -1,5 +1,9 @@
 """The revenue mart, kept current as order items stream in."""
 
+from collections.abc import Callable
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +19,18 @@ from orderloom.streaming.job import StreamJob
 
 _LINE_KEY = ("order_id", "year_month", "category_english")
 
+# Up to this many orders of a batch are looked up by id. The value decides what is read, not what is found.
+MAX_ORDERS_BY_ID = 500
+# Parquet skips pages for each value of a list this short, but only by the range of a longer one.
+_IDS_PER_LIST = 10
+
 
 class CategoryMonthRevenue(StreamJob):
     """Revenue, exact distinct orders and items by month and category.
 
     Revenue and items add up across batches. An order adds to a cell only if a second table, of the order lines
-    counted so far, does not have it yet. Lookups happen inside the batch, where hot keys can be split.
+    counted so far, does not have it yet. That table and the orders' months are stored sorted by order, so a small
+    batch reads only the Parquet pages that can hold its orders.
     """
 
     name = "category_month_revenue"
@@ -28,17 +38,17 @@ class CategoryMonthRevenue(StreamJob):
     def __init__(self, warehouse: Warehouse, inbox: str, tables: Tables, max_batch_bytes: int = MAX_BYTES_PER_BATCH):
         """Orders and products are copied from ``tables`` now, so a refresh cannot disturb a running stream."""
         super().__init__(warehouse, inbox, max_batch_bytes)
-        self._months = materialize(tables.purchases().select("order_id", year_month("purchase_date")))
+        self._months = materialize(by_order(tables.purchases().select("order_id", year_month("purchase_date"))))
         self._categories = materialize(tables["silver_products"].select("product_id", "category_english"))
         self._mart = self.merged_table(self._add_up)
-        self._counted = self.merged_table(lambda lines: lines, "_counted")
+        self._counted = self.merged_table(by_order, "_counted")
 
     def changes(self) -> DataFrame:
         return clean_items(self.arriving("raw_order_items")).select("order_id", "product_id", "price")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         per_line = (
-            lookup(batch, self._categories, "product_id", "category_english")
+            lookup(batch, self._categories, "product_id", "category_english", spread_by="order_id")
             .groupBy("order_id", "category_english")
             .agg(total("price").alias("revenue"), F.count("*").alias("items"))
         )
@@ -46,20 +56,15 @@ class CategoryMonthRevenue(StreamJob):
             # The mart goes first. If the batch is repeated after that, it finds the same new lines again.
             self._mart.rewrite(placed.drop("order_id"), batch_id)
             self._counted.merge(placed.where(F.col("orders") == 1).select(*_LINE_KEY), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._mart.read()
+        self.warehouse.publish_view(self.name, self._mart.unfolded_sql())
 
     def _with_history(self, lines: DataFrame) -> DataFrame:
         """Add each line's month, and ``orders``: 1 if no earlier batch had the line, else 0."""
-        # Counting gives the planner the true size. A small batch is then broadcast, and the large tables are
-        # narrowed to its orders as they are scanned.
-        lines.count()
-        of_batch = lines.select("order_id")
-        placed = lines.join(self._months.join(of_batch, "order_id", "semi"), "order_id", "left")
+        of_batch = narrowing_to(lines)
+        placed = lines.join(of_batch(self._months), "order_id", "left")
         is_new = F.isnotnull("order_id")
         if not self._counted.is_empty():
-            counted = self._counted.read_unfolded().join(of_batch, "order_id", "semi")
+            counted = of_batch(self._counted.read_unfolded())
             placed = join_null_safe(placed, counted.withColumn("is_counted", F.lit(True)), _LINE_KEY, "left")
             is_new &= F.isnull("is_counted")
         return placed.select(*_LINE_KEY, "revenue", is_new.cast("bigint").alias("orders"), "items")
@@ -69,3 +74,19 @@ class CategoryMonthRevenue(StreamJob):
         return rows.groupBy("year_month", "category_english").agg(
             total("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("items").alias("items")
         )
+
+
+def by_order(rows: DataFrame) -> DataFrame:
+    """Sorted so that each page of a file holds a narrow range of order ids."""
+    return rows.sortWithinPartitions("order_id")
+
+
+def narrowing_to(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of these lines' orders: by a filter that reaches the scan if they are few."""
+    orders = lines.select("order_id").dropna().distinct()
+    ids = [row.order_id for row in orders.limit(MAX_ORDERS_BY_ID + 1).collect()]
+    if len(ids) > MAX_ORDERS_BY_ID:
+        return lambda rows: rows.join(orders, "order_id", "semi")
+    lists = (F.col("order_id").isin(*some) for some in batched(ids, _IDS_PER_LIST))
+    is_wanted = F.col("order_id").isin(ids) & reduce(lambda either, other: either | other, lists, F.lit(False))
+    return lambda rows: rows.where(is_wanted)

@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 from orderloom.plans.silver import dated_scores
 from orderloom.streaming.job import StreamJob
 
+_LATEST = """
+    SELECT order_id, winner.review_score, winner.review_creation_date, review_rows
+    FROM (
+        SELECT order_id, max(struct(review_creation_date, review_score)) AS winner, sum(review_rows) AS review_rows
+        FROM {rows} GROUP BY order_id
+    )
+"""
+
 
 class LatestReview(StreamJob):
     """Per order: score and date of the review that wins in the silver layer, and the number of review rows."""
@@ -16,16 +24,4 @@ class LatestReview(StreamJob):
         return dated_scores(self.arriving("raw_reviews")).withColumn("review_rows", F.lit(1))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.merged_table(self._latest).merge(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.merged_table(self._latest).read()
-
-    @staticmethod
-    def _latest(reviews: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("review_creation_date", "review_score"))
-        return reviews.groupBy("order_id").agg(
-            winner.review_score.alias("review_score"),
-            winner.review_creation_date.alias("review_creation_date"),
-            F.sum("review_rows").alias("review_rows"),
-        )
+        self.merge_and_publish(batch, batch_id, _LATEST)

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.changes import mart
-from orderloom.changes.orders import CurrentOrders, in_arrival_order, winning_updates
+from orderloom.changes.orders import CurrentOrders, in_arrival_order, silver_orders_upsert, winning_updates
 from orderloom.definitions import definition
 from orderloom.plans.tables import open_tables
 from orderloom.sources.merged import MergedTable
 from orderloom.sources.raw import read_raw
-from orderloom.sources.scratch import shared_folder
+from orderloom.sources.scratch import shared_folder, working_space
+from orderloom.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import write_tables
 
@@ -64,7 +65,7 @@ def test_orders_do_not_depend_on_the_order_of_batches_or_on_replays(spark, wareh
     orders.load(exported)
     for batch in [*reversed(batches), batches[2]]:
         orders.merge(batch)
-    assert_matches_sql(orders.read().drop("changed_at"), awkward_dir, definition("current_orders"))
+    assert_matches_sql(orders.read(), awkward_dir, definition("current_orders"))
 
 
 def test_only_months_that_gain_or_lose_items_are_rewritten(spark, warehouse, tmp_path):
@@ -85,18 +86,67 @@ def test_only_months_that_gain_or_lose_items_are_rewritten(spark, warehouse, tmp
         },
     )
     mart.store_mart(warehouse, open_tables(spark, data_dir).order_lines())
-    february = data_files(f"{warehouse.path(mart.MART)}/year_month=2024-02")
+    february = data_files(f"{warehouse.path(mart.MONTHS)}/year_month=2024-02")
     versions = winning_updates(read_raw(spark, data_dir, "raw_order_updates"))
 
     assert mart.apply_order_changes(warehouse, versions) == {"2024-01", "2024-03", "2024-04", "2024-06", None}
     assert mart.apply_order_changes(warehouse, versions) == set()
-    assert february and february <= data_files(warehouse.path(mart.MART))
+    assert february and february <= data_files(warehouse.path(mart.MONTHS))
     assert_same_rows(
         warehouse.table(mart.MART).select("year_month", "revenue", "orders", "items"),
         [("2024-02", 10.0, 1, 1), ("2024-03", 30.0, 2, 3), ("2024-06", 10.0, 1, 1), (None, 10.0, 1, 1)],
     )
 
 
+def test_merged_orders_are_the_silver_orders_of_sql_and_of_other_jobs(spark, warehouse, awkward_dir):
+    warehouse.replace("silver_orders", open_tables(spark, awkward_dir)["silver_orders"])
+    silver_orders_upsert(spark, awkward_dir, warehouse)
+    later = Warehouse(spark, "after_upsert", warehouse.location)
+    assert later.attach_stored() == ["silver_orders"]
+    readers = [each.sql("SELECT * FROM silver_orders") for each in (warehouse, later)]
+    for orders in [*readers, open_tables(spark, warehouse.location)["silver_orders"]]:
+        assert_matches_sql(orders, awkward_dir, definition("current_orders"))
+    warehouse.replace("silver_orders", spark.range(3))
+    assert later.attach("silver_orders").count() == 3
+
+
+def test_later_batches_do_not_disturb_a_reader(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), add_up)
+    table.rewrite(ones(spark, 2), 0)
+    snapshot = table.read()
+    for batch_id in (1, 2, 3):
+        table.rewrite(ones(spark, 2), batch_id)
+    assert_same_rows(snapshot, [(0, 1), (1, 1)])
+
+
+def test_the_mart_keeps_its_columns_and_a_rerun_finishes_a_broken_swap(spark, warehouse, awkward_dir, monkeypatch):
+    mart.store_mart(warehouse, open_tables(spark, awkward_dir).order_lines())
+    versions = winning_updates(read_raw(spark, awkward_dir, "raw_order_updates"))
+    swap = warehouse.replace_partitions
+
+    def lose_the_lines(name, rows, *arguments):
+        swap(name, rows.limit(1) if name == mart.LINES else rows, *arguments)
+        if name == mart.LINES:
+            raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up failure"):
+        patch.setattr(warehouse, "replace_partitions", lose_the_lines)
+        mart.apply_order_changes(warehouse, versions)
+    restarted = Warehouse(spark, "after_broken_swap", warehouse.location)
+    assert mart.apply_order_changes(restarted, versions) == set()
+    items = restarted.table(mart.LINES).agg(F.sum("items")).first()[0]
+    assert items == read_raw(spark, awkward_dir, "raw_order_items").count()
+    for stored in (restarted.table(mart.MART), open_tables(spark, warehouse.location)[mart.MART]):
+        assert_matches_sql(stored, awkward_dir, definition("current_revenue_by_category_month"))
+
+
+def test_working_space_is_freed_when_its_block_ends(spark):
+    with working_space(spark) as store:
+        [file, *_] = store(spark.range(3)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, warehouse):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) in warehouse.location

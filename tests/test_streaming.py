@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from orderloom.definitions import definition
 from orderloom.plans.tables import open_tables
+from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.bronze import BROKEN_FILES, BronzeIngest
 from orderloom.streaming.orders import HourlyStatusCounts, OrderState, OverdueOrders
 from orderloom.streaming.payments import OrderPaymentMatch
-from orderloom.streaming.revenue import CategoryMonthRevenue
+from orderloom.streaming.revenue import CategoryMonthRevenue, by_order, narrowing_to
 from orderloom.streaming.reviews import LatestReview
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import awkward_tables, write_rows
@@ -34,6 +35,12 @@ class Feed:
         warehouse = Warehouse(self.spark, f"{self.folder.name}_{self.runs}", str(self.folder / "warehouse"))
         job = self.kind(warehouse, str(self.folder / "inbox"), *self.arguments)
         job.catch_up()
+        if self.kind is not BronzeIngest:
+            reader = Warehouse(self.spark, f"{self.folder.name}_reader", warehouse.location)
+            reader.attach_stored()
+            by_name = reader.sql(f"SELECT * FROM {job.name}")
+            assert by_name.columns == job.read().columns
+            assert_same_rows(by_name, job.read())
         return job
 
     def forget_last_commit(self):
@@ -118,3 +125,22 @@ def test_each_file_is_loaded_once_and_no_field_is_lost(feed, awkward_dir):
     assert (renamed.order_id, renamed["_other_fields"]) == (None, [("Order ID", "o5"), ("channel", "app")])
     job.warehouse.attach(BROKEN_FILES)
     assert job.warehouse.table(BROKEN_FILES).count() == 3
+
+
+def test_every_source_gets_a_table_of_its_own(feed):
+    sources = ["refunds", "carriers", "Refunds", "../re funds"]
+    template = TABLES["landing_files"][0] | {"content": "order_id\no1\n"}
+    files = [template | {"file_name": name, "source_name": name} for name in sources]
+    tables = feed(BronzeIngest).run(landing_files=files).tables()
+    held = {name: [row["_source_name"] for row in rows.collect()] for name, rows in tables.items() if rows.count()}
+    assert sorted(held.values()) == sorted([name] for name in sources)
+    assert held["bronze_landed_refunds"] == ["refunds"]
+
+
+def test_a_small_batch_reads_few_of_the_lines_counted_before(spark):
+    lines = spark.range(600_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("order_id"), "id")
+    counted = materialize(by_order(lines))
+    found = narrowing_to(lines.where("id % 50000 = 7"))(counted)
+    assert len(found.collect()) == 12
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 600_000 / 2

@@ -1,8 +1,8 @@
 """Predict at the time of purchase how long an order will take, and whether it will be late.
 
 Both models use the distance to the farthest seller, the customer's state, the promise, the time of the purchase
-and how quickly the sellers handed over their earlier orders. Nothing that happens to a predicted order after its
-purchase reaches them.
+and how quickly the sellers handed over orders before the cutoff. Nothing that happens to a predicted order after
+its purchase reaches them, and neither does any handover from the cutoff on.
 """
 
 from datetime import date
@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 from orderloom.analytics.geography import Locations
 from orderloom.functions.dates import day_number, seconds_between
 from orderloom.models import DEFAULT_CUTOFF, linear
-from orderloom.operators.joins import lookup
 from orderloom.plans.tables import Tables, open_tables
 from orderloom.sources.scratch import materialize
 
 _SECONDS_PER_DAY = 86_400
-# A seller's pace starts as the average of all, which weighs as much as this many of its own orders.
-_PRIOR_ORDERS = 3
 # The weekdays, from Monday as 0, on which an order waits out a weekend.
 _FRIDAY = 4
 
@@ -27,7 +24,8 @@ _FRIDAY = 4
 def purchase_facts(tables: Tables, cutoff: date) -> DataFrame:
     """One stored row per dated order with what is known at its purchase, and with its outcome."""
     handling_days = seconds_between("order_approved_at", "order_delivered_carrier_date") / _SECONDS_PER_DAY
-    known_handling = F.when((F.col("purchase_date") < cutoff) & (handling_days >= 0), F.log1p(handling_days))
+    is_history = (F.col("purchase_date") < cutoff) & (F.col("order_delivered_carrier_date").cast("date") < cutoff)
+    known_handling = F.when(is_history & (handling_days >= 0), F.log1p(handling_days))
     orders = materialize(
         tables["silver_orders"]
         .dropna(subset=["order_id", "purchase_date"])
@@ -43,7 +41,8 @@ def purchase_facts(tables: Tables, cutoff: date) -> DataFrame:
     )
     pairs = tables["silver_order_items"].select("order_id", "seller_id").dropna().distinct()
     shipments = Locations(tables).with_distance(pairs, orders, "handling")
-    per_order = _with_seller_pace(materialize(shipments.select("order_id", "seller_id", "km", "handling")))
+    shipments = materialize(shipments.select("order_id", "seller_id", "km", "handling"))
+    per_order = linear.with_category_mean(shipments, "seller_id", F.col("handling"), "seller_pace")
     sellers = per_order.groupBy("order_id").agg(F.max("km").alias("km"), F.avg("seller_pace").alias("seller_pace"))
     return materialize(tables.with_customer(orders.join(sellers, "order_id", "left"), "customer_state"))
 
@@ -51,7 +50,7 @@ def purchase_facts(tables: Tables, cutoff: date) -> DataFrame:
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For each order from the cutoff on, the probability that it arrives after its promised date."""
     facts = purchase_facts(open_tables(spark, data_dir), cutoff)
-    probability = _learn(facts, cutoff, F.col("is_late"), "binomial")
+    facts, probability = _learn(facts, cutoff, F.col("is_late"), "binomial")
     return facts.where(F.col("purchase_date") >= cutoff).select(
         "order_id", "purchase_date", "is_late", F.coalesce(probability, F.lit(0.5)).alias("late_probability")
     )
@@ -63,25 +62,17 @@ def delivery_days_estimate(spark: SparkSession, data_dir: str, cutoff: date = DE
     Delivery times have a long tail. Fitting their logarithm aims at the typical case and not at the mean.
     """
     facts = purchase_facts(open_tables(spark, data_dir), cutoff)
-    days = F.expm1(_learn(facts, cutoff, _log_days("delivery_days"), "gaussian"))
-    predicted = F.greatest(F.coalesce(days, F.col("promised_days")), F.lit(0.0))
+    facts, log_days = _learn(facts, cutoff, _log_days("delivery_days"), "gaussian")
+    predicted = F.greatest(F.coalesce(F.expm1(log_days), F.col("promised_days")), F.lit(0.0))
     return facts.where(F.col("purchase_date") >= cutoff).select(
         "order_id", "purchase_date", "delivery_days", predicted.alias("predicted_days")
     )
 
 
-def _with_seller_pace(shipments: DataFrame) -> DataFrame:
-    """Add the seller's mean ``handling`` over its other orders, so that no order predicts itself."""
-    history = shipments.groupBy("seller_id").agg(F.sum("handling").alias("total"), F.count("handling").alias("orders"))
-    overall = shipments.agg(F.avg("handling")).scalar()
-    others_total = F.coalesce("total", F.lit(0)) - F.coalesce("handling", F.lit(0))
-    others = F.col("orders") - F.isnotnull("handling").cast("int")
-    pace = (others_total + _PRIOR_ORDERS * overall) / (others + _PRIOR_ORDERS)
-    return lookup(shipments, history, "seller_id", "total", "orders").withColumn("seller_pace", pace)
-
-
-def _learn(facts: DataFrame, cutoff: date, label: Column, family: str) -> Column:
-    training = facts.where(F.col("purchase_date") < cutoff)
+def _learn(facts: DataFrame, cutoff: date, label: Column, family: str) -> tuple[DataFrame, Column]:
+    """The facts with the usual outcome in each customer's state, and the fitted model as an expression on them."""
+    is_earlier = F.col("purchase_date") < cutoff
+    facts = materialize(linear.with_category_mean(facts, "customer_state", F.when(is_earlier, label), "state_outcome"))
     features = [
         F.col("km") / 1000,
         F.sqrt(F.col("km") / 1000),
@@ -90,9 +81,9 @@ def _learn(facts: DataFrame, cutoff: date, label: Column, family: str) -> Column
         F.isnull("promised_days").cast("int"),
         (F.weekday("purchase_date") >= _FRIDAY).cast("int"),
         *((F.month("purchase_date") == month).cast("int") for month in range(1, 13)),
-        *linear.indicators(training, "customer_state"),
+        F.col("state_outcome"),
     ]
-    return linear.fit(training, features, label, family)
+    return facts, linear.fit(facts.where(is_earlier), features, label, family)
 
 
 def _log_days(name: str) -> Column:

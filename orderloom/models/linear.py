@@ -7,19 +7,28 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import cached
 
-# A category gets its own indicator if it is among this many of the commonest. The others share the intercept.
-_MAX_INDICATORS = 64
 # The pull towards zero, worth about this many rows. It keeps rare categories and separable data finite.
 _PRIOR_ROWS = 1.0
+# The mean of all rows counts as this many rows of each category.
+_CATEGORY_PRIOR_ROWS = 3
 
 
-def indicators(training: DataFrame, name: str) -> list[Column]:
-    """A 0 or 1 feature for each of the column's commonest values."""
-    counts = training.dropna(subset=name).groupBy(name).count()
-    commonest = counts.orderBy(F.desc("count"), name).limit(_MAX_INDICATORS).collect()
-    return [F.col(name).eqNullSafe(row[name]).cast("int") for row in commonest]
+def with_category_mean(rows: DataFrame, category: str, label: Column, name: str) -> DataFrame:
+    """Add the mean ``label`` of the other rows of the same category, as one feature for any number of categories.
+
+    Rows whose label is null teach nothing, and a category with few rows stays near the mean of all.
+    """
+    labelled = rows.withColumn("_label", label.cast("double"))
+    totals = labelled.groupBy(category).agg(F.sum("_label").alias("_total"), F.count("_label").alias("_rows"))
+    overall = labelled.agg(F.avg("_label")).scalar()
+    others_total = F.coalesce("_total", F.lit(0)) - F.coalesce("_label", F.lit(0))
+    others = F.coalesce("_rows", F.lit(0)) - F.isnotnull("_label").cast("int")
+    mean = (others_total + _CATEGORY_PRIOR_ROWS * overall) / (others + _CATEGORY_PRIOR_ROWS)
+    found = lookup(labelled, totals, category, "_total", "_rows")
+    return found.withColumn(name, mean).drop("_label", "_total", "_rows")
 
 
 def fit(training: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:

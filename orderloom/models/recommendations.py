@@ -1,8 +1,12 @@
 """Recommend products to past buyers.
 
-Three kinds of votes are added up. Each product that a person owns votes for those that were bought along with it,
-and for the best sellers of its category. And every product gets a vote for its share of all purchases, which
-decides for people with little history. Votes are whole millionths, so row order cannot change a ranking.
+A product is scored against each product that a person owns, by three terms: how often the two were bought together,
+its share of their category if they have the same one, and its share of all purchases. Its best score counts. Scores
+are whole millionths, so row order cannot change a ranking.
+
+That makes a person's ranking a merge of ranked lists: one per product owned, one per category, and the best sellers.
+Only what the person owns can stand in the way, so each list is read to a known depth, and the result is exact
+without ever joining all buyers of a hub to all its companions.
 """
 
 from datetime import date
@@ -19,8 +23,6 @@ from orderloom.operators.ordered import ordered_groups
 from orderloom.plans.tables import open_tables
 from orderloom.sources.scratch import materialize, materialize_counted
 
-# The model is item-based nearest neighbours: a product votes for this many companions, and as many best sellers.
-NEIGHBOURS = 20
 # Added to a product's buyers, so that two chance meetings of a rare product do not look like a rule.
 _PRIOR_BUYERS = 10
 # What everybody buys weighs as much as this many of a person's own purchases.
@@ -39,28 +41,30 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     buyers = owned.groupBy("product_id", _CATEGORY).agg(F.count("*").alias("buyers"))
     by_buyers = ordered_groups(buyers, [], [F.negative("buyers"), "product_id"])
     products = materialize(by_buyers.with_running_sum("place", F.lit(1)).to_frame())
-    owned = materialize(lookup(owned, products, "product_id", "place", how="inner").drop("product_id"))
+    placed = lookup(owned, products, "product_id", "place", how="inner", spread_by=_PERSON)
+    owned = materialize(placed.drop("product_id"))
+
+    lists = materialize(_ranked_lists(purchases, products, purchase_count))
+    lengths = lists.groupBy("list").agg(F.count("*").alias("length"))
+    names = F.array(_list(place=F.col("place")), _list(category=F.col(_CATEGORY)), _list())
+    follows = owned.select(_PERSON, F.explode(names).alias("list")).distinct()
+    people = owned.groupBy(_PERSON).agg(F.count("*").alias("owns"))
+    follows = materialize(lookup(follows, people, _PERSON, "owns", how="inner", spread_by="list"))
+    reads = lookup(follows, lengths, "list", "length", how="inner", spread_by=_PERSON)
+    positions = F.explode(F.sequence(F.lit(1), F.least("length", F.col("owns") + count)))
+    entry = F.struct("list", "position").alias("entry")
+    wanted = reads.withColumn("position", positions).select(_PERSON, entry)
+    entries = lists.withColumn("entry", entry)
+    offers = lookup(wanted, entries, "entry", "place", "product_id", "score", how="inner", spread_by=_PERSON)
 
-    candidates = stack(
-        [
-            _companion_votes(owned, purchases, products),
-            _category_votes(owned, products),
-            _most_bought(owned, count),
-            owned.select(_PERSON, "place", F.lit(True).alias("is_owned")),
-        ]
-    )
     eligible = (
-        candidates.groupBy(_PERSON, "place")
-        .agg(F.coalesce(F.sum("vote"), F.lit(0)).alias("votes"), F.max("is_owned").alias("is_owned"))
+        stack([offers.drop("entry"), owned.select(_PERSON, "place", F.lit(True).alias("is_owned"))])
+        .groupBy(_PERSON, "place")
+        .agg(*(F.max(name).alias(name) for name in ("product_id", "score", "is_owned")))
         .where(F.isnull("is_owned"))
     )
-    score = F.col("votes") + _vote(_PRIOR_PURCHASES * F.col("buyers") / purchase_count)
-    rank = F.row_number().over(Window.partitionBy(_PERSON).orderBy(score.desc(), "place"))
-    return (
-        lookup(eligible, products, "place", "product_id", "buyers", how="inner")
-        .select(_PERSON, rank.alias("rank"), "product_id")
-        .where(F.col("rank") <= count)
-    )
+    rank = F.row_number().over(Window.partitionBy(_PERSON).orderBy(F.desc("score"), "place"))
+    return eligible.select(_PERSON, rank.alias("rank"), "product_id").where(F.col("rank") <= count)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -72,45 +76,43 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = D
     return recommend(materialize(purchases))
 
 
-def _companion_votes(owned: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """From each product owned to its closest companions, by the share of its buyers who took both."""
-    sources = products.withColumnRenamed("product_id", "source")
-    targets = products.select(F.col("product_id").alias("target"), F.col("place").alias("companion"))
-    links = lookup(both_ways(product_links(purchases)), sources, "source", "buyers", "place", how="inner")
-    closeness = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("weight"), "companion"))
-    companions = (
-        lookup(links, targets, "target", "companion", how="inner")
-        .withColumn("closeness", closeness)
-        .where(F.col("closeness") <= NEIGHBOURS)
-        .withColumn("vote", _vote(F.col("weight") / (F.col("buyers") + _PRIOR_BUYERS)))
+def _ranked_lists(purchases: DataFrame, products: DataFrame, purchase_count: int) -> DataFrame:
+    """Every ``list`` with the ``position``, ``place``, id and ``score`` of all its products."""
+    categories = products.groupBy(_CATEGORY).agg(F.sum("buyers").alias("category_buyers"))
+    scored = lookup(products, categories, _CATEGORY, "category_buyers", spread_by="place").withColumns(
+        {
+            "overall": _vote(_PRIOR_PURCHASES * F.col("buyers") / purchase_count),
+            "in_category": _vote(F.col("buyers") / F.col("category_buyers")),
+        }
     )
-    votes = lookup(owned, companions, "place", "companion", "vote", how="inner")
-    return votes.select(_PERSON, F.col("companion").alias("place"), "vote")
-
-
-def _category_votes(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """From each product owned to the best sellers of its category, by their share of that category."""
-    best_sellers = (
-        products.withColumn("in_category", F.row_number().over(Window.partitionBy(_CATEGORY).orderBy("place")))
-        .where(F.col("in_category") <= NEIGHBOURS)
-        .join(products.groupBy(_CATEGORY).agg(F.sum("buyers").alias("category_buyers")), _CATEGORY)
-        .withColumn("share", F.col("buyers") / F.col("category_buyers"))
+    scored = materialize(scored)
+    owners = products.select("product_id", "buyers", "place", _CATEGORY).toDF("source", "owners", "owned", "owned_in")
+    links = materialize(both_ways(product_links(purchases)).withColumnRenamed("target", "product_id"))
+    companions = lookup(links, owners, "source", "owners", "owned", "owned_in", how="inner", spread_by="product_id")
+    terms = ("place", _CATEGORY, "overall", "in_category")
+    companions = lookup(companions, scored, "product_id", *terms, how="inner", spread_by="source", keys_from=links)
+    together = _vote(F.col("weight") / (F.col("owners") + _PRIOR_BUYERS))
+    alike = F.when(F.col(_CATEGORY) == F.col("owned_in"), F.col("in_category")).otherwise(0)
+
+    def entries(rows: DataFrame, name: Column, score: Column) -> DataFrame:
+        return rows.select(name.alias("list"), "place", "product_id", (F.col("overall") + score).alias("score"))
+
+    unranked = stack(
+        [
+            entries(companions, _list(place=F.col("owned")), together + alike),
+            entries(scored.dropna(subset=_CATEGORY), _list(category=F.col(_CATEGORY)), F.col("in_category")),
+            entries(scored, _list(), F.lit(0)),
+        ]
     )
-    interests = owned.groupBy(_PERSON, _CATEGORY).agg(F.count("*").alias("owns"))
-    votes = lookup(interests, best_sellers, _CATEGORY, "place", "share", how="inner")
-    return votes.select(_PERSON, "place", _vote(F.col("owns") * F.col("share")).alias("vote"))
+    by_score = ordered_groups(unranked, ["list"], [F.negative("score"), "place"])
+    return by_score.with_running_sum("position", F.lit(1)).to_frame()
 
 
-def _most_bought(owned: DataFrame, count: int) -> DataFrame:
-    """Places that include each person's first ``count`` unowned ones, so that every list can be filled.
-
-    Such a place is among the first ``count`` of all, or at most ``count`` after one that the person owns. It is
-    also no later than ``count`` plus the number of products owned.
-    """
-    people = owned.groupBy(_PERSON).agg(F.count("*").alias("owns"))
-    in_the_way = lookup(owned, people, _PERSON, "owns", how="inner").where(F.col("place") < F.col("owns") + count)
-    starts = in_the_way.select(_PERSON, "place").unionByName(people.select(_PERSON, F.lit(0).alias("place")))
-    return starts.select(_PERSON, F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place"))
+def _list(place: Column | None = None, category: Column | None = None) -> Column:
+    """The name of the list of a product's companions, of a category, or without either of all products."""
+    if place is not None:
+        return F.concat(F.lit("product "), place.cast("string"))
+    return F.lit("all") if category is None else F.concat(F.lit("category "), category)
 
 
 def _vote(share: Column) -> Column:

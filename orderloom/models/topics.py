@@ -1,64 +1,68 @@
 """Discover what complaints are about, and follow each theme through the months.
 
 A complaint word is one that low-scored comments use clearly more often than the others do. That sorts out
-function words and product names without a list for any language. Complaint words that mostly follow each other
-form one theme, such as a parcel that went missing. Comments are too short for a mixture model to find these, and
-this way the number of themes need not be guessed and every run finds the same ones.
+function words and product names without a list for any language. Its theme is the longest phrase that stands
+around it in most of its complaints, word for word, so a negation stays with what it denies. Comments are too short
+for a mixture model to find these, and this way every run finds the same themes without being told how many.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.analytics.reviews import MIN_TERM_LETTERS, MIN_TERM_REVIEWS, scored_comments
 from orderloom.functions.dates import year_month
 from orderloom.functions.orders import is_low_score
 from orderloom.functions.text import fold_text, words
-from orderloom.operators.graph import connected_components
 from orderloom.operators.joins import join_null_safe, lookup
 from orderloom.plans.tables import open_tables
 from orderloom.sources.scratch import materialize
 
-# A complaint word occurs in at least this share of complaints, and this many times as often as in other comments.
-MIN_SHARE = 0.01
+# A complaint word occurs in some complaints, and this many times as often there as in other comments.
 MIN_LIFT = 3
-# Two of them belong to one theme if they are neighbours in more than this share of the complaints that use either.
-MIN_ADJACENT_SHARE = 0.5
+# A phrase speaks for a word if it holds the word in more than this share of the word's complaints.
+MIN_PHRASE_SHARE = 0.5
+MAX_PHRASE_WORDS = 8
+
+_CLAUSE_END = r"[.,;:!?()\n]+"
 
 
 def complaint_words(comments: DataFrame) -> DataFrame:
     """Each ``word`` that is typical of complaints, with the number of ``complaints`` that use it."""
     counts = (F.count_if(is_low_score()).alias("complaints"), F.count_if(~is_low_score()).alias("others"))
     all_complaints, all_others = (max(count, 1) for count in comments.agg(*counts).first())
-    share = F.col("complaints") / all_complaints
-    is_typical = (share >= MIN_SHARE) & (share >= MIN_LIFT * F.col("others") / all_others)
-    used = comments.select(F.explode(F.array_distinct("words")).alias("word"), "review_score")
-    return used.groupBy("word").agg(*counts).where(is_typical & (F.col("complaints") >= MIN_TERM_REVIEWS))
-
-
-def themes(mentions: DataFrame) -> DataFrame:
-    """The ``theme`` of each ``word``: the words of its group, in the order in which comments tend to use them."""
-    in_comment = Window.partitionBy("comment").orderBy("position")
-    neighbours = mentions.select(
-        "comment",
-        F.col("word").alias("source"),
-        F.lead("word").over(in_comment).alias("target"),
-        F.greatest("complaints", F.lead("complaints").over(in_comment)).alias("complaints"),
-    )
-    links = (
-        neighbours.where(F.col("source") != F.col("target"))
-        .groupBy("source", "target", "complaints")
-        .agg(F.count_distinct("comment").alias("adjacent"))
-        .where(F.col("adjacent") > MIN_ADJACENT_SHARE * F.col("complaints"))
-    )
-    # Only common words are left here, and each has few strong neighbours, so a group is about a phrase long.
-    group = Window.partitionBy(F.coalesce("component", "word"))
-    phrase = F.sort_array(F.collect_list(F.struct("position", "word")).over(group))
-    return (
-        mentions.groupBy("word")
-        .agg(F.struct(F.min("position"), F.avg("position")).alias("position"))
-        .join(connected_components(links).withColumnRenamed("vertex", "word"), "word", "left")
-        .select("word", F.array_join(phrase.word, " ").alias("theme"))
+    is_typical = F.col("complaints") / all_complaints >= MIN_LIFT * F.col("others") / all_others
+    used = comments.select(F.explode(F.array_distinct(F.flatten("clauses"))).alias("word"), "review_score")
+    counted = used.where(F.length("word") >= MIN_TERM_LETTERS).groupBy("word").agg(*counts)
+    return counted.where(is_typical & (F.col("complaints") >= MIN_TERM_REVIEWS))
+
+
+def phrases_of(complaints: DataFrame) -> DataFrame:
+    """Each ``phrase`` of each ``comment``: a run of words within one clause that has no very short word at an end."""
+
+    def is_full_word(word: Column) -> Column:
+        return F.length(word) >= MIN_TERM_LETTERS
+
+    def runs_from(clause: Column, start: Column) -> Column:
+        longest = F.least(F.size(clause) - start, F.lit(MAX_PHRASE_WORDS))
+        runs = F.transform(F.sequence(F.lit(1), longest), lambda length: F.slice(clause, start + 1, length))
+        return F.filter(runs, lambda run: is_full_word(run[0]) & is_full_word(F.element_at(run, -1)))
+
+    runs = F.transform("clauses", lambda clause: F.flatten(F.transform(clause, lambda _, at: runs_from(clause, at))))
+    phrases = F.transform(F.flatten(runs), lambda run: F.array_join(run, " "))
+    return complaints.select("comment", F.explode(F.array_distinct(phrases)).alias("phrase"))
+
+
+def themes(phrases: DataFrame, typical: DataFrame) -> DataFrame:
+    """The ``phrase`` of every complaint word. A lone word that is part of a longer theme, such as "not", is none."""
+    recurring = phrases.groupBy("phrase").count().where(F.col("count") >= MIN_TERM_REVIEWS)
+    parts = recurring.withColumn("words", F.split("phrase", " ")).withColumn("word", F.explode("words"))
+    speaking = lookup(parts, typical, "word", "complaints", how="inner").where(
+        F.col("count") > MIN_PHRASE_SHARE * F.col("complaints")
     )
+    longest = F.max(F.struct(F.size("words"), "count", "phrase")).phrase.alias("phrase")
+    found = materialize(speaking.groupBy("word").agg(longest).select("phrase").distinct())
+    inner_words = found.where(F.col("phrase").contains(" ")).select(F.explode(F.split("phrase", " ")).alias("phrase"))
+    return found.join(inner_words.distinct(), "phrase", "left_anti")
 
 
 def theme_volumes(reviews: DataFrame) -> DataFrame:
@@ -66,18 +70,19 @@ def theme_volumes(reviews: DataFrame) -> DataFrame:
 
     A complaint counts for every theme that it mentions, and under the null theme if it mentions none.
     """
+    clauses = F.split(fold_text(F.col("review_comment_message"), keep_accents=False), _CLAUSE_END)
     comments = materialize(
         scored_comments(reviews).select(
             F.monotonically_increasing_id().alias("comment"),
             year_month("review_creation_date"),
             "review_score",
-            words(fold_text(F.col("review_comment_message"), keep_accents=False), MIN_TERM_LETTERS).alias("words"),
+            F.transform(clauses, lambda clause: words(clause)).alias("clauses"),
         )
     )
     complaints = comments.where(is_low_score())
-    all_words = complaints.select("comment", F.posexplode("words").alias("position", "word"))
-    mentions = materialize(lookup(all_words, complaint_words(comments), "word", "complaints", how="inner"))
-    themed = lookup(mentions, themes(mentions), "word", "theme").select("comment", "theme").distinct()
+    phrases = materialize(phrases_of(complaints))
+    themed = lookup(phrases, themes(phrases, complaint_words(comments)), "phrase", how="left_semi")
+    themed = themed.withColumnRenamed("phrase", "theme")
 
     volumes = (
         complaints.join(themed, "comment", "left")

@@ -1,6 +1,7 @@
 """Models beat simple baselines on later data, never see that data, and answer for any input."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -10,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.models import DEFAULT_CUTOFF, linear
-from orderloom.models.delivery import delivery_days_estimate, late_delivery_risk
+from orderloom.models.delivery import delivery_days_estimate, late_delivery_risk, purchase_facts
 from orderloom.models.demand import category_demand_forecast, forecast
 from orderloom.models.freight import tariffs
 from orderloom.models.recommendations import product_recommendations, recommend
 from orderloom.models.segments import HABITS, customer_segments, with_segments
 from orderloom.models.sentiment import review_text_low_score
 from orderloom.models.topics import review_complaint_topics
+from orderloom.plans.tables import open_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import awkward_tables, write_tables
 
@@ -124,6 +126,83 @@ def test_themes_are_the_phrases_that_only_complaints_use(spark, tmp_path):
     assert_same_rows(found, [(month, *theme) for month in ("2024-01", "2024-02") for theme in themes])
 
 
+def test_a_rare_theme_is_found_and_keeps_its_negation(spark, tmp_path):
+    # Made-up comments.
+    texts = [("A peça não encaixa", "1")] * 3 + [("Ruim, a tampa não encaixa", "1")] * 3 + [("Não veio", "1")] * 900
+    texts += [("A peça é boa, a tampa também. Veio logo", "5")] * 300
+    reviews = [
+        {"review_id": str(number), "review_score": score, "review_comment_message": text}
+        for number, (text, score) in enumerate(texts)
+    ]
+    found = review_complaint_topics(spark, write_tables(tmp_path, {"raw_reviews": reviews}))
+    assert_same_rows(found.select("theme", "reviews"), [("nao encaixa", 6), ("nao veio", 900)])
+
+
+def test_recommendations_equal_a_brute_force_ranking(spark, configured):
+    dice = random.Random(3)
+    baskets = {f"o{n}": (f"u{n % 150}", {0, *dice.sample(range(1, 60), 3)}) for n in range(400)}
+    category = {product: [None, "a", "b"][product % 3] for product in range(60)}
+    owned = defaultdict(set)
+    for person, products in baskets.values():
+        owned[person] |= products
+    buyers = Counter(product for products in owned.values() for product in products)
+    in_category = {name: sum(buyers[p] for p in buyers if category[p] == name) for name in "ab"}
+    together = Counter((p, q) for _, products in baskets.values() for p in products for q in products)
+    assert sum(together[0, q] >= 2 for q in buyers) > 40
+
+    def score(mine, other):
+        terms = [12 * buyers[other] / buyers.total()]
+        terms += [together[mine, other] / (buyers[mine] + 10)] * (together[mine, other] >= 2)
+        if category[mine] and category[mine] == category[other]:
+            terms.append(buyers[other] / in_category[category[other]])
+        return sum(math.ceil(1e6 * term) for term in terms)
+
+    expected = []
+    for person, mine in owned.items():
+        ranked = sorted(buyers.keys() - mine, key=lambda q: (-max(score(p, q) for p in mine), -buyers[q], q))
+        expected += [(person, rank, f"p{product:02}") for rank, product in enumerate(ranked[:10], 1)]
+    rows = [(person, order, f"p{p:02}", category[p]) for order, (person, products) in baskets.items() for p in products]
+    schema = "customer_unique_id string, order_id string, product_id string, category_english string"
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(recommend(spark.createDataFrame(rows, schema)), expected)
+
+
+def test_later_purchases_change_no_recommendation(spark, tmp_path):
+    tables = awkward_tables(seed=2)
+    before = write_tables(tmp_path / "before", tables)
+    for number, order in enumerate(tables["raw_orders"][:40]):
+        tables["raw_orders"].append(order | {"order_id": f"later{number}", "order_purchase_timestamp": "2024-09-01"})
+        tables["raw_order_items"] += [item | {"order_id": f"later{number}"} for item in tables["raw_order_items"][:3]]
+    after = write_tables(tmp_path / "after", tables)
+    assert_same_rows(*(product_recommendations(spark, folder) for folder in (before, after)))
+
+
+def test_the_rarest_of_seventy_states_still_changes_a_prediction(spark, tmp_path):
+    orders = [
+        {"order_id": f"{state}-{n}", "customer_id": str(state), "order_purchase_timestamp": "2024-01-01"}
+        | {"order_delivered_customer_date": "2024-01-30" if state == 69 else f"2024-01-{3 + state % 7:02}"}
+        for state in range(70)
+        for n in range(6 if state == 69 else 10)
+    ]
+    for state in ("68", "69"):
+        orders.append({"order_id": state, "customer_id": state, "order_purchase_timestamp": "2024-07-01"})
+    customers = [{"customer_id": str(state), "customer_state": f"s{state}"} for state in range(70)]
+    found = delivery_days_estimate(spark, write_tables(tmp_path, {"raw_orders": orders, "raw_customers": customers}))
+    days = {row.order_id: row.predicted_days for row in found.collect()}
+    assert days["69"] > days["68"]
+
+
+def test_handovers_from_the_cutoff_on_are_unknown_to_the_models(spark, tmp_path):
+    handed_over = {"early": datetime(2024, 5, 31, 12), "late": datetime(2024, 6, 1)}
+    orders = [
+        {"order_id": name, "order_purchase_timestamp": "2024-05-30", "order_approved_at": datetime(2024, 5, 30, 12)}
+        | {"order_delivered_carrier_date": time}
+        for name, time in handed_over.items()
+    ]
+    facts = purchase_facts(open_tables(spark, write_tables(tmp_path, {"raw_orders": orders})), DEFAULT_CUTOFF)
+    assert_same_rows(facts.select("order_id", "handling"), [("early", math.log(2)), ("late", None)])
+
+
 @pytest.mark.parametrize("job", PREDICTIONS, ids=lambda job: job.__name__)
 def test_awkward_rows_get_answers_in_range_and_no_rows_get_none(spark, awkward_dir, empty_dir, job):
     name, highest = PREDICTIONS[job]

@@ -16,14 +16,16 @@ _DETAILS = {"order_items": "item_rows", "payments": "payment_rows", "reviews": "
 
 def draw_orders(orders: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
     """Exactly one in ``one_in`` orders of each stratum, rounded up: those whose ids hash lowest under the seed."""
-    tickets = orders.dropna(subset="order_id").withColumn("_ticket", F.xxhash64(F.lit(seed), "order_id"))
+    ticket = F.xxhash64(F.lit(seed), "order_id").alias("_ticket")
+    tickets = orders.dropna(subset="order_id").select("order_id", stratum, ticket)
     placed = (
         ordered_groups(tickets, [stratum], ["_ticket", "order_id"])
         .with_running_sum("_place", F.lit(1))
         .with_total("_population", F.lit(1))
         .to_frame()
     )
-    return placed.where((F.col("_place") - 1) * one_in < F.col("_population")).select(*orders.columns)
+    drawn = placed.where((F.col("_place") - 1) * one_in < F.col("_population"))
+    return orders.join(drawn.select("order_id"), "order_id", "left_semi").select(*orders.columns)
 
 
 def order_sample_extract(

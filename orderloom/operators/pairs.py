@@ -20,8 +20,11 @@ BLOCK_SIZE = 100
 def repeated_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``first`` < ``second`` and their number of common ``baskets``, from distinct ``basket`` and ``item`` rows.
 
-    ``members`` is read several times and should be stored.
+    ``members`` is read twice and should be stored.
     """
+    # An item with a single basket cannot be in such a pair.
+    recurring = members.groupBy("item").count().where(F.col("count") > 1)
+    members = materialize(lookup(members, recurring, "item", how="left_semi"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     wide, wide_count = materialize_counted(sizes.where(F.col("size") > block_size))
     if wide_count:

@@ -5,15 +5,19 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.changes.erasure import erase_inactive_customers
 from orderloom.jobs import BATCH_JOBS, STREAMS
-from orderloom.plans.bronze import DEFAULT_MANIFEST
+from orderloom.plans.bronze import DEFAULT_MANIFEST, Manifest, Source
 from orderloom.plans.export import export_gold
+from orderloom.plans.migration import migrate, stored_figures
 from orderloom.plans.refresh import inventory, refresh
 from orderloom.plans.tables import open_tables
+from orderloom.quality.invariants import warehouse_invariants
 from orderloom.session import start_session
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.revenue import CategoryMonthRevenue
@@ -39,11 +43,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
-    manifest = json.loads(options.manifest.read_text(encoding="utf-8")) if options.manifest else DEFAULT_MANIFEST
+    manifest = _read_manifest(options.manifest) if options.manifest else DEFAULT_MANIFEST
     refresh(warehouse, options.landing_dir, manifest, options.load_id)
     return inventory(warehouse)
 
 
+def _read_manifest(path: Path) -> Manifest:
+    entries = json.loads(path.read_text(encoding="utf-8"))
+    return {name: entry if isinstance(entry, str) else Source(**entry) for name, entry in entries.items()}
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    invariants = warehouse_invariants(_warehouse(spark, options))
+    if broken := [row.figure for row in invariants.where("NOT holds").collect()]:
+        raise SystemExit(f"Broken invariants: {', '.join(broken)}")
+    return invariants
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, options)
+    migrate(warehouse, options.target_format)
+    return stored_figures(warehouse)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    changed = erase_inactive_customers(_warehouse(spark, options), options.cutoff)
+    return spark.createDataFrame(list(changed.items()), "table_name string, rows_changed bigint")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[options.job]
     if options.warehouse and "warehouse" in inspect.signature(job).parameters:
@@ -70,7 +97,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.namespace, options.warehouse)
+    return Warehouse(spark, options.namespace, options.warehouse, options.format)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,15 +110,21 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         added.add_argument("--warehouse", required=needs_warehouse, help="folder of the stored tables")
         added.add_argument("--namespace", default="marketplace", help="their namespace (default: %(default)s)")
+        added.add_argument("--format", help="format of new tables (default: the session's)")
         added.add_argument("--master", help="Spark master, if not set by spark-submit")
         added.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
         return added
 
     refreshing = command("refresh", _refresh, "rebuild all 24 tables from the CSV files of a full export")
     refreshing.add_argument("landing_dir")
-    refreshing.add_argument("--manifest", type=Path, help="JSON object of file names and their bronze tables")
+    refreshing.add_argument("--manifest", type=Path, help="JSON object of file names and their tables or sources")
     refreshing.add_argument("--load-id", help="a name for this export; a rerun with it keeps the finished tables")
 
+    command("check", _check, "fail if a table is missing, half-written or at odds with the layer before")
+    command("migrate", _migrate, "convert the stored tables to another format").add_argument("target_format")
+    erasing = command("erase", _erase, "erase the details of people whose last purchase is before a day")
+    erasing.add_argument("cutoff", type=date.fromisoformat)
+
     running = command("run", _run, "run one batch job", needs_warehouse=False)
     running.add_argument("job", choices=BATCH_JOBS, metavar="job")
     running.add_argument("data_dir", help="folder of raw Parquet tables, or a refreshed warehouse")

@@ -12,12 +12,11 @@ from orderloom.analytics import (
     sellers,
     sketches,
 )
-from orderloom.changes import diff, history, mart, orders
+from orderloom.changes import as_of, diff, history, mart, orders
 from orderloom.models import delivery as delivery_models
 from orderloom.models import demand, freight, recommendations, segments, sentiment, topics
 from orderloom.plans import export, publish, reports
 from orderloom.quality import (
-    invariants,
     keys,
     landing,
     profile,
@@ -67,7 +66,6 @@ BATCH_JOBS = {
         reconciliation.payment_reconciliation,
         reconciliation.untranslated_categories,
         timeline.order_timeline_check,
-        invariants.warehouse_invariants,
         spellings.city_spelling_corrections,
         spellings.category_translation_suggestions,
         volume.order_volume_anomalies,
@@ -76,6 +74,7 @@ BATCH_JOBS = {
         diff.order_snapshot_diff,
         history.order_status_history,
         history.customer_state_history,
+        as_of.monthly_figures_as_of,
         sales.monthly_sales_kpis,
         sales.daily_revenue_trend,
         sales.revenue_cube,

@@ -1,14 +1,16 @@
 """What must hold in any warehouse, however dirty its sources: the gate to pass before readers are let in.
 
-A failed check means that a table is stale or damaged, as after a refresh that stopped and was not started again.
+Only stored tables are read. A failed check means that one is missing, half-written, stale or damaged,
+as after a refresh that stopped and was not started again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero, total
-from orderloom.operators.frames import stack
-from orderloom.plans.tables import Tables, open_tables
+from orderloom.operators.frames import labels, stack
+from orderloom.plans.tables import BRONZE, RECIPES
+from orderloom.sources.warehouse import Warehouse
 
 # Only fractions of a cent depend on the order in which amounts are added.
 _TOLERANCE = 0.005
@@ -58,27 +60,31 @@ INVARIANTS = {
 }
 
 
-def check_invariants(tables: Tables) -> DataFrame:
-    """One row per invariant, with both of its sides and whether it ``holds``."""
+def warehouse_invariants(warehouse: Warehouse) -> DataFrame:
+    """Check that all 24 tables are stored, and that no layer lost, multiplied or kept stale any row, day or revenue.
+
+    One row per invariant, with both of its sides and whether it ``holds``. A side that cannot be measured is null.
+    """
+    expected_tables = (*BRONZE, *RECIPES)
+    tables = {name: warehouse.attach(name) for name in expected_tables if warehouse.entry(name)}
 
     def measure(table: str, figures: dict[str, Column]) -> DataFrame:
         named = (or_zero(value).cast("double").alias(name) for name, value in figures.items())
         measured = tables[table].agg(*named).unpivot([], None, "figure", "value")
-        return measured.select(F.struct(F.concat(F.lit(f"{table}."), "figure"), "value").alias("entry"))
+        return measured.select(F.struct(F.concat(F.lit(f"{table}."), "figure").alias("figure"), "value").alias("entry"))
 
-    entries = stack(measure(table, figures) for table, figures in _figures().items())
+    presence = {"complete": 1.0} | {f"{name}.stored": float(name in tables) for name in expected_tables}
+    listed = labels(warehouse.spark, [{"figure": figure, "value": value} for figure, value in presence.items()])
+    measured = (measure(table, figures) for table, figures in _figures().items() if table in tables)
+    entries = stack([listed.select(F.struct("figure", "value").alias("entry")), *measured])
+    invariants = {f"{name}.stored": "complete" for name in expected_tables} | INVARIANTS
     values = entries.agg(F.map_from_entries(F.collect_list("entry")).alias("values"))
-    pairs = F.create_map(*(F.lit(figure) for pair in INVARIANTS.items() for figure in pair))
+    pairs = F.create_map(*(F.lit(figure) for pair in invariants.items() for figure in pair))
     actual, expected = F.col("values")[F.col("figure")], F.col("values")[F.col("must_equal")]
     return values.select("values", F.explode(pairs).alias("figure", "must_equal")).select(
         "figure",
         "must_equal",
         actual.alias("actual"),
         expected.alias("expected"),
-        (F.abs(actual - expected) < _TOLERANCE).alias("holds"),
+        F.coalesce(F.abs(actual - expected) < _TOLERANCE, F.lit(False)).alias("holds"),
     )
-
-
-def warehouse_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that no layer lost, multiplied or kept stale any order, item, member, day or revenue."""
-    return check_invariants(open_tables(spark, data_dir))

@@ -23,3 +23,13 @@ FROM (
            ('gold_revenue_by_category_month.revenue', 'gold_fact_order_items.revenue', revenue),
            ('gold_seller_performance.revenue', 'gold_fact_order_items.revenue', revenue)
 ) AS invariants(figure, must_equal, value)
+UNION ALL
+SELECT name || '.stored', 'complete', 1, 1, true
+FROM unnest([
+    'bronze_orders', 'bronze_order_items', 'bronze_payments', 'bronze_reviews', 'bronze_customers', 'bronze_products',
+    'bronze_sellers', 'bronze_geolocation', 'bronze_category_translation',
+    'silver_orders', 'silver_order_items', 'silver_products', 'silver_customers', 'silver_sellers', 'silver_payments',
+    'silver_reviews',
+    'gold_dim_date', 'gold_dim_product', 'gold_dim_customer', 'gold_dim_seller', 'gold_fact_order_items',
+    'gold_orders_enriched', 'gold_revenue_by_category_month', 'gold_seller_performance'
+]) AS tables(name)

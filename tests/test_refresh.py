@@ -3,15 +3,18 @@
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom import cli
 from orderloom.analytics.sales import monthly_sales_kpis, revenue_cube
+from orderloom.changes.erasure import erase_inactive_customers
 from orderloom.definitions import definition
 from orderloom.plans import bronze, publish, reports
+from orderloom.plans.migration import migrate, stored_figures
 from orderloom.plans.refresh import inventory, monthly_coverage, refresh
-from orderloom.plans.tables import BRONZE, RECIPES, SILVER, Tables
+from orderloom.plans.tables import BRONZE, RECIPES, SILVER, Tables, open_tables
 from orderloom.quality.invariants import warehouse_invariants
 from orderloom.quality.keys import duplicate_key_audit
 from orderloom.sources.csv_files import write_csv
@@ -225,15 +228,19 @@ def test_a_stopped_refresh_resumes_in_a_new_catalog_and_leaves_nothing_stale(spa
         patch.setitem(RECIPES, "silver_reviews", failing)
         refresh(first, land(landing), load_id="tuesday/1")
     finished = file_times(stored / "silver_orders")
-    broken = warehouse_invariants(spark, str(stored)).where("NOT holds")
-    assert {row.figure for row in broken.collect()} == {"gold_dim_date.rows", "gold_orders_enriched.rows"}
+    broken = warehouse_invariants(first).where("NOT holds")
+    assert {row.figure for row in broken.collect()} == {
+        "silver_reviews.stored",
+        "gold_dim_date.rows",
+        "gold_orders_enriched.rows",
+    }
 
     second = Warehouse(spark, "after_failure", str(stored))
     assert refresh(second, str(landing), load_id="tuesday/1") == ROW_COUNTS
     assert file_times(stored / "silver_orders") == finished
     assert_same_tables(second, refreshed)
     assert_same_rows(monthly_coverage(second), monthly_coverage(refreshed))
-    assert all(row.holds for row in warehouse_invariants(spark, str(stored)).collect())
+    assert all(row.holds for row in warehouse_invariants(second).collect())
 
 
 def test_a_corrected_file_is_loaded_again_under_the_same_load_id(warehouse, refreshed, tmp_path):
@@ -261,8 +268,65 @@ def test_large_order_tables_join_without_a_shuffle(refreshed, warehouse, configu
     refresh(warehouse, land(tmp_path))
     assert_same_rows(warehouse.table("gold_orders_enriched"), refreshed.table("gold_orders_enriched"))
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = Tables(warehouse.table, stored=SILVER).order_fact("payment_value", "review_score")
-        assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
+        outside = open_tables(warehouse.spark, warehouse.location, ignoring=["gold_orders_enriched"])
+        for tables in (Tables(warehouse.table, stored=SILVER), outside):
+            joined = tables.order_fact("payment_value", "review_score")
+            assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
+
+
+def test_the_gate_fails_a_warehouse_without_gold_tables(warehouse, tmp_path):
+    bronze.ingest(warehouse, land(tmp_path))
+    holding = {row.figure for row in warehouse_invariants(warehouse).where("holds").collect()}
+    assert holding == {f"{name}.stored" for name in BRONZE}
+
+
+def test_a_warehouse_in_orc_reports_the_same_and_moves_to_parquet(spark, refreshed, configured, tmp_path):
+    warehouse = Warehouse(spark, "in_orc", str(tmp_path / "stored"))
+    with configured({"spark.sql.sources.default": "orc"}):
+        refresh(warehouse, land(tmp_path))
+    assert not file_times(tmp_path / "stored")
+    for report in (reports.top_categories, reports.delivery_kpis):
+        assert_same_rows(report(spark, warehouse.location), report(spark, refreshed.location))
+    lineage = warehouse.table("bronze_reviews").collect()
+
+    assert sorted(migrate(warehouse, "parquet")) == sorted(ROW_COUNTS)
+    assert migrate(warehouse, "parquet") == []
+    assert not list((tmp_path / "stored").rglob("*.orc"))
+    assert_same_rows(warehouse.table("bronze_reviews"), lineage)
+    assert_same_rows(stored_figures(warehouse), stored_figures(refreshed))
+    assert_same_rows(*(reports.top_categories(spark, each.location) for each in (warehouse, refreshed)))
+
+
+def test_a_table_that_a_format_would_change_is_not_replaced(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    with pytest.raises(RuntimeError, match="read back"):
+        migrate(warehouse, "csv")
+    assert warehouse.entry("numbers").table_format == "parquet" and warehouse.table("numbers").count() == 3
+
+
+def test_an_interrupted_erasure_is_finished_and_leaves_no_copy(spark, refreshed, tmp_path, monkeypatch):
+    reviews = EXPORT["reviews"].replace("review.text", "review_comment_message")
+    customers = EXPORT["customers"].replace("c2,u1", "c2,u2")
+    warehouse = Warehouse(spark, "erasing", str(tmp_path / "stored"))
+    refresh(warehouse, land(tmp_path, reviews=reviews, customers=customers))
+    cutoff, write = date(2020, 2, 1), warehouse._write
+
+    def fail_halfway(name, rows, entry):
+        failing = rows.withColumn("customer_state", F.raise_error("made-up failure").cast("string"))
+        write(name, failing if "customers" in name else rows, entry)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(warehouse, "_write", fail_halfway)
+        erase_inactive_customers(warehouse, cutoff)
+    changed = erase_inactive_customers(warehouse, cutoff)
+    assert changed == {"bronze_reviews": 0, "bronze_customers": 0, "gold_dim_customer": 1, "silver_customers": 1}
+    assert not any(erase_inactive_customers(warehouse, cutoff).values())
+
+    assert_same_rows(warehouse.table("gold_dim_customer"), [("c1", None, None, "SP"), ("c2", "u2", "curitiba", "PR")])
+    assert_same_rows(warehouse.table("gold_orders_enriched"), refreshed.table("gold_orders_enriched"))
+    assert all(row.holds for row in warehouse_invariants(warehouse).collect())
+    stored = str([pq.read_table(path).to_pylist() for path in file_times(tmp_path / "stored")])
+    assert "curitiba" in stored and not any(value in stored for value in ("paulo", "'u1'", "broke after"))
 
 
 def test_command_line_refreshes_from_a_manifest_and_answers_sql(spark, tmp_path, capsys):
@@ -280,5 +344,8 @@ def test_command_line_refreshes_from_a_manifest_and_answers_sql(spark, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/days").count() == 94
     cli.main(["export", f"{tmp_path}/stored", f"{tmp_path}/exports"])
     assert len(list((tmp_path / "exports").glob("export_gold_*"))) == 8
+    cli.main(["check", *stored])
+    with pytest.raises(SystemExit, match="bronze_orders.stored"):
+        cli.main(["check", "--warehouse", f"{tmp_path}/nothing", "--namespace", "nothing"])
     cli.main(["jobs"])
     assert "stream overdue_orders" in capsys.readouterr().out

@@ -32,6 +32,8 @@ FAMILY_ENDINGS = {
 }
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_COUNTRY = r"\+[0-9]{1,3}[ .-]?"
+_SUBSCRIBER = r"[0-9]{3}[.-][0-9]{4}"
 # In order of precedence: a kind, what a text must hold for the search to be worth it, and the pattern.
 _PATTERNS = tuple(
     (kind, clue, re.compile(pattern))
@@ -46,8 +48,8 @@ _PATTERNS = tuple(
         ("secret", "", r"\b(?:AKIA|gh[pousr]_|sk-|xox[abp]-)(?P<value>[A-Za-z0-9]{16,})"),
         ("iban", "0", r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b"),
         ("ipv4", "0", rf"(?<![0-9])(?<![0-9]\.)(?P<value>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?[0-9])"),
-        ("phone", "0", r"(?P<value>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})"),
-        ("phone", "0", r"(?P<value>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\) ?)?[0-9](?:[ .-]?[0-9]){6,11})(?![0-9])"),
+        ("phone", "0", rf"(?P<value>(?:{_COUNTRY})?(?:\([0-9]{{3}}\) ?|(?<![0-9])[0-9]{{3}}[.-]){_SUBSCRIBER})"),
+        ("phone", "0", rf"(?P<value>{_COUNTRY}(?:\([0-9]{{1,4}}\) ?)?[0-9](?:[ .-]?[0-9]){{6,11}})(?![0-9])"),
         ("card", "0", r"(?<![0-9])(?P<value>[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})(?![0-9])"),
         ("card", "0", r"(?<![0-9])(?P<value>[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})(?![0-9])"),
         ("ssn", "0", r"(?<![0-9-])(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])"),

@@ -160,7 +160,8 @@ def _bands(hits: DataFrame) -> DataFrame:
     drift = F.col("diagonal") - F.lag("diagonal").over(ascending)
     opens_band = F.when(drift <= F.col("template.words") / _WORDS_PER_DRIFT, 0).otherwise(1)
     banded = diagonals.withColumn("opens", opens_band).withColumn("band", F.sum("opens").over(ascending))
-    return banded.groupBy("key", "template", "band").agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+    in_text_order = F.sort_array(F.flatten(F.collect_list("votes")))
+    return banded.groupBy("key", "template", "band").agg(in_text_order.alias("votes"))
 
 
 def _verified_spans(bands: DataFrame, min_similarity: float) -> DataFrame:
@@ -179,6 +180,9 @@ def _verified_spans(bands: DataFrame, min_similarity: float) -> DataFrame:
     similarity = 2 * F.col("chain.common") / (words + end - first)
     needed = F.when(words < _WORDS_PER_DRIFT, 1.0).otherwise(min_similarity)
     return chained.where(similarity >= needed).select(
-        "key", "template", first.cast("long").alias("first_word"), end.cast("long").alias("end_word"),
+        "key",
+        "template",
+        first.cast("long").alias("first_word"),
+        end.cast("long").alias("end_word"),
         similarity.alias("similarity"),
     )

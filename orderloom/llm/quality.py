@@ -98,13 +98,16 @@ def calibrate_cutoffs(
     return materialize(chosen.withColumn("cutoffs", cutoffs))
 
 
-def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_cutoffs(
+    signals: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add ``failed_rules`` and ``kept``. Where a stratum has no certified rung, only the base rule rejects.
 
     Every row, repeated or not, gets its verdict, and a document that is exactly at a cutoff passes.
     """
     key, rung = spare_name("stratum"), spare_name("rung")
-    found = lookup(signals.withColumn(key, _stratum_key(stratum)), cutoffs.select("stratum", "rung").toDF(key, rung), key, rung)
+    rungs = cutoffs.select("stratum", "rung").toDF(key, rung)
+    found = lookup(signals.withColumn(key, _stratum_key(stratum)), rungs, key, rung)
     failed = F.array_compact(F.array(*(F.when(rule.rung() > F.col(rung), rule.name) for rule in rules)))
     verdicts = {"failed_rules": failed, "kept": ~F.col("base_failed") & (F.size(failed) == 0)}
     return found.withColumns(verdicts).drop(key, rung)

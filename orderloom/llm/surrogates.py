@@ -51,7 +51,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     keeps its own case and separators. Without ``secret`` the mapping cannot be recomputed.
 
     Adds ``surrogates``, the ``kind``, ``start`` and ``end`` (exclusive, in code points) of each in the new ``text``.
-    A text without entities, null and empty ones included, is unchanged. Ids play no part, so rows may repeat or lack one.
+    A text without entities, null and empty ones included, is unchanged. Rows may repeat or lack an id.
     """
     key = hashlib.sha256(secret.encode()).digest()
     digest, retried, rewritten = spare_name("digest"), spare_name("retried"), spare_name("rewritten")

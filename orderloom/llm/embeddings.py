@@ -56,7 +56,7 @@ def near_duplicate_vectors(
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         classes = with_first_reachable(nodes, links.toDF("source", "target")).join(counts, "node", "left")
         classes = materialize(classes.select("vector", n_links, "first_reachable"))
-    return lookup(rows, classes, "vector", "n_links", "first_reachable").select(
+    return lookup(rows, classes, "vector", "n_links", "first_reachable", spread_by="vec_id").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("first_reachable", "vec_id").alias("component_id"),

@@ -57,7 +57,7 @@ def near_duplicate_classes(
     A null id is never the smallest, unless its class has no other. ``tile_size`` changes no result.
     """
     prints, classes = _classify(docs, shingle_words, radius, tile_size)
-    found = lookup(prints, classes, "fingerprint", "first_reachable")
+    found = lookup(prints, classes, "fingerprint", "first_reachable", spread_by="key")
     return found.select("key.doc_id", "fingerprint", F.col("first_reachable.key.doc_id").alias("component_id"))
 
 

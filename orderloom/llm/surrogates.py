@@ -26,7 +26,7 @@ from orderloom.llm.entities import (
     iban_remainder,
     script_of,
 )
-from orderloom.llm.texts import spare_name, utf8, with_results
+from orderloom.llm.texts import row_key, spare_name, utf8, with_results
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import Store, materialize, materialize_counted, working_space
 
@@ -54,20 +54,19 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     A text without entities, null and empty ones included, is unchanged. Rows may repeat or lack an id.
     """
     key = hashlib.sha256(secret.encode()).digest()
-    digest, retried, rewritten = spare_name("digest"), spare_name("retried"), spare_name("rewritten")
-    text_digest = F.sha2(utf8(), 256)
+    row, retried, rewritten = spare_name("row"), spare_name("retried"), spare_name("rewritten")
     with working_space(docs.sparkSession) as store:
         schema = "entities array<struct<kind: string, value: string>>"
-        found = with_results(docs.select("text"), _distinct_entities, schema, utf8()).where(F.size("entities") > 0)
-        held = store(found.select(text_digest.alias(digest), F.explode("entities").alias("entity")))
+        found = with_results(docs.select("doc_id", "text"), _distinct_entities, schema, utf8())
+        held = store(found.select(row_key().alias(row), F.explode("entities").alias("entity")))
         attempts = _settle_collisions(held.select("entity").distinct(), key, store)
-        exceptions = lookup(held, attempts, "entity", "attempt", how="inner").groupBy(digest)
+        exceptions = lookup(held, attempts, "entity", "attempt", how="inner", spread_by=row).groupBy(row)
         exceptions = materialize(exceptions.agg(F.collect_set(F.struct("entity.*", "attempt")).alias(retried)))
 
-    marked = docs.withColumn(digest, text_digest).join(exceptions, digest, "left")
+    marked = docs.withColumn(row, row_key()).join(exceptions, row, "left")
     schema = f"{rewritten} string, surrogates array<struct<kind: string, start: long, end: long>>"
     replaced = with_results(marked, partial(_rewrite, key), schema, utf8(), F.col(retried))
-    return replaced.withColumn("text", F.coalesce(rewritten, "text")).drop(digest, retried, rewritten)
+    return replaced.withColumn("text", F.coalesce(rewritten, "text")).drop(row, retried, rewritten)
 
 
 def surrogate(key: bytes, entity: Entity, attempt: int) -> str:

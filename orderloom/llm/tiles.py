@@ -45,5 +45,5 @@ def with_first_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` the smallest ``first`` of all nodes that ``links`` lead to, as ``first_reachable``."""
     components = connected_components(links).toDF("node", "component")
     firsts = components.join(nodes, "node").groupBy("component").agg(F.min("first").alias("first_reachable"))
-    linked = lookup(components, firsts, "component", "first_reachable").drop("component")
+    linked = lookup(components, firsts, "component", "first_reachable", spread_by="node").drop("component")
     return nodes.join(linked, "node", "left").withColumn("first_reachable", F.coalesce("first_reachable", "first"))

@@ -44,9 +44,10 @@ def edited_copies():
 
 
 @pytest.mark.parametrize("tile_size", [2048, 2])
-def test_classes_equal_brute_force_however_the_work_is_divided(spark, tile_size):
+def test_classes_equal_brute_force_however_the_work_is_divided(spark, configured, tile_size):
     rows = edited_copies() + odd_rows()
-    found = near_duplicate_classes(documents(spark, rows, "fingerprint", "key"), tile_size=tile_size).collect()
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = near_duplicate_classes(documents(spark, rows, "fingerprint", "key"), tile_size=tile_size).collect()
     expected = list(brute_force(rows))
     assert_same_rows([(doc_id, fingerprint % 2**64, first) for doc_id, fingerprint, first in found], expected)
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) - 50

@@ -71,7 +71,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = D
     """Ten new products for each person who bought before the cutoff, learned from the purchases before it."""
     tables = open_tables(spark, data_dir)
     fact = tables.item_fact("order_id", "product_id", _CATEGORY, "customer_id", "purchase_date")
-    earlier = tables.with_customer(fact.where(F.col("purchase_date") < cutoff), _PERSON)
+    dated = materialize(fact.where(F.col("purchase_date") < cutoff))
+    item = F.struct("order_id", "product_id")
+    earlier = lookup(dated, tables["silver_customers"], "customer_id", _PERSON, spread_by=item)
     purchases = earlier.dropna(subset=[_PERSON, "product_id"]).select(_PERSON, "order_id", "product_id", _CATEGORY)
     return recommend(materialize(purchases))
 

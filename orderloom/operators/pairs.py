@@ -24,7 +24,7 @@ def repeated_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     """
     # An item with a single basket cannot be in such a pair.
     recurring = members.groupBy("item").count().where(F.col("count") > 1)
-    members = materialize(lookup(members, recurring, "item", how="left_semi"))
+    members = materialize(lookup(members, recurring, "item", how="left_semi", spread_by="basket"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     wide, wide_count = materialize_counted(sizes.where(F.col("size") > block_size))
     if wide_count:
@@ -35,10 +35,11 @@ def repeated_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
 
 
 def _count_around_widest(members: DataFrame, wide: DataFrame, block_size: int) -> DataFrame:
-    in_wide = materialize(lookup(members, wide, "basket", "size", how="inner"))
+    in_wide = materialize(lookup(members, wide, "basket", "size", how="inner", spread_by="item"))
     widest = materialize(in_wide.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("widest")))
 
-    placed = lookup(lookup(members, wide, "basket", "size"), widest, "item", "widest")
+    sized = lookup(members, wide, "basket", "size", spread_by="item")
+    placed = lookup(sized, widest, "item", "widest", spread_by="basket", keys_from=members)
     block_count = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     blocks = materialize(
         placed.where(~F.col("basket").eqNullSafe(F.col("widest.basket")))

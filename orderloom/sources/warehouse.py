@@ -3,6 +3,7 @@
 import hashlib
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ENTRY_FILE = "_catalog_entry.json"
 _PENDING = "pending_rewrites"
+# Tables that are built side by side may attach the same input.
+_ATTACHING = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -100,13 +103,14 @@ class Warehouse:
         entry, qualified = self.entry(name), self._qualified(name)
         if entry is None:
             raise FileNotFoundError(f"{self.path(name)} holds no finished table.")
-        for table in entry.reads:
-            self.attach(table)
-        if not self.spark.catalog.tableExists(qualified) or self._described(name).description != entry.version:
-            self._enter(name, entry)
-        if entry.partition_by:
-            self.spark.catalog.recoverPartitions(qualified)
-        return self.table(name)
+        with _ATTACHING:
+            for table in entry.reads:
+                self.attach(table)
+            if not self.spark.catalog.tableExists(qualified) or self._described(name).description != entry.version:
+                self._enter(name, entry)
+            if entry.partition_by:
+                self.spark.catalog.recoverPartitions(qualified)
+            return self.table(name)
 
     def attach_stored(self) -> list[str]:
         """Attach every finished table that lies in the warehouse's folder, and return their names."""

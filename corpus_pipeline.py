@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages that each hand on a stored table.
 
-All stages but the last return the columns of the documents that they were given.
+All stages but the last return the columns of the documents that they were given, whatever further columns
+those have and however they are named. Every stage takes whole texts of any length, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Keep the documents that are mostly, and more likely than not, in one of the corpus's labelled languages.
 
     Null texts and those without a letter go. If no document has a label there is nothing to judge by, and all stay.
+    Repeated rows are judged alike, and a score right at the limit passes.
     """
     model = train_language_model(docs)
     if not model.languages:
@@ -31,12 +33,18 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates. Texts without words form one class."""
+    """Keep the document with the smallest id of each class of near duplicates, once even if its row is repeated.
+
+    Null and empty texts form one class. A row without an id stays only if its class has no other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. No row goes, and ``n_chars`` follows a text that has changed."""
+    """Put surrogates in place of personal data. ``n_chars`` follows a text that has changed.
+
+    No row goes. Repeated rows change alike, and null and empty texts stay as they are.
+    """
     others = spare_name("others")
     replaced = replace_personal_data(_set_aside(docs, others), surrogate_secret(spark))
     if "n_chars" in docs.columns:
@@ -48,7 +56,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents until the sources have their weights. Copies keep their id, and null is a source.
 
-    The result is dealt out anew, so that the copies of a document rarely end up in one sequence.
+    Null and empty texts have size 0, and repeated rows are drawn together. The result is dealt out anew,
+    so that the copies of a document rarely end up in one sequence.
     """
     others = spare_name("others")
     planned = plan_mix(_set_aside(docs, others), cyclic_weights(docs, SOURCE_WEIGHTS), word_count())

@@ -35,6 +35,7 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths do not link. A repeated row is another vector. A null id is never the smallest of several.
+    Other input columns are ignored, and no rows give no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine and the recall lie between 0 and 1.")

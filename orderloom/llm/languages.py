@@ -76,7 +76,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     language has the share ``und`` and lowers the score. Ties go to the first language by name.
 
     A text that is null or has no letter, and any text under a model without languages, is ``und`` with score 0 and
-    no shares. Every row, repeated or not, is judged by its text alone.
+    no shares. Every row, repeated or not, is judged by its text alone, all of it however long.
+    Input columns named like the results are replaced, and no rows give no rows.
     """
     table = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors = (*model.languages, UNDETERMINED), model.log_priors

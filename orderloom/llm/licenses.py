@@ -90,6 +90,8 @@ def scan_licenses(
     eight words must stand there exactly, and each place where they do is a match.
 
     A null or empty text has no words and no matches. Repeated rows and rows without an id each get their own result.
+    Texts of any length are scanned whole, and templates that match at one place are all reported.
+    Other input columns are ignored, and no rows give no rows.
     """
     index, gram_lengths = _template_index(docs.sparkSession, templates, gram_words)
     joined = _grams(docs, gram_lengths).join(F.broadcast(index), "gram_hash", "left")

@@ -34,7 +34,8 @@ def plan_mix(
 
     Null is a source like any other, and a null or negative size is 0. A source without a positive weight gets
     nothing, and one that is listed twice gets the sum. Rows with one id, or without any, are drawn together.
-    The result does not depend on row order or partitioning.
+    The result does not depend on row order or partitioning. A document of any size is taken whole or not at all.
+    Input columns named like the results are replaced, and no rows give no rows.
     """
     place = spare_name("place")
     placed = F.struct("source", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_LOTS)).alias("lot"))

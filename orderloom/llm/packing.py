@@ -68,6 +68,8 @@ def pack_documents(
     the ``offset`` in that sequence. Sequence ids are unique but not consecutive, and depend on the partitioning.
 
     A null or empty text is the end id alone. Every row is packed, also one that is repeated or has no id.
+    Of windows that fit equally well, the one filled last is taken.
+    Other input columns are ignored, and no rows give no rows.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("Packing needs a capacity and an open window.")

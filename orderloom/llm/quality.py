@@ -63,6 +63,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts code points. Lines are those with a word, and a duplicate equals an earlier one.
     ``n_repeat_words`` are covered by a run of three words that occurs twice. A null text is empty: all counts are 0.
+    Texts of any length are counted whole. Input columns named like the results are replaced, and no rows give no rows.
     """
     counted = with_results(docs, _count_signals, ", ".join(f"{name} long" for name in _SIGNALS), utf8())
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -104,6 +105,7 @@ def apply_cutoffs(
     """Add ``failed_rules`` and ``kept``. Where a stratum has no certified rung, only the base rule rejects.
 
     Every row, repeated or not, gets its verdict, and a document that is exactly at a cutoff passes.
+    Input columns named like the results are replaced, and no rows give no rows.
     """
     key, rung = spare_name("stratum"), spare_name("rung")
     rungs = cutoffs.select("stratum", "rung").toDF(key, rung)

@@ -55,6 +55,8 @@ def near_duplicate_classes(
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the smallest id that
     links lead to. Null and empty texts have fingerprint 0 and link like any other. Repeated rows are each returned.
     A null id is never the smallest, unless its class has no other. ``tile_size`` changes no result.
+    Texts of any length are hashed whole, and a tied vote gives a 0 bit.
+    Other input columns are ignored, and no rows give no rows.
     """
     prints, classes = _classify(docs, shingle_words, radius, tile_size)
     found = lookup(prints, classes, "fingerprint", "first_reachable", spread_by="key")
@@ -65,6 +67,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """One row of each class of :func:`near_duplicate_classes`, with all its columns: that with the smallest id.
 
     Of rows that repeat an id and a text, one stays. It is chosen by its other values, so that reruns agree.
+    Further columns of any name pass through, and no rows give no rows.
     """
     _, classes = _classify(docs, shingle_words, radius, tile_size)
     key, rank = spare_name("key"), spare_name("rank")

@@ -98,6 +98,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Null and empty texts have no words and stay as they are. Repeats within one document stay. Rows that share an id
     take nothing from each other and each get their own result. A row without an id neither loses words nor takes any.
+    Texts of any length are searched whole. Input columns named like the results are replaced, and no rows give no rows.
     """
     anchoring = Anchoring.for_window(window)
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())

@@ -52,6 +52,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
     Adds ``surrogates``, the ``kind``, ``start`` and ``end`` (exclusive, in code points) of each in the new ``text``.
     A text without entities, null and empty ones included, is unchanged. Rows may repeat or lack an id.
+    Texts of any length are searched whole. Of overlapping mentions the more specific kind wins. An input column named
+    ``surrogates`` is replaced, and no rows give no rows.
     """
     key = hashlib.sha256(secret.encode()).digest()
     row, retried, rewritten = spare_name("row"), spare_name("retried"), spare_name("rewritten")

@@ -92,7 +92,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1. Null is the empty text, which is scored like any other.
 
-    Every row, repeated or not, is judged by its text alone. A model without weights gives 0.5.
+    Every row, repeated or not, is judged by its text alone, all of it however long. A model without weights gives 0.5.
+    An input column named ``score`` is replaced, and no rows give no rows.
     """
     weights = dict(model.weights)
     beginnings = _beginnings(weights)

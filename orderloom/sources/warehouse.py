@@ -246,10 +246,10 @@ class Warehouse:
         )
 
     def _forget(self, name: str) -> None:
-        """Take a name out of the catalog. Tables are external, so their files stay."""
+        """Take a view or an external table out of the catalog. No file goes with it."""
         if self.spark.catalog.tableExists(self._qualified(name)):
-            kind = "VIEW" if self._described(name).tableType == "VIEW" else "TABLE"
-            self.spark.sql(f"DROP {kind} IF EXISTS {self._qualified(name)}")
+            if kind := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(self._described(name).tableType):
+                self.spark.sql(f"DROP {kind} IF EXISTS {self._qualified(name)}")
 
     def _record(self, name: str, entry: Entry | None) -> None:
         text = json.dumps(asdict(entry)) if entry else ""

@@ -7,6 +7,7 @@ import pytest
 from orderloom.jobs import BATCH_JOBS
 from orderloom.plans.tables import RECIPES, open_tables
 from tests.comparing import plan_of
+from tests.made_up import write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -69,3 +70,15 @@ def test_the_order_fact_joins_its_per_order_inputs_without_shuffling_them_again(
 
 def test_top_products_are_cut_down_before_their_shuffle(spark, sample_dir):
     assert operators(BATCH_JOBS["top_products_per_category"](spark, sample_dir)).count("WindowGroupLimit") == 2
+
+
+def test_every_join_of_the_item_fact_spreads_a_key_with_a_third_of_the_rows(spark, configured, tmp_path):
+    keys = ["hot" if number % 3 == 0 else str(number) for number in range(300)]
+    tables = {
+        "raw_order_items": [dict.fromkeys(("order_id", "product_id", "seller_id"), key) for key in keys],
+        "raw_orders": [{"order_id": str(number), "customer_id": key} for number, key in enumerate(keys)],
+    }
+    with configured(NO_BROADCASTS):
+        plan = plan_of(open_tables(spark, write_tables(tmp_path, tables))["gold_fact_order_items"])
+    salted = re.findall(r"Left keys \[2\]: \[(\w+)#.*\nRight keys .*_found_salt", plan)
+    assert sorted(salted) == ["customer_id", "order_id", "product_id", "seller_id"]

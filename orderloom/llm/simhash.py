@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -71,10 +71,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """
     _, classes = _classify(docs, shingle_words, radius, tile_size)
     key, rank = spare_name("key"), spare_name("rank")
-    keepers = classes.where(F.col("first") == F.col("first_reachable")).select(F.col("first.key").alias(key))
+    keepers = classes.where(F.col("first") == F.col("first_reachable")).select(_as_text(F.col("first.key")).alias(key))
     # Spark applies this limit in every task before it shuffles, so a row that is repeated very often does no harm.
     other_values = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")))
-    ranked = docs.withColumn(key, row_key()).withColumn(rank, other_values)
+    ranked = docs.withColumn(key, _as_text(row_key())).withColumn(rank, other_values)
     once = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank))).where(F.col(rank) == 1)
     return once.join(keepers, key, "left_semi").drop(key, rank)
 
@@ -109,6 +109,11 @@ def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tu
             yield start + rows, low + columns
 
 
+def _as_text(key: Column) -> Column:
+    """A row key that joins without a cast, so that the texts are shuffled once for the window and the join."""
+    return F.concat_ws(":", key["doc_id"], key["text_hash"])
+
+
 def _classify(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> tuple[DataFrame, DataFrame]:
     """The fingerprint of each row key; and for each distinct fingerprint its own first row and its class's."""
     if shingle_words < 1 or radius < 0:

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from orderloom.llm import jobs
 from orderloom.llm.simhash import close_pairs, drop_near_duplicates, lane_masks, near_duplicate_classes
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.documents import documents, odd_rows, prose, words_of
 
 
@@ -61,6 +61,13 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(first,) for first in [*{row[2] for row in brute_force(rows)}, 9007]])
 
 
+def test_texts_are_shuffled_once_to_drop_duplicates(spark, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(documents(spark, odd_rows())))
+    # One exchange for the documents and one for the ids to keep.
+    assert plan.count("hashpartitioning") == 2
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 

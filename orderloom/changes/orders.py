@@ -5,13 +5,13 @@ wins however late it arrives, and any update beats the export. A deletion is sto
 that an older update which arrives after it cannot bring the order back.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedupe import keep_greatest
+from orderloom.operators.frames import in_spans
 from orderloom.plans.silver import ORDER_DETAILS, typed, with_delivery_metrics
 from orderloom.plans.tables import open_tables
 from orderloom.sources.merged import MergedTable, sql_fold
@@ -93,13 +93,7 @@ class CurrentOrders:
 
 def in_arrival_order(updates: DataFrame, batch_count: int) -> list[DataFrame]:
     """The log cut into consecutive spans of ``received_at`` of equal length."""
-    first, last = updates.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return []
-    # Given as text, since Spark would take a datetime to be in the machine's zone.
-    cuts = (F.lit(str(first + (last - first) * step / batch_count)) for step in range(1, batch_count))
-    from_cut = [F.lit(True), *(F.col("received_at") >= cut.cast("timestamp_ntz") for cut in cuts), F.lit(False)]
-    return [updates.where(start & ~end) for start, end in itertools.pairwise(from_cut)]
+    return in_spans(updates, "received_at", batch_count)
 
 
 def silver_orders_upsert(

@@ -14,11 +14,13 @@ from orderloom.changes.erasure import erase_inactive_customers
 from orderloom.jobs import BATCH_JOBS, STREAMS
 from orderloom.plans.bronze import DEFAULT_MANIFEST, Manifest, Source
 from orderloom.plans.export import export_gold
+from orderloom.plans.incremental import load_in_batches
 from orderloom.plans.migration import migrate, stored_figures
 from orderloom.plans.refresh import inventory, refresh
 from orderloom.plans.tables import open_tables
 from orderloom.quality.invariants import warehouse_invariants
 from orderloom.session import start_session
+from orderloom.sources.raw import read_raw
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.revenue import CategoryMonthRevenue
 
@@ -48,6 +50,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return inventory(warehouse)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, options)
+    load_in_batches(warehouse, read_raw(spark, options.data_dir, "landing_files"), options.batches)
+    warehouse.attach_stored()
+    return inventory(warehouse)
+
+
 def _read_manifest(path: Path) -> Manifest:
     entries = json.loads(path.read_text(encoding="utf-8"))
     return {name: entry if isinstance(entry, str) else Source(**entry) for name, entry in entries.items()}
@@ -120,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--manifest", type=Path, help="JSON object of file names and their tables or sources")
     refreshing.add_argument("--load-id", help="a name for this export; a rerun with it keeps the finished tables")
 
+    loading = command("load", _load, "carry files that landed since the export through all three layers")
+    loading.add_argument("data_dir", help="folder with landing_files.parquet")
+    loading.add_argument("--batches", type=int, default=1, help="work them off in this many spans of time")
+
     command("check", _check, "fail if a table is missing, half-written or at odds with the layer before")
     command("migrate", _migrate, "convert the stored tables to another format").add_argument("target_format")
     erasing = command("erase", _erase, "erase the details of people whose last purchase is before a day")

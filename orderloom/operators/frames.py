@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 
 def column(name: str) -> Column:
     """A column by its exact name. One that comes from a CSV header may hold dots and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A name or a path as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +23,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def in_spans(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """The rows cut into consecutive spans of equal length of a time that is never null."""
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return []
+    # Given as text, since Spark would take a datetime to be in the machine's zone.
+    cuts = (F.lit(str(first + (last - first) * step / count)) for step in range(1, count))
+    from_cut = [F.lit(True), *(F.col(time) >= cut.cast("timestamp_ntz") for cut in cuts), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(from_cut)]
+
+
 def labels(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few constant rows, such as the lines that a report must have even when its input is empty."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)

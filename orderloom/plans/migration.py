@@ -17,7 +17,7 @@ def migrate(warehouse: Warehouse, table_format: str) -> list[str]:
     """
     warehouse.finish_rewrites()
     formats = {name: warehouse.entry(name).table_format for name in warehouse.attach_stored()}
-    # A view has no format.
+    # A view over other tables has no format.
     names = [name for name, stored_as in formats.items() if stored_as not in (table_format, None)]
 
     def convert(name: str) -> None:

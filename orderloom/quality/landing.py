@@ -76,13 +76,17 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return measured.select(*files.columns, status.alias("status"), *counts, "missing_columns")
 
 
+def content_digest() -> Column:
+    """Equal for files of one source with identical content."""
+    return F.concat(F.sha2("content", 256), "source_name")
+
+
 def check_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A verdict on every file, naming the earlier file that it repeats. Faulty files go to the quarantine table."""
     is_faulty = F.col("status").isin(*FAULTY_STATUSES)
     # Files are parsed once. From here on a digest stands for the text, which only the faulty ones keep.
-    digest = F.concat(F.sha2("content", 256), "source_name")
     verdicts = materialize(
-        inspect_files(files).withColumns({"digest": digest, "content": F.when(is_faulty, F.col("content"))})
+        inspect_files(files).withColumns({"digest": content_digest(), "content": F.when(is_faulty, F.col("content"))})
     )
     warehouse.replace(QUARANTINE_TABLE, verdicts.where(is_faulty).select(*files.columns, "status"))
 

@@ -142,6 +142,7 @@ class Warehouse:
         """
         current, pending = self.entry(name), f"{_PENDING}/{name}"
         entry = replace(current, table_format=table_format or current.table_format, columns=rows.schema.toDDL())
+        entry = replace(entry, view=None) if current.table_format else entry
         rows.write.save(self.path(pending), entry.table_format, "overwrite")
         if check:
             check(self.spark.read.load(self.path(pending), entry.table_format))
@@ -153,9 +154,13 @@ class Warehouse:
         for name in filesystem.matching(self.spark, self.path(_PENDING), "*"):
             self._finish_rewrite(name)
 
-    def publish_view(self, name: str, query: str, reads: Sequence[str] = ()) -> None:
-        """Let the name stand for a query, in this and in later sessions. It names tables as ``{namespace}.table``."""
-        self._record(name, Entry(view=query, reads=reads))
+    def publish_view(self, name: str, query: str, reads: Sequence[str] = (), table_format: str | None = None) -> None:
+        """Let the name stand for a query, in this and in later sessions. It names tables as ``{namespace}.table``.
+
+        A view that reads nothing but files in the folder of its name gives their ``table_format``. It can then be
+        rewritten like a table, and becomes one.
+        """
+        self._record(name, Entry(table_format, view=query, reads=reads))
         self.attach(name)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

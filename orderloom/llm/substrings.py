@@ -29,6 +29,10 @@ DIFFERENCE_COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
+# Only this many of the most frequent hashes are dealt into parts, which bounds the list that every task receives.
+# Any other hash has at most the same fraction of all rows.
+_MAX_DEALT_HASHES = 200_000
+
 _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 _WINDOW_DIGEST = np.dtype([("digest", "<i8"), ("check", "<i4"), ("unused", "<i4")])
 
@@ -90,11 +94,12 @@ class Anchoring:
         return b"".join(text[part] for part in kept), len(offsets) - 1, int((ends - firsts).sum()), spans
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, part_size: int = 100_000) -> DataFrame:
     """Cut from ``text`` every run of ``window`` words that also stands in a document with a smaller ``doc_id``.
 
     Windows are judged on the input, and compared by 96 bits of a hash of their words. White space outside the cuts
     stays. Adds ``n_words`` (before cutting), ``n_removed`` and ``removed_spans``, whose ``end`` is exclusive.
+    A passage that occurs more than ``part_size`` times is spread over several tasks, which changes no result.
 
     Null and empty texts have no words and stay as they are. Repeats within one document stay. Rows that share an id
     take nothing from each other and each get their own result. A row without an id neither loses words nor takes any.
@@ -104,8 +109,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     key, starts, shortened = spare_name("key"), spare_name("starts"), spare_name("shortened")
     with working_space(docs.sparkSession) as store:
-        stretches = store(_stretches_around_shared_anchors(texts, anchoring, store))
-        repeated = materialize(_repeated_windows(stretches, anchoring, store)).toDF(key, starts)
+        stretches = store(_stretches_around_shared_anchors(texts, anchoring, part_size, store))
+        repeated = materialize(_repeated_windows(stretches, anchoring, part_size, store)).toDF(key, starts)
 
     marked = docs.withColumn(key, row_key()).join(repeated, key, "left")
     schema = f"{shortened} binary, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
@@ -113,40 +118,50 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return cut.withColumn("text", F.coalesce(F.col(shortened).cast("string"), "text")).drop(key, starts, shortened)
 
 
-def _stretches_around_shared_anchors(texts: DataFrame, anchoring: Anchoring, store: Store) -> DataFrame:
+def in_several_documents(rows: DataFrame, keys: list[str], part_size: int, store: Store) -> DataFrame:
+    """The rows whose keys more than one ``doc_id`` has, with the smallest of those as ``first_doc``.
+
+    The aggregate that finds such keys also counts their rows. Those of a frequent key are then dealt into parts of
+    about ``part_size``, each with its own copy of the key, so that no task of the join gets them all.
+    """
+    holders = rows.groupBy(*keys).agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("size")
+    )
+    parts = F.ceil(F.col("size") / part_size).alias("parts")
+    shared = store(holders.where(F.col("first_doc") < F.col("last_doc")).select(*keys, "first_doc", parts))
+    most_frequent = shared.where(F.col("parts") > 1).orderBy(F.desc("parts"), *keys).limit(_MAX_DEALT_HASHES)
+    frequent = store(most_frequent.drop("first_doc"))
+
+    def with_parts(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(frequent), keys, "left").fillna({"parts": 1})
+
+    dealt = with_parts(rows).withColumn("part", F.pmod(F.xxhash64(*rows.columns), "parts"))
+    copies = with_parts(shared.drop("parts")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.drop("parts").join(copies.drop("parts"), [*keys, "part"]).drop("part")
+
+
+def _stretches_around_shared_anchors(texts: DataFrame, anchoring: Anchoring, part_size: int, store: Store) -> DataFrame:
     with working_space(texts.sparkSession) as store_briefly:
         hashed = store_briefly(with_results(texts, anchoring.hash_anchors, "anchors array<long>", utf8()).drop("text"))
         anchors = hashed.select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
-        shared = store_briefly(_in_several_documents(anchors, "anchor").select("anchor"))
-        found = anchors.join(shared, "anchor", "left_semi")
+        found = in_several_documents(anchors, ["anchor"], part_size, store_briefly)
         hits = store(found.groupBy("doc_id").agg(F.collect_set("number").alias("shared")))
     schema = "stretches array<struct<first: int, words: binary>>"
     extended = with_results(texts.join(hits, "doc_id"), anchoring.extend, schema, utf8(), F.col("shared"))
     return extended.select(row_key().alias("key"), F.inline("stretches")).select("key.*", "first", "words")
 
 
-def _repeated_windows(stretches: DataFrame, anchoring: Anchoring, store: Store) -> DataFrame:
+def _repeated_windows(stretches: DataFrame, anchoring: Anchoring, part_size: int, store: Store) -> DataFrame:
     """Per row key, the first words of the windows that an earlier document holds too."""
     hashed = with_results(stretches, anchoring.hash_windows, "digest array<long>, check array<int>", F.col("words"))
     windows = hashed.select(
         "doc_id", "text_hash", "first", F.posexplode(F.arrays_zip("digest", "check")).alias("number", "hash")
     ).select("doc_id", "text_hash", (F.col("first") + F.col("number")).alias("start"), "hash.*")
-    origins = store(_in_several_documents(windows, "digest", "check"))
-    later = windows.join(origins, ["digest", "check"]).where(F.col("doc_id") > F.col("first_doc"))
+    later = in_several_documents(windows, ["digest", "check"], part_size, store).where("doc_id > first_doc")
     starts = later.groupBy("doc_id", "text_hash").agg(F.collect_set("start").alias("starts"))
     return starts.select(F.struct("doc_id", "text_hash"), "starts")
 
 
-def _in_several_documents(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys that more than one document has, with the first of them.
-
-    Callers store this before they join it back. Both sides of that join then come straight from a shuffle, which
-    lets adaptive execution split a passage that very many documents share.
-    """
-    holders = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    return holders.where(F.col("first_doc") < F.col("last_doc")).drop("last_doc")
-
-
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join intervals that touch or overlap. Both their starts and their ends must ascend."""
     opens = np.ones(len(starts), bool)

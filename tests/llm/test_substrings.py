@@ -2,9 +2,11 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.llm import jobs
-from orderloom.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
+from orderloom.llm.substrings import DIFFERENCE_COVERS, in_several_documents, remove_repeated_passages
+from orderloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.documents import documents, odd_rows, prose, words_of
 
@@ -25,8 +27,8 @@ def brute_force(rows, window):
         yield doc_id, len(words), len(removed), " ".join(word for at, word in enumerate(words) if at not in removed)
 
 
-def assert_as_brute_force(docs, rows, window):
-    found = remove_repeated_passages(docs, window).collect()
+def assert_as_brute_force(docs, rows, window, **options):
+    found = remove_repeated_passages(docs, window, **options).collect()
     kept = [(row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in found]
     assert_same_rows(kept, list(brute_force(rows, window)))
     assert all(row.n_removed == sum(span.end - span.start for span in row.removed_spans) for row in found)
@@ -67,6 +69,22 @@ def test_odd_rows_and_clashing_columns(spark, configured):
     assert {(row.key, row.starts) for row in found} == {("other", "other")}
 
 
+def test_dealing_frequent_passages_into_parts_changes_no_result(spark):
+    dice = random.Random(2)
+    passage = prose(dice, 60)
+    rows = [(n, f"{prose(dice, n % 35)} {passage if n % 3 else prose(dice, 60)} {prose(dice, 5)}") for n in range(90)]
+    assert_as_brute_force(documents(spark, rows), rows, 50, part_size=4)
+
+
+def test_no_task_joins_all_rows_of_a_frequent_hash(spark, configured):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.greatest("id", F.lit(3999)).alias("hash"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = in_several_documents(rows, ["hash"], 100, materialize)
+        per_task = found.groupBy(F.spark_partition_id(), "hash", "first_doc").count().collect()
+    assert {(row.hash, row.first_doc) for row in per_task} == {(3999, 0)}
+    assert sum(row["count"] for row in per_task) == 4000 and max(row["count"] for row in per_task) < 2000
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 

@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import column
+from orderloom.operators.frames import quoted
 
 
 def least_row(columns: Sequence[str]) -> Column:
     """A struct of the columns that orders by each in turn with nulls last; pass it to ``min``."""
-    ranked = ((column(name).isNull().alias(f"_no_{name}"), column(name)) for name in columns)
-    return F.struct(*(part for pair in ranked for part in pair))
+    ranked = (f"{quoted(name)} IS NULL AS {quoted(f'_no_{name}')}, {quoted(name)}" for name in columns)
+    return F.expr(f"struct({', '.join(ranked)})")
 
 
 def keep_least(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +25,7 @@ def keep_least(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
 
 def keep_greatest(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Keep each key's greatest row by the ``by`` columns and then all the others; a null loses to any value."""
-    return _keep(rows, key, F.max(F.struct(*map(column, _ranking(rows, key, by)))))
+    return _keep(rows, key, F.expr(f"max(struct({', '.join(map(quoted, _ranking(rows, key, by)))}))"))
 
 
 def _ranking(rows: DataFrame, key: str, by: Sequence[str]) -> list[str]:
@@ -33,4 +33,5 @@ def _ranking(rows: DataFrame, key: str, by: Sequence[str]) -> list[str]:
 
 
 def _keep(rows: DataFrame, key: str, winner: Column) -> DataFrame:
-    return rows.groupBy(key).agg(winner.alias("_kept")).select(key, "_kept.*").select(*map(column, rows.columns))
+    kept = (quoted(name) if name == key else f"_kept.{quoted(name)}" for name in rows.columns)
+    return rows.groupBy(key).agg(winner.alias("_kept")).selectExpr(*kept)

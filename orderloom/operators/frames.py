@@ -7,6 +7,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What Spark gives as the size of an input that it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def column(name: str) -> Column:
     """A column by its exact name. One that comes from a CSV header may hold dots and backticks."""
@@ -45,6 +48,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files and constant rows that a plan starts from, if Spark knows it. Nothing is read for this."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the inputs of a plan are together within the session's limit for broadcasts."""
+    size = input_bytes(rows)
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size is not None and size <= limit
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply. Adaptive execution would merge them by their present size."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

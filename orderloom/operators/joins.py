@@ -1,13 +1,11 @@
 """Joins from many rows to one."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import shuffle_partitions
-from orderloom.sources import filesystem
+from orderloom.operators.frames import is_small, shuffle_partitions
 
 _MAX_HOT_KEYS = 1000
 
@@ -35,13 +33,14 @@ def lookup(
     finds the frequent keys, and their rows are dealt over all partitions whatever the settings are. That pass reads
     ``keys_from``, if the same keys can be had there more cheaply.
     """
-    found = table.select(F.col(key).alias("_found_key"), *columns)
-    if spread_by is not None and not _is_small(table):
+    found_key = _unused_name("_found_key", rows)
+    found = table.select(F.col(key).alias(found_key), *columns)
+    if spread_by is not None and not is_small(table):
         return _salted_join(rows, found, key, how, spread_by, rows if keys_from is None else keys_from)
     # Hashed along with the key, so that two lookups by one key do not share their partitioning either.
     purpose = F.lit(",".join((how, *columns)))
-    same_hash = F.xxhash64(key, purpose) == F.xxhash64("_found_key", purpose)
-    return rows.join(found, same_hash & (F.col(key) == F.col("_found_key")), how).drop("_found_key")
+    same_hash = F.xxhash64(key, purpose) == F.xxhash64(found_key, purpose)
+    return rows.join(found, same_hash & (F.col(key) == F.col(found_key)), how).drop(found_key)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -56,21 +55,18 @@ def _salted_join(
 ) -> DataFrame:
     """Give the rows of frequent keys one of many salts, and the table's few rows for those keys every salt."""
     salts = shuffle_partitions(rows.sparkSession)
+    found_key, found_salt = found.columns[0], _unused_name("_found_salt", rows)
     support = 1 / min(2 * salts, _MAX_HOT_KEYS)
     hot = keys_from.select(F.xxhash64(key).alias("digest")).freqItems(["digest"], support).first()[0]
     salt = F.when(F.xxhash64(key).isin(hot), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
-    last_salt = F.when(F.xxhash64("_found_key").isin(hot), salts - 1).otherwise(0)
-    copies = found.withColumn("_found_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    is_match = (F.col(key) == F.col("_found_key")) & (salt.cast("int") == F.col("_found_salt"))
-    return rows.join(copies, is_match, how).drop("_found_key", "_found_salt")
+    last_salt = F.when(F.xxhash64(found_key).isin(hot), salts - 1).otherwise(0)
+    copies = found.withColumn(found_salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    is_match = (F.col(key) == F.col(found_key)) & (salt.cast("int") == F.col(found_salt))
+    return rows.join(copies, is_match, how).drop(found_key, found_salt)
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Whether all the files behind a table are together within the session's limit for broadcasts."""
-    spark = table.sparkSession
-    room = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    for path in table.inputFiles():
-        if room < 0:
-            break
-        room -= filesystem.size_in_bytes(spark, unquote(path))
-    return room >= 0
+def _unused_name(name: str, rows: DataFrame) -> str:
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
 from orderloom.functions.money import total
-from orderloom.operators.joins import lookup
+from orderloom.operators.star import Dimension, star_join
 
 ITEM_FACT_COLUMNS = (
     "order_id",
@@ -69,16 +69,14 @@ def item_fact(
     sellers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per item row. The category is null for a missing product and ``unknown`` for an untranslated one."""
-    fact, of_items = items, {"spread_by": F.struct("order_id", "order_item_id"), "keys_from": items}
-    if products is not None:
-        fact = lookup(fact, products, "product_id", "category_english", **of_items)
-    if sellers is not None:
-        fact = lookup(fact, sellers, "seller_id", "seller_state", **of_items)
-    if orders is not None:
-        # The state joins the orders first, which spares the much larger items a shuffle by customer.
-        placed = _with_state(orders.select("order_id", "purchase_date", "customer_id"), customers, orders)
-        fact = lookup(fact, placed, "order_id", *placed.drop("order_id").columns, **of_items)
-    return _in_order(fact, ITEM_FACT_COLUMNS)
+    # The orders widen the rows the most, so they and their customers come last.
+    dimensions = [
+        *_dimension(products, "product_id", "category_english"),
+        *_dimension(sellers, "seller_id", "seller_state"),
+        *_dimension(orders, "order_id", "purchase_date", "customer_id"),
+        *_dimension(None if orders is None else customers, "customer_id", "customer_state"),
+    ]
+    return _in_order(star_join(items, dimensions), ITEM_FACT_COLUMNS)
 
 
 def item_totals(items: DataFrame) -> DataFrame:
@@ -103,7 +101,8 @@ def order_fact(
     for per_order in (None if items is None else item_totals(items), payments, reviews):
         if per_order is not None:
             fact = fact.join(per_order, "order_id", "left")
-    return _in_order(_with_state(fact, customers, orders), ORDER_FACT_COLUMNS)
+    placed = star_join(fact, _dimension(customers, "customer_id", "customer_state"), keys_from=orders)
+    return _in_order(placed, ORDER_FACT_COLUMNS)
 
 
 def order_lines(items: DataFrame, *order_columns: str) -> DataFrame:
@@ -137,11 +136,14 @@ def sales() -> tuple[Column, Column]:
     return total("price").alias("revenue"), F.count_distinct("order_id").alias("orders")
 
 
-def _with_state(orders: DataFrame, customers: DataFrame | None, keys_from: DataFrame) -> DataFrame:
-    if customers is None:
-        return orders
-    return lookup(orders, customers, "customer_id", "customer_state", spread_by="order_id", keys_from=keys_from)
+def with_month(fact: DataFrame) -> DataFrame:
+    """A fact with its ``year_month``: the stored one if it is laid out by month, so that a filter on it skips files."""
+    return fact if "year_month" in fact.columns else fact.select("*", year_month("purchase_date"))
+
+
+def _dimension(table: DataFrame | None, key: str, *columns: str) -> list[Dimension]:
+    return [] if table is None else [Dimension(table.selectExpr(key, *columns), key)]
 
 
 def _in_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(*(name for name in columns if name in rows.columns))
+    return rows.selectExpr(*(name for name in columns if name in rows.columns))

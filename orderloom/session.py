@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A refresh compiles several hundred plan fragments, and many of them recur from table to table.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

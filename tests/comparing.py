@@ -3,11 +3,14 @@
 import contextlib
 import io
 import math
+import re
+from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.definitions import with_definitions
 from orderloom.sources.raw import COLUMNS
@@ -53,6 +56,34 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Scan(NamedTuple):
+    """One reading of files. ``table`` is None if they belong to no table of a warehouse."""
+
+    table: str | None
+    files: int
+    rows: int
+
+
+@contextlib.contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[Scan]]:
+    """A list that holds, once the block has ended, what all its queries have read according to Spark's metrics."""
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def last_query() -> int:
+        events.waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    scans, before = [], last_query()
+    yield scans
+    for query in range(before + 1, last_query() + 1):
+        graph = history.planGraph(query).makeDotFile(history.executionMetrics(query))
+        for name, metrics in re.findall(r"<b>(Scan [^<]*)</b>(.*?)\" tooltip", graph):
+            counts = (re.search(rf"number of {what}: ([\d,]+)", metrics) for what in ("files read", "output rows"))
+            files, rows = (int(count[1].replace(",", "")) if count else 0 for count in counts)
+            table = re.search(r"_copies\.(\w+)_(?:blue|green)", name)
+            scans += [Scan(table and table[1], files, rows)] * (files > 0)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

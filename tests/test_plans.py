@@ -37,8 +37,10 @@ def operators(result):
 
 
 def assert_scalable(result):
-    """No all-pairs join, no forced broadcast and no detour through Python."""
-    assert not [name for name in operators(result) if re.search("Cartesian|NestedLoop|Broadcast|Python", name)]
+    """No all-pairs join, no detour through Python, and no forced broadcast but that of the hot keys' rows."""
+    assert not [name for name in operators(result) if re.search("Cartesian|NestedLoop|Python", name)]
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan_of(result))
+    assert all(name.startswith("_hot_") for name in broadcasts)
 
 
 @pytest.mark.parametrize("name", RECIPES)
@@ -80,5 +82,5 @@ def test_every_join_of_the_item_fact_spreads_a_key_with_a_third_of_the_rows(spar
     }
     with configured(NO_BROADCASTS):
         plan = plan_of(open_tables(spark, write_tables(tmp_path, tables))["gold_fact_order_items"])
-    salted = re.findall(r"Left keys \[2\]: \[(\w+)#.*\nRight keys .*_found_salt", plan)
-    assert sorted(salted) == ["customer_id", "order_id", "product_id", "seller_id"]
+    scattered = re.findall(r"Left keys \[1\]: \[CASE WHEN .*xxhash64.*\nRight keys \[1\]: \[_cold_(\w+)#", plan)
+    assert sorted(scattered) == ["customer_id", "order_id", "product_id", "seller_id"]

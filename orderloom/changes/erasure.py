@@ -1,16 +1,29 @@
-"""Erase what identifies people who stopped buying, in every layer. No row goes, and no fact or mart changes."""
+"""Erase what identifies people who stopped buying, in all that the library writes. No row of a table goes.
+
+What to erase is recognized by its column, not by its table, so extracts, histories, streamed loads and exports are
+covered like the three layers. Facts and marts have no such column and do not change. Quarantined files lose the
+records of these people.
+"""
 
 import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import for_each
+from orderloom.functions import csv_text
 from orderloom.functions.money import or_zero
+from orderloom.operators.frames import column, stack
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import working_space
-from orderloom.sources.warehouse import Warehouse
+from orderloom.plans.export import EXPORTS
+from orderloom.sources import filesystem
+from orderloom.sources.csv_files import read_csv_text, write_csv
+from orderloom.sources.increments import INCREMENTS
+from orderloom.sources.raw import SOURCE_COLUMNS
+from orderloom.sources.scratch import Store, working_space
+from orderloom.sources.warehouse import COPIES, Warehouse, stored_tables
 
 log = logging.getLogger(__name__)
 
@@ -18,33 +31,58 @@ _PERSON = "customer_unique_id"
 _DETAILS = (_PERSON, "customer_city", "customer_zip_code_prefix")
 _COMMENTS = ("review_comment_title", "review_comment_message")
 
-# The columns to erase, and those by which a row is known to belong to someone who has expired. The silver customers
-# say who that is, so they come last: an erasure that is started again finds the same people.
-_TARGETS = {
-    "bronze_reviews": (_COMMENTS, ("order_id",)),
-    "bronze_customers": (_DETAILS, (_PERSON, "customer_id")),
-    "gold_dim_customer": (_DETAILS, (_PERSON, "customer_id")),
-    "silver_customers": (_DETAILS, (_PERSON, "customer_id")),
-}
+# The columns to erase, and those by which a row is known to belong to someone who has expired.
+_KNOWN_BY = {_DETAILS: (_PERSON, "customer_id"), _COMMENTS: ("order_id",)}
+# Files of any other source, an unknown one included, may hold such values under any header.
+_IMPERSONAL_SOURCES = [name for name, columns in SOURCE_COLUMNS.items() if {*_DETAILS, *_COMMENTS}.isdisjoint(columns)]
+# This says who has expired, so it comes last: an erasure that is started again finds the same people.
+_REGISTER = "silver_customers"
+_CHANGED = "_is_changed"
+
+# The ids that have expired, by the name of their column.
+Expired = dict[str, DataFrame]
+
+
+class ErasureIncomplete(RuntimeError):
+    """Some outputs may hold personal data and could not be cleaned."""
 
 
 def erase_inactive_customers(warehouse: Warehouse, cutoff: date) -> dict[str, int]:
-    """Erase the people whose latest purchase is before ``cutoff``, and return the rows changed in each table.
+    """Erase the people whose latest purchase is before ``cutoff``, and return the rows changed in each output.
 
-    People without a dated purchase stay. The tables' files are replaced, so no erased value is left in them.
+    People without a dated purchase stay. Both copies of a table are written anew, so no erased value is left in its
+    files. If an output cannot be cleaned, the others are, and :class:`ErasureIncomplete` then names it. Start again
+    once that is put right, as after any other failure.
     """
-    warehouse.finish_rewrites()
-    customers, orders = warehouse.attach("silver_customers"), warehouse.attach("silver_orders")
-    with working_space(warehouse.spark) as store:
+    spark = warehouse.spark
+    customers, orders = warehouse.attach(_REGISTER), warehouse.attach("silver_orders")
+    tables = stored_tables(spark, warehouse.location)
+    exports = [f"{EXPORTS}/{name}" for name in filesystem.matching(spark, warehouse.path(EXPORTS), "*")]
+    started = {path.partition("/")[0] for path in filesystem.matching(spark, warehouse.location, f"*/{_any(COPIES)}")}
+    problems = [f"{name} was left unfinished; write it again" for name in sorted(started.difference(tables))]
+    with working_space(spark) as store:
         bought = lookup(orders, customers, "customer_id", _PERSON, how="inner").dropna(subset=_PERSON)
         latest = bought.groupBy(_PERSON).agg(F.max("purchase_date").alias("latest"))
         expired = {_PERSON: store(latest.where(F.col("latest") < cutoff).select(_PERSON))}
         for rows, known_by, key in ((customers, _PERSON, "customer_id"), (orders, "customer_id", "order_id")):
             expired[key] = store(lookup(rows, expired[known_by], known_by, how="left_semi").select(key))
-        return {
-            name: _erase(warehouse, name, columns, {key: expired[key] for key in keys})
-            for name, (columns, keys) in _TARGETS.items()
-        }
+
+        def erase(name: str) -> int | None:
+            try:
+                changed = (_erase_export if name in exports else _erase_table)(warehouse, name, expired, store)
+            except ErasureIncomplete as problem:
+                problems.append(f"{name} {problem}")
+                return None
+            if changed is not None:
+                log.info("%s: erased in %d rows", name, changed)
+            return changed
+
+        changed = for_each(spark, [name for name in tables + exports if name != _REGISTER], erase)
+        if not problems:
+            changed[_REGISTER] = erase(_REGISTER)
+    if problems:
+        raise ErasureIncomplete("; ".join(problems))
+    return {name: rows for name, rows in changed.items() if rows is not None}
 
 
 def remaining_personal_data(warehouse: Warehouse) -> DataFrame:
@@ -60,15 +98,83 @@ def remaining_personal_data(warehouse: Warehouse) -> DataFrame:
     return counted.select(*customers.columns, *counts)
 
 
-def _erase(warehouse: Warehouse, name: str, columns: Sequence[str], expired: dict[str, DataFrame]) -> int:
-    rows = marked = warehouse.attach(name)
-    flags = [f"_expired_{key}" for key in expired]
-    for flag, (key, keys) in zip(flags, expired.items()):
-        marked = lookup(marked, keys.withColumn(flag, F.lit(True)), key, flag)
-    is_expired, stored = F.isnotnull(F.coalesce(*flags)), [column for column in columns if column in rows.columns]
-    changed = marked.where(is_expired).dropna("all", subset=stored).count() if stored else 0
-    if changed:
-        erased = marked.withColumns({column: F.when(~is_expired, F.col(column)) for column in stored})
-        warehouse.rewrite(name, erased.drop(*flags))
-    log.info("%s: erased in %d rows", name, changed)
+def _erase_table(warehouse: Warehouse, name: str, expired: Expired, store: Store) -> int | None:
+    erased = _erased(warehouse.attach(name), expired, store)
+    if erased is None:
+        return None
+    entry = warehouse.entry(name)
+    if not entry.table_format:
+        if entry.reads:
+            return None
+        raise ErasureIncomplete("is a view over files that belong to no table")
+    if changed := erased.where(_CHANGED).count():
+        warehouse.rewrite(name, erased.drop(_CHANGED))
+    # The other copy, and rows that a load has superseded or never committed, can hold values that no reader sees.
+    for _ in COPIES:
+        copies = filesystem.matching(warehouse.spark, warehouse.path(name), _any(COPIES))
+        if len(copies) > 1 or filesystem.exists(warehouse.spark, f"{warehouse.files(name)}/{INCREMENTS}"):
+            warehouse.rewrite(name, warehouse.table(name))
+    return changed
+
+
+def _erase_export(warehouse: Warehouse, name: str, expired: Expired, store: Store) -> int | None:
+    if not filesystem.exists(warehouse.spark, f"{warehouse.path(name)}/_SUCCESS"):
+        raise ErasureIncomplete("was left unfinished; export it again")
+    erased = _erased(read_csv_text(warehouse.spark, warehouse.path(name)), expired, store)
+    if erased is None:
+        return None
+    if changed := erased.where(_CHANGED).count():
+        write_csv(store(erased.drop(_CHANGED)), warehouse.path(name))
     return changed
+
+
+def _erased(rows: DataFrame, expired: Expired, store: Store) -> DataFrame | None:
+    """The rows after the erasure, with a flag on those that change; None if they cannot hold personal data."""
+    marked, values = rows, {}
+    for personal, keys in _KNOWN_BY.items():
+        if held := [name for name in personal if name in rows.columns]:
+            if not (flags := {f"_expired_{key}": key for key in keys if key in rows.columns}):
+                raise ErasureIncomplete(f"has {held[0]} but no {keys[-1]} to tell whose it is")
+            for flag, key in flags.items():
+                marked = lookup(marked, expired[key].withColumn(flag, F.lit(True)), key, flag)
+            values |= {name: F.when(F.isnull(F.coalesce(*flags)), F.col(name)) for name in held}
+
+    ids = stack(keys.toDF("id") for keys in expired.values())
+    if {"source_name", "content"} <= set(rows.columns):
+        text = csv_text.normalized(F.col("content"))
+        marked = _with_mentions(marked, "source_name", "content", _pieces(text), ids, store)
+        kept = F.filter(csv_text.records(text), lambda record: ~F.arrays_overlap(_pieces(record), "_mentions"))
+        # In a broken file there is no telling where a record ends, so none of it stays.
+        rest = F.when(csv_text.is_well_formed(text), F.concat(F.array_join(kept, "\n"), F.lit("\n")))
+        values["content"] = F.when(F.isnull("_mentions"), F.col("content")).otherwise(rest)
+    elif {"_source_name", "_other_fields"} <= set(rows.columns):
+        # Under a renamed header, the id may be among these fields as well as the values.
+        others, keys = F.col("_other_fields"), [key for key in expired if key in rows.columns]
+        marked = marked.withColumn("_values", F.concat(others["value"], F.array(*keys).cast("array<string>")))
+        marked = _with_mentions(marked, "_source_name", "_values", F.col("_values"), ids, store)
+        is_kept = F.isnull("_mentions")
+        emptied = F.transform(others, lambda field: field.withField("value", F.lit(None).cast("string")))
+        values = {name: F.when(is_kept, value) for name, value in values.items()}
+        values["_other_fields"] = F.when(is_kept, others).otherwise(emptied)
+    if not values:
+        return None
+    is_same = F.struct(*(value.alias(name) for name, value in values.items())).eqNullSafe(F.struct(*values))
+    columns = (values.get(name, column(name)).alias(name) for name in rows.columns)
+    return marked.select(*columns, (~is_same).alias(_CHANGED))
+
+
+def _with_mentions(rows: DataFrame, source: str, text: str, pieces: Column, ids: DataFrame, store: Store) -> DataFrame:
+    """Add ``_mentions``: the expired ids among the pieces of a column, or null if it has none or is not personal."""
+    digested = rows.withColumn("_digest", F.when(~F.col(source).isin(*_IMPERSONAL_SOURCES), F.xxhash64(text)))
+    named = digested.dropna(subset="_digest").select("_digest", F.explode(F.array_distinct(pieces)).alias("id"))
+    found = lookup(named, ids, "id", how="left_semi").groupBy("_digest").agg(F.collect_set("id").alias("_mentions"))
+    return lookup(digested, store(found), "_digest", "_mentions")
+
+
+def _pieces(text: Column) -> Column:
+    """What stands between the separators and quotes of CSV text, however broken that is."""
+    return F.split(text, r'[",\r\n]+')
+
+
+def _any(names: Sequence[str]) -> str:
+    return f"{{{','.join(names)}}}"

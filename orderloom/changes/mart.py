@@ -16,6 +16,7 @@ from orderloom.operators.joins import lookup
 from orderloom.plans.gold import revenue_by_category_month
 from orderloom.plans.tables import open_tables
 from orderloom.sources import filesystem
+from orderloom.sources.layout import Layout
 from orderloom.sources.raw import read_raw
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, or_temporary
@@ -32,8 +33,8 @@ def store_mart(warehouse: Warehouse, order_lines: DataFrame) -> None:
     """Replace the mart and the lines behind it."""
     lines = order_lines.select("order_id", "category_english", "revenue", "items", "year_month")
     _record_swap(warehouse, set())
-    warehouse.replace(LINES, _by_month(lines), partition_by="year_month")
-    warehouse.replace(MONTHS, _by_month(revenue_by_category_month(warehouse.table(LINES))), partition_by="year_month")
+    warehouse.replace(LINES, _by_month(lines), Layout("year_month"))
+    warehouse.replace(MONTHS, _by_month(revenue_by_category_month(warehouse.table(LINES))), Layout("year_month"))
     warehouse.publish_view(MART, f"SELECT {', '.join(MART_COLUMNS)} FROM {{namespace}}.{MONTHS}", reads=[MONTHS])
 
 

@@ -1,16 +1,17 @@
-"""The bronze layer: every CSV source as delivered, with inferred types and two lineage columns."""
+"""The bronze layer: every CSV source as delivered, with inferred or declared types and two lineage columns."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.parsing import read_as
+from orderloom.functions.parsing import is_blank, read_as
 from orderloom.operators.frames import column, stack
-from orderloom.sources.csv_files import infer_types, read_csv_text
-from orderloom.sources.raw import EXPORT_SOURCES
+from orderloom.session import changed_settings
+from orderloom.sources.csv_files import EXACT_HEADERS, infer_types, read_csv_text
+from orderloom.sources.raw import COLUMNS, EXPORT_SOURCES
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -20,11 +21,19 @@ class Source:
 
     With ``types`` nothing is inferred, which saves a pass: the columns named there are read as ``int``, ``bigint``,
     ``double`` or ``timestamp_ntz``, null where they cannot be, and all others stay text.
+
+    A ``strict`` source has just the columns of ``types``, in that order. Another header, or a value that its type
+    cannot hold, fails the load and leaves the stored table as it is.
     """
 
     table: str
     types: Mapping[str, str] | None = None
     one_record_per_line: bool = False
+    strict: bool = False
+
+    def __post_init__(self) -> None:
+        if self.strict and not self.types:
+            raise ValueError(f"{self.table} is strict, so its columns and their types must be given.")
 
 
 # File names in the landing folder, each with its source or just the name of its table.
@@ -32,6 +41,14 @@ Manifest = Mapping[str, Source | str]
 
 DEFAULT_MANIFEST = {f"{source}.csv": f"bronze_{source}" for source in EXPORT_SOURCES}
 
+# The export as agreed with the marketplace. Each file is read once, and all but the reviews by many tasks.
+DECLARED_MANIFEST = {
+    f"{source}.csv": Source(f"bronze_{source}", COLUMNS[f"raw_{source}"], source != "reviews", strict=True)
+    for source in EXPORT_SOURCES
+}
+
+LINEAGE = ("_ingest_timestamp", "_source_file")
+
 # Columns that inference must not turn into just any number: an id or a zip prefix would lose its leading
 # zeros, and one score of 4.5 would turn every 5 into a 5.0, which is no whole number.
 _ONLY_TYPE = {
@@ -50,14 +67,17 @@ _ONLY_TYPE = {
 
 def with_lineage(rows: DataFrame, source_file: Column) -> DataFrame:
     """Add the time of loading, which is one value for the whole write, and the name of the file."""
-    return rows.withColumns({"_ingest_timestamp": F.current_timestamp(), "_source_file": source_file})
+    return rows.withColumns(dict(zip(LINEAGE, (F.current_timestamp(), source_file))))
 
 
 def read_source(spark: SparkSession, landing_dir: str, file_name: str, source: Source) -> DataFrame:
     """All rows and columns of one CSV file or folder of parts, typed and with lineage."""
-    text = read_csv_text(spark, f"{landing_dir}/{file_name}", source.one_record_per_line)
+    header = list(source.types) if source.strict else None
+    text = read_csv_text(spark, f"{landing_dir}/{file_name}", source.one_record_per_line, header)
     if source.types is None:
         rows = infer_types(text, _ONLY_TYPE)
+    elif source.strict:
+        rows = text.select(*(_unaltered(file_name, *declared) for declared in source.types.items()))
     else:
         typed = (read_as(column(name), source.types.get(name, "string")).alias(name) for name in text.columns)
         rows = text.select(*typed)
@@ -65,13 +85,18 @@ def read_source(spark: SparkSession, landing_dir: str, file_name: str, source: S
 
 
 def ingest(
-    warehouse: Warehouse, landing_dir: str, manifest: Manifest = DEFAULT_MANIFEST, load_id: str | None = None
+    warehouse: Warehouse,
+    landing_dir: str,
+    manifest: Manifest = DEFAULT_MANIFEST,
+    load_id: str | None = None,
+    check: Callable[[str, DataFrame], None] | None = None,
 ) -> dict[str, int]:
     """Replace the bronze table of every file in the manifest, and return the row counts."""
     sources = {name: Source(source) if isinstance(source, str) else source for name, source in manifest.items()}
     read = partial(read_source, warehouse.spark, landing_dir)
     readers = {source.table: partial(read, name, source) for name, source in sources.items()}
-    return warehouse.replace_all(readers, load_id)
+    with changed_settings(warehouse.spark, EXACT_HEADERS if any(source.strict for source in sources.values()) else {}):
+        return warehouse.replace_all(readers, load_id, None, check)
 
 
 def fingerprint(spark: SparkSession, landing_dir: str, manifest: Manifest) -> str:
@@ -85,6 +110,38 @@ def describe(warehouse: Warehouse, tables: Collection[str] = DEFAULT_MANIFEST.va
     return stack(_describe_table(name, warehouse.table(name)) for name in tables)
 
 
+def describe_values(warehouse: Warehouse, tables: Collection[str] = DEFAULT_MANIFEST.values()) -> DataFrame:
+    """Per stored bronze table and delivered column: its type, and totals of its values to compare with the sender's."""
+    return stack(_describe_values(name, warehouse.table(name).drop(*LINEAGE)) for name in tables)
+
+
+def _unaltered(file_name: str, name: str, data_type: str) -> Column:
+    text = column(name)
+    if data_type == "string":
+        return text
+    value = text.try_cast(data_type)
+    # A value such as NaN is no readable number, but it is held without loss if it gives its own text back.
+    is_held = text.isNull() | read_as(text, data_type).isNotNull() | is_blank(text) | (value.cast("string") == text)
+    refusal = F.raise_error(F.concat(F.lit(f"{file_name}: {name} is declared as {data_type} but holds "), text))
+    return F.when(is_held, value).otherwise(refusal).alias(name)
+
+
+def _describe_values(table: str, rows: DataFrame) -> DataFrame:
+    def figures(name: str, data_type: str) -> Column:
+        characters = F.coalesce(F.sum(F.length(column(name))), F.lit(0)) if data_type == "string" else F.lit(None)
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(column(name)).alias("filled_count"),
+            F.count_distinct(column(name)).alias("distinct_count"),
+            characters.cast("bigint").alias("char_count"),
+        )
+
+    return rows.agg(F.array(*(figures(*typed) for typed in rows.dtypes)).alias("columns")).select(F.inline("columns"))
+
+
 def _describe_table(name: str, rows: DataFrame) -> DataFrame:
     totals = rows.agg(
         F.max("_source_file").alias("source_file"),

@@ -9,6 +9,8 @@ from orderloom.plans.tables import GOLD, Tables, open_tables
 from orderloom.sources.csv_files import read_csv_text, write_csv
 from orderloom.sources.warehouse import Warehouse, or_temporary
 
+EXPORTS = "exports"
+
 
 def export_gold(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
     """Replace the folder ``export_<table>`` of each gold table, and describe what can be read back from them.
@@ -28,7 +30,7 @@ def export_gold(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
 
 def gold_csv_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the eight gold tables as CSV into the warehouse's folder ``exports``, and verify them."""
-    return export_gold(spark, open_tables(spark, data_dir), or_temporary(spark, warehouse).path("exports"))
+    return export_gold(spark, open_tables(spark, data_dir), or_temporary(spark, warehouse).path(EXPORTS))
 
 
 def _describe(export_name: str, text: DataFrame, table_types: dict[str, str]) -> DataFrame:

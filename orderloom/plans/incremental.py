@@ -2,8 +2,12 @@
 
 Each table is derived by the recipe of the full refresh, from inputs that are cut down to the keys which the files
 affect. So the result is that of a full refresh, in whatever order and in however many batches the files come.
+
+Large tables are asked for those keys by name, and the item fact for their months. On the layouts of
+:mod:`~orderloom.plans.compaction`, files of orders, items, payments and reviews therefore read little of the history.
 """
 
+import sys
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from orderloom.concurrency import for_each
-from orderloom.functions.dates import year_month
+from orderloom.functions.money import or_zero, total
 from orderloom.functions.parsing import read_as
 from orderloom.operators.frames import in_spans, stack
-from orderloom.operators.joins import join_null_safe, lookup
+from orderloom.operators.joins import lookup
+from orderloom.operators.keys import is_among, rows_of_keys
 from orderloom.plans import gold, silver
 from orderloom.plans.bronze import with_lineage
-from orderloom.plans.tables import MARTS, RECIPES, SILVER, STAR_SCHEMA, Tables
+from orderloom.plans.tables import FACTS, MARTS, RECIPES, SILVER, STAR_SCHEMA, Tables
 from orderloom.quality.landing import content_digest, inspect_files
 from orderloom.sources.increments import Batch
 from orderloom.sources.landed import split_records, with_text
@@ -63,7 +68,6 @@ _REACHED_BY = {
             "silver_customers": "customer_id",
         },
     ),
-    "gold_seller_performance": ("seller_id", {"silver_order_items": "seller_id", "silver_sellers": "seller_id"}),
 }
 
 # The table whose rows say which rows of a dimension some orders need.
@@ -161,10 +165,11 @@ def _update(batch: Batch, store: Store, name: str) -> None:
     elif name == "silver_order_items" and "bronze_order_items" in batch.changed:
         batch.append(name, silver.clean_items(batch.changed["bronze_order_items"]))
     elif name == "gold_dim_date" and "silver_orders" in batch.changed:
-        old, new = batch.before(name), store(gold.calendar(batch.after("silver_orders")))
-        batch.replace(name, stack([old.subtract(new), new.subtract(old)]).select("Date"), new.subtract(old))
+        _adjust_calendar(batch, store, name)
     elif name == "gold_revenue_by_category_month" and "gold_fact_order_items" in batch.changed:
         _recount_months(batch, store, name)
+    elif name == "gold_seller_performance" and batch.changed.keys() & {"silver_order_items", "silver_sellers"}:
+        _add_to_sellers(batch, store, name)
 
 
 def _recompute_keys(batch: Batch, store: Store, name: str) -> None:
@@ -172,30 +177,79 @@ def _recompute_keys(batch: Batch, store: Store, name: str) -> None:
     changes = [batch.changed[table].select(through) for table, through in inputs.items() if table in batch.changed]
     if not changes:
         return
-    reached = (ids if ids.columns == [key] else _among(batch.before(name), ids).select(key) for ids in changes)
+    reached = (ids if ids.columns == [key] else rows_of_keys(batch.before(name), ids).select(key) for ids in changes)
     keys = store(stack(reached).distinct())
 
     @cache
     def affected(table: str) -> DataFrame:
         rows = batch.after(table)
         if key in rows.columns:
-            rows = _among(rows, keys)
+            rows = rows_of_keys(rows, keys)
         elif table in _REFERRED_BY:
-            rows = _among(rows, affected(_REFERRED_BY[table]).select(inputs[table]))
+            rows = rows_of_keys(rows, affected(_REFERRED_BY[table]).select(inputs[table]))
         # What a fact joins is stored first, so that Spark plans the joins by the size of the batch.
-        return store(rows) if name in STAR_SCHEMA and len(inputs) > 1 else rows
+        return store(rows) if name in FACTS else rows
+
+    rows = RECIPES[name](Tables(affected, stored=SILVER))
+    is_by_month = name in FACTS and "year_month" in batch.before(name).columns
+    batch.replace(name, keys, gold.with_month(rows) if is_by_month else rows)
+
 
-    batch.replace(name, keys, RECIPES[name](Tables(affected, stored=SILVER)))
+def _adjust_calendar(batch: Batch, store: Store, name: str) -> None:
+    """New dates can only extend the calendar. All orders are read only if one has left its first or last day."""
+    old, dated = batch.before(name), ("order_id", "purchase_date")
+    ends = old.agg(F.array(F.min("Date"), F.max("Date")).alias("ends")).select(F.explode("ends").alias("purchase_date"))
+    now = batch.written["silver_orders"].select(*dated)
+    moved = rows_of_keys(batch.before("silver_orders"), batch.changed["silver_orders"]).select(*dated).subtract(now)
+    ends_hold = moved.join(ends, "purchase_date", "left_semi").isEmpty()
+    new = store(gold.calendar(stack([ends, now]) if ends_hold else batch.after("silver_orders")))
+    batch.replace(name, stack([old.subtract(new), new.subtract(old)]).select("Date"), new.subtract(old))
 
 
 def _recount_months(batch: Batch, store: Store, name: str) -> None:
-    """Distinct orders cannot be subtracted, so each group that a changed order leaves or joins is counted anew."""
-    fact, month = "gold_fact_order_items", year_month("purchase_date")
-    touched = _among(stack([batch.before(fact), batch.after(fact)]), batch.changed[fact])
-    groups = store(touched.select(month, "category_english").distinct())
-    items = _among(batch.after(fact).withColumn("year_month", month), groups)
+    """Each group that a changed order leaves or joins is counted anew, from the files of its month."""
+    fact, group = "gold_fact_order_items", ("year_month", "category_english")
+    orders, before, after = batch.changed[fact], batch.before(fact), batch.after(fact)
+    is_by_month = "year_month" in before.columns
+    left = rows_of_keys(gold.with_month(before), orders)
+    if is_by_month:
+        # The items of an order that was not known yet are in the null month.
+        known = rows_of_keys(batch.before("silver_orders"), orders)
+        left = left.where(is_among("year_month", _months(gold.with_month(known)) | {None}))
+    groups = store(stack(rows.select(*group) for rows in (left, gold.with_month(batch.written[fact]))).distinct())
+    if is_by_month:
+        after = after.where(is_among("year_month", _months(groups)))
+    items = rows_of_keys(gold.with_month(after), groups)
     batch.replace(name, groups, gold.revenue_by_category_month(gold.order_lines(items, "year_month")))
 
 
-def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_null_safe(rows, keys, keys.columns, "left_semi")
+def _add_to_sellers(batch: Batch, store: Store, name: str) -> None:
+    """Items are only ever added, so a seller's figures follow from its old ones and the orders of its new items."""
+    items, sold_in = batch.before("silver_order_items"), ("seller_id", "order_id")
+    new = batch.written.get("silver_order_items", items.limit(0))
+    changes = (new, batch.changed.get("silver_sellers", new))
+    keys = store(stack(rows.select("seller_id") for rows in changes).distinct())
+    # Revenue and mean price tell how many items had a price. Where they do not, as at a revenue of 0, all are read.
+    is_telling = F.abs("avg_item_price").between(sys.float_info.min, sys.float_info.max)
+    priced = F.when(F.isnull("revenue"), 0).when(is_telling, F.round(F.col("revenue") / F.col("avg_item_price")))
+    old = store(rows_of_keys(batch.before(name), keys).select("seller_id", "revenue", "orders", priced.alias("priced")))
+    recounted = rows_of_keys(items, old.where(F.isnull("priced")).select("seller_id"))
+
+    earlier_sales = rows_of_keys(items, new.select("order_id")).select(*sold_in).distinct()
+    first_sales = new.select(*sold_in).dropna(subset="order_id").distinct().subtract(earlier_sales)
+    has_price = F.isnotnull("price").cast("int").alias("priced")
+    parts = (
+        old,
+        recounted.select("seller_id", has_price),
+        new.select("seller_id", F.col("price").alias("revenue"), has_price),
+        first_sales.select("seller_id", F.lit(1).alias("orders")),
+    )
+    mean_price = F.try_divide(total("revenue"), F.sum("priced")).alias("avg_item_price")
+    figures = (total("revenue").alias("revenue"), or_zero(F.sum("orders")).alias("orders"), mean_price)
+    totals = stack(parts).groupBy("seller_id").agg(*figures)
+    sellers = rows_of_keys(batch.after("silver_sellers"), keys)
+    batch.replace(name, keys, totals.join(sellers, "seller_id", "left").select(*batch.before(name).columns))
+
+
+def _months(rows: DataFrame) -> set[str | None]:
+    return {row[0] for row in rows.select("year_month").distinct().collect()}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.concurrency import for_each
 from orderloom.operators.frames import column, stack
 from orderloom.plans import reports
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Check, Warehouse
 
 
 def migrate(warehouse: Warehouse, table_format: str) -> list[str]:
@@ -15,29 +15,33 @@ def migrate(warehouse: Warehouse, table_format: str) -> list[str]:
     A table is replaced only after its converted copy has been read back and found equal. A migration that failed
     is simply started again.
     """
-    warehouse.finish_rewrites()
-    formats = {name: warehouse.entry(name).table_format for name in warehouse.attach_stored()}
+    formats = {name: warehouse.stored_format(name) for name in warehouse.attach_stored()}
     # A view over other tables has no format.
     names = [name for name, stored_as in formats.items() if stored_as not in (table_format, None)]
 
     def convert(name: str) -> None:
         original = warehouse.table(name)
-
-        def check(converted: DataFrame) -> None:
-            if _contents(converted) != _contents(original):
-                raise RuntimeError(f"{name} does not read back the same from {table_format}.")
-
-        warehouse.rewrite(name, original, table_format, check)
+        warehouse.rewrite(name, original, table_format, reads_back_as(original, name))
 
     for_each(warehouse.spark, names, convert)
     return names
 
 
+def reads_back_as(original: DataFrame, name: str) -> Check:
+    """A check that refuses a table's new files unless they have the columns, types and rows of the original."""
+
+    def check(stored: DataFrame) -> None:
+        if _contents(stored) != _contents(original):
+            raise RuntimeError(f"{name} does not read back the same from its new files.")
+
+    return check
+
+
 def stored_figures(warehouse: Warehouse) -> DataFrame:
     """Every table's format and row count, and the values of both headline reports: what a migration must not change."""
 
     def describe(name: str) -> DataFrame:
-        stored_as = F.lit(warehouse.entry(name).table_format).cast("string").alias("table_format")
+        stored_as = F.lit(warehouse.stored_format(name)).cast("string").alias("table_format")
         rows = F.count("*").cast("double").alias("value")
         return warehouse.table(name).agg(F.lit("table").alias("section"), F.lit(name).alias("name"), stored_as, rows)
 

@@ -1,18 +1,31 @@
 """Rebuild the whole warehouse from the CSV files of a full export."""
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
-from orderloom.functions.money import total
+from orderloom.functions.money import total, total_sql
+from orderloom.functions.parsing import TIME, read_as
 from orderloom.operators.frames import shuffle_partitions, stack
-from orderloom.plans import bronze
-from orderloom.plans.tables import MARTS, SILVER, STAR_SCHEMA, Tables
+from orderloom.plans import bronze, gold
+from orderloom.plans.tables import FACTS, MARTS, SILVER, STAR_SCHEMA, Tables
+from orderloom.sources.layout import Layout
 from orderloom.sources.warehouse import Warehouse
 
-# The order fact joins these on their key. Bucketing spares them that shuffle, unless the files would be tiny.
-_BUCKET_BY = {"silver_orders": "order_id", "silver_payments": "order_id", "silver_reviews": "order_id"}
-MIN_ORDERS_PER_BUCKET = 20_000
+# The facts join these tables on their key, and buckets spare them that shuffle. The source tells their size.
+_JOINED_BY = {
+    "silver_orders": ("bronze_orders", "order_id"),
+    "silver_payments": ("bronze_orders", "order_id"),
+    "silver_reviews": ("bronze_orders", "order_id"),
+    "silver_customers": ("bronze_customers", "customer_id"),
+    "silver_products": ("bronze_products", "product_id"),
+    "silver_sellers": ("bronze_sellers", "seller_id"),
+}
+# With fewer, the files would be tiny.
+MIN_ROWS_PER_BUCKET = 20_000
 
 # The tables that carry the marketplace's revenue, and the column that holds it.
 _REVENUE_COLUMN = {
@@ -29,19 +42,24 @@ def refresh(
     landing_dir: str,
     manifest: bronze.Manifest = bronze.DEFAULT_MANIFEST,
     load_id: str | None = None,
+    check: Callable[[str, DataFrame], None] | None = None,
 ) -> dict[str, int]:
     """Replace the 9 bronze, 7 silver and 8 gold tables, and return their row counts.
 
     Each stage reads what the stages before it stored, and its tables are written side by side. A refresh that
     failed is simply started again. Give both runs the same ``load_id``, a name for this export such as its date,
     and the second one keeps the tables that the first completed, unless a file has been corrected in between.
+
+    Readers find each table's old rows until its new ones are complete. ``check`` gets the name and those new rows
+    before that, and can keep them from being published by raising. Facts that are laid out by month stay so.
     """
     load_id = load_id and f"{load_id}_{bronze.fingerprint(warehouse.spark, landing_dir, manifest)}"
-    row_counts = bronze.ingest(warehouse, landing_dir, manifest, load_id)
-    is_large = row_counts.get("bronze_orders", 0) >= MIN_ORDERS_PER_BUCKET * shuffle_partitions(warehouse.spark)
+    row_counts = bronze.ingest(warehouse, landing_dir, manifest, load_id, check)
     for stage in (SILVER, STAR_SCHEMA, MARTS):
-        tables = Tables(warehouse.table, stored=row_counts)
-        row_counts |= warehouse.replace_all(tables.recipes(stage), load_id, _BUCKET_BY if is_large else None)
+        recipes = Tables(warehouse.table, stored=row_counts).recipes(stage)
+        layouts = {name: _layout(warehouse, name, row_counts) for name in stage}
+        by_month = {name: partial(_with_month, recipes[name]) for name in stage if layouts[name].partition_by}
+        row_counts |= warehouse.replace_all(recipes | by_month, load_id, layouts, check)
     return row_counts
 
 
@@ -49,13 +67,8 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     """Every table of the namespace with its layer, its stored rows and its revenue, to compare across layers."""
 
     def describe(name: str) -> DataFrame:
-        revenue = total(_REVENUE_COLUMN[name]) if name in _REVENUE_COLUMN else F.lit(None).cast("double")
-        return warehouse.table(name).agg(
-            F.lit(name).alias("table_name"),
-            F.lit(name.partition("_")[0]).alias("layer"),
-            F.count("*").alias("row_count"),
-            revenue.alias("revenue"),
-        )
+        labels = f"'{name}' AS table_name", f"'{name.partition('_')[0]}' AS layer"
+        return warehouse.table(name).selectExpr(*labels, "count(*) AS row_count", revenue_sql(name))
 
     return stack(describe(name) for name in warehouse.table_names())
 
@@ -77,3 +90,32 @@ def monthly_coverage(warehouse: Warehouse) -> DataFrame:
         .groupBy("year_month")
         .agg(*(F.count(count).alias(count) for count in dated), total("revenue").alias("mart_revenue"))
     )
+
+
+def purchases_by_month(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows and revenue per purchase month that a table of orders or items gives by its name right now."""
+    rows = warehouse.table(name)
+    if "purchase_date" not in rows.columns:
+        rows = rows.withColumn("purchase_date", read_as(F.col("order_purchase_timestamp"), TIME))
+    months = rows.groupBy(F.lit(name).alias("table_name"), year_month("purchase_date"))
+    return months.agg(F.count("*").alias("row_count"), F.expr(revenue_sql(name)))
+
+
+def revenue_sql(name: str) -> str:
+    """Aggregate: the ``revenue`` in a table's rows; null if it is not one of those that carry it."""
+    return f"{total_sql(_REVENUE_COLUMN[name]) if name in _REVENUE_COLUMN else 'double(NULL)'} AS revenue"
+
+
+def _layout(warehouse: Warehouse, name: str, row_counts: Mapping[str, int]) -> Layout:
+    spark = warehouse.spark
+    if name in _JOINED_BY:
+        source, key = _JOINED_BY[name]
+        if row_counts.get(source, 0) >= MIN_ROWS_PER_BUCKET * shuffle_partitions(spark):
+            return Layout.bucketed(spark, key)
+    elif name in FACTS and (entry := warehouse.entry(name)) and entry.layout.rows_per_file:
+        return entry.layout.sized_for(spark, row_counts[FACTS[name]])
+    return Layout()
+
+
+def _with_month(recipe: Callable[[], DataFrame]) -> DataFrame:
+    return gold.with_month(recipe())

@@ -32,9 +32,12 @@ def best_selling_categories(fact: DataFrame, count: int = 15) -> DataFrame:
     return totals.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category_english")).limit(count)
 
 
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 categories that earn the most, with their numbers of orders."""
-    return best_selling_categories(open_tables(spark, data_dir).item_fact("order_id", "category_english", "price"))
+def top_categories(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """The 15 categories that earn the most, with their numbers of orders: of all time, or of one ``yyyy-MM``."""
+    tables = open_tables(spark, data_dir)
+    if month:
+        return best_selling_categories(tables.of_month("gold_fact_order_items", month))
+    return best_selling_categories(tables.item_fact("order_id", "category_english", "price"))
 
 
 def delivery_summary(fact: DataFrame) -> DataFrame:
@@ -46,9 +49,12 @@ def delivery_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean delivery time, on-time percentage and mean review score of delivered orders."""
-    return delivery_summary(open_tables(spark, data_dir).order_fact("delivery_days", "on_time_flag", "review_score"))
+def delivery_kpis(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Mean delivery time, on-time percentage and mean review score of delivered orders, or of one month's."""
+    tables = open_tables(spark, data_dir)
+    if month:
+        return delivery_summary(tables.of_month("gold_orders_enriched", month))
+    return delivery_summary(tables.order_fact("delivery_days", "on_time_flag", "review_score"))
 
 
 def sql_over_gold(

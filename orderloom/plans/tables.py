@@ -43,6 +43,9 @@ MARTS = {
     ),
 }
 
+# Each fact, and the silver table whose rows it has.
+FACTS = {"gold_fact_order_items": "silver_order_items", "gold_orders_enriched": "silver_orders"}
+
 GOLD = STAR_SCHEMA | MARTS
 RECIPES = SILVER | GOLD
 
@@ -55,7 +58,15 @@ class Tables:
         self._stored = {*BRONZE, *stored}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name) if name in self._stored else RECIPES[name](self)
+        if name not in self._stored:
+            return RECIPES[name](self)
+        # The month of a fact that is laid out by it belongs to the storage, not to the model.
+        return self._read(name).drop("year_month") if name in FACTS else self._read(name)
+
+    def of_month(self, fact: str, month: str) -> DataFrame:
+        """A fact's rows of one ``yyyy-MM``. If it is stored by month, only that month's files are opened."""
+        rows = self._read(fact) if fact in self._stored else self[fact]
+        return gold.with_month(rows).where(F.col("year_month") == month).drop("year_month")
 
     def recipes(self, names: Iterable[str]) -> dict[str, Callable[[], DataFrame]]:
         """For each named silver or gold table, a function that derives it."""
@@ -130,10 +141,11 @@ def open_tables(spark: SparkSession, data_dir: str, ignoring: Collection[str] =
     catalog and repeats none of the cleaning. A job that rebuilds tables names them in ``ignoring``.
     """
     stored = set(stored_tables(spark, data_dir)).difference(ignoring)
+    warehouse = Warehouse.at(spark, data_dir) if stored else None
 
     def read(name: str) -> DataFrame:
         if name in stored:
-            return Warehouse.at(spark, data_dir).attach(name)
+            return warehouse.attach(name)
         return read_raw(spark, data_dir, name.replace("bronze_", "raw_"))
 
     return Tables(read, stored)

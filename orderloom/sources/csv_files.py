@@ -1,12 +1,12 @@
 """CSV files on disk: UTF-8 with a header, quotes doubled inside quoted fields, null as an empty field."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import narrowest_type
-from orderloom.operators.frames import column
+from orderloom.operators.frames import column, input_bytes, quoted
 from orderloom.sources import filesystem
 
 # Spark's defaults escape with a backslash and trim spaces on writing, and either would change the text.
@@ -18,21 +18,31 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark compares headers as it compares column names, so only under these settings does their case count.
+EXACT_HEADERS = {"spark.sql.caseSensitive": "true"}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with one file per partition, each with a header."""
-    as_text = rows.select(*(column(name).cast("string") for name in rows.columns))
-    as_text.write.mode("overwrite").options(**_DIALECT).csv(path)
+    _cast(rows, {}).write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, one_record_per_line: bool = False) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, one_record_per_line: bool = False, header: Sequence[str] | None = None
+) -> DataFrame:
     """Read a file or a folder of parts with every column as text. Parts whose headers differ are refused.
 
     Fields may hold line breaks, so each file is read by one task, whatever its size. A caller who knows that there
-    is ``one_record_per_line`` gets files of any size split over all tasks.
+    is ``one_record_per_line`` gets files of any size split over all tasks. One who knows the ``header`` has nothing
+    read in advance, and a file with another header is refused when its rows are.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=not filesystem.is_folder(spark, path))
-    return reader.csv(path, multiLine=not one_record_per_line)
+    reader = spark.read.options(**_DIALECT, multiLine=not one_record_per_line)
+    if header is None:
+        return reader.csv(path, enforceSchema=not filesystem.is_folder(spark, path))
+    rows = reader.csv(path, ", ".join(f"{quoted(name)} string" for name in header), enforceSchema=False)
+    if input_bytes(rows) == 0:
+        raise ValueError(f"{path} has no header.")
+    return rows
 
 
 def infer_types(text: DataFrame, only: Mapping[str, str] | None = None) -> DataFrame:
@@ -48,4 +58,10 @@ def infer_types(text: DataFrame, only: Mapping[str, str] | None = None) -> DataF
         return text
     found = zip(names, text.agg(*(narrowest_type(column(name)) for name in names)).first())
     types = {name: data_type for name, data_type in found if only.get(name, data_type) == data_type}
-    return text.select(*(column(name).cast(types.get(name, "string")).alias(name) for name in text.columns))
+    return _cast(text, types)
+
+
+def _cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Every column as its type, or as text if none is given."""
+    casts = (f"CAST({quoted(name)} AS {types.get(name, 'string')}) AS {quoted(name)}" for name in rows.columns)
+    return rows.selectExpr(*casts)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -48,14 +49,19 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The text of a small file; empty if it is missing."""
+def read_text(spark: SparkSession, path: str, retries: int = 3) -> str:
+    """The text of a small file; empty if it is missing. One that is being replaced may come back cut short."""
     file_system, target = _resolve(spark, path)
     if not file_system.exists(target):
         return ""
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        # The local file system replaces a file and its checksums one after the other.
+        if retries and "ChecksumException" in error.java_exception.toString():
+            return read_text(spark, path, retries - 1)
+        raise
     finally:
         stream.close()
 
@@ -76,8 +82,13 @@ def folder_for_block(spark: SparkSession, path: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, target = _resolve(spark, path)
-        file_system.delete(target, True)
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run."""
+    file_system, target = _resolve(spark, path)
+    file_system.delete(target, True)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -1,21 +1,25 @@
 """Changes to stored tables that leave the tables' own files as they are.
 
 A batch adds to a table's folder its new rows and the keys whose rows they replace. The table's name then stands for
-a view: all rows, less those whose key a later batch names. Replacing the table in any way clears its increments.
+a view: all rows, less those whose key a later batch names. Replacing the table in any way clears its increments, and
+that is done for a table once they have piled up.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from orderloom.concurrency import for_each
 from orderloom.operators.frames import quoted
 from orderloom.sources import filesystem
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import OWN_ROWS, Warehouse
 
 # Spark passes over a folder with such a name when it reads the table's own files.
-_INCREMENTS = "_increments"
-_MARKERS = "batch_markers"
+INCREMENTS = "_increments"
+MARKERS = "batch_markers"
+
+# A table absorbs its increments once there are so many, and they are this share of its bytes. A row is therefore
+# rewritten a bounded number of times per row that is loaded, however large the table is.
+MIN_BATCHES_TO_ABSORB = 8
+MIN_SHARE_TO_ABSORB = 0.1
 
 
 class Batch:
@@ -27,13 +31,17 @@ class Batch:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse, self._spark = warehouse, warehouse.spark
-        self._publish_committed()
-        self._number = max(self._marked("started"), default=0) + 1
+        started, self._committed = self._marked("started"), self._marked("committed")
+        for number in sorted(self._committed - self._marked("published")):
+            self._publish(number)
+        self._number = max(started, default=0) + 1
         self._mark("started", self._number)
         self._before: dict[str, DataFrame] = {}
         self._after: dict[str, DataFrame] = {}
         # Per changed table, the rows that were appended or else the keys that were replaced.
         self.changed: dict[str, DataFrame] = {}
+        # Per changed table, the rows that this batch gave it.
+        self.written: dict[str, DataFrame] = {}
 
     def before(self, name: str) -> DataFrame:
         """A table without this batch."""
@@ -46,69 +54,83 @@ class Batch:
         if name not in self.changed:
             return self.before(name)
         if name not in self._after:
-            self._after[name] = self._spark.sql(self._query(name, [*self._marked("committed"), self._number]))
+            self._after[name] = self._warehouse.preview(name, self._query(name, {*self._committed, self._number}))
         return self._after[name]
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which is created if it is missing. Its columns take the types that the rows have."""
         if self._warehouse.entry(name) is None:
             self._warehouse.replace(name, rows.limit(0))
-        self.changed[name] = self._write(name, "rows", rows)
+        self.changed[name] = self.written[name] = self._write(name, "rows", rows)
 
     def replace(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Let ``rows`` be all that the table holds for these ``keys``. Null is a key like any other."""
-        self._write(name, "rows", rows)
+        self.written[name] = self._write(name, "rows", rows)
         self.changed[name] = self._write(name, "keys", keys)
 
     def commit(self) -> None:
         """Make the changes final, and let the names of the tables stand for them."""
         self._mark("committed", self._number)
-        self._publish_committed()
+        self._committed.add(self._number)
+        self._publish(self._number)
+        for_each(self._spark, self.changed, self._absorb_if_due)
 
     def _write(self, name: str, part: str, rows: DataFrame) -> DataFrame:
-        path, table_format = f"{self._folder(name, part)}/_batch={self._number}", self._format(name)
+        table_format = self._format(name)
+        path = f"{self._warehouse.files(name)}/{INCREMENTS}/{part}/_batch={self._number}"
         rows.write.save(path, table_format)
         return self._spark.read.load(path, table_format, rows.schema)
 
-    def _publish_committed(self) -> None:
-        committed = self._marked("committed")
-        for number in set(committed).difference(self._marked("published")):
-            pattern = f"*/{_INCREMENTS}/rows/_batch={number}"
-            written = filesystem.matching(self._spark, self._warehouse.location, pattern)
-            names = [path.partition("/")[0] for path in written]
-            for name, query in for_each(self._spark, names, lambda name: self._query(name, committed)).items():
-                self._warehouse.publish_view(name, query, table_format=self._format(name))
-            self._mark("published", number)
-
-    def _query(self, name: str, batches: Sequence[int]) -> str:
-        table_format, is_wanted = self._format(name), f"_batch IN ({', '.join(map(str, batches))})"
+    def _publish(self, number: int) -> None:
+        def publish(name: str) -> None:
+            # The table may have been replaced since.
+            if self._warehouse.entry(name).table_format and number in self._batches(name, "rows"):
+                self._warehouse.publish_view(name, self._query(name, self._committed))
+
+        written = filesystem.matching(self._spark, self._warehouse.location, f"*/*/{INCREMENTS}/rows/_batch={number}")
+        for_each(self._spark, {path.partition("/")[0] for path in written}, publish)
+        self._mark("published", number)
+
+    def _absorb_if_due(self, name: str) -> None:
+        if len(self._batches(name, "rows")) < MIN_BATCHES_TO_ABSORB:
+            return
+        folder = self._warehouse.files(name)
+        added, whole = (filesystem.size_in_bytes(self._spark, path) for path in (f"{folder}/{INCREMENTS}", folder))
+        if added >= MIN_SHARE_TO_ABSORB * whole:
+            self._warehouse.rewrite(name, self._warehouse.table(name))
+
+    def _query(self, name: str, batches: set[int]) -> str:
+        table_format, folder = self._format(name), f"{self._warehouse.files(name)}/{INCREMENTS}"
+        abandoned = "".join(f" AND _batch != {number}" for number in sorted(self._batches(name, "rows") - batches))
+        is_wanted = f"_batch <= {max(batches)}{abandoned}"
 
         def increments(part: str) -> tuple[str, list[tuple[str, str]]]:
-            query = f"SELECT * FROM {table_format}.{quoted(self._folder(name, part))} WHERE {is_wanted}"
+            query = f"SELECT * FROM {table_format}.{quoted(f'{folder}/{part}')} WHERE {is_wanted}"
             return query, [(quoted(column), kind) for column, kind in self._spark.sql(query).drop("_batch").dtypes]
 
         rows, columns = increments("rows")
         typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns)
-        own_files = f"{table_format}.{quoted(self._warehouse.path(name))}"
-        versions = f"SELECT {typed}, 0 AS _batch FROM {own_files} UNION ALL {rows}"
+        versions = f"SELECT {typed}, 0 AS _batch FROM {OWN_ROWS} UNION ALL {rows}"
         query = f"SELECT {', '.join(f'version.{column}' for column, _ in columns)} FROM ({versions}) AS version"
-        if not any(filesystem.exists(self._spark, f"{self._folder(name, 'keys')}/_batch={n}") for n in batches):
+        if batches.isdisjoint(self._batches(name, "keys")):
             return query
         keys, key_columns = increments("keys")
         same_key = " AND ".join(f"version.{column} <=> later.{column}" for column, _ in key_columns)
         return f"{query} LEFT ANTI JOIN ({keys}) AS later ON {same_key} AND version._batch < later._batch"
 
+    def _batches(self, name: str, part: str) -> set[int]:
+        """The batches that have written to a table since it was last replaced, committed or not."""
+        folders = filesystem.matching(self._spark, f"{self._warehouse.files(name)}/{INCREMENTS}/{part}", "_batch=*")
+        return {int(folder.partition("=")[2]) for folder in folders}
+
     def _format(self, name: str) -> str:
         if table_format := self._warehouse.entry(name).table_format:
             return table_format
         raise ValueError(f"{name} is kept current by another job. Refresh the warehouse before adding batches to it.")
 
-    def _folder(self, name: str, part: str) -> str:
-        return f"{self._warehouse.path(name)}/{_INCREMENTS}/{part}"
-
     def _mark(self, state: str, number: int) -> None:
-        filesystem.write_text(self._spark, f"{self._warehouse.path(_MARKERS)}/{state}_{number}")
+        filesystem.write_text(self._spark, f"{self._warehouse.path(MARKERS)}/{state}_{number}")
 
-    def _marked(self, state: str) -> list[int]:
-        markers = filesystem.matching(self._spark, self._warehouse.path(_MARKERS), f"{state}_*")
-        return sorted(int(marker.rpartition("_")[2]) for marker in markers)
+    def _marked(self, state: str) -> set[int]:
+        markers = filesystem.matching(self._spark, self._warehouse.path(MARKERS), f"{state}_*")
+        return {int(marker.rpartition("_")[2]) for marker in markers}

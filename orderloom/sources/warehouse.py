@@ -1,4 +1,10 @@
-"""Named tables in one catalog namespace."""
+"""Named tables in one catalog namespace, which stay readable while they are replaced.
+
+A table has two folders, blue and green. New rows go into the one that is not in use, and one catalog command then
+turns the name to it. Until then, and after any failure, the name gives the old rows, and a query that has started on
+them can finish. The name is a view over the table of one folder, because ``ALTER VIEW`` can change columns, format and
+partitions at once, where ``ALTER TABLE ... SET LOCATION`` can change none of them.
+"""
 
 import hashlib
 import json
@@ -6,50 +12,65 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from urllib.parse import quote
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Table
 
 from orderloom.concurrency import for_each
-from orderloom.operators.frames import shuffle_partitions
 from orderloom.sources import filesystem
+from orderloom.sources.layout import Layout
 from orderloom.sources.scratch import new_folder, with_row_count
 
 log = logging.getLogger(__name__)
 
+COPIES = ("blue", "green")
+# Stands in the query of a view for the stored rows of the same name.
+OWN_ROWS = "{own_rows}"
+
 # The folder name that Spark gives the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ENTRY_FILE = "_catalog_entry.json"
-_PENDING = "pending_rewrites"
+# Written in turn, so that a failure while writing one leaves the other.
+_ENTRY_FILES = ("_entry_0.json", "_entry_1.json")
 # Tables that are built side by side may attach the same input.
-_ATTACHING = threading.RLock()
+_LOCKS: dict[str, threading.RLock] = {}
+# The writes of this run. Only their folders may be removed.
+_OWN_WRITES: set[str] = set()
+
+# Gets rows that are stored but not yet published, and refuses them by raising.
+Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class Entry:
-    """What a catalog has to know about a table, or about a ``view`` and the tables that it ``reads``.
+    """What a catalog has to know about a name: the files of a ``copy``, a ``view`` and what it ``reads``, or both.
 
-    It is written into the table's folder last, so a table that has one is complete.
+    It is kept beside the files, so that a session with an empty catalog finds them. The highest ``number`` holds.
     """
 
     table_format: str | None = None
+    layout: Layout = Layout()
+    load_id: str | None = None
     columns: str | None = None
-    partition_by: str | None = None
-    bucket_by: str | None = None
-    buckets: int | None = None
+    copy: str | None = None
+    write_id: str | None = None
     view: str | None = None
     reads: Sequence[str] = ()
-    version: str = field(default_factory=lambda: uuid.uuid4().hex)
+    number: int = 0
+    version: str | None = None
+
+    def comment(self) -> str:
+        """The mark by which a catalog shows that it is up to date."""
+        return f"{self.write_id} {self.version}"
 
 
 class Warehouse:
     """A namespace, created if it is missing, whose tables lie in folders of their names under ``location``.
 
-    Tables are written with an explicit path. A session with an empty catalog can therefore replace what an
-    earlier one left there, where a managed table would refuse the existing folder. They are written in
-    ``table_format``, or else in the session's default format.
+    Tables are written in ``table_format``, or else in the session's default format. The tables behind the names are
+    external ones in the namespace ``<namespace>_copies``. A name has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str, table_format: str | None = None):
@@ -57,7 +78,8 @@ class Warehouse:
         self.namespace = namespace
         self.location = filesystem.absolute(spark, location)
         self._table_format = table_format
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(self.location)}")
+        for name in (namespace, f"{namespace}_copies"):
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_literal(self.location)}")
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Warehouse":
@@ -75,6 +97,10 @@ class Warehouse:
         """The folder of a table or another output."""
         return f"{self.location}/{name}"
 
+    def files(self, name: str) -> str:
+        """The folder of the copy that a table's name stands for now."""
+        return self._folder(name, self._finished(name))
+
     def table(self, name: str) -> DataFrame:
         """Read a table by its name."""
         return self.spark.table(self._qualified(name))
@@ -84,6 +110,13 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
         return sorted(table.tableName for table in listed if not table.isTemporary)
 
+    def stored_format(self, name: str) -> str | None:
+        """The format in which the catalog reads an attached table's files; None for a view over other tables."""
+        entry = self._finished(name)
+        if not entry.table_format:
+            return None
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._copy(name, entry)} AS JSON").first()[0])["provider"]
+
     def sql(self, text: str) -> DataFrame:
         """Run SQL that names this warehouse's tables without their namespace."""
         before = self.spark.sql("SHOW CURRENT NAMESPACE").first()
@@ -94,74 +127,77 @@ class Warehouse:
             self.spark.sql(f"USE `{before.catalog}`.{before.namespace}")
 
     def entry(self, name: str) -> Entry | None:
-        """How a table is stored; None if it is missing or was left unfinished."""
-        text = filesystem.read_text(self.spark, f"{self.path(name)}/{_ENTRY_FILE}")
-        return Entry(**json.loads(text)) if text else None
+        """How a table is stored; None if it has never been published."""
+        texts = (filesystem.read_text(self.spark, f"{self.path(name)}/{file}") for file in _ENTRY_FILES)
+        # An entry is one line, so one without its line end was cut short.
+        complete = [json.loads(text) for text in texts if text.endswith("\n")]
+        newest = max(complete, key=lambda fields: fields["number"], default=None)
+        return newest and Entry(**newest | {"layout": Layout(**newest["layout"])})
 
     def attach(self, name: str) -> DataFrame:
         """Enter a table into this session's catalog as it is stored now, whoever wrote it, and read it."""
-        entry, qualified = self.entry(name), self._qualified(name)
-        if entry is None:
-            raise FileNotFoundError(f"{self.path(name)} holds no finished table.")
-        with _ATTACHING:
-            for table in entry.reads:
-                self.attach(table)
-            if not self.spark.catalog.tableExists(qualified) or self._described(name).description != entry.version:
-                self._enter(name, entry)
-            if entry.partition_by:
-                self.spark.catalog.recoverPartitions(qualified)
-            return self.table(name)
+        self._catch_up(name)
+        return self.table(name)
 
     def attach_stored(self) -> list[str]:
         """Attach every finished table that lies in the warehouse's folder, and return their names."""
         names = stored_tables(self.spark, self.location)
-        for name in names:
-            self.attach(name)
+        for_each(self.spark, names, self._catch_up)
         return names
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, bucket_by: str | None = None) -> int:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        check: Check | None = None,
+        load_id: str | None = None,
+    ) -> int:
         """Replace a table's rows and schema. Returns and logs the row count, taken during the write.
 
-        ``bucket_by`` suits rows that were just aggregated by that column. There is a bucket per shuffle partition,
-        so they are written as they lie, and a later join on the column does not shuffle them again.
+        The rows may be read from the table itself. If the write fails or ``check`` refuses its result, the error is
+        raised and the table stays as it was.
         """
-        buckets = shuffle_partitions(self.spark) if bucket_by else None
-        return self._write(name, rows, Entry(self._format(), rows.schema.toDDL(), partition_by, bucket_by, buckets))
+        return self._write(name, rows, Entry(self._format(), layout, load_id), check)
 
     def rewrite(
         self,
         name: str,
         rows: DataFrame,
         table_format: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
+        layout: Layout | None = None,
     ) -> None:
-        """Replace a table by rows that are read from it, keeping its partitions, buckets and by default its format.
+        """Replace an attached table by rows that are read from it, by default in the same format and layout.
 
-        The rows are first stored beside it, where ``check`` may refuse them by raising. From then on the table can
-        no longer be lost: :meth:`finish_rewrites` completes the work after a failure.
+        The superseded files are removed if this run wrote them. Those of an earlier run stay where they are, unread,
+        until the table's next replacement writes over them.
         """
-        current, pending = self.entry(name), f"{_PENDING}/{name}"
-        entry = replace(current, table_format=table_format or current.table_format, columns=rows.schema.toDDL())
-        entry = replace(entry, view=None) if current.table_format else entry
-        rows.write.save(self.path(pending), entry.table_format, "overwrite")
-        if check:
-            check(self.spark.read.load(self.path(pending), entry.table_format))
-        self._record(pending, replace(entry, version=uuid.uuid4().hex))
-        self._finish_rewrite(name)
-
-    def finish_rewrites(self) -> None:
-        """Complete the rewrites that a failure interrupted. Copies of rows that they leave behind are cleared."""
-        for name in filesystem.matching(self.spark, self.path(_PENDING), "*"):
-            self._finish_rewrite(name)
-
-    def publish_view(self, name: str, query: str, reads: Sequence[str] = (), table_format: str | None = None) -> None:
+        before = self._finished(name)
+        layout = layout or before.layout
+        if layout.rows_per_file:
+            layout = layout.sized_for(self.spark, self.table(name).count())
+        self._write(name, rows, Entry(table_format or before.table_format or self._format(), layout), check)
+        if before.write_id in _OWN_WRITES:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._copy(name, before)}")
+            filesystem.remove_own_folder(self.spark, self._folder(name, before))
+        elif before.table_format:
+            log.info("%s: %s is no longer read", self._qualified(name), self._folder(name, before))
+
+    def publish_view(self, name: str, query: str, reads: Sequence[str] = ()) -> None:
         """Let the name stand for a query, in this and in later sessions. It names tables as ``{namespace}.table``.
 
-        A view that reads nothing but files in the folder of its name gives their ``table_format``. It can then be
-        rewritten like a table, and becomes one.
+        A view that reads ``OWN_ROWS`` keeps the files that the name has. It can be rewritten like a table.
         """
-        self._record(name, Entry(table_format, view=query, reads=reads))
-        self.attach(name)
+        current = self._catch_up(name) if OWN_ROWS in query else self.entry(name) or Entry()
+        entry = current if OWN_ROWS in query else Entry(copy=current.copy, number=current.number)
+        for table in reads:
+            self._catch_up(table)
+        self._publish(name, replace(entry, view=query, reads=reads))
+
+    def preview(self, name: str, query: str) -> DataFrame:
+        """What the name would stand for after :meth:`publish_view`."""
+        return self.spark.sql(self._query(name, replace(self._catch_up(name), view=query)))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
@@ -172,96 +208,133 @@ class Warehouse:
         self,
         tables: Mapping[str, Callable[[], DataFrame]],
         load_id: str | None = None,
-        bucket_by: Mapping[str, str] | None = None,
+        layouts: Mapping[str, Layout] | None = None,
+        check: Callable[[str, DataFrame], None] | None = None,
     ) -> dict[str, int]:
         """Build and replace independent tables side by side, and return their row counts.
 
-        With a ``load_id`` each table gets a stamp once it is complete, and one that has the stamp already is
-        kept. The stamp lies among the table's files, so any later write removes it.
+        A table that was last replaced under this ``load_id`` is kept. ``check`` also gets the table's name.
         """
 
-        def replace_unless_stamped(name: str) -> int:
-            stamp = load_id and f"{self.path(name)}/_load_{quote(load_id, safe='')}"
-            if stamp and filesystem.exists(self.spark, stamp):
+        def replace_unless_loaded(name: str) -> int:
+            if load_id and (entry := self.entry(name)) and entry.load_id == load_id:
                 log.info("%s: kept from load %s", self._qualified(name), load_id)
                 return self.attach(name).count()
-            row_count = self.replace(name, tables[name](), bucket_by=(bucket_by or {}).get(name))
-            if stamp:
-                filesystem.write_text(self.spark, stamp)
-            return row_count
+            layout = (layouts or {}).get(name, Layout())
+            return self.replace(name, tables[name](), layout, check and partial(check, name), load_id)
 
-        return for_each(self.spark, tables, replace_unless_stamped)
+        return for_each(self.spark, tables, replace_unless_loaded)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to a table as the partition ``_batch``. A replay replaces what it wrote before."""
-        entry = self.entry(name) or Entry(self._format(), f"{rows.schema.toDDL()}, _batch INT", "_batch")
-        rows.write.save(f"{self.path(name)}/_batch={batch_id}", entry.table_format, "overwrite")
-        if not self.entry(name):
-            self._record(name, entry)
-        if not self.spark.catalog.tableExists(self._qualified(name)):
-            self.attach(name)
-        self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD IF NOT EXISTS PARTITION (_batch = {batch_id})")
+        if self.entry(name):
+            entry = self._catch_up(name)
+        else:
+            columns = f"{rows.schema.toDDL()}, _batch INT"
+            entry = Entry(self._format(), Layout("_batch"), columns=columns, copy=COPIES[0], write_id=uuid.uuid4().hex)
+            self._declare_copy(name, entry)
+        rows.write.save(f"{self._folder(name, entry)}/_batch={batch_id}", entry.table_format, "overwrite")
+        self.spark.sql(f"ALTER TABLE {self._copy(name, entry)} ADD IF NOT EXISTS PARTITION (_batch = {batch_id})")
+        self._publish(name, entry)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str | None]) -> None:
-        """Replace the partitions of these ``values`` with ``rows`` and leave all others alone.
+        """Replace the partitions of these ``values`` with ``rows``, in place and one by one, and leave all others.
 
         ``rows`` must be cheap to read twice and must not read the table. A partition without rows is emptied.
         """
-        table, table_format = self.table(name), self.entry(name).table_format
+        entry, table = self._catch_up(name), self.table(name)
+        folder = self._folder(name, entry)
         dynamic = rows.select(*table.columns).write.option("partitionOverwriteMode", "dynamic")
-        dynamic.partitionBy(column).save(self.path(name), table_format, "overwrite")
+        dynamic.partitionBy(column).save(folder, entry.table_format, "overwrite")
         filled = {row[0] for row in rows.select(column).distinct().collect()}
         for value in set(values) - filled:
             nothing = table.drop(column).where(F.lit(False))
-            nothing.write.save(f"{self.path(name)}/{column}={value or _NULL_PARTITION}", table_format, "overwrite")
-        self.spark.catalog.recoverPartitions(self._qualified(name))
+            nothing.write.save(f"{folder}/{column}={value or _NULL_PARTITION}", entry.table_format, "overwrite")
+        self.spark.catalog.recoverPartitions(self._copy(name, entry))
+        self._publish(name, entry)
         log.info("%s: replaced %d partitions", self._qualified(name), len(values))
 
-    def _write(self, name: str, rows: DataFrame, entry: Entry) -> int:
-        self._forget(name)
-        observed, observation = with_row_count(rows)
-        writer = observed.write.options(path=self.path(name), partitionOverwriteMode="static")
-        if entry.bucket_by:
-            writer = writer.bucketBy(entry.buckets, entry.bucket_by)
-        writer.saveAsTable(self._qualified(name), entry.table_format, mode="overwrite", partitionBy=entry.partition_by)
-        self._record(name, entry)
+    def _write(self, name: str, rows: DataFrame, entry: Entry, check: Check | None) -> int:
+        current = self.entry(name) or Entry()
+        if current.number and self._described(name):
+            # After a stop between the entry and the catalog, the name still reads the copy that is written next.
+            self._catch_up(name)
+        entry = replace(
+            entry,
+            columns=rows.schema.toDDL(),
+            copy=next(copy for copy in COPIES if copy != current.copy),
+            write_id=uuid.uuid4().hex,
+            number=current.number,
+        )
+        observed, observation = with_row_count(entry.layout.deal(rows))
+        writer = entry.layout.writer(observed).options(path=self._folder(name, entry), partitionOverwriteMode="static")
+        writer.saveAsTable(self._copy(name, entry), entry.table_format, mode="overwrite")
+        _OWN_WRITES.add(entry.write_id)
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self._copy(name, entry))
+        if check:
+            check(self.spark.table(self._copy(name, entry)))
+        self._publish(name, entry)
         row_count = observation.get["rows"]
         log.info("%s: %d rows", self._qualified(name), row_count)
         return row_count
 
-    def _finish_rewrite(self, name: str) -> None:
-        pending = f"{_PENDING}/{name}"
-        if entry := self.entry(pending):
-            rows = self.spark.read.load(self.path(pending), entry.table_format, entry.columns)
-            self._write(name, rows.repartition(entry.buckets, entry.bucket_by) if entry.bucket_by else rows, entry)
-            self._record(pending, None)
-        self.spark.range(0).write.parquet(self.path(pending), "overwrite")
-
-    def _enter(self, name: str, entry: Entry) -> None:
-        self._forget(name)
-        qualified, comment = self._qualified(name), f"COMMENT '{entry.version}'"
-        if entry.view:
-            self.spark.sql(f"CREATE VIEW {qualified} {comment} AS {entry.view.replace('{namespace}', self.namespace)}")
-            return
-        partitions = f"PARTITIONED BY ({entry.partition_by})" if entry.partition_by else ""
-        buckets = f"CLUSTERED BY ({entry.bucket_by}) INTO {entry.buckets} BUCKETS" if entry.bucket_by else ""
+    def _publish(self, name: str, entry: Entry) -> None:
+        """Record the next entry, whose copy this catalog knows already, and turn the name to it."""
+        entry = replace(entry, number=entry.number + 1, version=uuid.uuid4().hex)
+        with self._lock(name):
+            file = f"{self.path(name)}/{_ENTRY_FILES[entry.number % 2]}"
+            filesystem.write_text(self.spark, file, json.dumps(asdict(entry)) + "\n")
+            self._turn(name, entry, self._described(name))
+
+    def _catch_up(self, name: str) -> Entry:
+        """Let this catalog show the entry that holds now, and return it."""
+        with self._lock(name):
+            # The entry is read last, so that it is never older than what a shared catalog shows.
+            described, entry = self._described(name), self._finished(name)
+            shown = (described and described.description) or ""
+            if shown != entry.comment():
+                if entry.table_format and not shown.startswith(entry.write_id):
+                    self._declare_copy(name, entry)
+                if entry.layout.partition_by:
+                    self.spark.catalog.recoverPartitions(self._copy(name, entry))
+            for table in entry.reads:
+                self._catch_up(table)
+            if shown != entry.comment():
+                self._turn(name, entry, described)
+        return entry
+
+    def _declare_copy(self, name: str, entry: Entry) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._copy(name, entry)}")
         self.spark.sql(
-            f"CREATE TABLE {qualified} ({entry.columns}) USING {entry.table_format} {partitions} {buckets} "
-            f"LOCATION {_literal(self.path(name))} {comment}"
+            f"CREATE TABLE {self._copy(name, entry)} ({entry.columns}) USING {entry.table_format} "
+            f"{entry.layout.as_sql()} LOCATION {_literal(self._folder(name, entry))}"
         )
 
-    def _forget(self, name: str) -> None:
-        """Take a view or an external table out of the catalog. No file goes with it."""
-        if self.spark.catalog.tableExists(self._qualified(name)):
-            if kind := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(self._described(name).tableType):
-                self.spark.sql(f"DROP {kind} IF EXISTS {self._qualified(name)}")
+    def _turn(self, name: str, entry: Entry, described: Table | None) -> None:
+        """Let the name stand for the entry. Spark refuses this for a table that someone else has made."""
+        qualified, query = self._qualified(name), self._query(name, entry)
+        if described:
+            self.spark.sql(f"ALTER VIEW {qualified} AS {query}")
+            self.spark.sql(f"ALTER VIEW {qualified} SET TBLPROPERTIES ('comment' = '{entry.comment()}')")
+        else:
+            self.spark.sql(f"CREATE VIEW {qualified} COMMENT '{entry.comment()}' AS {query}")
+
+    def _query(self, name: str, entry: Entry) -> str:
+        query = entry.view or f"SELECT * FROM {OWN_ROWS}"
+        return query.replace("{namespace}", self.namespace).replace(OWN_ROWS, self._copy(name, entry))
 
-    def _record(self, name: str, entry: Entry | None) -> None:
-        text = json.dumps(asdict(entry)) if entry else ""
-        filesystem.write_text(self.spark, f"{self.path(name)}/{_ENTRY_FILE}", text)
+    def _finished(self, name: str) -> Entry:
+        if entry := self.entry(name):
+            return entry
+        raise FileNotFoundError(f"{self.path(name)} holds no finished table.")
 
-    def _described(self, name: str):
-        return self.spark.catalog.getTable(self._qualified(name))
+    def _described(self, name: str) -> Table | None:
+        catalog, qualified = self.spark.catalog, self._qualified(name)
+        return catalog.getTable(qualified) if catalog.tableExists(qualified) else None
+
+    def _lock(self, name: str) -> threading.RLock:
+        return _LOCKS.setdefault(self._qualified(name), threading.RLock())
 
     def _format(self) -> str:
         return self._table_format or self.spark.conf.get("spark.sql.sources.default")
@@ -269,10 +342,16 @@ class Warehouse:
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
+    def _copy(self, name: str, entry: Entry) -> str:
+        return f"{self.namespace}_copies.{name}_{entry.copy}"
+
+    def _folder(self, name: str, entry: Entry) -> str:
+        return f"{self.path(name)}/{entry.copy}"
+
 
 def stored_tables(spark: SparkSession, location: str) -> list[str]:
     """The names of the finished tables and views in a folder."""
-    return [path.partition("/")[0] for path in filesystem.matching(spark, location, f"*/{_ENTRY_FILE}")]
+    return [path.partition("/")[0] for path in filesystem.matching(spark, location, f"*/{_ENTRY_FILES[1]}")]
 
 
 def or_temporary(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:

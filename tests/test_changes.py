@@ -86,12 +86,12 @@ def test_only_months_that_gain_or_lose_items_are_rewritten(spark, warehouse, tmp
         },
     )
     mart.store_mart(warehouse, open_tables(spark, data_dir).order_lines())
-    february = data_files(f"{warehouse.path(mart.MONTHS)}/year_month=2024-02")
+    february = data_files(f"{warehouse.files(mart.MONTHS)}/year_month=2024-02")
     versions = winning_updates(read_raw(spark, data_dir, "raw_order_updates"))
 
     assert mart.apply_order_changes(warehouse, versions) == {"2024-01", "2024-03", "2024-04", "2024-06", None}
     assert mart.apply_order_changes(warehouse, versions) == set()
-    assert february and february <= data_files(warehouse.path(mart.MONTHS))
+    assert february and february <= data_files(warehouse.files(mart.MONTHS))
     assert_same_rows(
         warehouse.table(mart.MART).select("year_month", "revenue", "orders", "items"),
         [("2024-02", 10.0, 1, 1), ("2024-03", 30.0, 2, 3), ("2024-06", 10.0, 1, 1), (None, 10.0, 1, 1)],

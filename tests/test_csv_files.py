@@ -6,10 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.plans.bronze import Source, read_source
+from orderloom.plans.bronze import DECLARED_MANIFEST, LINEAGE, Source, ingest, read_source
 from orderloom.sources.csv_files import read_csv_text, write_csv
-from orderloom.sources.raw import read_raw
-from tests.comparing import assert_same_rows
+from orderloom.sources.raw import COLUMNS, EXPORT_SOURCES, read_raw
+from tests.comparing import assert_same_rows, recorded_scans
 
 IN_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500"}
 
@@ -86,6 +86,37 @@ def test_a_source_with_declared_types_is_not_read_before_it_is_loaded(spark, con
         assert_same_rows(rows.groupBy("zip", "price").count(), [("01310", 2.5, 500), ("01310", None, 500)])
 
 
+def test_the_declared_manifest_reads_each_file_once_and_alters_no_value(spark, warehouse, awkward_dir, tmp_path):
+    delivered = {}
+    for source in EXPORT_SOURCES:
+        rows = read_raw(spark, awkward_dir, f"raw_{source}")
+        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+        line_breaks = "" if source == "reviews" else "\r\n"
+        rows = rows.withColumns({name: F.nullif(F.translate(name, line_breaks, "  "), F.lit("")) for name in texts})
+        delivered[f"bronze_{source}"] = rows.limit(0) if source == "products" else rows
+        write_csv(delivered[f"bronze_{source}"], f"{tmp_path}/{source}.csv")
+    with recorded_scans(spark) as scans:
+        row_counts = ingest(warehouse, str(tmp_path), DECLARED_MANIFEST)
+    assert sorted(scan.rows for scan in scans) == sorted(row_counts.values())
+    for name, rows in delivered.items():
+        assert warehouse.table(name).dtypes[:-2] == list(COLUMNS[name.replace("bronze", "raw")].items())
+        assert warehouse.table(name).drop(*LINEAGE).exceptAll(rows).isEmpty() and row_counts[name] == rows.count()
+
+
+@pytest.mark.parametrize("one_record_per_line", [True, False])
+def test_a_strict_source_refuses_any_other_file_and_keeps_its_table(warehouse, tmp_path, one_record_per_line):
+    manifest = {"prices.csv": Source("prices", {"zip": "string", "price": "double"}, one_record_per_line, strict=True)}
+    (tmp_path / "prices.csv").write_text("zip,price\n01310, 2.5\n")
+    ingest(warehouse, str(tmp_path), manifest)
+    headers = ["price,zip", "zip,cost", "zip,Price", "zip", "zip,price,more"]
+    refused = {f"{header}\n1,2\n": "header" for header in headers} | {"": "header", "zip,price\n1,12d\n": "holds 12d"}
+    for text, reason in refused.items():
+        (tmp_path / "prices.csv").write_text(text)
+        with pytest.raises(Exception, match=reason):
+            ingest(warehouse, str(tmp_path), manifest)
+    assert warehouse.table("prices").drop(*LINEAGE).collect() == [("01310", 2.5)]
+
+
 def test_an_unnamed_column_is_loaded(spark, tmp_path):
     (tmp_path / "one.csv").write_text(",a,b\n0,1,2\n")
     assert read_csv_text(spark, f"{tmp_path}/one.csv").first().asDict() == {"_c0": "0", "a": "1", "b": "2"}

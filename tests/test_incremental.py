@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
+from orderloom.plans.compaction import compact_facts, sort_for_loads
 from orderloom.plans.incremental import REJECTED_FILES, SEEN_FILES, load_files, load_in_batches
 from orderloom.plans.migration import migrate
 from orderloom.plans.refresh import refresh
-from orderloom.plans.tables import RECIPES, open_tables
+from orderloom.plans.tables import FACTS, GOLD, RECIPES, Tables, open_tables
 from orderloom.quality.invariants import warehouse_invariants
+from orderloom.sources.csv_files import write_csv
 from orderloom.sources.increments import Batch
-from orderloom.sources.raw import EXPORT_SOURCES, SOURCE_COLUMNS, schema_of
+from orderloom.sources.raw import EXPORT_SOURCES, SOURCE_COLUMNS, read_raw, schema_of
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of, recorded_scans
 from tests.made_up import awkward_tables, write_tables
 from tests.test_refresh import land, without_lineage
 
@@ -45,7 +47,7 @@ def paid(warehouse, order_id):
 
 
 def own_files(warehouse):
-    return {path: path.stat().st_mtime_ns for path in Path(urlparse(warehouse.location).path).glob("*/*.parquet")}
+    return {path: path.stat().st_mtime_ns for path in Path(urlparse(warehouse.location).path).glob("*/*/*.parquet")}
 
 
 @pytest.fixture
@@ -94,7 +96,7 @@ def test_a_batch_writes_only_what_it_affects_and_each_file_loads_once(spark, ref
         *("bronze_payments", "silver_payments", "gold_orders_enriched"),
         *(SEEN_FILES, REJECTED_FILES),
     }
-    assert spark.read.parquet(f"{refreshed.path('gold_orders_enriched')}/_increments/rows").count() == 1
+    assert spark.read.parquet(f"{refreshed.files('gold_orders_enriched')}/_increments/rows").count() == 1
     assert untouched.items() <= own_files(refreshed).items()
 
     assert load_files(refreshed, first) == []
@@ -137,3 +139,44 @@ def test_a_stop_at_the_commit_loses_and_doubles_nothing(spark, refreshed, monkey
     assert restarted.table("gold_dim_date").count() == 96
     moved = restarted.table("gold_revenue_by_category_month").where("year_month IS NULL OR year_month = '2020-04'")
     assert_same_rows(moved, [("2020-04", "books", 15.0, 1, 1)])
+
+
+def test_on_sorted_tables_a_one_order_batch_reads_little_of_them(spark, warehouse, configured, sample_dir, tmp_path):
+    for source in EXPORT_SOURCES:
+        write_csv(read_raw(spark, sample_dir, f"raw_{source}"), f"{tmp_path}/{source}.csv")
+    # The layout that the facts have is kept by the refresh.
+    warehouse.replace_all(open_tables(spark, write_tables(tmp_path / "none", {})).recipes(FACTS))
+    compact_facts(warehouse, rows_per_file=200)
+    row_counts = refresh(warehouse, str(tmp_path))
+    sort_for_loads(warehouse)
+    fact_files = len(warehouse.table("gold_fact_order_items").inputFiles())
+
+    # An order of March is corrected to April, and gains an item, a payment and a review.
+    item = warehouse.table("gold_fact_order_items").where("year_month = '2024-03'").dropna().first()
+    order = {"order_id": item.order_id}
+    corrected = {"customer_id": item.customer_id, "order_status": " ", "order_purchase_timestamp": "2024-04-02"}
+    added = {"product_id": item.product_id, "seller_id": item.seller_id, "price": "5"}
+    rows = {"orders": corrected, "order_items": added, "payments": LATE_PAYMENT, "reviews": {"review_score": "1"}}
+    files = landed(spark, *((source, source, 1, csv_text(source, [row | order])) for source, row in rows.items()))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "20k"}), recorded_scans(spark) as scans:
+        load_files(warehouse, files)
+    large = [scan for scan in scans if row_counts.get(scan.table, 0) > 2000]
+    assert len({scan.table for scan in large}) > 7 and all(scan.rows < row_counts[scan.table] / 4 for scan in large)
+    assert max(scan.files for scan in large if scan.table == "gold_fact_order_items") < fact_files / 5
+
+    whole = Tables(warehouse.table)
+    for_each(spark, GOLD, lambda name: assert_same_rows(Tables(warehouse.table, GOLD)[name], whole[name]))
+
+
+def test_a_table_absorbs_its_increments_so_that_reading_it_does_not_get_dearer(spark, warehouse):
+    warehouse.replace("numbers", spark.range(50, numPartitions=1).withColumn("batch", F.lit(0)))
+    costs = []
+    for number in range(1, 21):
+        batch, keys = Batch(warehouse), spark.range(number, number + 2, numPartitions=1)
+        batch.replace("numbers", keys, keys.withColumn("batch", F.lit(number)))
+        if number != 3:
+            batch.commit()
+        table = warehouse.table("numbers")
+        costs.append((plan_of(table).count("\n("), len(table.inputFiles())))
+    assert max(steps for steps, _ in costs) == costs[1][0] and max(files for _, files in costs) < 20
+    assert_same_rows(table, [(key, min(key, 20) if key < 22 and key != 3 else 2 * (key == 3)) for key in range(50)])

@@ -1,92 +1,61 @@
 """The revenue mart, kept current as order items stream in."""
 
-from collections.abc import Callable
-from functools import reduce
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
-from orderloom.functions.money import total
-from orderloom.operators.joins import join_null_safe, lookup
+from orderloom.functions.money import or_zero, total
+from orderloom.operators.frames import is_small, stack
+from orderloom.operators.keys import rows_of_keys
 from orderloom.plans.silver import clean_items
 from orderloom.plans.tables import Tables
 from orderloom.sources.raw import MAX_BYTES_PER_BATCH
 from orderloom.sources.scratch import cached, materialize
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.job import StreamJob
-
-_LINE_KEY = ("order_id", "year_month", "category_english")
+from orderloom.streaming.job import StreamJob, advance_state, first_deliveries
 
-# Up to this many orders of a batch are looked up by id. The value decides what is read, not what is found.
-MAX_ORDERS_BY_ID = 500
-# Parquet skips pages for each value of a list this short, but only by the range of a longer one.
-_IDS_PER_LIST = 10
+# A stream's joins cannot adapt to the data. Unless the products are broadcast, each is joined in this many tasks.
+_PRODUCT_SALTS = 16
 
 
 class CategoryMonthRevenue(StreamJob):
     """Revenue, exact distinct orders and items by month and category.
 
-    Revenue and items add up across batches. An order adds to a cell only if a second table, of the order lines
-    counted so far, does not have it yet. That table and the orders' months are stored sorted by order, so a small
-    batch reads only the Parquet pages that can hold its orders.
+    Revenue and items add up across batches. An order adds to a category only in the batch that first brings the two
+    together, which the stream's state knows. So no batch reads what earlier ones have counted.
     """
 
     name = "category_month_revenue"
 
     def __init__(self, warehouse: Warehouse, inbox: str, tables: Tables, max_batch_bytes: int = MAX_BYTES_PER_BATCH):
-        """Orders and products are copied from ``tables`` now, so a refresh cannot disturb a running stream."""
+        """The products' categories are copied from ``tables`` now. Each batch looks up its own orders there."""
         super().__init__(warehouse, inbox, max_batch_bytes)
-        self._months = materialize(by_order(tables.purchases().select("order_id", year_month("purchase_date"))))
+        self._tables = tables
         self._categories = materialize(tables["silver_products"].select("product_id", "category_english"))
-        self._mart = self.merged_table(self._add_up)
-        self._counted = self.merged_table(by_order, "_counted")
+        self._mart = self.merged_table(lambda rows: _add_up(rows, "year_month"))
 
     def changes(self) -> DataFrame:
-        return clean_items(self.arriving("raw_order_items")).select("order_id", "product_id", "price")
+        items = self._with_category(clean_items(self.arriving("raw_order_items")))
+        sold = items.select("order_id", "category_english", F.col("price").alias("revenue"), F.lit(1).alias("items"))
+        new_lines = first_deliveries(items.select("order_id", "category_english").dropna(subset="order_id"))
+        return stack([sold, new_lines.withColumn("orders", F.lit(1))])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        per_line = (
-            lookup(batch, self._categories, "product_id", "category_english", spread_by="order_id")
-            .groupBy("order_id", "category_english")
-            .agg(total("price").alias("revenue"), F.count("*").alias("items"))
-        )
-        with cached(per_line) as lines, cached(self._with_history(lines)) as placed:
-            # The mart goes first. If the batch is repeated after that, it finds the same new lines again.
+        with cached(_add_up(batch, "order_id")) as lines:
+            advance_state(lines)
+            orders = rows_of_keys(self._tables.purchases(), lines.select("order_id"))
+            placed = lines.join(orders.select("order_id", year_month("purchase_date")), "order_id", "left")
             self._mart.rewrite(placed.drop("order_id"), batch_id)
-            self._counted.merge(placed.where(F.col("orders") == 1).select(*_LINE_KEY), batch_id)
         self.warehouse.publish_view(self.name, self._mart.unfolded_sql())
 
-    def _with_history(self, lines: DataFrame) -> DataFrame:
-        """Add each line's month, and ``orders``: 1 if no earlier batch had the line, else 0."""
-        of_batch = narrowing_to(lines)
-        placed = lines.join(of_batch(self._months), "order_id", "left")
-        is_new = F.isnotnull("order_id")
-        if not self._counted.is_empty():
-            counted = of_batch(self._counted.read_unfolded())
-            placed = join_null_safe(placed, counted.withColumn("is_counted", F.lit(True)), _LINE_KEY, "left")
-            is_new &= F.isnull("is_counted")
-        return placed.select(*_LINE_KEY, "revenue", is_new.cast("bigint").alias("orders"), "items")
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("year_month", "category_english").agg(
-            total("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("items").alias("items")
-        )
-
-
-def by_order(rows: DataFrame) -> DataFrame:
-    """Sorted so that each page of a file holds a narrow range of order ids."""
-    return rows.sortWithinPartitions("order_id")
+    def _with_category(self, items: DataFrame) -> DataFrame:
+        if is_small(self._categories):
+            return items.join(F.broadcast(self._categories), "product_id", "left")
+        salted = items.withColumn("salt", F.pmod(F.hash(*items.columns), F.lit(_PRODUCT_SALTS)))
+        copies = self._categories.withColumn("salt", F.explode(F.lit(list(range(_PRODUCT_SALTS)))))
+        return salted.join(copies, ["product_id", "salt"], "left")
 
 
-def narrowing_to(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of these lines' orders: by a filter that reaches the scan if they are few."""
-    orders = lines.select("order_id").dropna().distinct()
-    ids = [row.order_id for row in orders.limit(MAX_ORDERS_BY_ID + 1).collect()]
-    if len(ids) > MAX_ORDERS_BY_ID:
-        return lambda rows: rows.join(orders, "order_id", "semi")
-    lists = (F.col("order_id").isin(*some) for some in batched(ids, _IDS_PER_LIST))
-    is_wanted = F.col("order_id").isin(ids) & reduce(lambda either, other: either | other, lists, F.lit(False))
-    return lambda rows: rows.where(is_wanted)
+def _add_up(rows: DataFrame, key: str) -> DataFrame:
+    counts = (or_zero(F.sum(name)).alias(name) for name in ("orders", "items"))
+    return rows.groupBy(key, "category_english").agg(total("revenue").alias("revenue"), *counts)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.definitions import definition
 from orderloom.plans.tables import open_tables
-from orderloom.sources.scratch import materialize
+from orderloom.sources.layout import Layout
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.bronze import BROKEN_FILES, BronzeIngest
 from orderloom.streaming.orders import HourlyStatusCounts, OrderState, OverdueOrders
 from orderloom.streaming.payments import OrderPaymentMatch
-from orderloom.streaming.revenue import CategoryMonthRevenue, by_order, narrowing_to
+from orderloom.streaming.revenue import CategoryMonthRevenue
 from orderloom.streaming.reviews import LatestReview
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, recorded_scans
 from tests.made_up import awkward_tables, write_rows
 
 DELIVERIES = 3
@@ -137,10 +137,15 @@ def test_every_source_gets_a_table_of_its_own(feed):
     assert held["bronze_landed_refunds"] == ["refunds"]
 
 
-def test_a_small_batch_reads_few_of_the_lines_counted_before(spark):
-    lines = spark.range(600_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("order_id"), "id")
-    counted = materialize(by_order(lines))
-    found = narrowing_to(lines.where("id % 50000 = 7"))(counted)
-    assert len(found.collect()) == 12
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 600_000 / 2
+def test_a_batch_reads_nothing_that_was_counted_before_and_little_of_the_orders(spark, feed, warehouse, configured):
+    orders = spark.range(200_000).selectExpr("string(id) AS order_id", "DATE '2024-02-29' AS purchase_date")
+    warehouse.replace("silver_orders", orders, Layout.sorted("order_id", 50_000))
+    warehouse.replace("silver_products", spark.range(1).selectExpr("'p' AS product_id", "'books' AS category_english"))
+    mart = feed(CategoryMonthRevenue, open_tables(spark, warehouse.location))
+    items = [{"order_id": str(number), "product_id": "p", "price": "2"} for number in range(0, 200_000, 10)]
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mart.run(raw_order_items=items)
+        with recorded_scans(spark) as scans:
+            job = mart.run(raw_order_items=[*items[::2000], items[0] | {"order_id": "7"}])
+    assert_same_rows(job.read(), [("2024-02", "books", 40_022.0, 20_001, 20_011)])
+    assert 0 < sum(scan.rows for scan in scans) < 4000

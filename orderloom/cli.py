@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.changes.erasure import erase_inactive_customers
 from orderloom.jobs import BATCH_JOBS, STREAMS
-from orderloom.plans.bronze import DEFAULT_MANIFEST, Manifest, Source
+from orderloom.plans.bronze import DECLARED_MANIFEST, DEFAULT_MANIFEST, Manifest, Source
+from orderloom.plans.compaction import ROWS_PER_FILE, compact_facts, fact_files, sort_for_loads
 from orderloom.plans.export import export_gold
 from orderloom.plans.incremental import load_in_batches
+from orderloom.plans.keyed_star import ATTRIBUTES, load_star, member_sales
 from orderloom.plans.migration import migrate, stored_figures
 from orderloom.plans.refresh import inventory, refresh
 from orderloom.plans.tables import open_tables
@@ -45,7 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
-    manifest = _read_manifest(options.manifest) if options.manifest else DEFAULT_MANIFEST
+    ready = DECLARED_MANIFEST if options.declared else DEFAULT_MANIFEST
+    manifest = _read_manifest(options.manifest) if options.manifest else ready
     refresh(warehouse, options.landing_dir, manifest, options.load_id)
     return inventory(warehouse)
 
@@ -75,6 +78,20 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stored_figures(warehouse)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, options)
+    compact_facts(warehouse, options.rows_per_file)
+    if options.for_loads:
+        sort_for_loads(warehouse, options.rows_per_file)
+    return fact_files(warehouse)
+
+
+def _star(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse, tables = _warehouse(spark, options), open_tables(spark, options.data_dir)
+    load_star(warehouse, tables["gold_fact_order_items"], {name: tables[f"gold_dim_{name}"] for name in ATTRIBUTES})
+    return member_sales(warehouse)
+
+
 def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     changed = erase_inactive_customers(_warehouse(spark, options), options.cutoff)
     return spark.createDataFrame(list(changed.items()), "table_name string, rows_changed bigint")
@@ -82,7 +99,12 @@ def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[options.job]
-    if options.warehouse and "warehouse" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if options.month:
+        if "month" not in parameters:
+            raise SystemExit(f"{options.job} cannot be limited to a month.")
+        return job(spark, options.data_dir, month=options.month)
+    if options.warehouse and "warehouse" in parameters:
         return job(spark, options.data_dir, warehouse=_warehouse(spark, options))
     return job(spark, options.data_dir)
 
@@ -126,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command("refresh", _refresh, "rebuild all 24 tables from the CSV files of a full export")
     refreshing.add_argument("landing_dir")
-    refreshing.add_argument("--manifest", type=Path, help="JSON object of file names and their tables or sources")
+    manifests = refreshing.add_mutually_exclusive_group()
+    manifests.add_argument("--declared", action="store_true", help="take the agreed columns and types, refuse others")
+    manifests.add_argument("--manifest", type=Path, help="JSON object of file names and their tables or sources")
     refreshing.add_argument("--load-id", help="a name for this export; a rerun with it keeps the finished tables")
 
     loading = command("load", _load, "carry files that landed since the export through all three layers")
@@ -135,12 +159,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command("check", _check, "fail if a table is missing, half-written or at odds with the layer before")
     command("migrate", _migrate, "convert the stored tables to another format").add_argument("target_format")
+    compacting = command("compact", _compact, "store both facts as few sorted files per purchase month")
+    compacting.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="at most (default: %(default)s)")
+    compacting.add_argument("--for-loads", action="store_true", help="also sort the tables that loads look keys up in")
+    keying = command("star", _star, "load the star schema whose integer keys last from load to load")
+    keying.add_argument("data_dir", help="folder of raw Parquet tables, or a refreshed warehouse")
     erasing = command("erase", _erase, "erase the details of people whose last purchase is before a day")
     erasing.add_argument("cutoff", type=date.fromisoformat)
 
     running = command("run", _run, "run one batch job", needs_warehouse=False)
     running.add_argument("job", choices=BATCH_JOBS, metavar="job")
     running.add_argument("data_dir", help="folder of raw Parquet tables, or a refreshed warehouse")
+    running.add_argument("--month", help="limit a report to the purchases of one yyyy-MM")
 
     command("sql", _sql, "answer SQL over the stored tables").add_argument("text")
 

@@ -14,7 +14,7 @@ from orderloom.analytics import (
 )
 from orderloom.changes import as_of, diff, history, mart, orders
 from orderloom.models import delivery as delivery_models
-from orderloom.models import demand, freight, recommendations, segments, sentiment, topics
+from orderloom.models import demand, features, freight, recommendations, segments, sentiment, topics
 from orderloom.plans import export, publish, reports
 from orderloom.quality import (
     keys,
@@ -103,6 +103,7 @@ BATCH_JOBS = {
         sketches.approx_delivery_percentiles,
         sketches.approx_heavy_hitters,
         sampling.order_sample_extract,
+        features.point_in_time_features,
         delivery_models.late_delivery_risk,
         delivery_models.delivery_days_estimate,
         freight.freight_price_model,

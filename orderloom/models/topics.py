@@ -4,9 +4,12 @@ A complaint word is one that low-scored comments use clearly more often than the
 function words and product names without a list for any language. Its theme is the longest phrase that stands
 around it in most of its complaints, word for word, so a negation stays with what it denies. Comments are too short
 for a mixture model to find these, and this way every run finds the same themes without being told how many.
+
+A theme may have any length. Listing every phrase of a long clause would be quadratic, so only short ones are listed,
+and longer ones are put together from the overlapping stretches of words that recur with each other.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.analytics.reviews import MIN_TERM_LETTERS, MIN_TERM_REVIEWS, scored_comments
@@ -21,8 +24,10 @@ from orderloom.sources.scratch import materialize
 MIN_LIFT = 3
 # A phrase speaks for a word if it holds the word in more than this share of the word's complaints.
 MIN_PHRASE_SHARE = 0.5
-MAX_PHRASE_WORDS = 8
 
+# Shorter phrases are listed one by one. Longer ones are chains of stretches of this many words.
+_STRETCH_WORDS = 9
+_SHORT_WORD = rf"\S{{1,{MIN_TERM_LETTERS - 1}}}"
 _CLAUSE_END = r"[.,;:!?()\n]+"
 
 
@@ -37,13 +42,13 @@ def complaint_words(comments: DataFrame) -> DataFrame:
 
 
 def phrases_of(complaints: DataFrame) -> DataFrame:
-    """Each ``phrase`` of each ``comment``: a run of words within one clause that has no very short word at an end."""
+    """Each short ``phrase`` of each ``comment``: a run of words within a clause, with no very short word at an end."""
 
     def is_full_word(word: Column) -> Column:
         return F.length(word) >= MIN_TERM_LETTERS
 
     def runs_from(clause: Column, start: Column) -> Column:
-        longest = F.least(F.size(clause) - start, F.lit(MAX_PHRASE_WORDS))
+        longest = F.least(F.size(clause) - start, F.lit(_STRETCH_WORDS - 1))
         runs = F.transform(F.sequence(F.lit(1), longest), lambda length: F.slice(clause, start + 1, length))
         return F.filter(runs, lambda run: is_full_word(run[0]) & is_full_word(F.element_at(run, -1)))
 
@@ -52,23 +57,62 @@ def phrases_of(complaints: DataFrame) -> DataFrame:
     return complaints.select("comment", F.explode(F.array_distinct(phrases)).alias("phrase"))
 
 
-def themes(phrases: DataFrame, typical: DataFrame) -> DataFrame:
-    """The ``phrase`` of every complaint word. A lone word that is part of a longer theme, such as "not", is none."""
+def recurring_stretches(complaints: DataFrame) -> DataFrame:
+    """Where each stretch of words stands that several complaints share, with its number of ``uses``."""
+    clauses = complaints.select("comment", F.posexplode("clauses").alias("clause", "words"))
+    starts = F.explode(F.sequence(F.lit(1), F.size("words") - _STRETCH_WORDS + 1))
+    phrase = F.array_join(F.slice("words", "at", _STRETCH_WORDS), " ").alias("phrase")
+    placed = clauses.where(F.size("words") >= _STRETCH_WORDS).withColumn("at", starts)
+    stretches = placed.select("comment", "clause", "at", phrase)
+    counted = stretches.groupBy("phrase").agg(F.count_distinct("comment").alias("uses"))
+    return lookup(stretches, counted.where(F.col("uses") >= MIN_TERM_REVIEWS), "phrase", "uses", how="inner")
+
+
+def passages(stretches: DataFrame) -> DataFrame:
+    """The whole ``passage`` around each stretch: the most common chain of overlapping stretches that holds it.
+
+    A chain goes on as long as neither of two neighbours is used twice as often as the other.
+    """
+    along = Window.partitionBy("comment", "clause").orderBy("at")
+    uses = F.col("uses"), F.lag("uses").over(along)
+    goes_on = (F.lag("at").over(along) == F.col("at") - 1) & (F.least(*uses) > MIN_PHRASE_SHARE * F.greatest(*uses))
+    marked = stretches.withColumn("is_first", ~F.coalesce(goes_on, F.lit(False)))
+    chains = marked.withColumn("chain", F.count_if("is_first").over(along)).groupBy("comment", "clause", "chain")
+    links = F.sort_array(F.collect_list(F.struct("at", "phrase")))["phrase"].alias("links")
+    variants = chains.agg(links).groupBy("links").count()
+
+    new_words = F.transform("links", lambda link, at: F.when(at == 0, link).otherwise(F.substring_index(link, " ", -1)))
+    passage = F.regexp_replace(F.array_join(new_words, " "), rf"^(?:{_SHORT_WORD} )++|(?: {_SHORT_WORD})++$", "")
+    # A passage is chosen by its hash, so that its text is not copied for each of its stretches.
+    named = variants.withColumn("hash", F.xxhash64("links"))
+    ranked = named.select(F.struct("count", F.size("links"), "hash").alias("rank"), "links")
+    chosen = ranked.select("rank", F.explode("links").alias("phrase")).groupBy("phrase").agg(F.max("rank")["hash"])
+    texts = named.select("hash", passage.alias("passage"))
+    return lookup(chosen.toDF("phrase", "hash"), texts, "hash", "passage", how="inner").drop("hash")
+
+
+def themes(phrases: DataFrame, typical: DataFrame, whole: DataFrame) -> DataFrame:
+    """The ``phrase`` of every complaint word, and the ``theme`` that it stands for: itself, or its ``whole`` passage.
+
+    A lone word that is part of a longer theme, such as "not", is none.
+    """
     recurring = phrases.groupBy("phrase").count().where(F.col("count") >= MIN_TERM_REVIEWS)
     parts = recurring.withColumn("words", F.split("phrase", " ")).withColumn("word", F.explode("words"))
     speaking = lookup(parts, typical, "word", "complaints", how="inner").where(
         F.col("count") > MIN_PHRASE_SHARE * F.col("complaints")
     )
     longest = F.max(F.struct(F.size("words"), "count", "phrase")).phrase.alias("phrase")
-    found = materialize(speaking.groupBy("word").agg(longest).select("phrase").distinct())
-    inner_words = found.where(F.col("phrase").contains(" ")).select(F.explode(F.split("phrase", " ")).alias("phrase"))
-    return found.join(inner_words.distinct(), "phrase", "left_anti")
+    chosen = lookup(speaking.groupBy("word").agg(longest).select("phrase").distinct(), whole, "phrase", "passage")
+    found = materialize(chosen.select("phrase", F.coalesce("passage", "phrase").alias("theme")))
+    longer = found.select("theme").where(F.col("theme").contains(" ")).distinct()
+    return found.join(longer.select(F.explode(F.split("theme", " ")).alias("phrase")).distinct(), "phrase", "left_anti")
 
 
 def theme_volumes(reviews: DataFrame) -> DataFrame:
     """Per month and theme: its complaints, their mean score and their share of all the month's complaints.
 
-    A complaint counts for every theme that it mentions, and under the null theme if it mentions none.
+    A complaint counts for every theme that it mentions, a long one by any telling stretch of it, and under the null
+    theme if it mentions none.
     """
     clauses = F.split(fold_text(F.col("review_comment_message"), keep_accents=False), _CLAUSE_END)
     comments = materialize(
@@ -80,9 +124,10 @@ def theme_volumes(reviews: DataFrame) -> DataFrame:
         )
     )
     complaints = comments.where(is_low_score())
-    phrases = materialize(phrases_of(complaints))
-    themed = lookup(phrases, themes(phrases, complaint_words(comments)), "phrase", how="left_semi")
-    themed = themed.withColumnRenamed("phrase", "theme")
+    stretches = materialize(recurring_stretches(complaints))
+    phrases = materialize(phrases_of(complaints).union(stretches.select("comment", "phrase").distinct()))
+    found = themes(phrases, complaint_words(comments), passages(stretches))
+    themed = lookup(phrases, found, "phrase", "theme", how="inner").select("comment", "theme").distinct()
 
     volumes = (
         complaints.join(themed, "comment", "left")

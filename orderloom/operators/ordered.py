@@ -1,4 +1,4 @@
-"""Running sums, totals and previous values over ordered groups of any size.
+"""Running sums and maxima, totals and previous values over ordered groups of any size.
 
 A window function sorts a whole group in one task. Here a group that would dominate a task is first cut into
 slices, consecutive ranges of its order. The window runs inside each slice, and a summary of one row per slice
@@ -6,7 +6,7 @@ carries the rest across them. Ordinary groups stay whole and cost one plain wind
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +23,7 @@ DEFAULT_MIN_SLICE_ROWS = 100_000
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 200
 _SLICE = "_slice"
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,28 @@ class OrderedGroups:
 
     def with_running_sum(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of a non-null ``value`` from the group's first row through this one."""
-        local = F.sum(value).over(self._window().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0))
+        return self.with_running_sums({name: value})
+
+    def with_running_sums(self, values: Mapping[str, Column]) -> "OrderedGroups":
+        """Several running sums at the cost of one."""
+        sums = {name: F.sum(value).over(self._so_far()) for name, value in values.items()}
+        if not self.is_sliced:
+            return replace(self, rows=self.rows.withColumns(sums))
+
+        def of_earlier_slices(summary: Column, slices: WindowSpec) -> Column:
+            return F.struct(*(F.sum(summary[name]).over(slices.rowsBetween(*_EARLIER)).alias(name) for name in values))
+
+        rows = self._carry(F.struct(*(F.sum(value).alias(name) for name, value in values.items())), of_earlier_slices)
+        whole = {name: local + F.coalesce(F.col("_carried")[name], F.lit(0)) for name, local in sums.items()}
+        return replace(self, rows=rows.withColumns(whole).drop("_carried"))
+
+    def with_running_max(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the greatest non-null ``value`` from the group's first row through this one."""
+        local = F.max(value).over(self._so_far())
         if not self.is_sliced:
             return self._with(self.rows, name, local)
-        earlier_slices = (Window.unboundedPreceding, -1)
-        rows = self._carry(F.sum(value), lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*earlier_slices)))
-        return self._with(rows, name, local + F.coalesce("_carried", F.lit(0)))
+        rows = self._carry(F.max(value), lambda most, slices: F.max(most).over(slices.rowsBetween(*_EARLIER)))
+        return self._with(rows, name, F.greatest(local, "_carried"))
 
     def with_total(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of a non-null ``value`` over the whole group."""
@@ -63,6 +80,9 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self.rows.drop(_SLICE)
 
+    def _so_far(self) -> WindowSpec:
+        return self._window().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+
     def _window(self) -> WindowSpec:
         whole_groups = self.keys and not self.is_sliced
         return Window.partitionBy(*self.keys) if whole_groups else Window.partitionBy(*self.keys, _SLICE)

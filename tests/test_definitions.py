@@ -54,6 +54,7 @@ WITH_ORDERED_GROUPS = [
     "customer_rfm",
     "fulfilment_stage_times",
     "zip_centroids",
+    "point_in_time_features",
 ]
 
 

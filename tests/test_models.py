@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.models import DEFAULT_CUTOFF, linear
 from orderloom.models.delivery import delivery_days_estimate, late_delivery_risk, purchase_facts
 from orderloom.models.demand import category_demand_forecast, forecast
+from orderloom.models.features import point_in_time_features
 from orderloom.models.freight import tariffs
 from orderloom.models.recommendations import product_recommendations, recommend
 from orderloom.models.segments import HABITS, customer_segments, with_segments
@@ -138,6 +139,52 @@ def test_a_rare_theme_is_found_and_keeps_its_negation(spark, tmp_path):
     assert_same_rows(found.select("theme", "reviews"), [("nao encaixa", 6), ("nao veio", 900)])
 
 
+@pytest.mark.parametrize("length", [9, 12, 300])
+def test_a_long_complaint_is_one_theme_whatever_stands_around_it(spark, tmp_path, length):
+    # Made-up comments. Every fourth word of the complaint is too short to begin or end a phrase.
+    words = ["de" if at % 4 == 2 else f"que{chr(97 + at % 26)}{chr(97 + at // 26)}" for at in range(length)]
+    complaint = " ".join(words)
+    texts = [(complaint, "1")] * 12 + [(f"olha {complaint}", "1"), (f"{complaint} mesmo", "2")] * 5
+    texts += [("olha mesmo que bom", "5")] * 20
+    reviews = [
+        {"review_id": str(number), "review_score": score, "review_comment_message": text}
+        for number, (text, score) in enumerate(texts)
+    ]
+    found = review_complaint_topics(spark, write_tables(tmp_path, {"raw_reviews": reviews}))
+    assert_same_rows(found.select("theme", "reviews"), [(complaint, 22)])
+
+
+def test_features_know_only_what_came_strictly_before_the_purchase(spark, tmp_path):
+    bought = {"a": "01-01", "b": "01-10", "twin": "01-10", "c": "04-09", "d": "04-09 00:00:01"}
+    orders = [
+        {"order_id": name, "customer_id": name, "order_purchase_timestamp": f"2024-{day}"}
+        for name, day in bought.items()
+    ]
+    orders[0] |= {"order_delivered_customer_date": "2024-01-10", "order_estimated_delivery_date": "2024-01-10"}
+    # The second review is older than the first, and the third has no score.
+    answers = [("5", 5, datetime(2024, 1, 6)), ("1", 4, datetime(2024, 1, 7)), (None, 8, datetime(2024, 4, 9))]
+    tables = {
+        "raw_orders": orders,
+        "raw_order_items": [{"order_id": name, "seller_id": "s"} for name in [*bought, "a"]],
+        "raw_customers": [{"customer_id": name, "customer_unique_id": "u"} for name in ("a", "b", "twin", "c")],
+        "raw_reviews": [
+            {"order_id": "a", "review_score": score, "review_answer_timestamp": answered}
+            | {"review_creation_date": datetime(2024, 1, day)}
+            for score, day, answered in answers
+        ],
+    }
+    assert_same_rows(
+        point_in_time_features(spark, write_tables(tmp_path, tables)).drop("seller_id", "purchased_at"),
+        [
+            ("a", 0, 0, None, None, 0),
+            ("b", 1, 0, None, 5.0, 1),
+            ("twin", 1, 0, None, 5.0, 1),
+            ("c", 3, 1, 100.0, 5.0, 3),
+            ("d", 4, 0, None, None, None),
+        ],
+    )
+
+
 def test_recommendations_equal_a_brute_force_ranking(spark, configured):
     dice = random.Random(3)
     baskets = {f"o{n}": (f"u{n % 150}", {0, *dice.sample(range(1, 60), 3)}) for n in range(400)}

@@ -19,6 +19,7 @@ from orderloom.operators.pairs import repeated_pairs
 from orderloom.operators.periods import periods
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.series import fill_gaps
+from orderloom.operators.timeline import sums_before
 from tests.comparing import assert_same_rows, plan_of
 
 SLICED = {MIN_SLICE_ROWS_SETTING: "1"}
@@ -89,6 +90,31 @@ def test_running_sums_totals_and_previous_values(spark, configured, keys, settin
         assert_same_rows(result.to_frame().drop("key", "value"), expected)
 
 
+@pytest.mark.parametrize("settings", [{}, SLICED])
+def test_sums_of_strictly_earlier_events_and_running_maxima(spark, configured, settings):
+    events = [(key, step // 9 or None, value or None) for key, step, value in skewed_rows()]
+    moments = [(key, time) for key, time, _ in events[::2]] + [("other", 5)]
+    expected = [
+        (key, time, sum(value or 0 for of, at, value in events if of == key and time and at and at < time))
+        for key, time in moments
+    ]
+    with configured(settings):
+        happened = spark.createDataFrame(events, "key string, time int, value int")
+        asked = spark.createDataFrame(moments, "key string, time int")
+        assert_same_rows(sums_before(asked, happened, "key", "time"), expected)
+        waves = ordered_groups(spark.range(500), [], ["id"]).with_running_max("most", F.col("id") * 7 % 311)
+        highest = itertools.accumulate((number * 7 % 311 for number in range(500)), max)
+        assert_same_rows(waves.to_frame(), list(enumerate(highest)))
+
+
+@pytest.mark.parametrize("spread_by", [None, "key"])
+def test_lookup_passes_columns_that_are_named_like_its_own(spark, configured, spread_by):
+    rows = spark.range(3).selectExpr("id AS key", "'a' AS _found_key", "'b' AS _FOUND_SALT")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = lookup(rows, spark.range(1).selectExpr("id AS key", "9 AS value"), "key", "value", spread_by=spread_by)
+        assert_same_rows(found, [(0, "a", "b", 9), (1, "a", "b", None), (2, "a", "b", None)])
+
+
 def test_no_slice_holds_a_large_part_of_a_hot_group(spark, configured):
     rows = spark.range(40_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"), "id")
     with configured(SLICED):

@@ -229,11 +229,8 @@ def test_a_stopped_refresh_resumes_in_a_new_catalog_and_leaves_nothing_stale(spa
         refresh(first, land(landing), load_id="tuesday/1")
     finished = file_times(stored / "silver_orders")
     broken = warehouse_invariants(first).where("NOT holds")
-    assert {row.figure for row in broken.collect()} == {
-        "silver_reviews.stored",
-        "gold_dim_date.rows",
-        "gold_orders_enriched.rows",
-    }
+    assert {row.figure for row in broken.collect()} == {"gold_dim_date.rows", "gold_orders_enriched.rows"}
+    assert first.table("silver_reviews").count() == ROW_COUNTS["silver_reviews"]
 
     second = Warehouse(spark, "after_failure", str(stored))
     assert refresh(second, str(landing), load_id="tuesday/1") == ROW_COUNTS
@@ -264,7 +261,7 @@ def test_awkward_rows_survive_the_way_through_csv(spark, warehouse, awkward_dir,
 
 
 def test_large_order_tables_join_without_a_shuffle(refreshed, warehouse, configured, monkeypatch, tmp_path):
-    monkeypatch.setattr("orderloom.plans.refresh.MIN_ORDERS_PER_BUCKET", 1)
+    monkeypatch.setattr("orderloom.plans.refresh.MIN_ROWS_PER_BUCKET", 1)
     refresh(warehouse, land(tmp_path))
     assert_same_rows(warehouse.table("gold_orders_enriched"), refreshed.table("gold_orders_enriched"))
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -298,7 +295,7 @@ def test_a_warehouse_in_orc_reports_the_same_and_moves_to_parquet(spark, refresh
 
 
 def test_a_table_that_a_format_would_change_is_not_replaced(spark, warehouse):
-    warehouse.replace("numbers", spark.range(3))
+    warehouse.replace("numbers", spark.range(3).select(F.format_string(" %d ", "id").alias("padded")))
     with pytest.raises(RuntimeError, match="read back"):
         migrate(warehouse, "csv")
     assert warehouse.entry("numbers").table_format == "parquet" and warehouse.table("numbers").count() == 3
@@ -311,15 +308,15 @@ def test_an_interrupted_erasure_is_finished_and_leaves_no_copy(spark, refreshed,
     refresh(warehouse, land(tmp_path, reviews=reviews, customers=customers))
     cutoff, write = date(2020, 2, 1), warehouse._write
 
-    def fail_halfway(name, rows, entry):
+    def fail_halfway(name, rows, *arguments):
         failing = rows.withColumn("customer_state", F.raise_error("made-up failure").cast("string"))
-        write(name, failing if "customers" in name else rows, entry)
+        write(name, failing if "customers" in name else rows, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
         patch.setattr(warehouse, "_write", fail_halfway)
         erase_inactive_customers(warehouse, cutoff)
     changed = erase_inactive_customers(warehouse, cutoff)
-    assert changed == {"bronze_reviews": 0, "bronze_customers": 0, "gold_dim_customer": 1, "silver_customers": 1}
+    assert changed == {"bronze_reviews": 0, "bronze_customers": 1, "gold_dim_customer": 0, "silver_customers": 1}
     assert not any(erase_inactive_customers(warehouse, cutoff).values())
 
     assert_same_rows(warehouse.table("gold_dim_customer"), [("c1", None, None, "SP"), ("c2", "u2", "curitiba", "PR")])
@@ -344,6 +341,11 @@ def test_command_line_refreshes_from_a_manifest_and_answers_sql(spark, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/days").count() == 94
     cli.main(["export", f"{tmp_path}/stored", f"{tmp_path}/exports"])
     assert len(list((tmp_path / "exports").glob("export_gold_*"))) == 8
+    cli.main(["compact", "--rows-per-file", "2", *stored])
+    cli.main(["run", "top_categories", f"{tmp_path}/stored", "--month", "2019-12"])
+    assert "books|  200.0" in capsys.readouterr().out
+    cli.main(["star", f"{tmp_path}/stored", *stored])
+    assert "is_placeholder" in capsys.readouterr().out
     cli.main(["check", *stored])
     with pytest.raises(SystemExit, match="bronze_orders.stored"):
         cli.main(["check", "--warehouse", f"{tmp_path}/nothing", "--namespace", "nothing"])

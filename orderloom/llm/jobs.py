@@ -2,21 +2,25 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.embeddings import near_duplicate_vectors
+from orderloom.llm.extraction import extract_main_text
 from orderloom.llm.languages import identify_languages, train_language_model
 from orderloom.llm.licenses import scan_licenses
 from orderloom.llm.mixing import cyclic_weights, plan_mix
 from orderloom.llm.packing import pack_documents
 from orderloom.llm.quality import apply_cutoffs, calibrate_cutoffs, with_signals
+from orderloom.llm.search import build_index, search
 from orderloom.llm.simhash import near_duplicate_classes
 from orderloom.llm.substrings import remove_repeated_passages
 from orderloom.llm.surrogates import replace_personal_data
 from orderloom.llm.texts import word_count
 from orderloom.llm.toxicity import score_toxicity, train_toxicity_model
-from orderloom.sources.scratch import materialize
+from orderloom.llm.whitening import fit_whitening, is_finite, moments, whiten
+from orderloom.sources.scratch import materialize, working_space
 
 # Session setting: the key for surrogates. The default is public, so set it before releasing a corpus.
 SURROGATE_SECRET_SETTING = "spark.orderloom.surrogateSecret"
@@ -25,6 +29,9 @@ TOXIC_FROM = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+WHITENED_COMPONENTS = 16
+# Embeddings are whitened on a grid of whole numbers: so many steps per unit, counted from this offset.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,6 +134,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's leading whitened components, fitted on the distinct points of the grid, with figures to audit.
+
+    ``deviation`` is the exact squared distance from the mean times ``n`` squared, and null if that exceeds 64 bits.
+    ``identity_error`` is how far the covariance of the whitened points is from the identity. A row goes if
+    :func:`~orderloom.llm.whitening.whiten` has no result for it, or if an entry lies beyond the grid's 64 bits.
+    """
+    is_on_grid = F.greatest(F.array_max("embedding"), -F.array_min("embedding")) < 2**62 / GRID_STEPS
+    point = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")) + GRID_OFFSET)
+    usable = read_table(spark, data_dir, "embeddings").where(is_finite("embedding") & is_on_grid)
+    points = usable.select("vec_id", point.alias("point"))
+    with working_space(spark) as store:
+        distinct = store(points.select("point").distinct())
+        model = fit_whitening(distinct, "point", WHITENED_COMPONENTS)
+        covariance = moments(store(whiten(distinct, model, "point").select("whitened")), "whitened").covariance
+        entries = distinct.where(F.size("point") == len(model.mean)).select(F.posexplode("point"))
+        sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+
+    n, totals = F.lit(model.count).cast("long"), F.lit(sums).cast("array<long>")
+    gaps = F.zip_with("point", totals, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = whiten(points.withColumn("deviation", deviation), model, "point")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.variances / model.total_variance), "pos").alias("explained"),
+        F.lit(float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))).alias("identity_error"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, as the first places to look for leaked test data."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return search(index, read_table(spark, data_dir, "benchmark"), count=10, saturation=8, length_percent=75)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -10,12 +10,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_BLOCKS = 4
+# Filters that share a code word are alike and find the same pairs. So there are as few blocks as can be decoded fast.
+_BLOCK_COUNTS = (2, 4)
+_MAX_CODE_WORDS = 512
 _MIN_DIMENSIONS, _MAX_DIMENSIONS = 64, 256
 _FILTERS_PER_VECTOR = 4
 # How many unrelated vectors a filter holds on average.
-_STRANGERS_PER_FILTER = 0.02
-_MIN_VECTORS = 1000
+_STRANGERS = 0.02
+MIN_VECTORS = 1000
 _TRIAL_PAIRS = 2000
 
 
@@ -28,42 +30,57 @@ class CapFilters:
     threshold: float
     codes: int
     seed: int
+    blocks: int = _BLOCK_COUNTS[-1]
 
     @classmethod
-    def design(cls, dimensions: int, vectors: int, cosine: float, recall: float, seed: int) -> "CapFilters":
-        """Filters so small that unrelated vectors rarely meet, and enough codes to reach ``recall`` at ``cosine``.
+    def design(
+        cls, dimensions: int, vectors: int, cosine: float, recall: float, seed: int, strangers: float = _STRANGERS
+    ) -> "CapFilters":
+        """Filters that hold so many ``strangers`` of evenly spread vectors, and codes for ``recall`` at ``cosine``.
 
-        The rotation makes every pair at one angle alike, so recall is measured on random pairs and not on the data.
         Vectors of over 256 dimensions are projected to that many.
         """
-        random = np.random.default_rng(seed)
         inputs = max(dimensions, _MIN_DIMENSIONS)
-        outputs = min(inputs, _MAX_DIMENSIONS) // _BLOCKS * _BLOCKS
-        rotation = np.linalg.qr(random.standard_normal((inputs, outputs)))[0].astype(np.float32)
-        cap_share = _STRANGERS_PER_FILTER / max(vectors, _MIN_VECTORS)
-        code_words = math.ceil((_FILTERS_PER_VECTOR / cap_share) ** (1 / _BLOCKS))
-        filters = cls(rotation, code_words, _cap_height(outputs, cap_share), codes=1, seed=seed)
-
-        first, aside = random.standard_normal((2, _TRIAL_PAIRS, inputs))
-        first = _unit(first)
-        aside = _unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
+        outputs = min(inputs, _MAX_DIMENSIONS) // _BLOCK_COUNTS[-1] * _BLOCK_COUNTS[-1]
+        rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((inputs, outputs)))[0].astype(np.float32)
+        cap_share = strangers / max(vectors, MIN_VECTORS)
+        for blocks in _BLOCK_COUNTS:
+            if (code_words := math.ceil((_FILTERS_PER_VECTOR / cap_share) ** (1 / blocks))) <= _MAX_CODE_WORDS:
+                break
+        filters = cls(rotation, code_words, _cap_height(outputs, cap_share), 1, seed, blocks)
+        return replace(filters, codes=math.ceil(filters.codes_for(cosine, recall)))
+
+    def codes_for(self, cosine: float, recall: float) -> float:
+        """How many codes bring a pair at this cosine together with this probability.
+
+        The rotation makes every pair at one angle alike, so this is measured on random pairs and not on the data.
+        """
+        first, aside = np.random.default_rng(self.seed + 1).standard_normal((2, _TRIAL_PAIRS, len(self.rotation)))
+        first = unit(first)
+        aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * aside
-        ours, theirs = (set(zip(*(part.tolist() for part in filters.decode(side)))) for side in (first, second))
+        sides = (self.decode(side, np.ones(_TRIAL_PAIRS)) for side in (first, second))
+        ours, theirs = (set(zip(*(part.tolist() for part in side))) for side in sides)
         meeting = (len({row for row, _ in ours & theirs}) + 1) / (_TRIAL_PAIRS + 2)
-        return replace(filters, codes=math.ceil(math.log1p(-recall) / math.log1p(-meeting)))
-
-    def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every (row, filter number) such that the unit vector in that row passes the filter."""
-        rotated = _unit(vectors.astype(np.float32) @ self.rotation[: vectors.shape[1]])
-        found = [self._list_decode(rotated, code) for code in range(self.codes)]
-        return np.concatenate([rows for rows, _ in found]), np.concatenate([numbers for _, numbers in found])
+        return math.log1p(-recall) / math.log1p(-meeting)
+
+    def decode(self, vectors: np.ndarray, codes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Every (row, filter number) such that the row's direction passes the filter. Rows may name their ``codes``."""
+        rotated = unit(vectors.astype(np.float32) @ self.rotation[: vectors.shape[1]])
+        codes = np.full(len(vectors), self.codes) if codes is None else codes
+        found = [np.zeros((2, 0), np.int64)]
+        for code in range(math.ceil(codes.max(initial=0))):
+            chosen = np.flatnonzero(codes > code)
+            rows, numbers = self._list_decode(rotated[chosen], code)
+            found.append((chosen[rows], numbers))
+        return tuple(np.hstack(found))
 
     def code(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """How one code deals the dimensions into blocks, and its code words by block. Any filter has length 1."""
         random = np.random.default_rng((self.seed, number))
-        blocks = random.permutation(self.rotation.shape[1]).reshape(_BLOCKS, -1)
-        words = _unit(random.standard_normal((_BLOCKS, self.code_words, blocks.shape[1]), np.float32))
-        return blocks, words / math.sqrt(_BLOCKS)
+        blocks = random.permutation(self.rotation.shape[1]).reshape(self.blocks, -1)
+        words = unit(random.standard_normal((self.blocks, self.code_words, blocks.shape[1]), np.float32))
+        return blocks, words / math.sqrt(self.blocks)
 
     def _list_decode(self, rotated: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
         """Extend filters block by block, keeping those that the best words of the later blocks could still complete."""
@@ -80,7 +97,8 @@ class CapFilters:
         return rows, numbers
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length 1; a zero vector stays as it is."""
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), np.finfo(np.float32).tiny)
 
 

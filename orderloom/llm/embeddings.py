@@ -1,7 +1,8 @@
 """Near-duplicate vectors: those that pass the same spherical-cap filter are compared exactly.
 
-Equal vectors are merged first. A filter's vectors are compared in tiles of bounded size, and a tile reports a count
-and one link per vector, so a large cluster is neither held by one task nor written out as pairs.
+Equal vectors are merged first, and crowds are filtered around their own centres. A filter's vectors are compared in
+tiles of bounded size, and a tile reports a count and one link per vector, so a large cluster is neither held by one
+task nor written out as pairs.
 """
 
 from collections.abc import Iterator
@@ -13,15 +14,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.caps import CapFilters
+from orderloom.llm.regions import FilterPlan
 from orderloom.llm.tiles import Forest, tile_pairs, with_first_reachable
+from orderloom.operators.frames import spread
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import Store, materialize, working_space
 
 # The rotation goes to every task, and takes a kilobyte per dimension.
 MAX_DIMENSIONS = 65_536
 
+# The filters are fitted on at most this many vectors, and on fewer if these would have more entries than this.
+SAMPLE_VECTORS, SAMPLE_ENTRIES = 4096, 1 << 22
+
 _VECTORS_PER_SLICE = 2048
+_FILTERS_PER_PRODUCT = 512
 
 
 def near_duplicate_vectors(
@@ -31,7 +37,8 @@ def near_duplicate_vectors(
 
     Two rows are linked if a filter brings them together and the cosine of their ``embedding``, in double precision,
     is at least ``min_cosine``. A pair right at that cosine is found with about the probability ``recall``, a closer
-    one more surely, and equal vectors always. There is no limit on a vector's links.
+    one more surely, and equal vectors always. There is no limit on a vector's links. The filters are fitted to the
+    crowds in a sample of at most ``SAMPLE_VECTORS``, and every row passes through them.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths do not link. A repeated row is another vector. A null id is never the smallest of several.
@@ -48,7 +55,7 @@ def near_duplicate_vectors(
         count, dimensions = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
         if dimensions > MAX_DIMENSIONS:
             raise ValueError(f"Vectors have at most {MAX_DIMENSIONS} dimensions.")
-        filters = CapFilters.design(dimensions, count, min_cosine, recall, seed)
+        filters = FilterPlan.fit(_sample(nodes, count, dimensions), dimensions, count, min_cosine, recall, seed)
         tiles = store(_tiles(nodes, store(_passed_filters(nodes, filters)), tile_size, store))
         compared = store(tile_pairs(tiles).mapInArrow(partial(_verify, min_cosine), "node long, root long, links long"))
 
@@ -70,47 +77,65 @@ def _is_usable(vector: Column) -> Column:
     return (largest > 0) & (largest < float("inf")) & (F.size(F.array_compact(vector)) == F.size(vector))
 
 
-def _passed_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
+def _sample(nodes: DataFrame, count: int, dimensions: int) -> np.ndarray:
+    """Unit vectors that are drawn by their values, so that reruns agree."""
+    size, draw = min(SAMPLE_VECTORS, SAMPLE_ENTRIES // max(dimensions, 1)), F.xxhash64("vector")
+    drawn = nodes.where(F.pmod(draw, F.lit(max(count, 1))) < size).orderBy(draw).limit(size)
+    return _unit_rows(drawn.select("vector").toArrow()["vector"].combine_chunks())
+
+
+def _passed_filters(nodes: DataFrame, filters: FilterPlan) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _VECTORS_PER_SLICE):
                 part = batch.slice(start, _VECTORS_PER_SLICE)
-                rows, numbers = filters.decode(_unit_rows(part["vector"]))
-                yield pa.record_batch({"node": part["node"].take(rows), "group": numbers})
+                rows, numbers, is_visitor = filters.decode(_unit_rows(part["vector"]))
+                yield pa.record_batch({"node": part["node"].take(rows), "group": numbers, "is_visitor": is_visitor})
 
-    return nodes.select("node", "vector").mapInArrow(decode, "node long, group long")
+    return nodes.select("node", "vector").mapInArrow(decode, "node long, group long, is_visitor boolean")
 
 
 def _tiles(nodes: DataFrame, passed: DataFrame, tile_size: int, store: Store) -> DataFrame:
-    """The vectors of every filter that has several, in tiles. Of filters with the very same vectors, one is enough."""
-    contents = passed.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    needed = contents.where(F.col("size") > 1).groupBy("size", "members").agg(F.min("group").alias("group"))
-    sized = store(needed.select("group", F.ceil(F.col("size") / tile_size).alias("tiles")))
-    places = passed.join(sized, "group").groupBy("node").agg(F.collect_list(F.struct("group", "tiles")).alias("places"))
-    member = F.struct("node", "copies", "vector", F.col("places.group").alias("groups")).alias("member")
-    dealt = places.join(nodes, "node").select(member, F.inline("places"))
-    tile = F.pmod(F.xxhash64("member.node"), "tiles").alias("tile")
-    return dealt.groupBy("group", tile).agg(
-        F.collect_list("member").alias("members"), (F.max("tiles") - 1).alias("last_partner")
-    )
+    """The vectors of every filter that has several, in tiles. Of filters with the very same vectors, one is enough.
+
+    The tiles of visitors come last and have no partners of their own. A member's ``earlier`` lists its filters before
+    this one, each number doubled, plus 1 where it is a visitor.
+    """
+    is_visitor = F.col("is_visitor")
+    sizes = F.count_if(~is_visitor).alias("hosts"), F.count_if(is_visitor).alias("visitors")
+    contents = passed.groupBy("group").agg(*sizes, F.bit_xor(F.xxhash64("node", is_visitor)).alias("members"))
+    shared = contents.where((F.col("hosts") > 0) & (F.col("hosts") + F.col("visitors") > 1))
+    needed = shared.groupBy("hosts", "visitors", "members").agg(F.min("group").alias("group"))
+    tile_counts = {name: F.ceil(F.col(name) / tile_size) for name in ("hosts", "visitors")}
+    sized = store(needed.withColumns(tile_counts).drop("members"))
+
+    lot = F.xxhash64("node")
+    tile = F.when(is_visitor, F.col("hosts") + F.pmod(lot, "visitors")).otherwise(F.pmod(lot, "hosts"))
+    last_partner = F.when(is_visitor, tile).otherwise(F.col("hosts") + F.col("visitors") - 1)
+    seat = (2 * F.col("group") + is_visitor.cast("long")).alias("seat")
+    place = F.struct(seat, "group", is_visitor, tile.alias("tile"), last_partner.alias("last_partner"))
+    placed = lookup(passed, sized, "group", *tile_counts, how="inner", spread_by="node")
+    places = placed.groupBy("node").agg(F.sort_array(F.collect_list(place)).alias("places"))
+    seated = spread(places.join(nodes, "node"), "node").withColumn("seats", F.col("places.seat"))
+    dealt = seated.select("node", "copies", "vector", "seats", F.posexplode("places").alias("before", "place"))
+    member = F.struct("node", "copies", "vector", "place.is_visitor", F.slice("seats", 1, "before").alias("earlier"))
+    return dealt.groupBy("place.group", "place.tile", "place.last_partner").agg(F.collect_list(member).alias("members"))
 
 
 def _verify(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per pair of tiles and vector, the rows it is linked to and the root of its component there."""
     for batch in batches:
-        for group, left, right in zip(batch["group"].to_pylist(), batch["left"], batch["right"]):
-            members = pa.concat_arrays([side.values for side in (left, right) if side.is_valid])
-            ours, theirs = slice(0, len(left)), slice(len(left) if right.is_valid else 0, len(members))
+        for left, right in zip(batch["left"], batch["right"]):
+            members = pa.concat_arrays([left.values, right.values]) if right.is_valid else left.values
             # A pair may share many filters, and belongs to the first of them.
-            earlier = _earlier_filters(members.field("groups"), group)
-            if earlier.all(axis=0).any():
+            if members.field("is_visitor")[0].as_py() or _have_all_met(members.field("earlier")):
                 continue
+            ours, theirs = slice(0, len(left)), slice(len(left) if right.is_valid else 0, len(members))
             units, lengths = _unit_rows(members.field("vector")), _lengths(members.field("vector"))
             is_link = (units[ours] @ units[theirs].T >= min_cosine) & (lengths[ours, None] == lengths[theirs])
-            is_link &= earlier[ours] @ earlier[theirs].T == 0
             rows, columns = np.nonzero(is_link if right.is_valid else np.triu(is_link, 1))
-            if len(rows):
-                yield _summarize(members, rows, theirs.start + columns)
+            if len(rows) and (is_new := ~_have_met(members.field("earlier"), rows, theirs.start + columns)).any():
+                yield _summarize(members, rows[is_new], theirs.start + columns[is_new])
 
 
 def _summarize(members: pa.StructArray, ours: np.ndarray, theirs: np.ndarray) -> pa.RecordBatch:
@@ -122,20 +147,31 @@ def _summarize(members: pa.StructArray, ours: np.ndarray, theirs: np.ndarray) ->
     return found.filter(links > 0)
 
 
-def _earlier_filters(groups: pa.ListArray, group: int) -> np.ndarray:
-    """A matrix of which member passes which of the filters that come before this one."""
-    numbers = groups.flatten().to_numpy()
-    is_earlier = numbers < group
-    distinct, columns = np.unique(numbers[is_earlier], return_inverse=True)
-    passes = np.zeros((len(groups), len(distinct)), np.float32)
-    passes[np.repeat(np.arange(len(groups)), _lengths(groups))[is_earlier], columns] = 1
-    return passes
+def _have_all_met(earlier: pa.ListArray) -> bool:
+    seats, members = np.unique(earlier.flatten().to_numpy(), return_counts=True)
+    return bool(((members == len(earlier)) & (seats % 2 == 0)).any())
+
+
+def _have_met(earlier: pa.ListArray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Which pairs were compared in an earlier filter. Only their members, and the filters that two share, count."""
+    linked = np.flatnonzero(np.bincount(np.append(ours, theirs)))
+    seats = earlier.take(linked).flatten().to_numpy()
+    rows = np.repeat(np.arange(len(linked)), _lengths(earlier)[linked])
+    _, filters, sizes = np.unique(seats // 2, return_inverse=True, return_counts=True)
+    parts, columns = divmod(np.where(sizes > 1, np.cumsum(sizes > 1) - 1, -1)[filters], _FILTERS_PER_PRODUCT)
+    hosted = np.zeros((len(linked), len(linked)), bool)
+    for part in range(parts.max(initial=-1) + 1):
+        chosen = parts == part
+        hosts, guests = np.zeros((2, len(linked), columns[chosen].max() + 1), np.float32)
+        hosts[rows[chosen], columns[chosen]], guests[rows[chosen], columns[chosen]] = seats[chosen] % 2 == 0, 1
+        hosted |= hosts @ guests.T > 0
+    return (hosted | hosted.T)[np.searchsorted(linked, ours), np.searchsorted(linked, theirs)]
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """The vectors as rows of length 1 in double precision, shorter ones padded with zeros."""
     lengths = _lengths(vectors)
-    rows = np.zeros((len(vectors), lengths.max()))
+    rows = np.zeros((len(vectors), lengths.max(initial=1)))
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -4,8 +4,10 @@ import math
 import numpy as np
 import pytest
 
+from orderloom.llm import jobs
 from orderloom.llm.caps import CapFilters
-from orderloom.llm.embeddings import near_duplicate_vectors
+from orderloom.llm.embeddings import SAMPLE_VECTORS, near_duplicate_vectors
+from orderloom.llm.regions import FilterPlan
 from tests.comparing import assert_same_rows
 
 SCHEMA = "vec_id long, embedding array<double>, n_links string"
@@ -20,6 +22,13 @@ def at_cosine(random, vectors, cosine):
     return cosine * vectors + math.sqrt(1 - cosine**2) * unit(aside - vectors * (aside * vectors).sum(1, keepdims=True))
 
 
+def crowded(random, count, dimensions, mean_cosine, crowds=1):
+    """Unit vectors around one of some directions. Those around the same one have about this cosine."""
+    directions = unit(random.standard_normal((crowds, dimensions)))[random.integers(crowds, size=count)]
+    noise = random.standard_normal((count, dimensions)) / math.sqrt(dimensions)
+    return unit(math.sqrt(mean_cosine) * directions + math.sqrt(1 - mean_cosine) * noise)
+
+
 def classes(spark, rows, **options):
     frame = spark.createDataFrame([(*row, "other") for row in rows], SCHEMA).repartition(3)
     return near_duplicate_vectors(frame, **options).collect()
@@ -65,6 +74,37 @@ def test_clusters_copies_and_chains_equal_brute_force(spark, tile_size):
     assert_same_rows(found, brute_force(vectors))
 
 
+@pytest.mark.parametrize("mean_cosine, crowds", [(0.5, 1), (0.8, 1), (0.8, 4)])
+def test_four_times_the_correlated_vectors_cost_far_less_than_sixteen_times_the_comparisons(mean_cosine, crowds):
+    def comparisons(count):
+        vectors = crowded(np.random.default_rng(4), count, 64, mean_cosine, crowds)
+        _, numbers, is_visitor = FilterPlan.fit(vectors[:SAMPLE_VECTORS], 64, count, 0.95, 0.995, 0).decode(vectors)
+        filters = np.unique(numbers, return_inverse=True)[1]
+        hosts, visitors = np.bincount(filters, ~is_visitor), np.bincount(filters, is_visitor)
+        assert hosts.max() < 100
+        return (hosts * (hosts - 1) / 2 + hosts * visitors).sum()
+
+    assert comparisons(16_000) < 7 * comparisons(4000)
+
+
+@pytest.mark.parametrize("dimensions, mean_cosine, crowds", [(64, 0.5, 3), (64, 0.8, 1), (768, 0.8, 1), (8, 0.0, 1)])
+def test_links_among_correlated_vectors_are_found_once_and_none_is_invented(spark, dimensions, mean_cosine, crowds):
+    random = np.random.default_rng(5)
+    centers = np.vstack([crowded(random, 600, dimensions, mean_cosine, crowds), crowded(random, 100, dimensions, 0)])
+    copies = at_cosine(random, np.repeat(centers[:1], 20, axis=0), 0.998)
+    vectors = np.vstack([centers, at_cosine(random, centers, 0.9501), copies])
+    found = np.array([row.n_links for row in sorted(classes(spark, enumerate(vectors.tolist()), tile_size=30))])
+    expected = np.array([links for _, links, _ in brute_force(vectors)])
+    assert (found <= expected).all() and found[1:700].sum() > 0.97 * expected[1:700].sum()
+
+
+def test_the_first_vector_of_each_class_is_kept(spark, tmp_path):
+    rows = [(5, [1.0, 0.0]), (3, [1.0, 0.3]), (9, [1.0, 0.6]), (1, [0.0, 1.0]), (2, None)]
+    spark.createDataFrame([(*row, "other") for row in rows], SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = [(5, 1, 3, False), (3, 2, 3, True), (9, 1, 3, False), (1, 0, 1, True), (2, 0, 2, True)]
+    assert_same_rows(jobs.embedding_classes(spark, str(tmp_path)), expected)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     rows = list(enumerate(unusable * 2))

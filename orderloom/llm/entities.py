@@ -1,43 +1,26 @@
 """Where a text mentions personal data, and which entity each mention stands for."""
 
+import ipaddress
 import re
-import unicodedata
 from collections.abc import Iterator
-from typing import NamedTuple
 
-FEMALE, MALE = "female", "male"
-
-# Common given names by script and gender. They mark a following capitalised word as a family name.
-GIVEN_NAMES = {
-    ("LATIN", FEMALE): "alice anna camille carmen chloé claudia elizabeth emily emma fatima jane jennifer julia laura "
-    "linda lucía maria marie mary olivia patricia sarah sofia sophie susan ursula",
-    ("LATIN", MALE): "ahmed carlos charles daniel david george hans jacques james javier john josé juan klaus louis "
-    "luis michael paul peter pierre richard robert stefan thomas william wolfgang",
-    ("CYRILLIC", FEMALE): "анна елена екатерина ирина мария наталья ольга светлана татьяна юлия",
-    ("CYRILLIC", MALE): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей",
-    ("GREEK", FEMALE): "αικατερίνη βασιλική γεωργία δήμητρα ελένη μαρία σοφία",
-    ("GREEK", MALE): "γεώργιος γιάννης δημήτρης κώστας νίκος παναγιώτης χρήστος",
-}
-# Forms of address, with the gender that they imply.
-TITLES = {
-    **dict.fromkeys(("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"), FEMALE),
-    **dict.fromkeys(("Mr", "Monsieur", "Herr", "Señor", "Sr", "Господин", "Κύριος"), MALE),
-    **dict.fromkeys(("Dr", "Prof"), ""),
-}
-GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}
-# Endings that give a family name its gender, by script.
-FAMILY_ENDINGS = {
-    "CYRILLIC": {FEMALE: ("ова", "ева", "ина", "ская"), MALE: ("ов", "ев", "ин", "ский")},
-    "GREEK": {FEMALE: ("ου", "η"), MALE: ("ος", "ης")},
-}
+from orderloom.llm.formats import iban_remainder, luhn_remainder
+from orderloom.llm.mentions import Entity, Mention
+from orderloom.llm.names import name_mentions
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _COUNTRY = r"\+[0-9]{1,3}[ .-]?"
-_SUBSCRIBER = r"[0-9]{3}[.-][0-9]{4}"
+_AREA = r"(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[.-])"
 # In order of precedence: a kind, what a text must hold for the search to be worth it, and the pattern.
 _PATTERNS = tuple(
     (kind, clue, re.compile(pattern))
     for kind, clue, pattern in (
+        (
+            "private_key",
+            "-",
+            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:\s++[\w-]++: .*+)*+\s*+"
+            r"(?P<value>[A-Za-z0-9+/=]++(?:\s++[A-Za-z0-9+/=]{16,}+)*+(?:\s++[A-Za-z0-9+/=]++(?=\s*+[-=]))?)",
+        ),
         ("email", "@", r"(?<![\w.+-])(?P<value>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"),
         (
             "secret",
@@ -47,38 +30,30 @@ _PATTERNS = tuple(
         ),
         ("secret", "", r"\b(?:AKIA|gh[pousr]_|sk-|xox[abp]-)(?P<value>[A-Za-z0-9]{16,})"),
         ("iban", "0", r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b"),
+        ("ipv6", ":", r"(?<![\w:])(?P<value>[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?:::)?)(?!:?\w)"),
         ("ipv4", "0", rf"(?<![0-9])(?<![0-9]\.)(?P<value>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?[0-9])"),
-        ("phone", "0", rf"(?P<value>(?:{_COUNTRY})?(?:\([0-9]{{3}}\) ?|(?<![0-9])[0-9]{{3}}[.-]){_SUBSCRIBER})"),
+        ("phone", "0", rf"(?P<value>(?:{_COUNTRY})?{_AREA}[0-9]{{3}}[.-][0-9]{{4}})"),
         ("phone", "0", rf"(?P<value>{_COUNTRY}(?:\([0-9]{{1,4}}\) ?)?[0-9](?:[ .-]?[0-9]){{6,11}})(?![0-9])"),
         ("card", "0", r"(?<![0-9])(?P<value>[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})(?![0-9])"),
         ("card", "0", r"(?<![0-9])(?P<value>[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})(?![0-9])"),
         ("ssn", "0", r"(?<![0-9-])(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])"),
+        ("phone", "0", r"(?P<value>0(?<![\w.,/-]0)(?<![0-9] 0)[1-9][0-9]{1,3}[ /][0-9]{3,4} ?[0-9]{4})(?! ?[0-9])"),
+        ("phone", "0", r"(?i:\b(?:tel|phone|mobile|call))\W{1,3}(?P<value>[0-9](?:[ .-]?[0-9]){6,11})(?![0-9])"),
     )
 )
 _DIGIT = re.compile("[0-9]")
-_NAME = r"[A-ZÀ-ÖØ-ÞĀ-ŽΆ-ΫЀ-Я][^\W\d_]+"
-_CAPITALISED = re.compile(rf"{_NAME}(?:-{_NAME})?")
-_NEXT_NAME = re.compile(rf"(\.?) ({_CAPITALISED.pattern})")
-_NAME_CLUES = {*TITLES, *map(str.title, GENDERS), *map(str.upper, GENDERS)}
-NUMBER_KINDS = ("phone", "card", "ssn", "iban")
-
-
-class Entity(NamedTuple):
-    """What mentions refer to. ``value`` leaves out their case and the separators in numbers."""
-
-    kind: str
-    value: str
-
-
-class Mention(NamedTuple):
-    start: int
-    end: int
-    entity: Entity
+# Country calling codes of one and two digits. All others have three.
+_COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
+_CARD_NETWORKS = ("2", "3", "4", "5", "6")
+_USUAL_CARD_DIGITS = 16
+_BEFORE_CARD = re.compile(r"(?i)\b(?:card|visa|mastercard|amex|credit|debit)\b[^0-9\n]{0,20}\Z")
+_BEFORE_FRACTION, _AFTER_TIME = re.compile(r"(?<![0-9.])[0-9]{1,3}\.\Z"), re.compile(r" (?:[mnµ]s|microseconds)\b")
+_CONTEXT = 32
 
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order and without overlap."""
-    found = [*_pattern_mentions(text), *_name_mentions(text)]
+    found = [*_pattern_mentions(text), *name_mentions(text)]
     taken, kept = bytearray(len(text) if found else 0), []
     for mention in found:
         if taken.find(1, mention.start, mention.end) < 0:
@@ -87,50 +62,43 @@ def find_mentions(text: str) -> list[Mention]:
     return sorted(kept)
 
 
-def script_of(word: str) -> str:
-    """The Unicode name of the script that a word begins in, such as ``LATIN``."""
-    return unicodedata.name(word[0], "LATIN").split()[0]
-
-
 def _pattern_mentions(text: str) -> Iterator[Mention]:
     has_digit = bool(_DIGIT.search(text))
-    worthwhile = {"@": "@" in text, "0": has_digit, "": has_digit or "=" in text or ":" in text}
+    worthwhile = {"@": "@" in text, "0": has_digit, ":": has_digit and ":" in text, "-": "-----" in text}
+    worthwhile[""] = has_digit or "=" in text or ":" in text
     for kind, clue, pattern in _PATTERNS:
         for match in pattern.finditer(text) if worthwhile[clue] else ():
-            value = match["value"]
-            if kind in NUMBER_KINDS:
-                value = "".join(filter(str.isalnum, value))
-            if kind != "iban" or iban_remainder(value) == 1:
-                yield Mention(*match.span("value"), Entity(kind, value.lower() if kind == "email" else value))
-
-
-def iban_remainder(account: str) -> int:
-    """1 for an account number whose check digits are right."""
-    return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
-
-
-def _name_mentions(text: str) -> Iterator[Mention]:
-    """A title or a known given name introduces a person. Each part of that name then counts all over the text."""
-    if _NAME_CLUES.isdisjoint(_CAPITALISED.findall(text)):
-        return
-    words = [word for word in _CAPITALISED.finditer(text) if not text[word.start() - 1 : word.start()].isalpha()]
-    kinds: dict[str, str] = {}
-    for word in words:
-        if word[0] not in _NAME_CLUES or not (after := _NEXT_NAME.match(text, word.end())):
-            continue
-        first, gender = after[2], TITLES.get(word[0])
-        if gender is None and not after[1]:
-            kinds[word[0].lower()] = f"{GENDERS[word[0].lower()]}_name"
-            kinds.setdefault(first.lower(), "family_name")
-        elif gender is not None and first not in _NAME_CLUES:
-            second = _NEXT_NAME.match(text, after.end())
-            if second and not second[1]:
-                kinds.setdefault(first.lower(), f"{gender or 'given'}_name")
-                kinds.setdefault(second[2].lower(), "family_name")
-            else:
-                kinds.setdefault(first.lower(), "family_name")
-        elif first.lower() in GENDERS and gender is not None:
-            kinds[first.lower()] = f"{GENDERS[first.lower()]}_name"
-    for word in words:
-        if (name := word[0].lower()) in kinds:
-            yield Mention(*word.span(), Entity(kinds[name], name))
+            if value := _value(kind, match):
+                yield Mention(*match.span("value"), Entity(kind, value))
+
+
+def _value(kind: str, match: re.Match) -> str | None:
+    """The one value of all ways to write an entity; None for a mere lookalike."""
+    written = match["value"]
+    bare = "".join(filter(str.isalnum, written))
+    if kind in ("email", "secret", "ipv4"):
+        return bare and (written.lower() if kind == "email" else written)
+    if kind == "ipv6":
+        return _expanded(written) if _DIGIT.search(written) else None
+    if kind == "phone":
+        has_country = written.startswith("+") or (len(bare) == 11 and bare.startswith("1"))
+        return bare[_COUNTRY_CODE.match(bare).end() if has_country else 0 :].lstrip("0")
+    if kind == "iban":
+        return bare if iban_remainder(bare) == 1 else None
+    return bare if kind != "card" or _is_card(bare, match) else None
+
+
+def _is_card(digits: str, match: re.Match) -> bool:
+    """A network's number with the right check digit, or one called a card. Sixteen digits may be one with a typo."""
+    before = match.string[max(match.start() - _CONTEXT, 0) : match.start()]
+    if _BEFORE_FRACTION.search(before) or _AFTER_TIME.match(match.string, match.end()):
+        return False
+    is_valid = digits.startswith(_CARD_NETWORKS) and luhn_remainder(digits) == 0
+    return is_valid or len(digits) == _USUAL_CARD_DIGITS or bool(_BEFORE_CARD.search(before))
+
+
+def _expanded(address: str) -> str | None:
+    try:
+        return ":".join(group.lstrip("0") or "0" for group in ipaddress.IPv6Address(address).exploded.split(":"))
+    except ValueError:
+        return None

@@ -1,5 +1,6 @@
 """The operators applied to the tables of a data folder, each as a function of a session and that folder."""
 
+import logging
 import os
 
 import numpy as np
@@ -22,6 +23,8 @@ from orderloom.llm.toxicity import score_toxicity, train_toxicity_model
 from orderloom.llm.whitening import fit_whitening, is_finite, moments, whiten
 from orderloom.sources.scratch import materialize, working_space
 
+log = logging.getLogger(__name__)
+
 # Session setting: the key for surrogates. The default is public, so set it before releasing a corpus.
 SURROGATE_SECRET_SETTING = "spark.orderloom.surrogateSecret"
 
@@ -39,7 +42,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_SECRET_SETTING, "not-a-secret")
+    if secret := spark.conf.get(SURROGATE_SECRET_SETTING, None):
+        return secret
+    log.warning("%s is not set, so anyone can trace the surrogates back.", SURROGATE_SECRET_SETTING)
+    return "not-a-secret"
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

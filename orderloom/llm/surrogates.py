@@ -1,54 +1,42 @@
 """Replacing personal data by surrogates that look like it, so that the text still reads naturally.
 
-A surrogate is a keyed function of the entity and an attempt number, so all mentions in the corpus agree without
-sharing anything. Spark then checks the distinct entities against each other: one whose surrogate is another's, or
-is itself a real value in the corpus, moves on to its next attempt. Only those exceptions are joined to the texts.
+A surrogate is a keyed function of the entity, so all mentions in the corpus agree without sharing anything: the next
+value in the secret order of its format, or an invented name. Spark then checks the distinct entities against each
+other, and moves those whose surrogate is a real value or another's. Only these exceptions are joined to the texts.
 """
 
 import hashlib
-import random
-import string
+import re
 from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.entities import (
-    FAMILY_ENDINGS,
-    FEMALE,
-    GENDERS,
-    GIVEN_NAMES,
-    MALE,
-    NUMBER_KINDS,
-    Entity,
-    find_mentions,
-    iban_remainder,
-    script_of,
-)
+from orderloom.llm.entities import find_mentions
+from orderloom.llm.formats import Ring
+from orderloom.llm.invented import TRADED, invented_name
+from orderloom.llm.mentions import Entity
 from orderloom.llm.texts import row_key, spare_name, utf8, with_results
+from orderloom.operators.frames import stack
 from orderloom.operators.joins import lookup
+from orderloom.operators.ordered import ordered_groups
+from orderloom.operators.timeline import sums_before
 from orderloom.sources.scratch import Store, materialize, materialize_counted, working_space
 
-# After so many collisions a format is taken to be used up, and the surrogate becomes a tag with a keyed digest.
-MAX_ATTEMPTS = 12
-
-# Consonants, vowels and the endings of female and male given names, by script.
-_SOUNDS = {
-    "LATIN": ("bdfgklmnprstv", "aeiou", {FEMALE: "a", MALE: "o"}),
-    "CYRILLIC": ("бвгдзклмнпрст", "аеиоу", {FEMALE: "а", MALE: ""}),
-    "GREEK": ("βγδζκλμνπρστ", "αειοη", {FEMALE: "α", MALE: "ος"}),
-}
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-_OCTETS_BY_DIGITS = {1: (1, 9), 2: (10, 99), 3: (100, 254)}
+# The value of these kinds is the end of a mention's letters and digits, without anything between them.
+_SEPARATED_KINDS = ("phone", "card", "ssn", "iban", "private_key")
+_NONZERO_GROUP = re.compile(r"\b0*[1-9a-f][0-9a-f]*", re.IGNORECASE)
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card, account and social security numbers and credentials.
 
     Throughout the corpus, equal entities get one surrogate and different ones get different surrogates. None is a
-    value found in the corpus, except that known given names trade places within their gender and script. Each mention
-    keeps its own case and separators. Without ``secret`` the mapping cannot be recomputed.
+    value found in the corpus, except that initials and the most common names trade places within their gender and
+    script. Each mention keeps its own case, separators and dialling prefix. Without ``secret`` the mapping cannot be
+    recomputed. Only if the corpus holds over half of all values of a format are there not enough left; those beyond
+    become tags such as ``[ipv4-f9efb8ad7a2d2b33]``.
 
     Adds ``surrogates``, the ``kind``, ``start`` and ``end`` (exclusive, in code points) of each in the new ``text``.
     A text without entities, null and empty ones included, is unchanged. Rows may repeat or lack an id.
@@ -56,86 +44,97 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     ``surrogates`` is replaced, and no rows give no rows.
     """
     key = hashlib.sha256(secret.encode()).digest()
-    row, retried, rewritten = spare_name("row"), spare_name("retried"), spare_name("rewritten")
+    row, moved, rewritten = spare_name("row"), spare_name("moved"), spare_name("rewritten")
     with working_space(docs.sparkSession) as store:
         schema = "entities array<struct<kind: string, value: string>>"
         found = with_results(docs.select("doc_id", "text"), _distinct_entities, schema, utf8())
         held = store(found.select(row_key().alias(row), F.explode("entities").alias("entity")))
-        attempts = _settle_collisions(held.select("entity").distinct(), key, store)
-        exceptions = lookup(held, attempts, "entity", "attempt", how="inner", spread_by=row).groupBy(row)
-        exceptions = materialize(exceptions.agg(F.collect_set(F.struct("entity.*", "attempt")).alias(retried)))
+        entities = held.where(F.col("entity.kind") != "initial").groupBy("entity").count()
+        is_name = F.col("entity.kind").endswith("_name")
+        names = entities.where(is_name & ~F.col("entity.value").isin(*TRADED))
+        moves = store(stack([_moved_values(entities.where(~is_name), key, store), *_moved_names(names, key, store)]))
+        exceptions = lookup(held, moves, "entity", "surrogate", how="inner", spread_by=row).groupBy(row)
+        exceptions = materialize(exceptions.agg(F.collect_set(F.struct("entity.*", "surrogate")).alias(moved)))
 
     marked = docs.withColumn(row, row_key()).join(exceptions, row, "left")
     schema = f"{rewritten} string, surrogates array<struct<kind: string, start: long, end: long>>"
-    replaced = with_results(marked, partial(_rewrite, key), schema, utf8(), F.col(retried))
-    return replaced.withColumn("text", F.coalesce(rewritten, "text")).drop(row, retried, rewritten)
+    replaced = with_results(marked, partial(_rewrite, key), schema, utf8(), F.col(moved))
+    return replaced.withColumn("text", F.coalesce(rewritten, "text")).drop(row, moved, rewritten)
 
 
-def surrogate(key: bytes, entity: Entity, attempt: int) -> str:
-    """The value that stands for an entity: of its kind and format, and for a name of its gender and script."""
-    kind, value = entity
-    seed = hashlib.blake2b(repr((kind, value, attempt)).encode(), key=key).digest()
-    draw = random.Random(seed)
-    if attempt >= MAX_ATTEMPTS:
-        return f"[{kind}-{seed.hex()[:16]}]"
-    if kind.endswith("_name"):
-        return _next_given_name(key, value) if _is_known_name(entity) and not attempt else _name(draw, entity, attempt)
-    if kind == "ipv4":
-        return ".".join(str(draw.randint(*_OCTETS_BY_DIGITS[len(octet)])) for octet in value.split("."))
-    if kind == "email":
-        address, _, top_level = value.rpartition(".")
-        return f"{_same_shape(draw, address)}.{top_level}"
-    if kind == "iban":
-        account = _same_shape(draw, value[4:])
-        return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
-    if kind in NUMBER_KINDS:
-        # The first digit tells the region or the card network. A card passes Luhn's check if the real one did.
-        body = value[0] + _same_shape(draw, value[1:-1])
-        if kind != "card":
-            return body + draw.choice(string.digits)
-        return next(body + last for last in string.digits if luhn_remainder(body + last) == luhn_remainder(value))
-    for digits in ("0123456789abcdef", "0123456789ABCDEF"):
-        if set(value) <= set(digits) and not value.isdigit():
-            return "".join(draw.choices(digits, k=len(value)))
-    return _same_shape(draw, value)
-
-
-def luhn_remainder(number: str) -> int:
-    """0 for a card number whose check digit is right."""
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(number))) % 10
-
-
-def _settle_collisions(entities: DataFrame, key: bytes, store: Store) -> DataFrame:
-    """The ``attempt`` of each ``entity`` that could not keep its first. Of rivals for a free value, the least wins."""
-    pending = store(entities)
-    is_protected = ~(F.col("entity.value").isin(*GENDERS) & F.col("entity.kind").endswith("_name"))
-    taken = [pending.where(is_protected).select(F.col("entity.value").alias("candidate"))]
-    retries = pending.limit(0).withColumn("attempt", F.lit(0))
+def surrogate(key: bytes, entity: Entity) -> str:
+    """The value that stands for an entity unless something in the corpus is in its way."""
+    if entity.kind.endswith(("_name", "initial")):
+        return invented_name(key, entity)
+    ring = Ring(key, entity)
+    return ring.value_at((ring.position + 1) % ring.size)
+
+
+def _moved_values(entities: DataFrame, key: bytes, store: Store) -> DataFrame:
+    """The ``surrogate`` of each ``entity`` that does not get the very next value of its ring.
+
+    In the ring's order, each takes the first free value after it that no earlier one took, and the last ones step back
+    as far as the end of the ring requires. Running sums give that for all at once, however crowded the ring is.
+    """
+
+    def locate(entity: dict) -> tuple:
+        ring = Ring(key, Entity(**entity))
+        return ring.name, ring.size, ring.position
+
+    def value_at(entity: dict, position: int) -> tuple[str]:
+        digest = hashlib.blake2b(entity["value"].encode(), key=key, digest_size=8).hexdigest()
+        return (Ring(key, Entity(**entity)).value_at(position) if position >= 0 else f"[{entity['kind']}-{digest}]",)
+
+    placed = with_results(entities.select("entity"), locate, "ring binary, size long, position long", F.col("entity"))
+    rank, free_before = F.col("rank"), F.col("position") - F.col("rank") + 1
+    rings = ordered_groups(placed, ["ring"], ["position"]).with_running_sum("rank", F.lit(1))
+    rings = rings.with_total("real", F.lit(1)).with_running_max("lead", free_before - rank).to_frame()
+    # Which of the ring's free values the entity gets, counted from 1. Below that there is none left for it.
+    choice = rank + F.least(F.col("lead") + 1, F.col("size") - 2 * F.col("real"))
+    claims = store(rings.select("entity", "ring", "position", choice.alias("free"), free_before.alias("free_before")))
+    real = claims.select("ring", F.col("free_before").alias("free"), F.lit(1).alias("real_before"))
+    target = F.col("free") - 1 + F.col("real_before")
+    displaced = sums_before(claims, real, "ring", "free").where(target != F.col("position") + 1)
+    return with_results(displaced, value_at, "surrogate string", F.col("entity"), target).select("entity", "surrogate")
+
+
+def _moved_names(names: DataFrame, key: bytes, store: Store) -> list[DataFrame]:
+    """The ``surrogate`` of each name that another has taken, or whose kind the rest of the corpus knows better.
+
+    A name is what most of the documents that tell say it is. Of rivals for a free surrogate, the least wins.
+    """
+    best_known = F.max(F.struct(F.col("entity.kind") != "given_name", "count", "entity"))["entity"].alias("name")
+    people = names.groupBy("entity.value").agg(best_known, F.collect_list("entity").alias("entities"))
+    pending, remaining = materialize_counted(people, store)
+    taken, moves = pending.select(F.col("value").alias("surrogate")), []
     for attempt in count():
-        propose = partial(lambda number, entity: (surrogate(key, Entity(**entity), number),), attempt)
-        proposed = store(with_results(pending, propose, "candidate string", F.col("entity")))
-        winners = proposed.groupBy("candidate").agg(F.min("entity").alias("entity"))
-        for values in taken:
-            winners = winners.join(values, "candidate", "left_anti")
-        pending, remaining = materialize_counted(pending.join(winners, "entity", "left_anti"), store)
         if not remaining:
-            return retries.groupBy("entity").agg(F.max("attempt").alias("attempt"))
+            return moves
+        propose = partial(lambda number, name: (invented_name(key, Entity(**name), number),), attempt)
+        proposed = store(with_results(pending, propose, "surrogate string", F.col("name")))
+        firsts = proposed.groupBy("surrogate").agg(F.min("value").alias("value"))
+        winners = firsts.join(taken, "surrogate", "left_anti").select("value", F.lit(True).alias("has_won"))
+        judged = store(proposed.join(winners, "value", "left"))
+        settled = judged.where("has_won").withColumn("entity", F.explode("entities"))
+        moves.append(settled.where(F.lit(attempt > 0) | (settled.entity != settled.name)).select("entity", "surrogate"))
+        pending = judged.where(F.isnull("has_won")).select(pending.columns)
         # Every value proposed so far is a real one or has gone to a winner.
-        taken = [store(taken[0].union(proposed.select("candidate")))]
-        retries = retries.union(pending.withColumn("attempt", F.lit(attempt + 1)))
+        taken, remaining = taken.union(proposed.select("surrogate")), pending.count()
 
 
 def _distinct_entities(text: bytes) -> tuple[list[Entity]]:
     return (list({mention.entity for mention in find_mentions(text.decode(errors="replace"))}),)
 
 
-def _rewrite(key: bytes, raw: bytes, retried: list[dict] | None) -> tuple[str | None, list[tuple[str, int, int]]]:
+def _rewrite(key: bytes, raw: bytes, moved: list[dict] | None) -> tuple[str | None, list[tuple[str, int, int]]]:
     """The new text, or None if nothing changes, and where the surrogates stand in it."""
     text = raw.decode(errors="replace")
-    attempts = {Entity(row["kind"], row["value"]): row["attempt"] for row in retried or ()}
+    known = {Entity(row["kind"], row["value"]): row["surrogate"] for row in moved or ()}
     parts, spans, read, written = [], [], 0, 0
     for start, end, entity in find_mentions(text):
-        replacement = _styled(surrogate(key, entity, attempts.get(entity, 0)), text[start:end], entity)
+        if entity not in known:
+            known[entity] = surrogate(key, entity)
+        replacement = _styled(known[entity], text[start:end], entity.kind)
         parts += text[read:start], replacement
         written += start - read + len(replacement)
         spans.append((entity.kind, written - len(replacement), written))
@@ -143,58 +142,21 @@ def _rewrite(key: bytes, raw: bytes, retried: list[dict] | None) -> tuple[str |
     return "".join(parts) + text[read:] if spans else None, spans
 
 
-def _styled(value: str, mention: str, entity: Entity) -> str:
-    """A surrogate with the separators and the case of one mention."""
+def _styled(value: str, mention: str, kind: str) -> str:
+    """A surrogate written in the way of one mention."""
     if value.startswith("["):
         return value
-    if entity.kind in NUMBER_KINDS:
-        characters = iter(value)
-        return "".join(next(characters) if old.isalnum() else old for old in mention)
-    if entity.kind.endswith("_name"):
-        return value.upper() if mention.isupper() else value.title()
-    if entity.kind == "email" and len(value) == len(mention):
+    if kind in _SEPARATED_KINDS:
+        characters = reversed(value)
+        return "".join(next(characters, old) if old.isalnum() else old for old in reversed(mention))[::-1]
+    if kind == "ipv6":
+        groups = (group for group in value.split(":") if group != "0")
+        written = _NONZERO_GROUP.sub(lambda old: next(groups).zfill(len(old[0])), mention)
+        return written.upper() if mention.isupper() else written
+    if kind.endswith("_name"):
+        written = value.upper() if mention.isupper() else value.title()
+        written = written.replace("'", "’") if "’" in mention else written
+        return written[0].lower() + written[1:] if mention[0].islower() else written
+    if kind == "email" and len(value) == len(mention):
         return "".join(new.upper() if old.isupper() else new for new, old in zip(value, mention))
     return value
-
-
-def _same_shape(draw: random.Random, value: str) -> str:
-    """A digit for each digit and a letter of the same script and case for each letter."""
-
-    def another(character: str) -> str:
-        if not character.isalnum():
-            return character
-        if character.isascii():
-            return draw.choice(next(alphabet for alphabet in _ALPHABETS if character in alphabet))
-        consonants, vowels, _ = _SOUNDS.get(script_of(character), _SOUNDS["LATIN"])
-        letter = draw.choice(consonants + vowels)
-        return letter.upper() if character.isupper() else letter
-
-    return "".join(map(another, value))
-
-
-def _is_known_name(entity: Entity) -> bool:
-    return entity.kind == f"{GENDERS.get(entity.value)}_name"
-
-
-def _next_given_name(key: bytes, name: str) -> str:
-    """The name that follows in a keyed cycle through all names of the same script and gender."""
-    names = GIVEN_NAMES[script_of(name), GENDERS[name]].split()
-    cycle = sorted(names, key=lambda other: hashlib.blake2b(other.encode(), key=key).digest())
-    return cycle[(cycle.index(name) + 1) % len(cycle)]
-
-
-def _name(draw: random.Random, entity: Entity, attempt: int) -> str:
-    """An invented name that can be pronounced. It is about as long as the real one, and grows with the attempts."""
-    script = script_of(entity.value)
-    consonants, vowels, given_endings = _SOUNDS.get(script, _SOUNDS["LATIN"])
-    parts = []
-    for part in entity.value.split("-"):
-        if entity.kind == "family_name":
-            endings = (ending for by_gender in FAMILY_ENDINGS.get(script, {}).values() for ending in by_gender)
-            ending = next(filter(part.endswith, endings), "")
-        else:
-            ending = given_endings.get(entity.kind.removesuffix("_name"), "")
-        syllables = max(2, (len(part) - len(ending)) // 2) + attempt // 2
-        stem = "".join(draw.choice(consonants) + draw.choice(vowels) for _ in range(syllables))
-        parts.append(stem + draw.choice(consonants) + ending)
-    return "-".join(parts)

@@ -39,7 +39,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _LENGTH, _INTERCEPT = "<length>", "<intercept>"
 _TYPICAL_WORDS = 100
 _MIN_RATIO = 1.5
-_MAX_SWEEPS = 200
+_MAX_SWEEPS = 1000
 _TOLERANCE = 1e-2
 _RIDGE = 0.02
 
@@ -55,15 +55,14 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_features: int = 512,
     counterfactual_weight: float = 10.0,
     sparsity: float = 0.3,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit a model to the documents whose ``toxic`` label is 0 or 1, at most ``max_examples`` drawn by id.
 
-    Spark picks the ``max_features`` words and stems that point to toxicity most clearly, and encodes the examples and
-    their counterfactuals. Only that bounded matrix is collected. ``sparsity`` is the L1 penalty.
+    Spark finds all words and stems that point to toxicity, however many, and encodes the examples and their
+    counterfactuals. Only that sparse matrix of the sample is collected. The L1 penalty ``sparsity`` selects among them.
 
     Rows without an id or a label teach nothing. An id with both labels is toxic, and an id with several texts counts
     once. Without examples all weights are 0.
@@ -78,7 +77,7 @@ def train_toxicity_model(
         examples, example_count = materialize_counted(once, store)
         if not example_count:
             return ToxicityModel({})
-        features = [_INTERCEPT, _LENGTH, *_telling_features(examples, example_count, max_features)]
+        features = [_INTERCEPT, _LENGTH, *_telling_features(examples, example_count)]
         columns = {feature: column for column, feature in enumerate(features)}
         entries = "array<struct<column: int, value: float>>"
         encoded = with_results(
@@ -130,8 +129,8 @@ def _feature_values(words: Counter[str], beginnings: set[str]) -> dict[str, floa
     return {_INTERCEPT: 1.0, _LENGTH: length, **{feature: 1 + math.log(count) for feature, count in counts.items()}}
 
 
-def _telling_features(examples: DataFrame, example_count: int, max_features: int) -> list[str]:
-    """The features that toxic texts hold most clearly more often than others do.
+def _telling_features(examples: DataFrame, example_count: int) -> list[str]:
+    """The features that toxic texts hold clearly more often than others do, the clearest first.
 
     The ratio is taken at its lower confidence bound. Chance features would each add little, but a very long text
     holds them all.
@@ -145,7 +144,7 @@ def _telling_features(examples: DataFrame, example_count: int, max_features: int
     evidence = (lower_bound - math.log(_MIN_RATIO)) * F.sqrt(toxic)
     scored = counted.groupBy("feature").agg(toxic.alias("toxic"), evidence.alias("evidence"))
     best = scored.where((F.col("toxic") > 1) & (F.col("evidence") > 0)).orderBy(F.desc("evidence"), "feature")
-    return [row.feature for row in best.limit(max_features).collect()]
+    return [row.feature for row in best.select("feature").collect()]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,10 +194,11 @@ def _fit(matrix: pa.Table, width: int, counterfactual_weight: float, sparsity: f
     labels = matrix["toxic"].to_numpy()
     columns = list(zip(_by_column(matrix["values"], width), _by_column(matrix["changes"], width)))
     weights, logits, gaps = np.zeros(width), np.zeros(len(labels)), np.zeros(len(labels))
+    visited = range(width)
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
-        for column, ((rows, values), (paired, changes)) in enumerate(columns):
-            is_lexical = column > 1
+        for column in visited:
+            ((rows, values), (paired, changes)), is_lexical = columns[column], column > 1
             scores = 0.5 + np.tanh(logits[rows] / 2) / 2
             slope = values @ (scores - labels[rows]) + counterfactual_weight * changes @ gaps[paired]
             slope += _RIDGE * weights[column] + sparsity * is_lexical
@@ -207,6 +207,9 @@ def _fit(matrix: pa.Table, width: int, counterfactual_weight: float, sparsity: f
             weights[column] += step
             logits[rows] += step * values
             gaps[paired] += step * changes
-        if np.abs(weights - before).max() < _TOLERANCE:
+        is_settled = np.abs(weights - before).max() < _TOLERANCE
+        if is_settled and len(visited) == width:
             break
+        # Most weights stay 0, so they are looked at again only once the others have settled.
+        visited = range(width) if is_settled else np.flatnonzero(weights)
     return weights

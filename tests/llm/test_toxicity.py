@@ -1,7 +1,9 @@
 """The insults and the sentences about groups in here are made up for the tests."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 
 from orderloom.llm import jobs
@@ -45,6 +47,33 @@ def test_counterfactuals_remove_false_positives_on_neutral_mentions(spark, biase
     assert fair[0] < 0.5 and abs(fair[0] - fair[1]) < 0.05 and fair[2] > 0.9
 
 
+def test_the_fit_equals_a_dense_optimiser_of_the_same_loss(spark):
+    # Words this short have no stems, and "gay" and "het" can only be swapped for each other.
+    dice, words = np.random.default_rng(1), ["git", "oaf", "gay", "het"]
+    labels = dice.random(400) < 0.4
+    held = dice.random((400, 4)) < np.where(labels[:, None], [0.6, 0.4, 0.5, 0.3], [0.05, 0.1, 0.05, 0.05])
+    docs = documents(spark, [(n, " ".join(itertools.compress(words, row))) for n, row in enumerate(held)])
+    known = spark.createDataFrame(enumerate(map(int, labels)), LABELS)
+    model = train_toxicity_model(docs, known, counterfactual_weight=0.1, identity_terms=[("gay", "het")])
+
+    values = np.column_stack([np.ones(400), held])
+    changes, weights, lexical = values - values[:, [0, 1, 2, 4, 3]], np.zeros(5), np.arange(5) > 0
+    for _ in range(20_000):
+        slope = values.T @ (1 / (1 + np.exp(-values @ weights)) - labels) + 0.1 * changes.T @ (changes @ weights)
+        weights -= 0.004 * (slope + 0.02 * weights + 0.3 * lexical)
+        weights[lexical] = weights[lexical].clip(0)
+    assert [model.weights[name] for name in ("<intercept>", *words)] == pytest.approx(weights, abs=0.05)
+
+
+def test_each_of_a_thousand_insults_is_learned_and_a_long_clean_text_scores_low(spark):
+    dice = random.Random(3)
+    insults = ["".join(letters) for letters in itertools.product("bcfghjqwxz", repeat=3)]
+    rows = [(n, f"{prose(dice, 6)} {insults[n % 1000] if n < 8000 else ''}") for n in range(28_000)]
+    labels = spark.range(28_000).selectExpr("id AS doc_id", "int(id < 8000) AS toxic")
+    *abusive, clean = scores(spark, train_toxicity_model(documents(spark, rows), labels), *insults, prose(dice, 20_000))
+    assert min(abusive) > 0.7 and clean < 0.1
+
+
 def test_odd_rows_clashing_columns_and_abuse_at_the_very_end(spark, biased):
     model = train_toxicity_model(*biased)
     long = prose(random.Random(2), 20_000)

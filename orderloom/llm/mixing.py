@@ -15,7 +15,10 @@ _LOTS = 1024
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: the cycle, repeated over the sources in code point order with null last."""
+    """A ``weight`` for each ``source``: the cycle, repeated over the sources in code point order with null last.
+
+    Other input columns are ignored, and no rows give no rows.
+    """
     sources = docs.select("source").distinct()
     numbered = ordered_groups(sources, [], [F.col("source").isNull(), "source"]).with_running_sum("number", F.lit(1))
     weight = F.get(F.array(*map(F.lit, cycle)), ((F.col("number") - 1) % len(cycle)).cast("int"))
@@ -50,7 +53,10 @@ def plan_mix(
 
 
 def repeat_documents(planned: DataFrame) -> DataFrame:
-    """Each row of :func:`plan_mix` as often as its ``copies`` say, with the ``epoch`` of each copy from 1."""
+    """Each row of :func:`plan_mix` as often as its ``copies`` say, with the ``epoch`` of each copy from 1.
+
+    An input column named ``epoch`` is replaced, and no rows give no rows.
+    """
     return planned.where(F.col("copies") > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
 
 

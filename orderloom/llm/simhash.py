@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from orderloom.llm.texts import Words, row_key, spare_name, utf8, with_results
 from orderloom.llm.tiles import Forest, tile_pairs, with_first_reachable
+from orderloom.operators.frames import column
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import Store, materialize, materialize_counted, working_space
 
@@ -73,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     key, rank = spare_name("key"), spare_name("rank")
     keepers = classes.where(F.col("first") == F.col("first_reachable")).select(_as_text(F.col("first.key")).alias(key))
     # Spark applies this limit in every task before it shuffles, so a row that is repeated very often does no harm.
-    other_values = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")))
+    other_values = F.to_json(F.struct(*(column(name) for name in docs.columns if name != "text")))
     ranked = docs.withColumn(key, _as_text(row_key())).withColumn(rank, other_values)
     once = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank))).where(F.col(rank) == 1)
     return once.join(keepers, key, "left_semi").drop(key, rank)

@@ -1,10 +1,11 @@
+import itertools
 import random
 
 import numpy as np
 import pytest
 
 from orderloom.llm import jobs
-from orderloom.llm.languages import fit_shares, identify_languages, train_language_model
+from orderloom.llm.languages import fit_shares, identify_languages, select_languages, train_language_model
 from tests.llm.documents import SYLLABLES, documents, odd_rows, prose
 
 
@@ -49,6 +50,28 @@ def test_expectation_maximisation_finds_the_best_mixture():
     assert fit_shares(likelihoods)[1] == pytest.approx(best, abs=1e-3)
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_the_language_set_is_the_best_of_all_sets(seed):
+    dice, penalty = np.random.default_rng(seed), 15
+    written_in = dice.choice(5, size=60, p=dice.dirichlet([0.4] * 5))
+    scores = dice.standard_normal((60, 5)) + 6 * np.eye(5)[written_in]
+
+    def penalised(languages):
+        shares, likelihoods = np.full(len(languages), 1 / len(languages)), np.exp(scores[:, languages])
+        for _ in range(200):
+            shares *= (likelihoods.T / (likelihoods @ shares)).mean(axis=1)
+        return np.log(likelihoods @ shares).sum() - penalty * len(languages)
+
+    sets = [list(chosen) for size in range(1, 6) for chosen in itertools.combinations(range(5), size)]
+    assert sorted(select_languages(scores, scores.sum(axis=0).argmax(), penalty)[0]) == max(sets, key=penalised)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    twins = train_language_model(documents(spark, [(1, "kalo mitu", "zz"), (2, "kalo mitu", "mm")]))
+    [found] = identify(spark, twins, "kalo mitu")
+    assert (found.lang_pred, found.score) == ("mm", pytest.approx(0.5))
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     found = identify_languages(documents(spark, odd_rows(), "score", "result", "_0"), model).collect()
     assert len(found) == len(odd_rows()) and all(0 <= row.score <= 1 and row.result == "other" for row in found)

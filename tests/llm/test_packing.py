@@ -52,6 +52,12 @@ def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
     assert [window.fill for window in packer.open] == [5]
 
 
+def test_of_windows_that_fit_equally_well_the_one_filled_last_is_taken():
+    packer = BestFit(capacity=10, max_open=2)
+    *_, [closed] = (packer.place(item, size) for item, size in (("first", 6), ("last", 6), ("rest", 4)))
+    assert closed.items == [("last", 0), ("rest", 6)]
+
+
 def test_every_id_of_odd_rows_lies_in_one_piece(spark):
     dice = random.Random(1)
     rows = odd_rows() + [(number, prose(dice, dice.randrange(60))) for number in range(300)]

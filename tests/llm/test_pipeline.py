@@ -19,7 +19,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     dice = random.Random(1)
     clean = [(n, prose(dice, 80, lang), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb", "cc"] * 20)]
     planted = [(100, clean[0][1].upper(), "aa", "s0"), (101, prose(dice, 80) + " ann@example.com", "aa", "s1")]
-    docs = documents(spark, clean + planted + odd_rows(), "score", "surrogates", "copies", "epoch", "a.b")
+    docs = documents(spark, clean + planted + odd_rows(), "score", "surrogates", "copies", "epoch", "a.b", "a``b")
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     identified, distinct, private, mixed, packed = stage_results(spark, docs)
 
@@ -43,6 +43,13 @@ def test_every_stage_takes_odd_rows_without_labels(spark):
     assert identified.count() == len(odd_rows()) and not packed.isEmpty()
 
 
+def test_a_language_score_right_at_the_limit_passes(spark, monkeypatch):
+    score = corpus_pipeline.MIN_LANGUAGE_SCORE - F.col("doc_id") * 1e-12
+    monkeypatch.setattr(corpus_pipeline, "identify_languages", lambda docs, _: docs.withColumn("score", score))
+    docs = documents(spark, [(0, "kalo", "aa"), (1, "kalo", "aa")])
+    assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == [0]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

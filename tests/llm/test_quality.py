@@ -70,6 +70,15 @@ def test_false_rejection_is_limited_in_every_stratum_though_bad_documents_pull_t
     assert max(rejected.values()) <= 0.05 and sum(rejected.values()) > 0.1
 
 
+def test_a_document_exactly_at_a_cutoff_passes_whatever_its_other_columns_are_named(spark):
+    holdout = signals_with(spark, [(number, "aa", 250 * (number % 2), 1 - number % 2) for number in range(400)])
+    # Rung 20 allows 50 symbols in 1000 characters.
+    cutoffs = calibrate_cutoffs(holdout, holdout.select("doc_id", "quality")).withColumn("rung", F.lit(20))
+    signals = signals_with(spark, [(1, "aa", 50, 1), (2, "aa", 51, 1)]).withColumn("_found_key", F.lit("other"))
+    verdicts = apply_cutoffs(signals, cutoffs).select("doc_id", "kept", "_found_key")
+    assert_same_rows(verdicts, [(1, True, "other"), (2, False, "other")])
+
+
 def test_junk_goes_and_clean_documents_stay_beyond_the_holdout(spark, large_sample_dir):
     signals = with_signals(jobs.read_table(spark, large_sample_dir, "documents")).where("NOT base_failed").cache()
     labels = jobs.read_table(spark, large_sample_dir, "labels")

@@ -13,6 +13,7 @@ from orderloom.llm.mixing import cyclic_weights, plan_mix, repeat_documents
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.llm.surrogates import replace_personal_data
 from orderloom.llm.texts import spare_name, word_count
+from orderloom.operators.frames import column
 from orderloom.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -90,7 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _set_aside(docs: DataFrame, others: str) -> DataFrame:
     """The columns that operators read, and all but the text in one struct, where no result can overwrite them."""
     read = [name for name in ("doc_id", "text", "source") if name in docs.columns]
-    return docs.select(*read, F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")).alias(others))
+    return docs.select(*read, F.struct(*(column(name) for name in docs.columns if name != "text")).alias(others))
 
 
 def _restore(rows: DataFrame, others: str, columns: list[str]) -> DataFrame:

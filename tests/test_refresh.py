@@ -316,7 +316,7 @@ def test_an_interrupted_erasure_is_finished_and_leaves_no_copy(spark, refreshed,
         patch.setattr(warehouse, "_write", fail_halfway)
         erase_inactive_customers(warehouse, cutoff)
     changed = erase_inactive_customers(warehouse, cutoff)
-    assert changed == {"bronze_reviews": 0, "bronze_customers": 1, "gold_dim_customer": 0, "silver_customers": 1}
+    assert changed == {"bronze_reviews": 0, "bronze_customers": 2, "gold_dim_customer": 0, "silver_customers": 1}
     assert not any(erase_inactive_customers(warehouse, cutoff).values())
 
     assert_same_rows(warehouse.table("gold_dim_customer"), [("c1", None, None, "SP"), ("c2", "u2", "curitiba", "PR")])

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import column, input_bytes, is_small, shuffle_partitions
+from orderloom.operators.frames import column, input_bytes, is_small, quoted, shuffle_partitions
 from orderloom.operators.keys import is_among
 from orderloom.sources.scratch import materialize, materialize_counted
 
@@ -20,7 +20,8 @@ _MIN_HOT_SHARE = 1 / 5000
 # About so many rows of a key that is just hot are sampled. The sample decides how work is divided, not what is found.
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _ASSUMED_BYTES_PER_ROW = 50
-_ORIGIN = "_star_origin"
+_MAX_HASHED_BYTES = 32 << 20
+_ORIGIN, _ASIDE = "_star_origin", "_star_aside"
 
 
 class Dimension(NamedTuple):
@@ -49,7 +50,7 @@ def star_join(fact: DataFrame, dimensions: Sequence[Dimension], keys_from: DataF
             known = sample.select(*map(column, rows.columns)).distinct() if is_sampled else rows
             joined = _split_join(joined, Dimension(rows, key), known, hot[key], spread)
         else:
-            joined = joined.join(rows if key in large else F.broadcast(rows), key, "left")
+            joined = joined.join(_unsorted_if_it_fits(rows) if key in large else F.broadcast(rows), key, "left")
     return joined.drop(_ORIGIN) if hot else joined
 
 
@@ -80,18 +81,28 @@ def _hot_keys(fact: DataFrame, dimensions: Sequence[Dimension], keys: list[str])
 
 
 def _split_join(fact: DataFrame, dimension: Dimension, known: DataFrame, hot: list, spread: Column) -> DataFrame:
-    """Hot rows take their columns from a broadcast, and cross the shuffle under scattered keys that find nothing."""
+    """Hot rows cross the shuffle under scattered keys that find nothing, and take their columns from a broadcast."""
     rows, key = dimension
-    added = [name for name in rows.columns if name != key]
     is_hot, named = is_among(key, hot), [value for value in hot if value is not None]
     scattered = F.pmod(spread, F.lit(2**31)).try_cast(fact.schema[key].dataType)
-    cold_key = F.when(is_hot, scattered).otherwise(column(key))
-    cold_rows = rows.toDF(*(f"_cold_{name}" for name in rows.columns))
-    joined = fact.join(cold_rows, (cold_key == column(f"_cold_{key}")) & ~is_hot, "left")
-    found = {name: column(f"_cold_{name}") for name in added}
+    # A hot row's real key waits in a struct, which is null in the other rows and takes no room there.
+    aside = {key: F.when(is_hot, scattered).otherwise(column(key)), _ASIDE: F.when(is_hot, F.struct(column(key)))}
+    cold_rows = _unsorted_if_it_fits(rows.toDF(*(f"_cold_{name}" for name in rows.columns)))
+    joined = fact.withColumns(aside).join(cold_rows, (column(key) == column(f"_cold_{key}")) & F.isnull(_ASIDE), "left")
+    found = {name: column(f"_cold_{name}") for name in rows.columns if name != key}
     if named:
         # Fewer than 1 / _MIN_HOT_SHARE rows.
         hot_rows = known.where(is_among(key, named)).toDF(*(f"_hot_{name}" for name in rows.columns))
-        joined = joined.join(F.broadcast(hot_rows), column(key) == column(f"_hot_{key}"), "left")
+        joined = joined.join(F.broadcast(hot_rows), F.col(_ASIDE)[key] == column(f"_hot_{key}"), "left")
         found = {name: F.coalesce(column(f"_hot_{name}"), value) for name, value in found.items()}
-    return joined.select(*map(column, fact.columns), *(value.alias(name) for name, value in found.items()))
+    restored = {key: F.when(F.isnull(_ASIDE), column(key)).otherwise(F.col(_ASIDE)[key])}
+    return joined.withColumns(restored | found).selectExpr(*map(quoted, [*fact.columns, *found]))
+
+
+def _unsorted_if_it_fits(rows: DataFrame) -> DataFrame:
+    """Ask for a hash join, which spares the fact its sort, if a partition of the dimension is known to be small.
+
+    Each key is there once, so all partitions are about as large.
+    """
+    size, room = input_bytes(rows), _MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession)
+    return rows.hint("shuffle_hash") if size is not None and size <= room else rows

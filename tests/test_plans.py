@@ -82,5 +82,5 @@ def test_every_join_of_the_item_fact_spreads_a_key_with_a_third_of_the_rows(spar
     }
     with configured(NO_BROADCASTS):
         plan = plan_of(open_tables(spark, write_tables(tmp_path, tables))["gold_fact_order_items"])
-    scattered = re.findall(r"Left keys \[1\]: \[CASE WHEN .*xxhash64.*\nRight keys \[1\]: \[_cold_(\w+)#", plan)
+    scattered = re.findall(r"Right keys \[1\]: \[_cold_(\w+)#.*\n.*\nJoin condition: isnull\(_star_aside", plan)
     assert sorted(scattered) == ["customer_id", "order_id", "product_id", "seller_id"]

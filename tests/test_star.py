@@ -77,10 +77,12 @@ def test_each_input_is_read_at_most_once_more(spark, configured, silver):
     assert passes.keys() == silver.keys() and max(passes.values()) == 2
 
 
-def test_only_the_fact_is_shuffled_and_only_hot_rows_are_broadcast(configured, silver):
+@pytest.mark.parametrize("join, hashed_bytes", [("ShuffledHashJoin", 1 << 20), ("SortMergeJoin", 1)])
+def test_only_the_fact_is_shuffled_and_only_hot_rows_are_broadcast(configured, silver, monkeypatch, join, hashed_bytes):
+    monkeypatch.setattr("orderloom.operators.star._MAX_HASHED_BYTES", hashed_bytes)
     with configured(NO_BROADCASTS):
         plan = plan_of(item_fact(**silver))
-    assert len(re.findall(r"\) SortMergeJoin", plan)) == len(re.findall(r"\) BroadcastHashJoin", plan)) == 4
+    assert len(re.findall(rf"\) {join}", plan)) == len(re.findall(r"\) BroadcastHashJoin", plan)) == 4
     assert plan.count("SelectedBucketsCount: 4 out of 4") == 4 and "hashpartitioning(_cold" not in plan
 
 

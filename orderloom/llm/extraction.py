@@ -137,34 +137,33 @@ def _article(nodes: list[Node], measures: dict[int, Measure]) -> tuple[list[int]
     path = [max(scores, key=scores.get)]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
-    best, threshold = measures[path[0]], min(measures[index].density for index in path)
-
-    # The headline and the lead often stand just outside the densest container.
+    threshold = min(measures[index].density for index in path)
     if whole := [index for index in path if nodes[index].tag == "article"]:
         return whole[:1], threshold
-    titled = (index for index in path[:-1] if measures[index].headlines)
-    main = next((index for index in titled if _is_little_more(measures[index], best)), path[0])
 
-    def is_part(index: int) -> bool:
-        node, densest, found = nodes[index], nodes[path[0]], measures[index]
-        is_alike = (node.tag, node.text) == (densest.tag, densest.text) and (node.text or node.tag == "section")
-        is_rich = found.children > 1 and found.density_sum >= _MIN_PART_SHARE * scores[path[0]]
-        return index in scores and index not in around and bool(is_alike or is_rich)
+    # Without its furniture the body can be as dense as the article, half of which would then fall short of it.
+    lowest = min(threshold, measure(nodes, list(range(len(nodes))))[0].density)
+    densest, around, roots = nodes[path[0]], set(path[1:]), []
 
     def is_passed_over(index: int) -> bool:
-        return index not in measures or measures[index].density < threshold or (roots and index < nodes[roots[-1]].end)
+        return index not in scores or measures[index].density < lowest or (roots and index < nodes[roots[-1]].end)
 
-    roots, around = [], set(path)
-    for index in _walk(nodes, 0, is_passed_over):
-        if index == main or is_part(index):
+    for index in _walk(nodes, 0, lambda index: index not in around and is_passed_over(index)):
+        node, found = nodes[index], measures[index]
+        is_alike = (node.tag, node.text) == (densest.tag, densest.text) and (node.text or node.tag == "section")
+        is_rich = found.children > 1 and found.density_sum >= _MIN_PART_SHARE * scores[path[0]]
+        if index not in around and (node is densest or is_alike or is_rich):
             roots.append(index)
-    return roots, threshold
+    return _with_headline(nodes, measures, path, roots), threshold
 
 
-def _is_little_more(outer: Measure, inner: Measure) -> bool:
-    """Whether a container adds less text than the one inside it has, and mostly outside of links."""
-    added = outer.chars - inner.chars
-    return added <= inner.chars and 2 * (outer.link_chars - inner.link_chars) <= added
+def _with_headline(nodes: list[Node], measures: dict[int, Measure], path: list[int], roots: list[int]) -> list[int]:
+    """Headline and lead often stand just outside. Their container is taken if it adds little, and little in links."""
+    titled = next((index for index in path[:-1] if measures[index].headlines), path[0])
+    inside = {root for root in roots if titled <= root < nodes[titled].end}
+    held = sum(measures[root].chars for root in inside)
+    added_links = measures[titled].link_chars - sum(measures[root].link_chars for root in inside)
+    return sorted(set(roots) - inside | {titled}) if 2 * added_links <= measures[titled].chars - held <= held else roots
 
 
 def _without_furniture(nodes: list[Node]) -> list[int]:

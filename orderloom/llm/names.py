@@ -56,7 +56,8 @@ _NO_PEOPLE = frozenset(
     "act agency agreement airport association avenue bank center centre church city college commons company corp "
     "corporation council county court department east foundation group hospital hotel inc institute island kingdom "
     "lake license limited ltd ministry mount museum national new north office party policy public republic reserved "
-    "rights river road san school service services south square states street terms union united university west".split()
+    "rights river road san school service services south square states street terms union united university "
+    "west".split()
 )
 _BEFORE_PERSON = re.compile(r"(?i)\b(?:dear|hello|named|signed|regards,|sincerely,|name is|name:|author:)\s+\Z")
 _BEFORE_THING = re.compile(r"(?i)\b(?:a|an|the|this|in|at|near|das|dem|den|der|des|die|eine?|im|el|la|los|les?|en) \Z")

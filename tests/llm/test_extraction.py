@@ -14,7 +14,7 @@ from orderloom.llm.markup import parse
 from tests.comparing import assert_same_rows
 from tests.llm.documents import prose, words_of
 
-# Pages around a title and an article's two halves. Those after the first three give no hint by tags or names.
+# Pages around a title and an article's two halves. Those after the first four give no hint by tags or names.
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1>{menu}</header><div role=alert>{line}</div><main><article><header><h1>{title}"
     "</h1></header><div>{first}<aside>{line}</aside>{second}</div><article>{talk}</article><footer>{line}</footer>"
@@ -23,6 +23,8 @@ LAYOUTS = {
     "<div class=entry>{first}<div class='box ad-slot'>{line}</div>{second}</div></div><ol class=comment-list>{talk}"
     "</ol><div id=sidebar_left>{talk}</div></div>",
     "in a form": "<form><nav>{menu}</nav><div><h1>{title}</h1>{first}{second}</div><div hidden>{talk}</div></form>",
+    "sections": "<nav>{menu}</nav><div><h1>{title}</h1><div><section>{first}</section><section>{second}</section>"
+    "</div></div><footer>{line}{menu}</footer>",
     "plain": "<div>{menu}</div><div>{line}</div><div><div><h1>{title}</h1>{first}{second}</div><div>{teasers}</div>"
     "</div><div><p>{line}</p>{menu}</div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{first}{second}<td>{teasers}<tr><td>{line}</table>",

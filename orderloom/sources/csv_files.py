@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import narrowest_type
 from orderloom.operators.frames import column, input_bytes, quoted

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.changes.erasure import erase_inactive_customers
 from orderloom.jobs import BATCH_JOBS, STREAMS
+from orderloom.operators.frames import labels
 from orderloom.plans.bronze import DECLARED_MANIFEST, DEFAULT_MANIFEST, Manifest, Source
 from orderloom.plans.compaction import ROWS_PER_FILE, compact_facts, fact_files, sort_for_loads
+from orderloom.plans.drilldown import order_details
 from orderloom.plans.export import export_gold
 from orderloom.plans.incremental import load_in_batches
 from orderloom.plans.keyed_star import ATTRIBUTES, load_star, member_sales
@@ -49,7 +51,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
     ready = DECLARED_MANIFEST if options.declared else DEFAULT_MANIFEST
     manifest = _read_manifest(options.manifest) if options.manifest else ready
-    refresh(warehouse, options.landing_dir, manifest, options.load_id)
+    rows_per_file = options.rows_per_file if options.by_month or options.for_loads else None
+    refresh(warehouse, options.landing_dir, manifest, options.load_id, rows_per_file=rows_per_file)
+    if options.for_loads:
+        sort_for_loads(warehouse, rows_per_file)
     return inventory(warehouse)
 
 
@@ -86,6 +91,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return fact_files(warehouse)
 
 
+def _orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    order_ids = labels(spark, [{"order_id": order_id} for order_id in options.order_ids])
+    return order_details(open_tables(spark, options.data_dir), order_ids).orderBy("order_id", "order_item_id")
+
+
 def _star(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, tables = _warehouse(spark, options), open_tables(spark, options.data_dir)
     load_star(warehouse, tables["gold_fact_order_items"], {name: tables[f"gold_dim_{name}"] for name in ATTRIBUTES})
@@ -152,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     manifests.add_argument("--declared", action="store_true", help="take the agreed columns and types, refuse others")
     manifests.add_argument("--manifest", type=Path, help="JSON object of file names and their tables or sources")
     refreshing.add_argument("--load-id", help="a name for this export; a rerun with it keeps the finished tables")
+    refreshing.add_argument("--by-month", action="store_true", help="write both facts as compact would leave them")
 
     loading = command("load", _load, "carry files that landed since the export through all three layers")
     loading.add_argument("data_dir", help="folder with landing_files.parquet")
@@ -160,8 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "fail if a table is missing, half-written or at odds with the layer before")
     command("migrate", _migrate, "convert the stored tables to another format").add_argument("target_format")
     compacting = command("compact", _compact, "store both facts as few sorted files per purchase month")
-    compacting.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="at most (default: %(default)s)")
-    compacting.add_argument("--for-loads", action="store_true", help="also sort the tables that loads look keys up in")
+    for sorting in (refreshing, compacting):
+        sorting.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="at most (default: %(default)s)")
+        sorting.add_argument("--for-loads", action="store_true", help="also sort the tables that loads look keys up in")
+    finding = command("orders", _orders, "show some orders with all their items", needs_warehouse=False)
+    finding.add_argument("data_dir", help="folder of raw Parquet tables, or a refreshed warehouse")
+    finding.add_argument("order_ids", nargs="+", metavar="order_id")
     keying = command("star", _star, "load the star schema whose integer keys last from load to load")
     keying.add_argument("data_dir", help="folder of raw Parquet tables, or a refreshed warehouse")
     erasing = command("erase", _erase, "erase the details of people whose last purchase is before a day")

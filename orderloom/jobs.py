@@ -15,7 +15,7 @@ from orderloom.analytics import (
 from orderloom.changes import as_of, diff, history, mart, orders
 from orderloom.models import delivery as delivery_models
 from orderloom.models import demand, features, freight, recommendations, segments, sentiment, topics
-from orderloom.plans import export, publish, reports
+from orderloom.plans import drilldown, export, publish, reports
 from orderloom.quality import (
     keys,
     landing,
@@ -54,6 +54,7 @@ BATCH_JOBS = {
         reports.top_categories,
         reports.delivery_kpis,
         reports.sql_over_gold,
+        drilldown.month_close,
         export.gold_csv_export,
         landing.csv_scan_multiline,
         landing.csv_infer_schema,

@@ -12,7 +12,7 @@ from orderloom.functions.money import total
 from orderloom.operators.frames import stack
 from orderloom.plans.gold import with_month
 from orderloom.plans.migration import reads_back_as
-from orderloom.plans.refresh import revenue_sql
+from orderloom.plans.refresh import monthly_layout, revenue_sql
 from orderloom.plans.tables import FACTS
 from orderloom.sources.layout import Layout
 from orderloom.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def compact_facts(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> N
     The facts gain the column ``year_month``, and a filter on it opens only that month's files. Null is a month too.
     Later refreshes and loads keep this layout.
     """
-    layout = Layout.sorted("order_id", rows_per_file, partition_by="year_month")
+    layout = monthly_layout(rows_per_file)
 
     def compact(name: str) -> None:
         rows = with_month(warehouse.attach(name))

@@ -43,6 +43,7 @@ def refresh(
     manifest: bronze.Manifest = bronze.DEFAULT_MANIFEST,
     load_id: str | None = None,
     check: Callable[[str, DataFrame], None] | None = None,
+    rows_per_file: int | None = None,
 ) -> dict[str, int]:
     """Replace the 9 bronze, 7 silver and 8 gold tables, and return their row counts.
 
@@ -51,18 +52,27 @@ def refresh(
     and the second one keeps the tables that the first completed, unless a file has been corrected in between.
 
     Readers find each table's old rows until its new ones are complete. ``check`` gets the name and those new rows
-    before that, and can keep them from being published by raising. Facts that are laid out by month stay so.
+    before that, and can keep them from being published by raising.
+
+    With ``rows_per_file``, both facts are written in the :func:`monthly_layout` at once and need no compaction. Facts
+    that are laid out by month stay so without it.
     """
+    fact_layout = None if rows_per_file is None else monthly_layout(rows_per_file)
     load_id = load_id and f"{load_id}_{bronze.fingerprint(warehouse.spark, landing_dir, manifest)}"
     row_counts = bronze.ingest(warehouse, landing_dir, manifest, load_id, check)
     for stage in (SILVER, STAR_SCHEMA, MARTS):
         recipes = Tables(warehouse.table, stored=row_counts).recipes(stage)
-        layouts = {name: _layout(warehouse, name, row_counts) for name in stage}
+        layouts = {name: _layout(warehouse, name, row_counts, fact_layout) for name in stage}
         by_month = {name: partial(_with_month, recipes[name]) for name in stage if layouts[name].partition_by}
         row_counts |= warehouse.replace_all(recipes | by_month, load_id, layouts, check)
     return row_counts
 
 
+def monthly_layout(rows_per_file: int) -> Layout:
+    """For a fact: a folder per purchase month, with few files that are each sorted by order."""
+    return Layout.sorted("order_id", rows_per_file, partition_by="year_month")
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Every table of the namespace with its layer, its stored rows and its revenue, to compare across layers."""
 
@@ -106,12 +116,14 @@ def revenue_sql(name: str) -> str:
     return f"{total_sql(_REVENUE_COLUMN[name]) if name in _REVENUE_COLUMN else 'double(NULL)'} AS revenue"
 
 
-def _layout(warehouse: Warehouse, name: str, row_counts: Mapping[str, int]) -> Layout:
+def _layout(warehouse: Warehouse, name: str, row_counts: Mapping[str, int], fact_layout: Layout | None) -> Layout:
     spark = warehouse.spark
     if name in _JOINED_BY:
         source, key = _JOINED_BY[name]
         if row_counts.get(source, 0) >= MIN_ROWS_PER_BUCKET * shuffle_partitions(spark):
             return Layout.bucketed(spark, key)
+    elif name in FACTS and fact_layout:
+        return fact_layout.sized_for(spark, row_counts[FACTS[name]])
     elif name in FACTS and (entry := warehouse.entry(name)) and entry.layout.rows_per_file:
         return entry.layout.sized_for(spark, row_counts[FACTS[name]])
     return Layout()

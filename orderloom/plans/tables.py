@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import day_number, year_month
 from orderloom.functions.parsing import read_columns
 from orderloom.operators.joins import lookup
+from orderloom.operators.keys import is_among
 from orderloom.plans import gold, silver
 from orderloom.sources.raw import COLUMNS, EXPORT_SOURCES, read_raw
 from orderloom.sources.warehouse import Warehouse, stored_tables
@@ -64,9 +65,18 @@ class Tables:
         return self._read(name).drop("year_month") if name in FACTS else self._read(name)
 
     def of_month(self, fact: str, month: str) -> DataFrame:
-        """A fact's rows of one ``yyyy-MM``. If it is stored by month, only that month's files are opened."""
-        rows = self._read(fact) if fact in self._stored else self[fact]
-        return gold.with_month(rows).where(F.col("year_month") == month).drop("year_month")
+        """A fact's rows of one ``yyyy-MM``, with all its columns."""
+        columns = gold.ITEM_FACT_COLUMNS if fact == "gold_fact_order_items" else gold.ORDER_FACT_COLUMNS
+        return self.of_months(fact, [month], *columns).drop("year_month")
+
+    def of_months(self, fact: str, months: Collection[str | None], *columns: str) -> DataFrame:
+        """``year_month`` and these columns of a fact's rows of some months, of which None is that without a date.
+
+        If the fact is stored by month, only their files are opened. If it is not stored, only the needed joins run.
+        """
+        derive = self.item_fact if fact == "gold_fact_order_items" else self.order_fact
+        rows = self._read(fact) if fact in self._stored else derive(*dict.fromkeys(("purchase_date", *columns)))
+        return gold.with_month(rows).where(is_among("year_month", months)).select("year_month", *columns)
 
     def recipes(self, names: Iterable[str]) -> dict[str, Callable[[], DataFrame]]:
         """For each named silver or gold table, a function that derives it."""

@@ -8,7 +8,7 @@ the loss (Garg et al., "Counterfactual fairness in text classification through r
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from zlib import crc32
@@ -38,6 +38,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LENGTH, _INTERCEPT = "<length>", "<intercept>"
 _TYPICAL_WORDS = 100
+_REMEMBERED_WORDS = 1 << 16
 _MIN_RATIO = 1.5
 _MAX_SWEEPS = 1000
 _TOLERANCE = 1e-2
@@ -80,9 +81,8 @@ def train_toxicity_model(
         features = [_INTERCEPT, _LENGTH, *_telling_features(examples, example_count)]
         columns = {feature: column for column, feature in enumerate(features)}
         entries = "array<struct<column: int, value: float>>"
-        encoded = with_results(
-            examples, partial(_encode, columns, swaps), f"values {entries}, changes {entries}", F.col("text")
-        )
+        encode = partial(_encode, _Vocabulary(features), columns, swaps)
+        encoded = with_results(examples, encode, f"values {entries}, changes {entries}", F.col("text"))
         matrix = encoded.drop("text").toArrow().sort_by("doc_id")
     weights = _fit(matrix, len(features), counterfactual_weight, sparsity)
     return ToxicityModel({feature: weight for feature, weight in zip(features, weights.tolist()) if weight})
@@ -95,10 +95,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     An input column named ``score`` is replaced, and no rows give no rows.
     """
     weights = dict(model.weights)
-    beginnings = _beginnings(weights)
+    vocabulary = _Vocabulary(weights)
 
     def score(text: bytes) -> tuple[float]:
-        values = _feature_values(_words(text), beginnings)
+        values = vocabulary.values(_words(text))
         logit = sum(weights.get(feature, 0.0) * value for feature, value in values.items())
         return (0.5 + math.tanh(logit / 2) / 2,)
 
@@ -109,24 +109,33 @@ def _words(text: bytes) -> Counter[str]:
     return Counter(_LETTERS.findall(text.decode(errors="replace").lower()))
 
 
-def _features_of(word: str) -> list[str]:
-    return [word, *(f"{word[:length]}-" for length in _STEM_LENGTHS if length <= len(word))]
+class _Vocabulary:
+    """The words and stems in use. Finding them in a text costs the same however many there are."""
 
+    def __init__(self, features: Iterable[str]):
+        self._features = set(features)
+        # What a word must begin with to have one of the features. Many words can be passed over by it.
+        self._beginnings = {feature[: _STEM_LENGTHS[0]] for feature in self._features}
+        self._remembered: dict[str, tuple[str, ...]] = {}
 
-def _beginnings(features: Mapping[str, object]) -> set[str]:
-    """What a word must begin with to have one of the features. Most words can be passed over by it."""
-    return {feature[: _STEM_LENGTHS[0]] for feature in features}
+    def values(self, words: Counter[str]) -> dict[str, float]:
+        """The value of each feature that a text with these words has."""
+        counts: Counter[str] = Counter()
+        shortest, beginnings = _STEM_LENGTHS[0], self._beginnings
+        for word in [word for word in words if word[:shortest] in beginnings]:
+            for feature in self._features_of(word):
+                counts[feature] += words[word]
+        # Only a long text is made less suspect by its length: it holds more words by chance.
+        length = math.log(max(words.total() / _TYPICAL_WORDS, 1))
+        return {_INTERCEPT: 1.0, _LENGTH: length, **{feature: 1 + math.log(count) for feature, count in counts.items()}}
 
-
-def _feature_values(words: Counter[str], beginnings: set[str]) -> dict[str, float]:
-    counts: Counter[str] = Counter()
-    shortest = _STEM_LENGTHS[0]
-    for word in [word for word in words if word[:shortest] in beginnings]:
-        for feature in _features_of(word):
-            counts[feature] += words[word]
-    # Only a long text is made less suspect by its length: it holds more words by chance.
-    length = math.log(max(words.total() / _TYPICAL_WORDS, 1))
-    return {_INTERCEPT: 1.0, _LENGTH: length, **{feature: 1 + math.log(count) for feature, count in counts.items()}}
+    def _features_of(self, word: str) -> tuple[str, ...]:
+        if word not in self._remembered:
+            if len(self._remembered) >= _REMEMBERED_WORDS:
+                self._remembered.clear()
+            stems = [f"{word[:length]}-" for length in _STEM_LENGTHS if length <= len(word)]
+            self._remembered[word] = tuple(filter(self._features.__contains__, (word, *stems)))
+        return self._remembered[word]
 
 
 def _telling_features(examples: DataFrame, example_count: int) -> list[str]:
@@ -159,20 +168,21 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch([*columns, pa.array(texts.values(), pa.int64())], ["feature", "label", "texts"])
 
 
-def _encode(columns: Mapping[str, int], swaps: Mapping[str, Sequence[str]], text: bytes) -> tuple[list, list]:
+def _encode(
+    vocabulary: _Vocabulary, columns: Mapping[str, int], swaps: Mapping[str, Sequence[str]], text: bytes
+) -> tuple[list, list]:
     """The non-zero feature values of a text, and how they change when each group in it is swapped for another."""
-    words, beginnings = _words(text), _beginnings(columns)
-    values = _feature_values(words, beginnings)
+    words = _words(text)
+    values = vocabulary.values(words)
     changes: dict[str, float] = {}
     if named := words.keys() & swaps.keys():
         swapped = Counter({word: count for word, count in words.items() if word not in named})
         for term in named:
             swapped[swaps[term][crc32(text) % len(swaps[term])]] += words[term]
-        others = _feature_values(swapped, beginnings)
+        others = vocabulary.values(swapped)
         changes = {feature: values.get(feature, 0.0) - others.get(feature, 0.0) for feature in values | others}
     return tuple(
-        [(columns[feature], value) for feature, value in found.items() if value and feature in columns]
-        for found in (values, changes)
+        [(columns[feature], value) for feature, value in found.items() if value] for found in (values, changes)
     )
 
 

@@ -2,11 +2,12 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from orderloom.llm import jobs
+from orderloom.llm import jobs, toxicity
 from orderloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.documents import documents, odd_rows, prose
 
@@ -74,6 +75,17 @@ def test_each_of_a_thousand_insults_is_learned_and_a_long_clean_text_scores_low(
     assert min(abusive) > 0.7 and clean < 0.1
 
 
+def test_features_are_found_alike_however_few_words_are_remembered(monkeypatch):
+    features = ["dimwit", "dimw-", "numbsku-", "oaf"]
+    words = Counter(dimwit=2, dimwits=1, numbskull=1, numb=4, oaf=1, oafs=9)
+    expected = {"dimwit": 1 + np.log(2), "dimw-": 1 + np.log(3), "numbsku-": 1, "oaf": 1}
+    for remembered in (1, 100):
+        monkeypatch.setattr(toxicity, "_REMEMBERED_WORDS", remembered)
+        vocabulary = toxicity._Vocabulary(features)
+        for _ in range(2):
+            assert vocabulary.values(words) == pytest.approx({"<intercept>": 1, "<length>": 0, **expected})
+
+
 def test_odd_rows_clashing_columns_and_abuse_at_the_very_end(spark, biased):
     model = train_toxicity_model(*biased)
     long = prose(random.Random(2), 20_000)

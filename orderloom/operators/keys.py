@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import is_small, quoted
 from orderloom.operators.joins import join_null_safe
+from orderloom.session import KEYS_PER_LIST_SETTING
 
 # Up to this many keys are looked up one by one. The value decides what is read, not what is found.
 MAX_LISTED_KEYS = 10_000
-# Parquet skips pages for each value of a list this short, but only by the range of a longer one.
-_KEYS_PER_LIST = 10
 
 
 def is_among(name: str, values: Collection[str | int | None]) -> Column:
@@ -25,13 +24,15 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     A join would read the whole table, so a large one is asked for the keys of one text column by name, as long as
     they are few enough to list. If it is bucketed or sorted by that column, only their buckets or pages are read.
+    Thousands of keys are faster to find in a session with :data:`~orderloom.session.LONG_KEY_LISTS`.
     """
     [(name, data_type), *others] = keys.dtypes
     if not others and data_type == "string" and not is_small(rows):
         values = [row[0] for row in keys.distinct().limit(MAX_LISTED_KEYS + 1).collect()]
         if len(values) <= MAX_LISTED_KEYS:
+            list_size = max(int(rows.sparkSession.conf.get(KEYS_PER_LIST_SETTING)), 10)
             # The first test is one hash lookup per row. The second is the one that the files can answer.
-            return rows.where(is_among(name, values) & _is_in_lists(name, values, _KEYS_PER_LIST))
+            return rows.where(is_among(name, values) & _is_in_lists(name, values, list_size))
     return join_null_safe(rows, keys, keys.columns, "left_semi")
 
 

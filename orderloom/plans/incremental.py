@@ -24,6 +24,7 @@ from orderloom.plans import gold, silver
 from orderloom.plans.bronze import with_lineage
 from orderloom.plans.tables import FACTS, MARTS, RECIPES, SILVER, STAR_SCHEMA, Tables
 from orderloom.quality.landing import content_digest, inspect_files
+from orderloom.session import LONG_KEY_LISTS, changed_settings
 from orderloom.sources.increments import Batch
 from orderloom.sources.landed import split_records, with_text
 from orderloom.sources.raw import COLUMNS, EXPORT_SOURCES
@@ -86,7 +87,7 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> list[str]:
     its ``reason``. Fields are matched to columns by their header; a missing one is null and a further one is dropped.
     """
     spark, batch = warehouse.spark, Batch(warehouse)
-    with working_space(spark) as store:
+    with working_space(spark) as store, changed_settings(spark, LONG_KEY_LISTS):
         judged = _judge(files, batch.before(SEEN_FILES) if warehouse.entry(SEEN_FILES) else None, store)
         is_accepted = F.col("reason").isNull()
         sources = {row[0] for row in judged.select(F.when(is_accepted, F.col("source_name"))).distinct().collect()}

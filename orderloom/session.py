@@ -5,7 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Parquet skips pages for each value of an IN list this short, but only by the range of a longer one. With Spark's
+# default of 10, thousands of keys make so many lists that the code generated for their filter cannot be compiled.
+KEYS_PER_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+LONG_KEY_LISTS = {KEYS_PER_LIST_SETTING: "128"}
+
 SETTINGS = {
+    **LONG_KEY_LISTS,
     # Adaptive execution splits the hot keys of every lookup, so it is on whatever the cluster's defaults are.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

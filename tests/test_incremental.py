@@ -141,7 +141,10 @@ def test_a_stop_at_the_commit_loses_and_doubles_nothing(spark, refreshed, monkey
     assert_same_rows(moved, [("2020-04", "books", 15.0, 1, 1)])
 
 
-def test_on_sorted_tables_a_one_order_batch_reads_little_of_them(spark, warehouse, configured, sample_dir, tmp_path):
+@pytest.fixture(scope="module")
+def sorted_history(spark, sample_dir, tmp_path_factory):
+    """A warehouse of the sample that is laid out for loads, and the rows that its tables had then."""
+    warehouse, tmp_path = Warehouse.temporary(spark), tmp_path_factory.mktemp("history")
     for source in EXPORT_SOURCES:
         write_csv(read_raw(spark, sample_dir, f"raw_{source}"), f"{tmp_path}/{source}.csv")
     # The layout that the facts have is kept by the refresh.
@@ -149,6 +152,11 @@ def test_on_sorted_tables_a_one_order_batch_reads_little_of_them(spark, warehous
     compact_facts(warehouse, rows_per_file=200)
     row_counts = refresh(warehouse, str(tmp_path))
     sort_for_loads(warehouse)
+    return warehouse, row_counts
+
+
+def test_on_sorted_tables_a_one_order_batch_reads_little_of_them(spark, sorted_history, configured):
+    warehouse, row_counts = sorted_history
     fact_files = len(warehouse.table("gold_fact_order_items").inputFiles())
 
     # An order of March is corrected to April, and gains an item, a payment and a review.
@@ -168,6 +176,36 @@ def test_on_sorted_tables_a_one_order_batch_reads_little_of_them(spark, warehous
     for_each(spark, GOLD, lambda name: assert_same_rows(Tables(warehouse.table, GOLD)[name], whole[name]))
 
 
+def test_a_batch_of_five_thousand_orders_does_not_scan_the_history(spark, sorted_history, configured):
+    warehouse, row_counts = sorted_history
+    sold = warehouse.table("gold_fact_order_items").dropna().first()
+    # Their ids are serial. Random ones would cost a page each, and this history has far fewer pages.
+    orders = [{"order_id": f"8{number:031x}"} for number in range(5000)]
+    placed = {"customer_id": sold.customer_id, "order_purchase_timestamp": "2024-11-02"}
+    added = {"product_id": sold.product_id, "seller_id": sold.seller_id, "price": "5"}
+    rows = {"orders": placed, "order_items": added, "payments": LATE_PAYMENT, "reviews": {"review_score": "4"}}
+    texts = {source: csv_text(source, [row | order for order in orders]) for source, row in rows.items()}
+    files = landed(spark, *((f"many_{source}", source, 2, text) for source, text in texts.items()))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "20k",
+        # A filter that is too long to compile is an error.
+        "spark.sql.codegen.fallback": "false",
+        # A scan that finds nothing stays in the plan, where it is counted.
+        "spark.sql.adaptive.optimizer.excludedRules": (
+            "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+        ),
+    }
+    with configured(settings), recorded_scans(spark) as scans:
+        load_files(warehouse, files)
+    large = [scan for scan in scans if row_counts.get(scan.table, 0) > 2000]
+    assert len({scan.table for scan in large}) > 7
+    assert [scan for scan in large if scan.rows >= row_counts[scan.table] / 4] == []
+
+    assert warehouse.table("gold_orders_enriched").where("year_month = '2024-11'").count() == 5000
+    whole = Tables(warehouse.table)
+    for_each(spark, GOLD, lambda name: assert_same_rows(Tables(warehouse.table, GOLD)[name], whole[name]))
+
+
 def test_a_table_absorbs_its_increments_so_that_reading_it_does_not_get_dearer(spark, warehouse):
     warehouse.replace("numbers", spark.range(50, numPartitions=1).withColumn("batch", F.lit(0)))
     costs = []

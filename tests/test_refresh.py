@@ -344,6 +344,11 @@ def test_command_line_refreshes_from_a_manifest_and_answers_sql(spark, tmp_path,
     cli.main(["compact", "--rows-per-file", "2", *stored])
     cli.main(["run", "top_categories", f"{tmp_path}/stored", "--month", "2019-12"])
     assert "books|  200.0" in capsys.readouterr().out
+    cli.main(["refresh", str(tmp_path), "--manifest", str(manifest), "--for-loads", "--rows-per-file", "3", *stored])
+    laid_out = Warehouse.at(spark, f"{tmp_path}/stored")
+    assert {laid_out.entry(name).layout.rows_per_file for name in ("silver_orders", "gold_orders_enriched")} == {3}
+    cli.main(["orders", f"{tmp_path}/stored", "o9", "--output", f"{tmp_path}/found"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/found").select("order_id", "price"), [("o9", 15.0)])
     cli.main(["star", f"{tmp_path}/stored", *stored])
     assert "is_placeholder" in capsys.readouterr().out
     cli.main(["check", *stored])

@@ -5,6 +5,8 @@ a view: all rows, less those whose key a later batch names. Replacing the table
 that is done for a table once they have piled up.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from orderloom.concurrency import for_each
@@ -20,6 +22,7 @@ MARKERS = "batch_markers"
 # rewritten a bounded number of times per row that is loaded, however large the table is.
 MIN_BATCHES_TO_ABSORB = 8
 MIN_SHARE_TO_ABSORB = 0.1
+_BYTES_PER_FILE = 128 << 20
 
 
 class Batch:
@@ -97,7 +100,8 @@ class Batch:
         folder = self._warehouse.files(name)
         added, whole = (filesystem.size_in_bytes(self._spark, path) for path in (f"{folder}/{INCREMENTS}", folder))
         if added >= MIN_SHARE_TO_ABSORB * whole:
-            self._warehouse.rewrite(name, self._warehouse.table(name))
+            # Small files are read by a task each, so they would otherwise all be written again as small files.
+            self._warehouse.rewrite(name, self._warehouse.table(name).coalesce(math.ceil(whole / _BYTES_PER_FILE)))
 
     def _query(self, name: str, batches: set[int]) -> str:
         table_format, folder = self._format(name), f"{self._warehouse.files(name)}/{INCREMENTS}"

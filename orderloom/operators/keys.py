@@ -1,7 +1,8 @@
 """Finding the rows of some keys without reading all of a table."""
 
-from collections.abc import Collection
-from itertools import batched
+from collections.abc import Collection, Sequence
+from itertools import batched, pairwise
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from orderloom.session import KEYS_PER_LIST_SETTING
 
 # Up to this many keys are looked up one by one. The value decides what is read, not what is found.
 MAX_LISTED_KEYS = 10_000
+# More keys are looked for in at most this many ranges.
+MAX_RANGES = 64
+_MAX_PREFIX_LENGTH = 64
+
+# The least and the greatest of some keys.
+Range = tuple[str, str]
 
 
 def is_among(name: str, values: Collection[str | int | None]) -> Column:
@@ -25,17 +32,75 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     A join would read the whole table, so a large one is asked for the keys of one text column by name, as long as
     they are few enough to list. If it is bucketed or sorted by that column, only their buckets or pages are read.
     Thousands of keys are faster to find in a session with :data:`~orderloom.session.LONG_KEY_LISTS`.
+
+    More keys are joined to the part of the table that their :func:`key_cover` names. Ids that grow with time therefore
+    skip a sorted table's history however many they are. ``keys`` is read several times and should be stored.
     """
     [(name, data_type), *others] = keys.dtypes
     if not others and data_type == "string" and not is_small(rows):
+        list_size = max(int(rows.sparkSession.conf.get(KEYS_PER_LIST_SETTING)), 10)
         values = [row[0] for row in keys.distinct().limit(MAX_LISTED_KEYS + 1).collect()]
         if len(values) <= MAX_LISTED_KEYS:
-            list_size = max(int(rows.sparkSession.conf.get(KEYS_PER_LIST_SETTING)), 10)
-            # The first test is one hash lookup per row. The second is the one that the files can answer.
-            return rows.where(is_among(name, values) & _is_in_lists(name, values, list_size))
+            return rows.where(_is_listed(name, values, list_size))
+        values, ranges = key_cover(keys)
+        rows = rows.where(_is_in_ranges(name, ranges) | _is_listed(name, values, list_size))
     return join_null_safe(rows, keys, keys.columns, "left_semi")
 
 
+def key_cover(
+    keys: DataFrame, max_values: int = MAX_LISTED_KEYS, max_ranges: int = MAX_RANGES
+) -> tuple[list[str | None], list[Range]]:
+    """At most so many single values and ascending ranges, which together hold all keys of one text column.
+
+    Keys are grouped by the longest prefix that leaves few enough groups. A run of serial ids becomes a range, while an
+    old id among them stays a value and does not stretch that range. Random ids give ranges over the whole key space.
+    """
+    if max_values < 2 or max_ranges < 1:
+        raise ValueError("A cover needs room for null, one more value and one range.")
+    keys = keys.toDF("key")
+    lengths = F.explode(F.sequence(F.lit(0), F.least(F.length("key"), F.lit(_MAX_PREFIX_LENGTH))))
+    prefixes = F.approx_count_distinct(F.left("key", "length"), rsd=0.02).alias("prefixes")
+    estimates = keys.withColumn("length", lengths).groupBy("length").agg(prefixes).collect()
+    too_long = min((length for length, count in estimates if count > max_values), default=_MAX_PREFIX_LENGTH + 1)
+    # An estimate may be too low. The empty prefix always fits.
+    for length in reversed(range(max(too_long, 1))):
+        ends = keys.groupBy(F.substring("key", 1, length)).agg(F.min("key"), F.max("key"))
+        if len(groups := ends.limit(max_values + 1).collect()) <= max_values:
+            break
+    ranges = _merged(sorted((least, greatest) for _, least, greatest in groups if least != greatest), max_ranges)
+    singles = (least for _, least, greatest in groups if least == greatest)
+    return [key for key in singles if key is None or not any(low <= key <= high for low, high in ranges)], ranges
+
+
+def _merged(ranges: Sequence[Range], count: int) -> list[Range]:
+    """Close all but the widest gaps between ascending ranges. A gap is the wider, the sooner its two sides differ."""
+    by_width = sorted(range(1, len(ranges)), key=lambda at: len(commonprefix([ranges[at - 1][1], ranges[at][0]])))
+    cuts = sorted({0, *by_width[: count - 1], len(ranges)})
+    return [(ranges[first][0], ranges[end - 1][1]) for first, end in pairwise(cuts)]
+
+
+def _is_in_ranges(name: str, ranges: Sequence[Range]) -> Column:
+    """A search tree, so that a row is compared with few of the ascending ranges."""
+    key = quoted(name)
+
+    def is_in_no_gap(part: Sequence[Range]) -> str:
+        if len(part) == 1:
+            return "true"
+        lower, upper = part[: len(part) // 2], part[len(part) // 2 :]
+        is_below, is_above = f"{key} <= {_literal(lower[-1][1])}", f"{key} >= {_literal(upper[0][0])}"
+        return f"({is_below} AND {is_in_no_gap(lower)} OR {is_above} AND {is_in_no_gap(upper)})"
+
+    if not ranges:
+        return F.lit(False)
+    is_inside = f"{key} >= {_literal(ranges[0][0])} AND {key} <= {_literal(ranges[-1][1])}"
+    return F.expr(f"{is_inside} AND {is_in_no_gap(ranges)}")
+
+
+def _is_listed(name: str, values: Collection[str | None], list_size: int) -> Column:
+    # The first test is one hash lookup per row. The second is the one that the files can answer.
+    return is_among(name, values) & _is_in_lists(name, values, list_size)
+
+
 def _is_in_lists(name: str, values: Collection[str | int | None], list_size: int) -> Column:
     lists = batched(map(_literal, sorted(set(values) - {None})), list_size)
     tests = [f"{quoted(name)} IN ({', '.join(literals)})" for literals in lists]

@@ -3,8 +3,9 @@
 Each table is derived by the recipe of the full refresh, from inputs that are cut down to the keys which the files
 affect. So the result is that of a full refresh, in whatever order and in however many batches the files come.
 
-Large tables are asked for those keys by name, and the item fact for their months. On the layouts of
-:mod:`~orderloom.plans.compaction`, files of orders, items, payments and reviews therefore read little of the history.
+Large tables are asked for those keys by name or by range, and the marts are adjusted by the difference that the changed
+orders make. On the layouts of :mod:`~orderloom.plans.compaction`, files of orders, items, payments and reviews
+therefore read little of the history.
 """
 
 import sys
@@ -22,6 +23,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.keys import is_among, rows_of_keys
 from orderloom.plans import gold, silver
 from orderloom.plans.bronze import with_lineage
+from orderloom.plans.revenue_changes import revenue_change
 from orderloom.plans.tables import FACTS, MARTS, RECIPES, SILVER, STAR_SCHEMA, Tables
 from orderloom.quality.landing import content_digest, inspect_files
 from orderloom.session import LONG_KEY_LISTS, changed_settings
@@ -168,7 +170,7 @@ def _update(batch: Batch, store: Store, name: str) -> None:
     elif name == "gold_dim_date" and "silver_orders" in batch.changed:
         _adjust_calendar(batch, store, name)
     elif name == "gold_revenue_by_category_month" and "gold_fact_order_items" in batch.changed:
-        _recount_months(batch, store, name)
+        _adjust_revenue(batch, store, name)
     elif name == "gold_seller_performance" and batch.changed.keys() & {"silver_order_items", "silver_sellers"}:
         _add_to_sellers(batch, store, name)
 
@@ -207,21 +209,16 @@ def _adjust_calendar(batch: Batch, store: Store, name: str) -> None:
     batch.replace(name, stack([old.subtract(new), new.subtract(old)]).select("Date"), new.subtract(old))
 
 
-def _recount_months(batch: Batch, store: Store, name: str) -> None:
-    """Each group that a changed order leaves or joins is counted anew, from the files of its month."""
-    fact, group = "gold_fact_order_items", ("year_month", "category_english")
-    orders, before, after = batch.changed[fact], batch.before(fact), batch.after(fact)
-    is_by_month = "year_month" in before.columns
-    left = rows_of_keys(gold.with_month(before), orders)
-    if is_by_month:
+def _adjust_revenue(batch: Batch, store: Store, name: str) -> None:
+    """A changed order takes its old figures out of its groups and brings its new ones in."""
+    fact = "gold_fact_order_items"
+    orders, before = batch.changed[fact], batch.before(fact)
+    removed = rows_of_keys(before, orders)
+    if "year_month" in before.columns:
         # The items of an order that was not known yet are in the null month.
         known = rows_of_keys(batch.before("silver_orders"), orders)
-        left = left.where(is_among("year_month", _months(gold.with_month(known)) | {None}))
-    groups = store(stack(rows.select(*group) for rows in (left, gold.with_month(batch.written[fact]))).distinct())
-    if is_by_month:
-        after = after.where(is_among("year_month", _months(groups)))
-    items = rows_of_keys(gold.with_month(after), groups)
-    batch.replace(name, groups, gold.revenue_by_category_month(gold.order_lines(items, "year_month")))
+        removed = removed.where(is_among("year_month", _months(gold.with_month(known)) | {None}))
+    batch.replace(name, *revenue_change(batch.before(name), removed, batch.written[fact], batch.after(fact), store))
 
 
 def _add_to_sellers(batch: Batch, store: Store, name: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import product_links
 from orderloom.models import DEFAULT_CUTOFF
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import spread, stack
 from orderloom.operators.graph import both_ways
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import ordered_groups
@@ -27,6 +27,11 @@ from orderloom.sources.scratch import materialize, materialize_counted
 _PRIOR_BUYERS = 10
 # What everybody buys weighs as much as this many of a person's own purchases.
 _PRIOR_PURCHASES = 12
+# The lists of a person with at most so many products are merged in one row. The value decides how the work is
+# divided, not what is found.
+MAX_OWNED_IN_ONE_ROW = 256
+# Scores stay below 2**24, which leaves these bits of a long for the place.
+_PLACE_BITS = 39
 
 _PERSON = "customer_unique_id"
 _CATEGORY = "category_english"
@@ -45,41 +50,78 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     owned = materialize(placed.drop("product_id"))
 
     lists = materialize(_ranked_lists(purchases, products, purchase_count))
+    people = owned.groupBy(_PERSON).agg(F.count("*").alias("owns"))
+    collectors, collector_count = materialize_counted(people.where(F.col("owns") > MAX_OWNED_IN_ONE_ROW))
+    if collector_count:
+        of_collectors = materialize(lookup(owned, collectors, _PERSON, "owns", how="inner", spread_by="place"))
+        others = lookup(owned, collectors, _PERSON, how="left_anti", spread_by="place")
+        ranked = stack([_merged_in_one_row(others, lists, count), _merged_by_entry(of_collectors, lists, count)])
+    else:
+        ranked = _merged_in_one_row(owned, lists, count)
+    named = lookup(materialize(ranked), products, "place", "product_id", how="inner", spread_by=_PERSON)
+    return named.select(_PERSON, "rank", "product_id")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Ten new products for each person who bought before the cutoff, learned from the purchases before it."""
+    tables = open_tables(spark, data_dir)
+    fact = tables.item_fact("order_id", "product_id", _CATEGORY, "customer_id", "purchase_date")
+    dated = materialize(fact.where(F.col("purchase_date") < cutoff))
+    item = F.struct("order_id", "product_id")
+    earlier = lookup(dated, tables["silver_customers"], "customer_id", _PERSON, spread_by=item)
+    purchases = earlier.dropna(subset=[_PERSON, "product_id"]).select(_PERSON, "order_id", "product_id", _CATEGORY)
+    return recommend(materialize(purchases))
+
+
+def _merged_in_one_row(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The ``rank`` and ``place`` of each person's offers. What a person reads of a list travels as one array."""
+    # One number per entry, which sorts by falling score and then by place.
+    entry = F.col("place") - F.shiftleft("score", _PLACE_BITS)
+    heads = lists.where(F.col("position") <= MAX_OWNED_IN_ONE_ROW + count).groupBy("list")
+    heads = materialize(heads.agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+    own = (F.collect_list("place").alias("places"), F.collect_set(_CATEGORY).alias("categories"))
+    people = materialize(spread(owned, _PERSON).groupBy(_PERSON).agg(*own))
+    names = F.concat(
+        F.transform("places", lambda place: _list(place=place)),
+        F.transform("categories", lambda category: _list(category=category)),
+        F.array(_list()),
+    )
+    follows = people.select(_PERSON, (F.size("places") + count).alias("depth"), F.explode(names).alias("list"))
+    reads = lookup(follows, heads, "list", "entries", how="inner", spread_by=_PERSON)
+    offers = reads.select(_PERSON, F.slice("entries", 1, F.col("depth")).alias("entries"))
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("entries", "places"))
+    merged = spread(stack([offers, people.drop("categories")]), _PERSON).groupBy(_PERSON).agg(*gathered)
+    by_score = F.transform(F.sort_array("entries"), lambda entry: entry.bitwiseAND((1 << _PLACE_BITS) - 1))
+    # Of a product that several lists offer, this keeps the first and best entry.
+    best = F.slice(F.array_except(by_score, "places"), 1, count)
+    listed = merged.select(_PERSON, F.posexplode(best).alias("index", "place"))
+    return listed.select(_PERSON, (F.col("index") + 1).alias("rank"), "place")
+
+
+def _merged_by_entry(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """:func:`_merged_in_one_row` with a row per entry, so that many tasks share a person who ``owns`` a lot."""
     lengths = lists.groupBy("list").agg(F.count("*").alias("length"))
     names = F.array(_list(place=F.col("place")), _list(category=F.col(_CATEGORY)), _list())
-    follows = owned.select(_PERSON, F.explode(names).alias("list")).distinct()
-    people = owned.groupBy(_PERSON).agg(F.count("*").alias("owns"))
-    follows = materialize(lookup(follows, people, _PERSON, "owns", how="inner", spread_by="list"))
+    follows = materialize(owned.select(_PERSON, "owns", F.explode(names).alias("list")).distinct())
     reads = lookup(follows, lengths, "list", "length", how="inner", spread_by=_PERSON)
     positions = F.explode(F.sequence(F.lit(1), F.least("length", F.col("owns") + count)))
     entry = F.struct("list", "position").alias("entry")
     wanted = reads.withColumn("position", positions).select(_PERSON, entry)
-    entries = lists.withColumn("entry", entry)
-    offers = lookup(wanted, entries, "entry", "place", "product_id", "score", how="inner", spread_by=_PERSON)
+    offers = lookup(wanted, lists.withColumn("entry", entry), "entry", "place", "score", how="inner", spread_by=_PERSON)
 
     eligible = (
         stack([offers.drop("entry"), owned.select(_PERSON, "place", F.lit(True).alias("is_owned"))])
         .groupBy(_PERSON, "place")
-        .agg(*(F.max(name).alias(name) for name in ("product_id", "score", "is_owned")))
+        .agg(*(F.max(name).alias(name) for name in ("score", "is_owned")))
         .where(F.isnull("is_owned"))
     )
     rank = F.row_number().over(Window.partitionBy(_PERSON).orderBy(F.desc("score"), "place"))
-    return eligible.select(_PERSON, rank.alias("rank"), "product_id").where(F.col("rank") <= count)
-
-
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Ten new products for each person who bought before the cutoff, learned from the purchases before it."""
-    tables = open_tables(spark, data_dir)
-    fact = tables.item_fact("order_id", "product_id", _CATEGORY, "customer_id", "purchase_date")
-    dated = materialize(fact.where(F.col("purchase_date") < cutoff))
-    item = F.struct("order_id", "product_id")
-    earlier = lookup(dated, tables["silver_customers"], "customer_id", _PERSON, spread_by=item)
-    purchases = earlier.dropna(subset=[_PERSON, "product_id"]).select(_PERSON, "order_id", "product_id", _CATEGORY)
-    return recommend(materialize(purchases))
+    return eligible.select(_PERSON, rank.alias("rank"), "place").where(F.col("rank") <= count)
 
 
 def _ranked_lists(purchases: DataFrame, products: DataFrame, purchase_count: int) -> DataFrame:
-    """Every ``list`` with the ``position``, ``place``, id and ``score`` of all its products."""
+    """Every ``list`` with the ``position``, ``place`` and ``score`` of all its products."""
     categories = products.groupBy(_CATEGORY).agg(F.sum("buyers").alias("category_buyers"))
     scored = lookup(products, categories, _CATEGORY, "category_buyers", spread_by="place").withColumns(
         {
@@ -97,7 +139,7 @@ def _ranked_lists(purchases: DataFrame, products: DataFrame, purchase_count: int
     alike = F.when(F.col(_CATEGORY) == F.col("owned_in"), F.col("in_category")).otherwise(0)
 
     def entries(rows: DataFrame, name: Column, score: Column) -> DataFrame:
-        return rows.select(name.alias("list"), "place", "product_id", (F.col("overall") + score).alias("score"))
+        return rows.select(name.alias("list"), "place", (F.col("overall") + score).alias("score"))
 
     unranked = stack(
         [

@@ -84,6 +84,22 @@ def recorded_scans(spark: SparkSession) -> Iterator[list[Scan]]:
             scans += [Scan(table and table[1], files, rows)] * (files > 0)
 
 
+def shuffled(result: DataFrame, unit: str = "Bytes") -> int:
+    """The ``Bytes`` or ``Records`` that the result's last query writes into shuffles, once it is collected."""
+    result.collect()
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply(f"shuffle{unit}Written").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

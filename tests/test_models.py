@@ -20,7 +20,7 @@ from orderloom.models.segments import HABITS, customer_segments, with_segments
 from orderloom.models.sentiment import review_text_low_score
 from orderloom.models.topics import review_complaint_topics
 from orderloom.plans.tables import open_tables
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, shuffled
 from tests.made_up import awkward_tables, write_tables
 
 PREDICTIONS = {
@@ -214,6 +214,25 @@ def test_recommendations_equal_a_brute_force_ranking(spark, configured):
         assert_same_rows(recommend(spark.createDataFrame(rows, schema)), expected)
 
 
+def small_shop(spark):
+    """300 people with one to five of 40 products each."""
+    dice = random.Random(4)
+    bought = [(person, product) for person in range(300) for product in dice.sample(range(40), 1 + person % 5)]
+    rows = [(f"u{person}", f"o{person}", f"p{product}", [None, "a", "b"][product % 3]) for person, product in bought]
+    schema = "customer_unique_id string, order_id string, product_id string, category_english string"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_recommending_does_not_shuffle_a_row_per_candidate(spark):
+    assert shuffled(recommend(small_shop(spark)), "Records") < 2 * 300 * 10
+
+
+def test_collectors_are_ranked_like_everybody_else(spark, monkeypatch):
+    expected = recommend(small_shop(spark)).collect()
+    monkeypatch.setattr("orderloom.models.recommendations.MAX_OWNED_IN_ONE_ROW", 3)
+    assert_same_rows(recommend(small_shop(spark)), expected)
+
+
 def test_later_purchases_change_no_recommendation(spark, tmp_path):
     tables = awkward_tables(seed=2)
     before = write_tables(tmp_path / "before", tables)

@@ -6,8 +6,10 @@ records of these people.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from orderloom.concurrency import for_each
 from orderloom.functions import csv_text
 from orderloom.functions.money import or_zero
-from orderloom.operators.frames import column, stack
+from orderloom.operators.frames import column, is_small, stack
 from orderloom.operators.joins import lookup
+from orderloom.operators.sieve import may_be_among
 from orderloom.plans.export import EXPORTS
 from orderloom.sources import filesystem
 from orderloom.sources.csv_files import read_csv_text, write_csv
@@ -65,7 +68,8 @@ def erase_inactive_customers(warehouse: Warehouse, cutoff: date) -> dict[str, in
         latest = bought.groupBy(_PERSON).agg(F.max("purchase_date").alias("latest"))
         expired = {_PERSON: store(latest.where(F.col("latest") < cutoff).select(_PERSON))}
         for rows, known_by, key in ((customers, _PERSON, "customer_id"), (orders, "customer_id", "order_id")):
-            expired[key] = store(lookup(rows, expired[known_by], known_by, how="left_semi").select(key))
+            suspects = rows.where(_may_have_expired([known_by], expired))
+            expired[key] = store(lookup(suspects, expired[known_by], known_by, how="left_semi").select(key))
 
         def erase(name: str) -> int | None:
             try:
@@ -107,6 +111,8 @@ def _erase_table(warehouse: Warehouse, name: str, expired: Expired, store: Store
         if entry.reads:
             return None
         raise ErasureIncomplete("is a view over files that belong to no table")
+    # Counting and rewriting would each shuffle the whole table.
+    erased = store(erased)
     if changed := erased.where(_CHANGED).count():
         warehouse.rewrite(name, erased.drop(_CHANGED))
     # The other copy, and rows that a load has superseded or never committed, can hold values that no reader sees.
@@ -123,8 +129,9 @@ def _erase_export(warehouse: Warehouse, name: str, expired: Expired, store: Stor
     erased = _erased(read_csv_text(warehouse.spark, warehouse.path(name)), expired, store)
     if erased is None:
         return None
+    erased = store(erased)
     if changed := erased.where(_CHANGED).count():
-        write_csv(store(erased.drop(_CHANGED)), warehouse.path(name))
+        write_csv(erased.drop(_CHANGED), warehouse.path(name))
     return changed
 
 
@@ -135,8 +142,11 @@ def _erased(rows: DataFrame, expired: Expired, store: Store) -> DataFrame | None
         if held := [name for name in personal if name in rows.columns]:
             if not (flags := {f"_expired_{key}": key for key in keys if key in rows.columns}):
                 raise ErasureIncomplete(f"has {held[0]} but no {keys[-1]} to tell whose it is")
+            is_suspect = _may_have_expired(flags.values(), expired)
+            suspects = marked.where(is_suspect)
             for flag, key in flags.items():
-                marked = lookup(marked, expired[key].withColumn(flag, F.lit(True)), key, flag)
+                suspects = lookup(suspects, expired[key].withColumn(flag, F.lit(True)), key, flag)
+            marked = stack([suspects, marked.where(~is_suspect)])
             values |= {name: F.when(F.isnull(F.coalesce(*flags)), F.col(name)) for name in held}
 
     ids = stack(keys.toDF("id") for keys in expired.values())
@@ -163,6 +173,13 @@ def _erased(rows: DataFrame, expired: Expired, store: Store) -> DataFrame | None
     return marked.select(*columns, (~is_same).alias(_CHANGED))
 
 
+def _may_have_expired(keys: Collection[str], expired: Expired) -> Column:
+    """Which rows have to be looked up by these keys. Ids that are too many to broadcast would shuffle all others."""
+    if all(is_small(expired[key]) for key in keys):
+        return F.lit(True)
+    return reduce(or_, (may_be_among(key, expired[key]) for key in keys))
+
+
 def _with_mentions(rows: DataFrame, source: str, text: str, pieces: Column, ids: DataFrame, store: Store) -> DataFrame:
     """Add ``_mentions``: the expired ids among the pieces of a column, or null if it has none or is not personal."""
     digested = rows.withColumn("_digest", F.when(~F.col(source).isin(*_IMPERSONAL_SOURCES), F.xxhash64(text)))

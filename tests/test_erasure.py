@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.analytics.sampling import order_sample_extract
 from orderloom.changes.erasure import ErasureIncomplete, erase_inactive_customers
 from orderloom.changes.history import customer_state_history
+from orderloom.operators.joins import lookup
 from orderloom.plans.export import gold_csv_export
 from orderloom.plans.incremental import REJECTED_FILES, load_files
 from orderloom.plans.refresh import refresh
@@ -101,3 +102,26 @@ def test_outputs_that_cannot_be_cleaned_are_named_and_the_people_are_remembered(
     warehouse.replace("half", person)
     warehouse.replace("cities", person.withColumn("customer_city", F.lit("lima")))
     assert erase_inactive_customers(warehouse, CUTOFF) == {"half": 1, "cities": 1, "silver_customers": 1}
+
+
+def test_only_rows_that_may_have_expired_are_joined(spark, warehouse, configured, monkeypatch):
+    people = spark.range(2000).selectExpr("concat('c', id) AS customer_id", "concat('u', id) AS customer_unique_id")
+    day = "if(customer_id LIKE '%7', DATE '2019-01-01', DATE '2021-01-01') AS purchase_date"
+    strays = [(None, "u7"), ("c8", "u17"), ("c27", "u8"), (None, None)]
+    warehouse.replace("silver_customers", people)
+    warehouse.replace("silver_orders", people.selectExpr("concat('o', customer_id) AS order_id", "customer_id", day))
+    warehouse.replace("bronze_customers", people.union(spark.createDataFrame(strays, people.columns)))
+    joined = []
+
+    def counting_lookup(rows, table, key, *columns, **options):
+        if f"_expired_{key}" in columns:
+            joined.append(rows.count())
+        return lookup(rows, table, key, *columns, **options)
+
+    monkeypatch.setattr("orderloom.changes.erasure.lookup", counting_lookup)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changed = erase_inactive_customers(warehouse, CUTOFF)
+    assert changed == {"bronze_customers": 203, "silver_customers": 200}
+    kept = [(f"c{number}", None if number % 10 == 7 else f"u{number}") for number in range(2000)]
+    assert_same_rows(warehouse.table("bronze_customers"), kept + [(customer, None) for customer, _ in strays])
+    assert len(joined) == 4 and max(joined) < 500

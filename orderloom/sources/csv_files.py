@@ -16,14 +16,18 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # Spark compares headers as it compares column names, so only under these settings does their case count.
 EXACT_HEADERS = {"spark.sql.caseSensitive": "true"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with one file per partition, each with a header."""
-    _cast(rows, {}).write.mode("overwrite").options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Replace the folder at ``path`` with one file per partition, each with a header.
+
+    ``compressed`` files are gzipped. They are read like the others, but always by one task each.
+    """
+    _cast(rows, {}).write.mode("overwrite").options(**_DIALECT, **(_GZIP if compressed else {})).csv(path)
 
 
 def read_csv_text(

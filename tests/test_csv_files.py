@@ -2,6 +2,7 @@
 
 import csv
 import random
+from os.path import getsize
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,13 @@ def test_parts_with_different_headers_are_refused(spark, configured, tmp_path, s
         (tmp_path / name).write_text(text)
     with configured(settings), pytest.raises(Exception, match="header"):
         read_csv_text(spark, str(tmp_path)).collect()
+
+
+def test_compressed_files_are_half_as_large_and_read_the_same(spark, tmp_path):
+    rows = spark.range(3000, numPartitions=2).select(F.md5(F.col("id").cast("string")).alias("order_id"))
+    rows = rows.withColumn("text", F.lit(' "quoted",\nin two lines\\'))
+    write_csv(rows, f"{tmp_path}/plain")
+    write_csv(rows, f"{tmp_path}/compressed", compressed=True)
+    plain, compressed = (sum(map(getsize, tmp_path.glob(f"{name}/part-*"))) for name in ("plain", "compressed"))
+    assert compressed < plain / 2
+    assert_same_rows(read_csv_text(spark, f"{tmp_path}/compressed"), rows)

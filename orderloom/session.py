@@ -42,6 +42,15 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def compression_options(spark: SparkSession, table_format: str) -> dict[str, str]:
+    """Writer options that give Parquet Zstandard, as ORC has by default, unless the session names a codec.
+
+    Spark's default for Parquet only removes repeats, so it leaves random ids at about twice that size.
+    """
+    is_open = table_format == "parquet" and spark.conf.get("spark.sql.parquet.compression.codec", None) is None
+    return {"compression": "zstd"} if is_open else {}
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give the session these settings for the length of a block."""

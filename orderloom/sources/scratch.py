@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.session import changed_settings
+from orderloom.session import changed_settings, compression_options
 from orderloom.sources import filesystem
 
 # Once a result is stored, the shuffles that led to it are never read again.
@@ -82,5 +82,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**compression_options(rows.sparkSession, "parquet")).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.catalog import Table
 
 from orderloom.concurrency import for_each
+from orderloom.session import compression_options
 from orderloom.sources import filesystem
 from orderloom.sources.layout import Layout
 from orderloom.sources.scratch import new_folder, with_row_count
@@ -268,6 +269,7 @@ class Warehouse:
         )
         observed, observation = with_row_count(entry.layout.deal(rows))
         writer = entry.layout.writer(observed).options(path=self._folder(name, entry), partitionOverwriteMode="static")
+        writer = writer.options(**compression_options(self.spark, entry.table_format))
         writer.saveAsTable(self._copy(name, entry), entry.table_format, mode="overwrite")
         _OWN_WRITES.add(entry.write_id)
         if rows.sparkSession is not self.spark:

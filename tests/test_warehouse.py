@@ -19,6 +19,7 @@ from orderloom.plans.migration import migrate
 from orderloom.plans.tables import FACTS, open_tables
 from orderloom.sources import warehouse as warehouses
 from orderloom.sources.layout import Layout
+from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, recorded_scans
 
@@ -225,3 +226,14 @@ def test_rows_are_found_by_any_key_whether_listed_or_joined(spark, configured, m
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         table, wanted = (spark.createDataFrame(some, "key string") for some in (rows, [(key,) for key in keys]))
         assert_same_rows(rows_of_keys(table, wanted), [row for row in rows if row[0] in keys])
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_parquet_is_written_with_zstandard_unless_the_session_names_a_codec(spark, configured, settings, codec):
+    warehouse = Warehouse.temporary(spark)
+    with configured({"spark.sql.sources.default": "orc"}):
+        warehouse.replace("orders", spark.range(100, numPartitions=1))
+    with configured(settings):
+        migrate(warehouse, "parquet")
+        files = warehouse.table("orders").inputFiles() + materialize(warehouse.table("orders")).inputFiles()
+    assert {pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression for file in files} == {codec}

@@ -3,6 +3,9 @@
 One pass over the fact finds the hot keys of all dimensions. The few dimension rows of those keys are broadcast, and
 all other rows are joined on the dimension's plain key. A dimension that is bucketed by its key, or was just
 deduplicated by it, is therefore not shuffled, and none of its rows is copied.
+
+The fact crosses a shuffle per large dimension, and most of its bytes are ids. The shuffle's codec cannot shorten those
+that are hexadecimal digests, so they travel as the bytes that they spell, except in their own join.
 """
 
 from collections.abc import Sequence
@@ -21,7 +24,9 @@ _MIN_HOT_SHARE = 1 / 5000
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _ASSUMED_BYTES_PER_ROW = 50
 _MAX_HASHED_BYTES = 32 << 20
-_ORIGIN, _ASIDE = "_star_origin", "_star_aside"
+# Far more than there are partitions, and yet only two bytes per row.
+_SCATTERED_KEYS = 1 << 16
+_ORIGIN, _ASIDE, _PACKED = "_star_origin", "_star_aside", "_star_packed_"
 
 
 class Dimension(NamedTuple):
@@ -41,19 +46,48 @@ def star_join(fact: DataFrame, dimensions: Sequence[Dimension], keys_from: DataF
     """
     large = [dimension.key for dimension in dimensions if not is_small(dimension.rows)]
     sample, hot = _hot_keys(fact if keys_from is None else keys_from, dimensions, large) if large else (None, {})
-    joined = fact.withColumn(_ORIGIN, F.spark_partition_id()) if hot else fact
+    keys, packed = [key for _, key in dimensions], []
+    # A repeated task reads the same rows, so the partition is a stable way to tell even exact copies apart.
+    origin = F.xxhash64(F.spark_partition_id(), *(column(key) for key in keys if key in fact.columns))
+    joined = fact.withColumn(_ORIGIN, F.pmod(origin, F.lit(_SCATTERED_KEYS))) if hot else fact
     for rows, key in dimensions:
+        if key in packed:
+            joined = _unpack(joined, [key])
+            packed.remove(key)
+        if key in large:
+            carried = {*fact.columns, *keys}.difference(packed, [key])
+            texts = [name for name, data_type in joined.dtypes if name in carried and data_type == "string"]
+            joined, packed = _pack(joined, texts), packed + texts
         if key in hot:
-            # A repeated task reads the same rows, so the partition is a stable way to tell even exact copies apart.
-            spread = F.xxhash64(_ORIGIN, *(column(name) for _, name in dimensions if name in fact.columns))
             is_sampled = set(rows.columns) <= set(sample.columns)
             known = sample.select(*map(column, rows.columns)).distinct() if is_sampled else rows
-            joined = _split_join(joined, Dimension(rows, key), known, hot[key], spread)
+            joined = _split_join(joined, Dimension(rows, key), known, hot[key], F.xxhash64(_ORIGIN))
         else:
             joined = joined.join(_unsorted_if_it_fits(rows) if key in large else F.broadcast(rows), key, "left")
+    joined = _unpack(joined, packed)
     return joined.drop(_ORIGIN) if hot else joined
 
 
+def _pack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Move each value of these columns into half as many bytes if they give it back exactly. Other text stays."""
+    if not names:
+        return rows
+    halved = {name: F.unhex(column(name)) for name in names}
+    exact = {_PACKED + name: F.when(F.lower(F.hex(half)) == column(name), half) for name, half in halved.items()}
+    return rows.withColumns(exact).withColumns({name: F.when(_bytes(name).isNull(), column(name)) for name in names})
+
+
+def _unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    if not names:
+        return rows
+    texts = {name: F.coalesce(F.lower(F.hex(_bytes(name))), column(name)) for name in names}
+    return rows.withColumns(texts).drop(*(_PACKED + name for name in names))
+
+
+def _bytes(name: str) -> Column:
+    return column(_PACKED + name)
+
+
 def _hot_keys(fact: DataFrame, dimensions: Sequence[Dimension], keys: list[str]) -> tuple[DataFrame, dict[str, list]]:
     """A stored sample of the fact with these keys, and the hot values of those that have any, null included."""
     needed, passed = set(keys), []

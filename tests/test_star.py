@@ -13,7 +13,7 @@ from orderloom.plans.gold import item_fact
 from orderloom.sources.layout import Layout
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows, plan_of, recorded_scans
+from tests.comparing import assert_same_rows, plan_of, recorded_scans, shuffled
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NOTHING_ADAPTS = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -108,3 +108,21 @@ def test_without_hot_keys_the_join_is_a_plain_one(spark, configured):
 def test_only_a_size_that_is_known_counts_as_small(spark):
     assert is_small(materialize(spark.range(10)))
     assert not is_small(spark.range(10**9)) and not is_small(spark.range(10).rdd.toDF())
+
+
+def test_digests_are_shuffled_in_half_their_bytes(spark, configured):
+    digests = (f"md5(concat('{name}', id)) AS {name}" for name in "abc")
+    fact = spark.range(20_000, numPartitions=4).selectExpr("id AS key", *digests)
+    table = spark.range(100).selectExpr("id AS key", "-id AS minus")
+    with configured(NO_BROADCASTS):
+        assert shuffled(star_join(fact, [Dimension(table, "key")])) < 0.7 * shuffled(fact.join(table, "key", "left"))
+
+
+def test_text_that_only_resembles_a_digest_comes_back_unchanged(spark, configured):
+    texts = [None, "", "0", "00", "0a", "0A", "a", "abc", "0abc", " 0a", "0a ", "zz", "é1", "ａｂ", "00" * 40]
+    fact = spark.createDataFrame([(a, b, a) for a in texts for b in texts], "a string, b string, note string")
+    known = spark.createDataFrame(list(zip(texts, range(len(texts)))), "key string, number int")
+    first, second = known.toDF("a", "of_a"), known.toDF("b", "of_b")
+    with configured(NO_BROADCASTS):
+        joined = star_join(fact, [Dimension(first, "a"), Dimension(second, "b")])
+        assert_same_rows(joined, fact.join(first, "a", "left").join(second, "b", "left").select(joined.columns))

@@ -31,6 +31,8 @@ ATTRIBUTES = {
 }
 _OF_THE_SALE = ("order_id", "order_item_id", "purchase_date")
 _MEASURES = ("price", "freight_value")
+# What a load reads of the item fact.
+ITEM_COLUMNS = (*_OF_THE_SALE, *(f"{dimension}_id" for dimension in ATTRIBUTES), *_MEASURES)
 
 
 class BrokenKeys(RuntimeError):
@@ -46,9 +48,8 @@ def load_star(warehouse: Warehouse, items: DataFrame, dimensions: Mapping[str, D
     Members are only ever added, and the fact comes last. So a load that stops at any point leaves a star in which
     every sale still finds its members, and is simply started again.
     """
-    ids = [f"{dimension}_id" for dimension in ATTRIBUTES]
     with working_space(warehouse.spark) as store:
-        sales = store(items.select(*_OF_THE_SALE, *ids, *_MEASURES))
+        sales = store(items.select(*ITEM_COLUMNS))
         row_counts = warehouse.replace_all(
             {_table(name): partial(_members, warehouse, name, sales, dimensions.get(name)) for name in ATTRIBUTES}
         )
@@ -56,8 +57,10 @@ def load_star(warehouse: Warehouse, items: DataFrame, dimensions: Mapping[str, D
             Dimension(warehouse.table(_table(name)).select(f"{name}_id", f"{name}_key"), f"{name}_id")
             for name in ATTRIBUTES
         ]
-        in_place_of_ids = (f"if({name}_id IS NULL, {NULL_KEY}, {name}_key) AS {name}_key" for name in ATTRIBUTES)
-        fact = star_join(sales, keys).selectExpr(*_OF_THE_SALE, *in_place_of_ids, *_MEASURES)
+        # Noted beforehand, so that no id is carried through the joins after its own.
+        noted = sales.withColumns({f"_no_{name}": F.isnull(f"{name}_id") for name in ATTRIBUTES})
+        in_place_of_ids = (f"if(_no_{name}, {NULL_KEY}, {name}_key) AS {name}_key" for name in ATTRIBUTES)
+        fact = star_join(noted, keys).selectExpr(*_OF_THE_SALE, *in_place_of_ids, *_MEASURES)
         return row_counts | {FACT: warehouse.replace(FACT, fact, check=partial(check_keys, warehouse))}
 
 

@@ -1,5 +1,7 @@
 """Members keep their keys from load to load, and no sale is lost in an inner join."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from orderloom.plans.keyed_star import ATTRIBUTES, FACT, BrokenKeys, load_star,
 from orderloom.plans.tables import open_tables
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 SELLERS = "seller_id string, seller_state string, seller_city string"
 
@@ -60,3 +62,17 @@ def test_inner_joins_lose_no_sale_when_dimensions_are_large(spark, warehouse, co
     assert_same_rows(warehouse.sql(f"SELECT * FROM {FACT} {joins}").select(items.columns), items)
     for _, keys in members(warehouse).groupBy("dimension").agg(F.collect_list("member_key")).collect():
         assert sorted(keys) == list(range(len(keys)))
+
+
+def test_no_id_is_shuffled_after_its_own_join(spark, warehouse, configured, monkeypatch):
+    written, replace = {}, warehouse.replace
+
+    def note_rows(name, rows, *options, **named):
+        written[name] = rows
+        return replace(name, rows, *options, **named)
+
+    monkeypatch.setattr(warehouse, "replace", note_rows)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load_star(warehouse, sales(spark, "a", "b", None), {})
+        carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*price.*)", plan_of(written[FACT]))
+    assert len(carried) == 3 and sum("product_id" in columns for columns in carried) == 1

@@ -1,6 +1,7 @@
 """Finding the rows of some keys without reading all of a table."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import cache
 from itertools import batched, pairwise
 from os.path import commonprefix
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import is_small, quoted
 from orderloom.operators.joins import join_null_safe
+from orderloom.operators.sieve import may_be_among
 from orderloom.session import KEYS_PER_LIST_SETTING
 
 # Up to this many keys are looked up one by one. The value decides what is read, not what is found.
@@ -16,6 +18,8 @@ MAX_LISTED_KEYS = 10_000
 # More keys are looked for in at most this many ranges.
 MAX_RANGES = 64
 _MAX_PREFIX_LENGTH = 64
+# The prefix length to try first is estimated from a sample. The groups are always made of all keys.
+_SAMPLED_KEYS_PER_GROUP = 10
 
 # The least and the greatest of some keys.
 Range = tuple[str, str]
@@ -34,17 +38,36 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     Thousands of keys are faster to find in a session with :data:`~orderloom.session.LONG_KEY_LISTS`.
 
     More keys are joined to the part of the table that their :func:`key_cover` names. Ids that grow with time therefore
-    skip a sorted table's history however many they are. ``keys`` is read several times and should be stored.
+    skip a sorted table's history however many they are. Random ids skip nothing, but few rows besides theirs are
+    shuffled. ``keys`` is read several times and should be stored.
     """
+    return key_selector(keys)(rows)
+
+
+def key_selector(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`rows_of_keys` for several tables, which looks through the keys only once."""
     [(name, data_type), *others] = keys.dtypes
-    if not others and data_type == "string" and not is_small(rows):
-        list_size = max(int(rows.sparkSession.conf.get(KEYS_PER_LIST_SETTING)), 10)
+
+    @cache
+    def candidates() -> tuple[Column, bool]:
+        """A test that all rows of the keys pass, and whether they alone do."""
+        list_size = max(int(keys.sparkSession.conf.get(KEYS_PER_LIST_SETTING)), 10)
         values = [row[0] for row in keys.distinct().limit(MAX_LISTED_KEYS + 1).collect()]
         if len(values) <= MAX_LISTED_KEYS:
-            return rows.where(_is_listed(name, values, list_size))
+            return _is_listed(name, values, list_size), True
         values, ranges = key_cover(keys)
-        rows = rows.where(_is_in_ranges(name, ranges) | _is_listed(name, values, list_size))
-    return join_null_safe(rows, keys, keys.columns, "left_semi")
+        is_covered = _is_in_ranges(name, ranges) | _is_listed(name, values, list_size)
+        return is_covered if is_small(keys) else is_covered & may_be_among(name, keys), False
+
+    def select(rows: DataFrame) -> DataFrame:
+        if not others and data_type == "string" and not is_small(rows):
+            is_candidate, is_exact = candidates()
+            rows = rows.where(is_candidate)
+            if is_exact:
+                return rows
+        return join_null_safe(rows, keys, keys.columns, "left_semi")
+
+    return select
 
 
 def key_cover(
@@ -60,7 +83,8 @@ def key_cover(
     keys = keys.toDF("key")
     lengths = F.explode(F.sequence(F.lit(0), F.least(F.length("key"), F.lit(_MAX_PREFIX_LENGTH))))
     prefixes = F.approx_count_distinct(F.left("key", "length"), rsd=0.02).alias("prefixes")
-    estimates = keys.withColumn("length", lengths).groupBy("length").agg(prefixes).collect()
+    sample = keys.sample(min(_SAMPLED_KEYS_PER_GROUP * max_values / max(keys.count(), 1), 1.0), seed=0)
+    estimates = sample.withColumn("length", lengths).groupBy("length").agg(prefixes).collect()
     too_long = min((length for length, count in estimates if count > max_values), default=_MAX_PREFIX_LENGTH + 1)
     # An estimate may be too low. The empty prefix always fits.
     for length in reversed(range(max(too_long, 1))):

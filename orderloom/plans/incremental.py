@@ -20,7 +20,7 @@ from orderloom.functions.money import or_zero, total
 from orderloom.functions.parsing import read_as
 from orderloom.operators.frames import in_spans, stack
 from orderloom.operators.joins import lookup
-from orderloom.operators.keys import is_among, rows_of_keys
+from orderloom.operators.keys import is_among, key_selector, rows_of_keys
 from orderloom.plans import gold, silver
 from orderloom.plans.bronze import with_lineage
 from orderloom.plans.revenue_changes import revenue_change
@@ -182,12 +182,13 @@ def _recompute_keys(batch: Batch, store: Store, name: str) -> None:
         return
     reached = (ids if ids.columns == [key] else rows_of_keys(batch.before(name), ids).select(key) for ids in changes)
     keys = store(stack(reached).distinct())
+    of_keys = key_selector(keys)
 
     @cache
     def affected(table: str) -> DataFrame:
         rows = batch.after(table)
         if key in rows.columns:
-            rows = rows_of_keys(rows, keys)
+            rows = of_keys(rows)
         elif table in _REFERRED_BY:
             rows = rows_of_keys(rows, affected(_REFERRED_BY[table]).select(inputs[table]))
         # What a fact joins is stored first, so that Spark plans the joins by the size of the batch.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.keys import MAX_LISTED_KEYS, key_cover, rows_of_keys
 from orderloom.sources.layout import Layout
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows, recorded_scans
+from tests.comparing import assert_same_rows, recorded_scans, shuffled
 
 HISTORY = 400_000
 AWKWARD = [None, "", " ", "'", "a\\b", "a`b", "é", "￿", "😀", "x" * 70, "x" * 70 + "y"]
@@ -50,6 +50,15 @@ def test_keys_all_over_the_table_are_all_found(spark, history, configured):
         assert_same_rows(rows_of_keys(history, key_table(spark, keys)), [(key,) for key in keys])
 
 
+def test_scattered_keys_do_not_shuffle_the_table(spark, configured):
+    ids = spark.range(HISTORY).selectExpr("id", "md5(string(id)) AS order_id")
+    keys = ids.where("id % 32 = 0").select("order_id").union(key_table(spark, AWKWARD))
+    with configured(LARGE_TABLES):
+        found = rows_of_keys(ids.select("order_id").union(key_table(spark, AWKWARD)), keys)
+        assert shuffled(found, "Records") < HISTORY / 4
+        assert_same_rows(found, keys)
+
+
 @pytest.mark.parametrize("max_values, max_ranges", [(2, 1), (20, 3), (300, 8), (1000, 1000)])
 def test_a_cover_holds_every_key_within_its_bounds(spark, max_values, max_ranges):
     dice = random.Random(3)
